@@ -1,0 +1,27 @@
+"""Every job whose result SQL can state is compared with that SQL, run by DuckDB."""
+
+import pytest
+
+from sensorlake.plans import equivalent_sql, jobs
+from tests.support import assert_matches_sql, settings
+
+SQL = equivalent_sql()
+
+# Several input tasks even for tiny files, and a time zone far from UTC.
+UNFRIENDLY = {
+    "spark.sql.files.maxPartitionBytes": "64k",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_the_fleet(spark, fleet_dir, name):
+    assert_matches_sql(jobs()[name](spark, fleet_dir).toArrow(), SQL[name], fleet_dir)
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_on_awkward_rows_with_hot_keys(spark, awkward_dir, hot_keys, name):
+    with settings(spark, UNFRIENDLY):
+        result = jobs()[name](spark, awkward_dir).toArrow()
+    assert result.num_rows
+    assert_matches_sql(result, SQL[name], awkward_dir)
