@@ -4,8 +4,6 @@ Spark orders NaN above every number, so a bare ``speed > 80`` would count it as
 predicates here exclude it with plain comparisons on the column, which reach the Parquet scan.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +26,19 @@ def finite(name: str) -> Column:
     return F.expr(f"CASE WHEN {_is_finite_sql(name)} THEN `{name}` END")
 
 
+def _compared(name: str, relation: str, bound: float) -> Column:
+    holds = f"`{name}` {relation} double('{float(bound)}')"
+    return F.expr(f"`{name}` IS NOT NULL AND {holds} AND `{name}` < double('inf')")
+
+
 def above(name: str, bound: float) -> Column:
-    """Whether the reading is finite and strictly above ``bound``."""
-    return (F.col(name) > float(bound)) & (F.col(name) < math.inf)
+    """Whether there is a reading strictly above ``bound``; never null."""
+    return _compared(name, ">", bound)
 
 
 def at_least(name: str, bound: float) -> Column:
-    """Whether the reading is finite and not below ``bound``."""
-    return (F.col(name) >= float(bound)) & (F.col(name) < math.inf)
+    """Whether there is a reading that is not below ``bound``; never null."""
+    return _compared(name, ">=", bound)
 
 
 def non_negative(name: str) -> Column:

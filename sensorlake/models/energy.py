@@ -3,15 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import SECOND_MS, ms_from_previous
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH
-from sensorlake.functions.readings import at_least, finite, present
+from sensorlake.functions.readings import at_least, finite
 from sensorlake.models.linear import fit_least_squares, plausible
-from sensorlake.schema import DRIVE
-from sensorlake.session import checkpoint_and_measure
-from sensorlake.skew.groups import Groups
-
-_USUAL_STEP_MS = (500, 5000)
+from sensorlake.operators.cleaning import is_clean
 
 
 def _power_terms() -> list[Column]:
@@ -25,42 +20,18 @@ def _power_terms() -> list[Column]:
     speed = plausible("speed_kmh", 0, MAX_PLAUSIBLE_KMH)
     climbing = speed * plausible("gradient", -1, 1)
     unmeasured = F.coalesce(air, fuel, work).isNull() & (battery.isNull() | (rpm > 0))
-    motion = [F.when(unmeasured, term) for term in (rpm, speed, speed * speed * speed, climbing)]
-    return [air, fuel, work, battery, *motion]
-
-
-def _features(samples: DataFrame, *carried: str) -> DataFrame:
-    """Power terms and ``step_s``, the logger's usual sampling interval on the row's journey."""
-    rows = samples.where(at_least("speed_kmh", 0)).select(
-        *carried,
-        F.xxhash64(*DRIVE, "day_num").alias("journey"),
-        finite("timestamp_ms").alias("timestamp_ms"),
-        finite("energy_consumption").alias("actual"),
-        *(term.alias(f"power_{i}") for i, term in enumerate(_power_terms())),
-    )
-    usual_step = F.when(ms_from_previous().between(*_USUAL_STEP_MS), ms_from_previous())
-    return (
-        Groups.of(rows, ["journey"])
-        .order_by("timestamp_ms")
-        .with_previous("timestamp_ms")
-        .with_aggregates(step_ms=F.avg(usual_step))
-        .rows()
-        .withColumn("step_s", F.col("step_ms") / SECOND_MS)
-        .drop("journey", "timestamp_ms", "prev", "step_ms")
-    )
+    motion = (F.lit(1.0), rpm, speed, speed * speed * speed, climbing)
+    return [air, fuel, work, battery, *(F.when(unmeasured, term) for term in motion)]
 
 
 def predict_energy(history: DataFrame, uploads: DataFrame) -> DataFrame:
     """The ``actual`` and ``predicted`` energy of each uploaded sample with a usable speed.
 
-    Energy is power times the sampling interval, and power is fitted by least squares on the
-    history alone. Rows that cleaning drops for lacking energy get a prediction too.
+    The model adds the engine's power to the battery's and is fitted on the history alone. Rows
+    that cleaning drops for lacking energy get a prediction too.
     """
-    examples, mean_step_s = checkpoint_and_measure(
-        _features(history).where(present("actual")), F.round(F.avg("step_s"), 3)
+    energy = finite("energy_consumption")
+    predicted = fit_least_squares(history.where(is_clean()), energy, _power_terms())
+    return uploads.where(at_least("speed_kmh", 0)).select(
+        "file_name", "line_no", energy.alias("actual"), predicted.alias("predicted")
     )
-    step_s = F.coalesce("step_s", F.lit(mean_step_s or 1.0))
-    terms = [F.col(name) * step_s for name in examples.columns if name.startswith("power_")]
-    predicted = fit_least_squares(examples, F.col("actual"), terms).alias("predicted")
-    line = ("file_name", "line_no")
-    return _features(uploads, *line).select(*line, "actual", predicted)

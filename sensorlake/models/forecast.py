@@ -1,25 +1,26 @@
 """Each vehicle's fuel use over the coming week, from its daily history.
 
-The forecast for a weekday is the vehicle's exponentially weighted mean on that weekday, blended
-with its overall mean times the fleet's pattern for the weekday. Days without driving count as 0
-from the vehicle's first day on; their weights have a closed form, so they need no rows.
+Vehicles drive on some days only, and go in and out of service. As usual for intermittent demand,
+the forecast is therefore a product: the chance of driving on a day, times the vehicle's mean litres
+per day driven. How that chance follows from recent activity and from the vehicle's habit on the
+weekday is learnt across the fleet, by forecasting each of the last weeks from the time before it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import WEEK_DAYS, day_no
 from sensorlake.functions.engine import estimated_fuel_l
+from sensorlake.functions.numeric import clamp
 from sensorlake.functions.readings import present
-from sensorlake.session import checkpoint_and_measure
+from sensorlake.models.linear import fit_least_squares
+from sensorlake.session import checkpoint, checkpoint_and_measure
 
-HALF_LIFE_DAYS = 42
-# The blend gives the fleet's pattern the weight of this many of the vehicle's own weeks.
-_PRIOR_WEEKS = 12
+_TRAINING_WEEKS = 6
 
 
 def _daily_fuel(samples: DataFrame) -> tuple[DataFrame, int]:
-    """Estimated litres per vehicle and day, and the last day of the history."""
+    """Estimated litres per vehicle and day driven, and the last day of the history."""
     daily, last_day = checkpoint_and_measure(
         samples.where(present("veh_id", "day_num"))
         .groupBy("veh_id", day_no().alias("day_no"))
@@ -29,30 +30,57 @@ def _daily_fuel(samples: DataFrame) -> tuple[DataFrame, int]:
     return daily, last_day or 0
 
 
+def _fading(age: Column, half_life_days: int) -> Column:
+    return 0.5 ** (age / half_life_days)
+
+
+def _outlooks(daily: DataFrame, last_day: int) -> DataFrame:
+    """What was known of a vehicle ``weeks_back``, and whether it ``drove`` ``days_ahead`` of then."""
+    age = F.col("age")
+    known_age = F.when(age >= 0, age)
+    days_known = F.max(known_age) + 1
+
+    def day_ahead(days: int) -> Column:
+        same_weekdays = F.floor((days_known - 1 + days) / WEEK_DAYS)
+        habit = F.try_divide(F.count_if((known_age + days) % WEEK_DAYS == 0), same_weekdays)
+        return F.struct(
+            F.lit(days).alias("days_ahead"),
+            F.coalesce(habit, F.count(known_age) / days_known).alias("habit"),
+            F.count_if(age == -days).alias("drove"),
+        )
+
+    return (
+        daily.withColumn("weeks_back", F.explode(F.lit(list(range(_TRAINING_WEEKS + 1)))))
+        .withColumn("age", last_day - F.col("day_no") - WEEK_DAYS * F.col("weeks_back"))
+        .groupBy("veh_id", "weeks_back")
+        .agg(
+            F.avg(F.when(age >= 0, F.col("fuel_l"))).alias("litres_per_day"),
+            F.sum(_fading(known_age, 3)).alias("last_days"),
+            F.sum(_fading(known_age, 14)).alias("last_weeks"),
+            _fading(F.min(known_age), 7).alias("freshness"),
+            F.array(*map(day_ahead, range(1, WEEK_DAYS + 1))).alias("days"),
+        )
+        .where(F.col("litres_per_day").isNotNull())
+        .select("*", F.inline("days"))
+        .drop("days")
+    )
+
+
 def _week_after(daily: DataFrame, last_day: int) -> DataFrame:
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    age, lag = last_day - F.col("day_no"), F.col("lag")
-    weighted = F.col("fuel_l") * decay**age
-    by_lag = [F.sum(F.when(age % WEEK_DAYS == i, weighted).otherwise(0.0)) for i in range(WEEK_DAYS)]
-    weeks_seen = F.floor((F.col("oldest") - lag) / WEEK_DAYS) + 1
-    weight = decay**lag * (1 - decay ** (WEEK_DAYS * weeks_seen)) / (1 - decay**WEEK_DAYS)
-    vehicle = Window.partitionBy("veh_id")
-    weekdays = (
-        daily.where(age >= 0)
-        .groupBy("veh_id")
-        .agg(F.max(age).alias("oldest"), F.array(*by_lag).alias("by_lag"))
-        .select("veh_id", "oldest", F.posexplode("by_lag").alias("lag", "fuel_l"))
-        .withColumn("weight", weight)
-        .withColumn("mean_l", F.sum("fuel_l").over(vehicle) / F.sum("weight").over(vehicle))
+    outlooks = checkpoint(_outlooks(daily, last_day))
+    # Only the departure from the habit is learnt, so a short history falls back on the habit.
+    departure = fit_least_squares(
+        outlooks.where(F.col("weeks_back") > 0),
+        F.col("drove") - F.col("habit"),
+        [F.col(name) for name in ("habit", "last_days", "last_weeks", "freshness")],
     )
-    fleet_pattern = F.coalesce(F.try_divide(F.sum("fuel_l"), F.sum(F.col("mean_l") * weight)), F.lit(1))
-    seven_days = weekdays.groupBy("lag").agg(fleet_pattern.alias("pattern"))
-    prior = _PRIOR_WEEKS * F.col("mean_l") * F.col("pattern")
-    return weekdays.join(F.broadcast(seven_days), "lag").select(
+    chance = clamp(F.col("habit") + departure, 0.0, 1.0)
+    return outlooks.where(F.col("weeks_back") == 0).select(
         "veh_id",
-        (last_day + WEEK_DAYS - lag.cast("bigint")).alias("day_no"),
-        (WEEK_DAYS - lag).alias("days_ahead"),
-        ((F.col("fuel_l") + prior) / (F.col("weight") + _PRIOR_WEEKS)).alias("forecast_l"),
+        (last_day + F.col("days_ahead").cast("bigint")).alias("day_no"),
+        "days_ahead",
+        chance.alias("driving_chance"),
+        (chance * F.col("litres_per_day")).alias("forecast_l"),
     )
 
 
@@ -62,12 +90,25 @@ def fuel_demand_forecast(samples: DataFrame) -> DataFrame:
 
 
 def fuel_forecast_backtest(samples: DataFrame) -> DataFrame:
-    """Each vehicle's last week, forecast without it, beside its real use and the week before."""
+    """Each vehicle's last week, forecast without it, beside its real use and the week before.
+
+    ``forecast_l`` is the expected use, which adds up to the fleet's demand. ``likely_l`` is the use
+    on the most likely number of driving days: nearer for a single vehicle, but too low in sum.
+    """
     daily, last_day = _daily_fuel(samples)
     weeks_ago = F.floor((last_day - F.col("day_no")) / WEEK_DAYS)
     used = daily.groupBy("veh_id").agg(
         F.sum(F.when(weeks_ago == 0, F.col("fuel_l")).otherwise(0.0)).alias("actual_l"),
         F.sum(F.when(weeks_ago == 1, F.col("fuel_l")).otherwise(0.0)).alias("week_before_l"),
     )
-    forecast = _week_after(daily, last_day - WEEK_DAYS)
-    return forecast.groupBy("veh_id").agg(F.sum("forecast_l").alias("forecast_l")).join(used, "veh_id")
+    likely_days = F.least(F.floor((WEEK_DAYS + 1) * F.avg("driving_chance")), F.lit(WEEK_DAYS))
+    litres_per_day = F.try_divide(F.sum("forecast_l"), F.sum("driving_chance"))
+    return (
+        _week_after(daily, last_day - WEEK_DAYS)
+        .groupBy("veh_id")
+        .agg(
+            F.sum("forecast_l").alias("forecast_l"),
+            F.coalesce(likely_days * litres_per_day, F.lit(0.0)).alias("likely_l"),
+        )
+        .join(used, "veh_id")
+    )

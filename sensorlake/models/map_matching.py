@@ -1,6 +1,6 @@
 """Put GPS fixes that lack a matched position onto the roads that the fleet has traced.
 
-The roads are the matched positions of all drives, thinned to one point per few metres. For each
+The roads are the lines through all matched positions, kept as a point every few metres. For each
 stretch of unmatched fixes, the Viterbi algorithm picks the road points that stay near the fixes
 and lie as far apart as the vehicle really moved (after Newson and Krumm, 2009). The matched fixes
 before and after the stretch tie it to the rest of the route.
@@ -25,6 +25,7 @@ from sensorlake.models.linear import plausible
 from sensorlake.operators.drives import chosen_position, drive_points, follows_closely
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint, ship_with_tasks
+from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
 
 ship_with_tasks(__name__)
@@ -32,9 +33,11 @@ ship_with_tasks(__name__)
 RAW = ("latitude", "longitude")
 MATCHED = ("matched_latitude", "matched_longitude")
 
-# Road points lie about 5 m apart, at most 400 of them in a block of about 100 m.
-_POINTS_PER_DEGREE = 20_000
+# The spacing leaves room for at most some 600 road points in a block of about 100 m.
+_POINT_SPACING_M = 5.0
 _BLOCKS_PER_DEGREE = 1_000
+# Between matched positions further apart than this, the road can't be taken as straight.
+_LONGEST_TRACE_M = 80.0
 # Longer stretches are matched in pieces.
 _PIECE_FIXES = 2048
 
@@ -43,37 +46,51 @@ _STEP_ERROR_M = 3.0
 _STEP_ERROR_SHARE = 0.2
 
 
-def _road_blocks(samples: DataFrame) -> DataFrame:
+def _fixes(samples: DataFrame) -> Groups:
+    known = F.min(F.when(valid_position(*MATCHED), F.struct(*MATCHED)))
+    return drive_points(
+        samples.where(valid_position()),
+        **chosen_position(),
+        **{name: known[name] for name in MATCHED},
+        unmatched=known.isNull(),
+        speed_kmh=F.max(plausible("speed_kmh", 0, MAX_PLAUSIBLE_KMH)),
+    ).with_previous("timestamp_ms", "speed_kmh", "unmatched", *RAW, *MATCHED)
+
+
+def _road_blocks(fixes: Groups) -> DataFrame:
+    """The road points of each block: matched positions and the lines between close ones."""
+    length_m = 1000 * haversine_km(*MATCHED, *(f"prev.{name}" for name in MATCHED))
+    is_traced = follows_closely() & (length_m <= _LONGEST_TRACE_M)
+    steps = F.when(is_traced, F.floor(length_m / _POINT_SPACING_M) + 1).otherwise(1)
+
+    def stepped_back(name: str) -> Column:
+        way_back = F.coalesce(F.col("prev")[name] - F.col(name), F.lit(0.0))
+        return F.col(name) + way_back * F.col("step") / F.col("steps")
+
     return (
-        samples.where(valid_position(*MATCHED))
-        .select(*MATCHED)
+        fixes.where(~F.col("unmatched"))
+        .with_columns(steps=steps)
+        .rows()
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+        .select(*map(stepped_back, MATCHED))
         .toDF(*RAW)
-        .groupBy(cell_code(_POINTS_PER_DEGREE).alias("point"))
+        .groupBy(cell_code(round(METRES_PER_DEGREE / _POINT_SPACING_M)).alias("point"))
         .agg(*(F.round(F.avg(name), 7).alias(name) for name in RAW))
         .groupBy(*grid_cell(_BLOCKS_PER_DEGREE))
         .agg(F.collect_list(F.struct(*RAW)).alias("road_points"))
     )
 
 
-def _stretches(samples: DataFrame) -> DataFrame:
+def _stretches(fixes: Groups) -> DataFrame:
     """The unmatched fixes and the matched one after each stretch, with the metres driven to them."""
-    known = F.min(F.when(valid_position(*MATCHED), F.struct(*MATCHED)))
-    fixes = drive_points(
-        samples.where(valid_position()),
-        **chosen_position(),
-        **{name: known[name] for name in MATCHED},
-        unmatched=known.isNull(),
-        speed_kmh=F.max(plausible("speed_kmh", 0, MAX_PLAUSIBLE_KMH)),
-    )
-    mean_speed_m_ms = (F.col("speed_kmh") + F.col("prev.speed_kmh")) / 2 / 3600
+    metres_per_ms = (F.col("speed_kmh") + F.col("prev.speed_kmh")) / 2 / 3600
     opens = F.when(F.col("prev.unmatched"), 0).otherwise(1)
     return (
-        fixes.with_previous("timestamp_ms", "speed_kmh", "unmatched", *RAW, *MATCHED)
-        .where(F.col("unmatched") | F.col("prev.unmatched"))
+        fixes.where(F.col("unmatched") | F.col("prev.unmatched"))
         .with_running_totals(stretch=opens, fix_no=F.lit(1))
         .with_columns(
             piece=F.floor(F.col("fix_no") / _PIECE_FIXES),
-            driven_m=F.when(follows_closely(), mean_speed_m_ms * ms_from_previous()),
+            driven_m=F.when(follows_closely(), metres_per_ms * ms_from_previous()),
         )
         .rows()
     )
@@ -144,7 +161,8 @@ def match_to_roads(samples: DataFrame, radius_m: float = 40.0) -> DataFrame:
 
     Both are null if the fleet has traced no road within ``radius_m``.
     """
-    stretches = checkpoint(_stretches(samples))
+    fixes = _fixes(samples)
+    stretches = checkpoint(_stretches(fixes))
     piece = (*DRIVE, "stretch", "piece")
     option = ("fix_no", *MATCHED, *RAW, "timestamp_ms", "driven_m")
     unmatched = stretches.where("unmatched").select(*piece, *option)
@@ -153,7 +171,7 @@ def match_to_roads(samples: DataFrame, radius_m: float = 40.0) -> DataFrame:
         *piece, (F.col("fix_no") - 1).alias("fix_no"), "prev.*", "driven_m"
     )
     options = (
-        _with_road_points(unmatched, _road_blocks(samples), radius_m)
+        _with_road_points(unmatched, _road_blocks(fixes), radius_m)
         .union(closing)
         .union(opening.select(*piece, *option))
         .groupBy(*piece)

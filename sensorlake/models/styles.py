@@ -27,15 +27,15 @@ def driving_style_clusters(
         "speeding_share": share(speed > SPEEDING_KMH),
         "high_rpm_share": share(above("engine_rpm", HIGH_RPM) & is_moving()),
     }
-    drives, drive_count = checkpoint_and_measure(
+    drives, differ = checkpoint_and_measure(
         samples.where(present(*DRIVE) & speed.between(0, MAX_PLAUSIBLE_KMH))
         .groupBy(*DRIVE)
         .agg(F.count("*").alias("samples"), *named(**features))
         .where(F.col("samples") >= min_samples)
         .drop("samples"),
-        F.count("*"),
+        F.min(F.struct(*features)) < F.max(F.struct(*features)),
     )
-    if not drive_count:
+    if not differ:
         return drives.withColumn("style_no", F.lit(0))
 
     vectors = VectorAssembler(inputCols=list(features), outputCol="raw").transform(drives)

@@ -30,14 +30,12 @@ def _filled(lines: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    return (
-        _filled(lines)
-        .groupBy("file_name")
-        .agg(
-            F.min("line_no").alias("header_no"),
-            without_byte_order_mark(F.min_by("line_text", "line_no")).alias("header"),
-            (F.count("*") - 1).alias("data_lines"),
-        )
+    """One row per file; ``header`` is null if all its lines are blank."""
+    filled_no = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
+    return lines.groupBy("file_name").agg(
+        F.min(filled_no).alias("header_no"),
+        without_byte_order_mark(F.min_by("line_text", filled_no)).alias("header"),
+        F.greatest(F.count(filled_no) - 1, F.lit(0)).alias("data_lines"),
     )
 
 
@@ -57,7 +55,8 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def header_audit(lines: DataFrame) -> DataFrame:
     """How each file's header differs from the fixed schema, before positions get misread."""
-    names, expected = split_fields(F.col("header")), F.lit(list(RAW_HEADERS))
+    names = F.coalesce(split_fields(F.col("header")), F.array())
+    expected = F.lit(list(RAW_HEADERS))
     missing = F.array_except(expected, names)
     verdict = (
         F.when(names == expected, "ok")

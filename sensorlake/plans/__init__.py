@@ -10,6 +10,8 @@ from sensorlake.plans import audits, driving, loading, places, predictions, repo
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+_SQL_FOLDER = resources.files(__name__) / "sql"
+
 
 def jobs() -> dict[str, Job]:
     """All jobs by name: the public functions of this package's modules."""
@@ -21,13 +23,12 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def with_shared_views(statement: str) -> str:
+    """A DuckDB statement made self-contained by putting the shared views in front of it."""
+    return f"{(_SQL_FOLDER / '_shared_views.sql').read_text()}SELECT * FROM (\n{statement})"
+
+
 def equivalent_sql() -> dict[str, str]:
     """DuckDB SQL that states the result of a job over the same tables, where SQL can state it."""
-    folder = resources.files(__name__) / "sql"
-    shared = (folder / "_shared_views.sql").read_text(encoding="utf-8")
-    files = {name: folder / f"{name}.sql" for name in jobs()}
-    return {
-        name: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for name, file in files.items()
-        if file.is_file()
-    }
+    files = {name: _SQL_FOLDER / f"{name}.sql" for name in jobs()}
+    return {name: with_shared_views(f.read_text()) for name, f in files.items() if f.is_file()}

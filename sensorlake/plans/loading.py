@@ -11,6 +11,7 @@ from sensorlake.functions.clock import day_no, landed_on
 from sensorlake.functions.numeric import round_half_up
 from sensorlake.functions.readings import with_finite_readings
 from sensorlake.operators.cleaning import clean
+from sensorlake.operators.vehicles import vehicle_summary
 from sensorlake.schema import SAMPLE_COLUMNS
 from sensorlake.session import work_folder
 from sensorlake.skew.groups import Groups
@@ -77,7 +78,7 @@ def landing_to_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
     with SensorLake(spark, *_ingest_folders(spark)) as lake:
         land_lines(read_landing_lines(spark, data_dir), lake.landing)
         lake.catch_up()
-        return lake.report("vehicle_summary")
+        return vehicle_summary(SampleStore(spark, lake.store).samples())
 
 
 def raw_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -43,7 +44,7 @@ class Version:
 
 
 class PublishedTable:
-    """A table that is appended to or replaced as a whole. It takes one writer at a time."""
+    """A table that is appended to or replaced as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -69,12 +70,12 @@ class PublishedTable:
         """Add rows, unless they come from a batch that the table already has."""
         base = self.version()
         if not base.includes(batch):
-            self._publish(base, base.folders | self._write_folder(rows, base), batch)
+            self._publish(self._write_folder(rows, base), {}, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         base = self.version()
-        self._publish(base, self._write_folder(rows, base))
+        self._publish(self._write_folder(rows, base), base.folders)
 
     def _version_file(self, number: int) -> Location:
         return self.root / "_versions" / f"{number:010d}.json"
@@ -89,17 +90,25 @@ class PublishedTable:
     def _write_folder(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folder = self._new_folder(base)
         rows.write.parquet((self.root / folder).path)
-        return {f"write={base.number + 1}": folder}
-
-    def _publish(self, base: Version, folders: dict[str, str], batch: Batch | None = None) -> None:
-        """Fails with ``FileExistsError`` if another writer has published on ``base`` meanwhile."""
-        batches = base.batches | ({batch.stream: batch.number} if batch else {})
-        version = Version(base.number + 1, folders, batches)
-        self._version_file(version.number).create(json.dumps(asdict(version)))
+        return {folder: folder}
+
+    def _publish(
+        self, added: Mapping[str, str], removed: Mapping[str, str], batch: Batch | None = None
+    ) -> None:
+        """Swap folders in the newest version, so that what others published meanwhile is kept."""
+        while True:
+            base = self.version()
+            kept = {label: f for label, f in base.folders.items() if label not in removed}
+            if not removed.items() <= base.folders.items() or added.keys() & kept.keys():
+                raise RuntimeError(f"another job has rewritten the same part of {self.root.path}")
+            batches = base.batches | ({batch.stream: batch.number} if batch else {})
+            version = Version(base.number + 1, kept | dict(added), batches)
+            with suppress(FileExistsError):
+                return self._version_file(version.number).create(json.dumps(asdict(version)))
 
 
 class KeyedTable(PublishedTable):
-    """A table with one row per key.
+    """A table with one row per key and one writer at a time.
 
     An upsert writes only the changed rows, and readers take each key's newest row. Once there are
     ``max_folders`` of such changes, the next upsert folds them into one folder.
@@ -126,10 +135,12 @@ class KeyedTable(PublishedTable):
         base = self.version()
         if base.includes(batch):
             return
-        folders = base.folders | self._write_folder(rows, base)
-        if len(folders) > self.max_folders:
-            folders = self._write_folder(self._newest(folders), base)
-        self._publish(base, folders, batch)
+        changes = self._write_folder(rows, base)
+        if len(base.folders) < self.max_folders:
+            self._publish(changes, {}, batch)
+        else:
+            folded = self._write_folder(self._newest(base.folders | changes), base)
+            self._publish(folded, base.folders, batch)
 
     def _newest(self, folders: Mapping[str, str]) -> DataFrame:
         rows = self._scan(folders)

@@ -15,7 +15,8 @@ from sensorlake.session import checkpoint_and_measure
 from sensorlake.skew.joins import broadcast_if_small
 from sensorlake.sources.landing import upload_name
 
-_CSV_OPTIONS = {"header": True, "escape": '"'}
+# At Spark's default of 20,480 columns, one long line of junk would stop the ingest for good.
+_CSV_OPTIONS = {"header": True, "escape": '"', "maxColumns": 1_000_000}
 
 
 def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:

@@ -43,6 +43,14 @@ def _day_of(label: str) -> str | None:
     return label.removeprefix("day=") if label.startswith("day=") else None
 
 
+def _may_hold(label: str, first: float, last: float) -> bool:
+    """Whether a folder can have rows with a ``day_num`` from ``first`` to ``last``."""
+    day = _day_of(label)
+    if day == _OTHER_DAYS:
+        return first < -_MAX_DAY or last > _MAX_DAY
+    return day is None or first - 1 < int(day) <= last
+
+
 class SampleStore(PublishedTable):
     """The store at ``path``; nothing is written until the first change."""
 
@@ -53,11 +61,8 @@ class SampleStore(PublishedTable):
         """The sample columns of all rows, or of those whose ``day_num`` is within the bounds."""
         first = -math.inf if day_min is None else day_min
         last = math.inf if day_max is None else day_max
-        folders = {
-            label: folder
-            for label, folder in self.version().folders.items()
-            if (day := _day_of(label)) in (None, _OTHER_DAYS) or first - 1 < int(day) <= last
-        }
+        published = self.version().folders.items()
+        folders = {label: folder for label, folder in published if _may_hold(label, first, last)}
         return restrict(self._scan(folders), day_min=day_min, day_max=day_max).select(*SAMPLE_COLUMNS)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
@@ -67,19 +72,18 @@ class SampleStore(PublishedTable):
             return 0
         written = Observation()
         folder = self._write_folder(rows.observe(written, F.count("*").alias("rows")), base)
-        self._publish(base, base.folders | folder, batch)
+        self._publish(folder, {}, batch)
         return written.get["rows"]
 
     def append_each(self, rows: DataFrame, delivery: str) -> None:
         """Add one separate append per value of the column ``delivery``, in a single pass."""
-        base = self.version()
-        appends = {folder: folder for folder in self._write_split(rows, delivery, base)}
-        self._publish(base, base.folders | appends)
+        folders = self._write_split(rows, delivery, self.version())
+        self._publish({folder: folder for folder in folders}, {})
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole store, laid out by day."""
         base = self.version()
-        self._publish(base, self._write_days(rows, base))
+        self._publish(self._write_days(rows, base), base.folders)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str] = ()) -> None:
         """Pass the given days and all unsorted appends through ``change``, and lay them out by day.
@@ -90,13 +94,8 @@ class SampleStore(PublishedTable):
         appends = {label: f for label, f in base.folders.items() if _day_of(label) is None}
         touched = {None, *days, *(days_of(self._scan(appends)) if appends else ())}
         before = {label: f for label, f in base.folders.items() if _day_of(label) in touched}
-        untouched = {label: f for label, f in base.folders.items() if label not in before}
-        if not before and not days:
-            return
-        after = self._write_days(change(self._scan(before)), base)
-        if after.keys() & untouched.keys():
-            raise ValueError("the change added rows to days that it was not given")
-        self._publish(base, untouched | after)
+        if before or days:
+            self._publish(self._write_days(change(self._scan(before)), base), before)
 
     def _write_days(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folders = self._write_split(rows.withColumn("day", day_label()), "day", base)

@@ -55,3 +55,11 @@ def either_plan(request):
     """Run the test once with the ordinary plans and once with those for hot keys."""
     if request.param == "hot":
         request.getfixturevalue("hot_keys")
+
+
+@pytest.fixture(params=["fleet", "awkward"])
+def any_dir(request):
+    """Run the test on the ordinary fleet, and on the awkward one with the plans for hot keys."""
+    if request.param == "awkward":
+        request.getfixturevalue("hot_keys")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,13 +1,16 @@
 """Building small frames and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from sensorlake.plans import with_shared_views
 from sensorlake.schema import (
     LINE_SCHEMA,
     RAW_HEADERS,
@@ -16,6 +19,7 @@ from sensorlake.schema import (
     SAMPLE_SCHEMA,
     UPLOAD_SCHEMA,
 )
+from sensorlake.sources.published import PublishedTable
 
 EPOCH = datetime(2024, 1, 1, tzinfo=UTC)
 HEADER = ",".join(RAW_HEADERS)
@@ -87,6 +91,31 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+class InjectedFailure(Exception):
+    """Stands in for a job that dies."""
+
+
+@contextmanager
+def failing_once(when, table_type=PublishedTable):
+    """Let a job die just ``before`` or ``after`` it first publishes a table of this type."""
+    publish = PublishedTable._publish
+
+    def publish_and_die(*arguments, **options):
+        if when == "after":
+            publish(*arguments, **options)
+        raise InjectedFailure
+
+    with mock.patch.object(table_type, "_publish", publish_and_die):
+        yield
+
+
+def physical_plan(rows):
+    """The text that ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -95,6 +124,12 @@ def run_sql(sql, data_dir):
         return pa.table(connection.sql(sql))
 
 
+def view_rows(statement, data_dir):
+    """The tuples that a statement over the shared SQL views gives, in its own order."""
+    table = run_sql(with_shared_views(statement), data_dir)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
 def _sort_key(value):
     if isinstance(value, list | tuple):
         return 1, [_sort_key(item) for item in value]
