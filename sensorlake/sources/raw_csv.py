@@ -73,4 +73,5 @@ def write_raw(samples: DataFrame, path: str) -> None:
     """Export samples to a new folder of CSV files with raw headers; line breaks become spaces."""
     one_line = {name: F.translate(name, "\r\n", "  ") for name in TEXT_COLUMNS}
     raw = samples.select(*SAMPLE_COLUMNS).withColumns(one_line).toDF(*RAW_HEADERS)
-    raw.write.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_CSV_OPTIONS)
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    raw.write.options(**_CSV_OPTIONS, **keep_spaces).csv(path)
