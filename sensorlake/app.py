@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import events, fleet, paging, trips, vehicles
-from sensorlake.sources.fallback import choose_source
+from sensorlake.sources.fallback import read_samples
 from sensorlake.sources.landing import land_file
 from sensorlake.streaming.ingest import (
     FILES_PER_BATCH,
@@ -27,6 +29,16 @@ REPORTS = {
 }
 
 
+def report(
+    spark: SparkSession, name: str, store: str, raw_history: str | None = None, **parameters: Any
+) -> DataFrame:
+    """One of ``REPORTS`` over the samples committed so far; an unknown id gives no rows."""
+    if name not in REPORTS:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
+    days = parameters.get("day_min"), parameters.get("day_max")
+    return REPORTS[name](read_samples(spark, store, raw_history, *days), **parameters)
+
+
 class SensorLake:
     """Ingests a landing folder into a store and answers reports from it.
 
@@ -86,17 +98,15 @@ class SensorLake:
             ingest_backlog(self.spark, self.landing, self.store, self.checkpoint)
 
     def stop(self) -> None:
-        """Stop the background ingest; a batch that it hasn't finished is redone on the next start."""
+        """Stop the background ingest; an unfinished batch is redone on the next start."""
         if self._ingest is not None:
             self._ingest.stop()
             self._ingest = None
 
     def samples(self) -> DataFrame:
         """All samples committed before this call."""
-        return choose_source(self.spark, self.store, self.raw_history).samples
+        return read_samples(self.spark, self.store, self.raw_history)
 
-    def report(self, name: str, **parameters: object) -> DataFrame:
-        """One of ``REPORTS`` over the current samples. An unknown vehicle or trip gives no rows."""
-        if name not in REPORTS:
-            raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORTS)}")
-        return REPORTS[name](self.samples(), **parameters)
+    def report(self, name: str, **parameters: Any) -> DataFrame:
+        """One of ``REPORTS`` over all samples committed before this call."""
+        return report(self.spark, name, self.store, self.raw_history, **parameters)

@@ -4,18 +4,38 @@ import argparse
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from sensorlake.app import REPORTS
-from sensorlake.maintenance import compact
+from sensorlake import maintenance
+from sensorlake.app import report
 from sensorlake.plans import jobs
+from sensorlake.schema import UPLOAD_SCHEMA
 from sensorlake.session import build_session
-from sensorlake.sources.fallback import NoDataAvailable, choose_source
+from sensorlake.sources.fallback import NoDataAvailable
 from sensorlake.sources.landing import land_file
+from sensorlake.sources.raw_csv import read_raw
 from sensorlake.sources.store import SampleStore
+from sensorlake.streaming.event_time import DrivingSessions, SpeedingWindows
 from sensorlake.streaming.ingest import FILES_PER_BATCH, TRIGGER_INTERVAL, start_ingest
+from sensorlake.streaming.live import stream_uploads
+from sensorlake.streaming.screening import FirstArrivals, LateRows, RpmAlerts
+from sensorlake.streaming.vehicles import DriveDistances, LastPositions, VehicleSummaries
+
+Action = Callable[[SparkSession, argparse.Namespace], None]
+
+_LIVE_TABLES = {
+    "last_positions": LastPositions,
+    "vehicle_summaries": VehicleSummaries,
+    "drive_distances": DriveDistances,
+    "speeding_windows": SpeedingWindows,
+    "driving_sessions": DrivingSessions,
+    "first_arrivals": FirstArrivals,
+    "late_rows": LateRows,
+    "rpm_alerts": RpmAlerts,
+}
 
 _OPTION_TYPES = {
     "veh_id": int,
@@ -40,69 +60,84 @@ _REPORT_OPTIONS = {
 }
 
 
+def _follow(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def _upload(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a CSV file into the landing folder."""
     print(land_file(spark, args.file, args.landing))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    query = start_ingest(
-        spark,
-        args.landing,
-        args.store,
-        args.checkpoint,
-        files_per_batch=args.files_per_batch,
-        interval=None if args.once else args.interval,
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Stream landed files into the store."""
+    pace = {"files_per_batch": args.files_per_batch, "interval": args.interval}
+    _follow(start_ingest(spark, args.landing, args.store, args.checkpoint, **pace))
+
+
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a live table current from typed uploads."""
+    job = _LIVE_TABLES[args.table](spark, args.folder)
+    _follow(job.start(stream_uploads(spark, args.inbox), args.interval))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a report as JSON lines."""
     required, _ = _REPORT_OPTIONS[args.report]
     given = {name: value for name, value in vars(args).items() if name in _OPTION_TYPES}
-    samples = choose_source(spark, args.store, args.raw_history).samples
-    rows = REPORTS[args.report](samples, **given).collect()
+    rows = report(spark, args.report, args.store, args.raw_history, **given).collect()
     if required and not rows:
         raise LookupError(f"{required[0]} {given[required[0]]} not found")
     for row in rows:
         print(json.dumps(row.asDict()))
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the store from the raw CSV history."""
+    dropped = maintenance.dropped_samples_table(spark, args.dropped)
+    maintenance.backfill(read_raw(spark, args.raw_history), SampleStore(spark, args.store), dropped)
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge late and corrected uploads, given as Parquet, into the store."""
+    uploads = spark.read.schema(UPLOAD_SCHEMA).parquet(args.uploads)
+    keyless = maintenance.keyless_uploads_table(spark, args.keyless)
+    maintenance.merge_uploads(uploads, SampleStore(spark, args.store), keyless)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    compact(SampleStore(spark, args.store))
+    """Lay the store out by day, without repeats."""
+    maintenance.compact(SampleStore(spark, args.store))
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the store no longer uses."""
+    for folder in SampleStore(spark, args.store).retired_folders():
+        print(folder)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result: DataFrame = jobs()[args.job](spark, args.data)
+    """Run a job over a data folder."""
+    result = jobs()[args.job](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sensorlake", description=__doc__)
-    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    upload = commands.add_parser("upload", help="put a CSV file into the landing folder")
-    upload.set_defaults(action=_upload)
-    upload.add_argument("file")
-    upload.add_argument("--landing", required=True)
+def _add_trigger(command: argparse.ArgumentParser) -> None:
+    trigger = command.add_mutually_exclusive_group()
+    trigger.add_argument("--interval", default=TRIGGER_INTERVAL, help="time between batches")
+    trigger.add_argument(
+        "--once", dest="interval", action="store_const", const=None, help="stop when caught up"
+    )
 
-    ingest = commands.add_parser("ingest", help="stream landed files into the store")
-    ingest.set_defaults(action=_ingest)
-    for folder in ("--landing", "--store", "--checkpoint"):
-        ingest.add_argument(folder, required=True)
-    ingest.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
-    ingest.add_argument("--interval", default=TRIGGER_INTERVAL)
-    ingest.add_argument("--once", action="store_true", help="stop when the backlog is stored")
 
-    report = commands.add_parser("report", help="print a report as JSON lines")
-    report.set_defaults(action=_report)
-    reports = report.add_subparsers(required=True, dest="report")
+def _add_reports(command: argparse.ArgumentParser) -> None:
+    reports = command.add_subparsers(required=True, dest="report")
     for name, (required, optional) in _REPORT_OPTIONS.items():
         options = reports.add_parser(name)
         options.add_argument("--store", required=True)
@@ -115,21 +150,40 @@ def _parser() -> argparse.ArgumentParser:
                 default=argparse.SUPPRESS,
             )
 
-    compaction = commands.add_parser("compact", help="lay the store out by day, without repeats")
-    compaction.set_defaults(action=_compact)
-    compaction.add_argument("--store", required=True)
 
+def _add_jobs(command: argparse.ArgumentParser) -> None:
     listing = (f"  {name:28}{job.__doc__.splitlines()[0]}" for name, job in jobs().items())
-    run = commands.add_parser(
-        "run",
-        help="run a job over a data folder",
-        epilog="jobs:\n" + "\n".join(listing),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    run.set_defaults(action=_run)
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("--data", required=True, help="folder with the four Parquet tables")
-    run.add_argument("--output", help="new folder for the result; without it, rows are shown")
+    command.epilog = "jobs:\n" + "\n".join(listing)
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.add_argument("job", choices=jobs(), metavar="job")
+    command.add_argument("--output", help="new folder for the result; without it, rows are shown")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="sensorlake", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, action: Action, *paths: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for path in paths:
+            command.add_argument(path, required=True, metavar="PATH")
+        return command
+
+    add("upload", _upload, "--landing").add_argument("file")
+    ingest = add("ingest", _ingest, "--landing", "--store", "--checkpoint")
+    ingest.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    _add_trigger(ingest)
+    live = add("live", _live, "--inbox", "--folder")
+    live.add_argument("table", choices=_LIVE_TABLES)
+    _add_trigger(live)
+    _add_reports(add("report", _report))
+    add("backfill", _backfill, "--raw-history", "--store", "--dropped")
+    add("merge", _merge, "--uploads", "--store", "--keyless")
+    add("compact", _compact, "--store")
+    add("retired", _retired, "--store")
+    _add_jobs(add("run", _run, "--data"))
     return parser
 
 

@@ -13,7 +13,7 @@ NON_FINITE_WORDS = ("NaN", "Inf", "-Inf")
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_DECIMAL = r"^ *+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+ *+\z"
+_NUMBER_CHARACTERS = r"^[ 0-9eE+.-]++\z"
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 _LARGEST_EXACT_DOUBLE = float(2**53)
@@ -41,9 +41,17 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def parse_number(field: Column) -> Column:
+    """The field as a double if it is a decimal with optional sign, exponent and outer spaces.
+
+    Anything else gives null. A bare cast would also accept ``12f`` or hexadecimal numbers.
+    """
+    return F.when(field.rlike(_NUMBER_CHARACTERS), field).try_cast("double")
+
+
 def is_decimal(field: Column) -> Column:
     """Whether the field is a decimal number with optional sign, exponent and outer spaces."""
-    return field.rlike(_DECIMAL)
+    return parse_number(field).isNotNull()
 
 
 def is_integer(field: Column) -> Column:
@@ -52,16 +60,20 @@ def is_integer(field: Column) -> Column:
 
 
 def parse_reading(field: Column) -> Column:
-    """The field as a finite double, else null. A bare cast would also accept ``12f`` or hex."""
-    number = field.try_cast("double")
-    return F.when(is_decimal(field) & (F.abs(number) < math.inf), number)
+    """Like ``parse_number``, but also null if the number is too large for a double."""
+    # Filtering an array parses the field only once. It also keeps a line's thirty readings out of
+    # whole-stage codegen, whose single method would be too long for the JVM to compile.
+    return F.get(F.filter(F.array(parse_number(field)), lambda number: F.abs(number) < math.inf), 0)
 
 
 def parse_id(field: Column) -> Column:
-    """The field as a bigint if it is a whole number such as ``7`` or ``7.0``, else null."""
+    """The field as a bigint if it is a whole number such as ``7`` or ``7.0``, else null.
+
+    Only ids with more digits than a double holds take the slower way through a decimal.
+    """
     number, digits = field.try_cast("double"), field.try_cast("decimal(38,18)")
     return (
-        F.when(~is_decimal(field), None)
+        F.when(~field.rlike(_NUMBER_CHARACTERS), None)
         .when(F.abs(number) < _LARGEST_EXACT_DOUBLE, F.when(number % 1 == 0, number.cast("bigint")))
         .when(F.abs(number) <= _LARGEST_BIGINT, F.when(digits % 1 == 0, digits.try_cast("bigint")))
     )

@@ -53,9 +53,9 @@ def is_anomalous() -> Column:
     return reduce(operator.or_, anomaly_rules().values())
 
 
-def anomaly_total() -> Column:
-    """Aggregate: the number of broken rules, so a sample that breaks two counts twice."""
-    return reduce(operator.add, map(F.count_if, anomaly_rules().values()))
+def broken_rules() -> Column:
+    """How many rules the sample breaks."""
+    return reduce(operator.add, (F.when(rule, 1).otherwise(0) for rule in anomaly_rules().values()))
 
 
 def powertrain(has_engine: Column, has_battery: Column) -> Column:

@@ -10,20 +10,18 @@ from pyspark.sql import functions as F
 from sensorlake.schema import READING_COLUMNS
 
 
-def _is_finite_sql(name: str) -> str:
-    return f"(`{name}` > double('-inf') AND `{name}` < double('inf'))"
-
-
 def present(*names: str) -> Column:
     """Whether all the named sample columns hold a value; never null."""
+    readings = [name for name in names if name in READING_COLUMNS]
     tests = [f"`{name}` IS NOT NULL" for name in names]
-    tests += [_is_finite_sql(name) for name in names if name in READING_COLUMNS]
+    tests += [f"`{name}` > double('-inf') AND `{name}` < double('inf')" for name in readings]
     return F.expr(" AND ".join(tests))
 
 
 def finite(name: str) -> Column:
     """The reading, or null if it is NaN or infinite."""
-    return F.expr(f"CASE WHEN {_is_finite_sql(name)} THEN `{name}` END")
+    # Thirty of these must fit into one generated method that the JVM is still willing to compile.
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, NULL)")
 
 
 def _compared(name: str, relation: str, bound: float) -> Column:
@@ -46,6 +44,11 @@ def non_negative(name: str) -> Column:
     return F.when(at_least(name, 0), F.col(name))
 
 
+def plausible(name: str, low: float, high: float) -> Column:
+    """The reading if it lies in its physical range, so that a wild value can't steer a model."""
+    return F.when(F.col(name).between(low, high), F.col(name))
+
+
 def with_finite_readings(samples: DataFrame) -> DataFrame:
     """Replace NaN and infinities by null in every reading column that the frame has."""
     readings = [name for name in samples.columns if name in READING_COLUMNS]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH
 from sensorlake.functions.numeric import clamp
-from sensorlake.functions.readings import above, at_least, non_negative, present
-from sensorlake.models.linear import fit_least_squares, plausible
+from sensorlake.functions.readings import above, at_least, non_negative, plausible, present
+from sensorlake.models.linear import fit_least_squares
 from sensorlake.skew.joins import lookup_join
 
 # A vehicle's own scale counts as much as the fleet's once it has drawn this many grams of air.

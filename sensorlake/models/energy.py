@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH
-from sensorlake.functions.readings import at_least, finite
-from sensorlake.models.linear import fit_least_squares, plausible
+from sensorlake.functions.readings import at_least, finite, plausible
+from sensorlake.models.linear import fit_least_squares
 from sensorlake.operators.cleaning import is_clean
 
 

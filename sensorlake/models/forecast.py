@@ -35,7 +35,7 @@ def _fading(age: Column, half_life_days: int) -> Column:
 
 
 def _outlooks(daily: DataFrame, last_day: int) -> DataFrame:
-    """What was known of a vehicle ``weeks_back``, and whether it ``drove`` ``days_ahead`` of then."""
+    """What was known of a vehicle ``weeks_back``, and whether it ``drove`` ``days_ahead``."""
     age = F.col("age")
     known_age = F.when(age >= 0, age)
     days_known = F.max(known_age) + 1

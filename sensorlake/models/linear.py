@@ -17,11 +17,6 @@ _TINY_PENALTY = 1e-8
 _COEFFICIENT_FORMAT = ".6e"
 
 
-def plausible(name: str, low: float, high: float) -> Column:
-    """The reading if it lies in its physical range, so that a wild value can't steer a model."""
-    return F.when(F.col(name).between(low, high), F.col(name))
-
-
 def _linear_score(
     estimator: Estimator, rows: DataFrame, label: Column, terms: Sequence[Column]
 ) -> Column:
@@ -32,9 +27,8 @@ def _linear_score(
     examples = rows.withColumns(inputs | {"label": label.cast("double")})
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     model = estimator.fit(assembler.transform(examples))
-    intercept, *weights = (
-        float(format(value, _COEFFICIENT_FORMAT)) for value in (model.intercept, *model.coefficients)
-    )
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *weights = (float(format(value, _COEFFICIENT_FORMAT)) for value in fitted)
     return sum((weight * term for weight, term in zip(weights, inputs.values())), F.lit(intercept))
 
 

@@ -21,8 +21,8 @@ from sensorlake.functions.geo import (
     haversine_km,
     valid_position,
 )
-from sensorlake.models.linear import plausible
-from sensorlake.operators.drives import chosen_position, drive_points, follows_closely
+from sensorlake.functions.readings import plausible
+from sensorlake.operators.drives import follows_closely, gps_fixes
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint, ship_with_tasks
 from sensorlake.skew.groups import Groups
@@ -48,9 +48,8 @@ _STEP_ERROR_SHARE = 0.2
 
 def _fixes(samples: DataFrame) -> Groups:
     known = F.min(F.when(valid_position(*MATCHED), F.struct(*MATCHED)))
-    return drive_points(
-        samples.where(valid_position()),
-        **chosen_position(),
+    return gps_fixes(
+        samples,
         **{name: known[name] for name in MATCHED},
         unmatched=known.isNull(),
         speed_kmh=F.max(plausible("speed_kmh", 0, MAX_PLAUSIBLE_KMH)),
@@ -82,7 +81,7 @@ def _road_blocks(fixes: Groups) -> DataFrame:
 
 
 def _stretches(fixes: Groups) -> DataFrame:
-    """The unmatched fixes and the matched one after each stretch, with the metres driven to them."""
+    """The unmatched fixes and the matched one after each stretch, with the metres driven there."""
     metres_per_ms = (F.col("speed_kmh") + F.col("prev.speed_kmh")) / 2 / 3600
     opens = F.when(F.col("prev.unmatched"), 0).otherwise(1)
     return (

@@ -15,7 +15,8 @@ _SINGULAR_BELOW = 1e-12
 
 
 def _running(samples: DataFrame) -> DataFrame:
-    return samples.where(above("engine_rpm", 0) & at_least("speed_kmh", 0) & at_least("maf_g_sec", 0))
+    measured = at_least("speed_kmh", 0) & at_least("maf_g_sec", 0)
+    return samples.where(above("engine_rpm", 0) & measured)
 
 
 def _whitening(history: DataFrame) -> tuple[list[float], np.ndarray] | None:

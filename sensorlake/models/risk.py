@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH, road_limit_kmh
 from sensorlake.functions.numeric import clamp, named
-from sensorlake.functions.readings import above, present
-from sensorlake.models.linear import fit_probability, plausible
+from sensorlake.functions.readings import above, plausible, present
+from sensorlake.models.linear import fit_probability
 from sensorlake.parameters import SPEEDING_KMH, check_threshold
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint, checkpoint_and_measure
@@ -19,7 +19,7 @@ _PRIOR_DRIVES = 3
 
 
 def _drives(samples: DataFrame, threshold: float) -> DataFrame:
-    """Per drive: its roads, and as outcomes whether it ``sped`` and its top speed over the limit."""
+    """Per drive: its roads, whether it ``sped``, and as ``pace`` its top speed over the limit."""
     limit = clamp(road_limit_kmh(), 1.0, MAX_PLAUSIBLE_KMH)
     pace = F.max(plausible("speed_kmh", 0, MAX_PLAUSIBLE_KMH)) / F.max(limit)
     exposure = (F.log1p(F.count_if(limit > step * threshold)) for step in _LIMIT_STEPS)

@@ -124,7 +124,8 @@ def timeline_resample(samples: DataFrame) -> DataFrame:
     first_second = F.coalesce(after_previous, F.ceil(time / SECOND_MS))
     last_second = F.floor(time / SECOND_MS)
     grid_ms = F.col("second_no") * float(SECOND_MS)
-    on_the_line = speed_before + (speed - speed_before) * (grid_ms - time_before) / ms_from_previous()
+    change_so_far = (speed - speed_before) * (grid_ms - time_before) / ms_from_previous()
+    on_the_line = speed_before + change_so_far
     return (
         speed_points(samples)
         .with_previous("timestamp_ms", "speed_kmh")

@@ -33,9 +33,9 @@ def chosen_position() -> dict[str, Column]:
     return {"latitude": smallest["latitude"], "longitude": smallest["longitude"]}
 
 
-def gps_fixes(samples: DataFrame) -> Groups:
+def gps_fixes(samples: DataFrame, **readings: Column) -> Groups:
     """Points with a valid ``latitude`` and ``longitude``; other rows are passed over."""
-    return drive_points(samples.where(valid_position()), **chosen_position())
+    return drive_points(samples.where(valid_position()), **chosen_position(), **readings)
 
 
 def follows_closely() -> Column:

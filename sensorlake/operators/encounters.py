@@ -1,7 +1,8 @@
 """Drives of different vehicles that were at the same place at the same time.
 
-Space and time are cut into boxes. The spatial grid is Cartesian around the Earth's centre, so it
-has no seam at the poles or the date line, and a straight line is never longer than the arc.
+Space and time are cut into boxes, and a sighting is compared only with those in the boxes within
+its reach. The spatial grid is Cartesian around the Earth's centre, so it has no seam at the poles
+or the date line, and a straight line is never longer than the arc.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from sensorlake.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_positi
 from sensorlake.functions.readings import present
 from sensorlake.schema import SAMPLE_KEY
 from sensorlake.session import checkpoint
-from sensorlake.skew.joins import lookup_join
+from sensorlake.skew.joins import join_across_owners, lookup_join
 
 # Box edges in multiples of the meeting distance and time. Wider boxes mean fewer copies of a
 # sighting but more sightings compared.
@@ -32,17 +33,17 @@ def _axes(within_m: float, within_ms: float) -> dict[str, Column]:
     }
 
 
-def _in_own_box(sightings: DataFrame, axes: dict[str, Column]) -> DataFrame:
-    return sightings.withColumn("box", F.xxhash64(*map(F.floor, axes.values())))
-
-
 def _in_boxes_within_reach(sightings: DataFrame, axes: dict[str, Column]) -> DataFrame:
+    """Each sighting once per ``box`` that it reaches into; in one of them it is ``at_home``."""
     reach = _ROUNDING_MARGIN / _BOX_REACHES
-    spread = sightings.withColumns(axes)
+    spread = sightings.withColumns(axes).withColumn("home", F.xxhash64(*map(F.floor, axes)))
     for axis in axes:
-        touched = F.sequence(F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach))
+        low, high = F.floor(F.col(axis) - reach), F.floor(F.col(axis) + reach)
+        touched = F.when(low == high, F.array(low)).otherwise(F.array(low, high))
         spread = spread.withColumn(axis, F.explode(touched))
-    return spread.withColumn("box", F.xxhash64(*axes)).drop(*axes)
+    box = F.xxhash64(*axes)
+    at_home = box == F.col("home")
+    return spread.select(*sightings.columns, box.alias("box"), at_home.alias("at_home"))
 
 
 def _as_side(sightings: DataFrame, side: str) -> DataFrame:
@@ -55,33 +56,29 @@ def vehicle_encounters(
 ) -> DataFrame:
     """Every pair of drives of two vehicles with samples this close in both space and time.
 
-    Vehicles are matched per box before any samples are. Samples in boxes that a vehicle has to
-    itself are thus never paired, not even those of an id that many loggers share.
+    ``veh_a`` is the smaller id; ``first_ms`` and ``last_ms`` are times of its own drive. Boxes
+    that a vehicle has to itself are set aside first, and one vehicle's samples are never paired
+    with each other, not even those of an id that many loggers share.
     """
     if within_m <= 0 or within_ms <= 0:
         raise ValueError("the meeting distance and time must be above 0")
-    axes = _axes(within_m, within_ms)
     sightings = samples.where(present(*SAMPLE_KEY, "day_num") & valid_position()).select(
         *SAMPLE_KEY, "latitude", "longitude", clock_ms().alias("clock")
     )
-    hosts = _as_side(_in_own_box(sightings, axes), "a")
-    guests = _as_side(_in_boxes_within_reach(sightings, axes), "b")
-    shared_boxes = checkpoint(
-        hosts.select("box", "veh_a")
-        .distinct()
-        .join(guests.select("box", "veh_b").distinct(), "box")
-        .where(F.col("veh_a") < F.col("veh_b"))
+    boxed = _in_boxes_within_reach(sightings, _axes(within_m, within_ms))
+    smallest_host = F.min(F.when(F.col("at_home"), F.col("veh_id")))
+    shared_boxes = (
+        boxed.groupBy("box")
+        .agg((smallest_host < F.max("veh_id")).alias("is_shared"))
+        .where("is_shared")
+        .select("box")
     )
-
-    def in_company(side: DataFrame, vehicle: str) -> DataFrame:
-        boxes = shared_boxes.select("box", vehicle).distinct()
-        return lookup_join(side, boxes, ["box", vehicle], "left_semi").distinct()
-
+    company = checkpoint(lookup_join(boxed, shared_boxes, ["box"], "left_semi").distinct())
+    hosts, guests = _as_side(company.where("at_home"), "a"), _as_side(company, "b")
+    smaller_id_first = F.col("veh_a") < F.col("veh_b")
     distance_m = 1000 * haversine_km("latitude_a", "longitude_a", "latitude_b", "longitude_b")
     return (
-        in_company(hosts, "veh_a")
-        .join(shared_boxes, ["box", "veh_a"])
-        .join(in_company(guests, "veh_b"), ["box", "veh_b"])
+        join_across_owners(hosts, guests, "box", ("veh_a", "veh_b"), smaller_id_first)
         .where(F.abs(F.col("clock_a") - F.col("clock_b")) <= within_ms)
         .where(distance_m <= within_m)
         .groupBy("veh_a", "trip_a", "veh_b", "trip_b")

@@ -19,8 +19,12 @@ from sensorlake.parameters import (
     check_threshold,
 )
 from sensorlake.schema import DRIVE
+from sensorlake.session import checkpoint
 from sensorlake.skew.ordering import first_rows
 
+# A clock reset can move a trip's start, which then splits the trip in the speeding list.
+SPEEDING_GROUP = (*DRIVE, "day_num")
+
 
 def most_first(count: str, group: Sequence[str]) -> list[Column]:
     """The order of every ranked list: highest count first, ties by the group with nulls first."""
@@ -47,14 +51,15 @@ def speeding_events(
     trips = (
         restrict(samples, veh_id=veh_id, day_min=day_min, day_max=day_max)
         .where(above("speed_kmh", threshold))
-        .groupBy(*DRIVE, finite("day_num").alias("day_num"))
+        .withColumn("day_num", finite("day_num"))
+        .groupBy(*SPEEDING_GROUP)
         .agg(
             F.count("*").alias("speeding_records"),
             round_half_up(F.max("speed_kmh"), 2).alias("max_speed_kmh"),
             round_half_up(F.avg("speed_kmh"), 2).alias("avg_speed_kmh"),
         )
     )
-    return _leaders(trips, most_first("speeding_records", (*DRIVE, "day_num")), limit)
+    return _leaders(trips, most_first("speeding_records", SPEEDING_GROUP), limit)
 
 
 def high_rpm_driving(
@@ -101,12 +106,12 @@ def daily_top_speeders(
     """
     check_threshold(threshold)
     check_limit(limit, MAX_EVENT_LIMIT)
-    speeding = samples.where(present("veh_id", "day_num") & above("speed_kmh", threshold))
-    speeding = speeding.withColumn("day_no", day_no())
-    days = speeding.groupBy("day_no").agg(F.count("*").alias("day_events"))
-    vehicle_days = speeding.groupBy("day_no", "veh_id").agg(
-        F.count("*").alias("events"), F.max("speed_kmh").alias("max_speed_kmh")
+    vehicle_days = checkpoint(
+        samples.where(present("veh_id", "day_num") & above("speed_kmh", threshold))
+        .groupBy(day_no().alias("day_no"), "veh_id")
+        .agg(F.count("*").alias("events"), F.max("speed_kmh").alias("max_speed_kmh"))
     )
+    days = vehicle_days.groupBy("day_no").agg(F.sum("events").alias("day_events"))
     day_share = (F.col("events") / F.col("day_events")).alias("day_share")
     return (
         first_rows(vehicle_days, ["day_no"], most_first("events", ["veh_id"]), limit, "rank_no")

@@ -10,7 +10,7 @@ from sensorlake.functions.numeric import share
 from sensorlake.functions.readings import above, finite, present
 from sensorlake.operators.drives import MAX_GAP_MS, drive_points, episodes, gps_fixes, speed_points
 from sensorlake.schema import SAMPLE_KEY
-from sensorlake.skew.quantiles import distribution, median
+from sensorlake.skew.quantiles import median, ranked
 
 
 def sampling_gaps(samples: DataFrame) -> DataFrame:
@@ -19,9 +19,11 @@ def sampling_gaps(samples: DataFrame) -> DataFrame:
         drive_points(samples, copies=F.count("*"))
         .with_previous("timestamp_ms")
         .with_columns(interval_ms=ms_from_previous())
+        .where(F.col("interval_ms").isNotNull())
+        .collapse("interval_ms", occurrences=F.count("*"))
     )
     dropouts = F.when(F.col("interval_ms") > MAX_GAP_MS, F.col("occurrences")).otherwise(0)
-    return distribution(intervals, "interval_ms").agg(
+    return ranked(intervals, "interval_ms").agg(
         intervals=F.sum("occurrences"),
         median_interval_ms=median("interval_ms"),
         longest_interval_ms=F.max("interval_ms"),

@@ -75,7 +75,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """The narrowest of integer, double and string that holds every value of each file's columns."""
-    headers = _headers(lines)
+    headers = checkpoint(_headers(lines))
     value = F.trim("field")
     width = (
         F.when(is_integer(value), 0)
@@ -140,9 +140,9 @@ def reuploaded_files(lines: DataFrame) -> DataFrame:
     Lines are compared by their SHA-256 digests. A file's content is the XOR of the digests of its
     numbered lines, which many tasks can compute together.
     """
-    digests = _filled(lines).select("file_name", "line_no", F.sha2("line_text", 256).alias("digest"))
+    digest = F.sha2("line_text", 256).alias("digest")
     numbered = checkpoint(
-        Groups.of(digests, ["file_name"])
+        Groups.of(_filled(lines).select("file_name", "line_no", digest), ["file_name"])
         .order_by("line_no")
         .with_running_totals(place=F.lit(1))
         .rows()

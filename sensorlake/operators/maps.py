@@ -10,22 +10,22 @@ from sensorlake.functions.readings import at_least, present
 from sensorlake.parameters import SPEEDING_KMH
 from sensorlake.schema import DRIVE, SAMPLE_KEY, TEXT_COLUMNS
 from sensorlake.session import checkpoint
-from sensorlake.skew.groups import Groups
 from sensorlake.skew.quantiles import distribution, median, quantile
 
 
 def road_speed_grid(samples: DataFrame, cells_per_degree: int = 1000) -> DataFrame:
     """Mean and exact 85th-percentile speed per map cell, by default of roughly 100 metres."""
-    rows = samples.where(valid_position() & at_least("speed_kmh", 0))
-    cells = Groups.of(rows.select(*grid_cell(cells_per_degree), "veh_id", "speed_kmh"), CELL)
-    totals = cells.agg(
-        samples=F.count("*"),
-        vehicles=F.count_distinct("veh_id"),
-        avg_speed_kmh=F.avg("speed_kmh"),
-        stopped_share=share(F.col("speed_kmh") == 0),
-        speeding_share=share(F.col("speed_kmh") > SPEEDING_KMH),
+    rows = samples.where(valid_position() & at_least("speed_kmh", 0)).select(
+        *grid_cell(cells_per_degree), "veh_id", "speed_kmh"
     )
-    tails = distribution(cells, "speed_kmh").agg(p85_speed_kmh=quantile("speed_kmh", 85))
+    totals = rows.groupBy(*CELL).agg(
+        F.count("*").alias("samples"),
+        F.count_distinct("veh_id").alias("vehicles"),
+        F.avg("speed_kmh").alias("avg_speed_kmh"),
+        share(F.col("speed_kmh") == 0).alias("stopped_share"),
+        share(F.col("speed_kmh") > SPEEDING_KMH).alias("speeding_share"),
+    )
+    tails = distribution(rows, CELL, "speed_kmh").agg(p85_speed_kmh=quantile("speed_kmh", 85))
     return totals.join(tails, list(CELL)).select(
         *CELL,
         "samples",
@@ -38,29 +38,35 @@ def road_speed_grid(samples: DataFrame, cells_per_degree: int = 1000) -> DataFra
 
 
 def origin_destination_flows(samples: DataFrame, areas_per_degree: int = 100) -> DataFrame:
-    """Drives between areas of about a kilometre, with their exact median duration."""
+    """Drives between areas of about a kilometre, with their exact median duration.
+
+    A drive goes from its earliest to its latest fix; one with a single fix goes nowhere.
+    """
     time = F.col("timestamp_ms")
-    ends = {"from": time, "to": -time}
-    areas = {
-        f"{end}_{axis}": F.floor(
-            F.min(F.struct(earliness, "latitude", "longitude"))[coordinate] * areas_per_degree
-        )
-        for end, earliness in ends.items()
-        for axis, coordinate in (("y", "latitude"), ("x", "longitude"))
-    }
+    flow = ["from_y", "from_x", "to_y", "to_x"]
     drives = checkpoint(
         samples.where(present(*SAMPLE_KEY) & valid_position())
         .groupBy(*DRIVE)
         .agg(
-            *(area.alias(name) for name, area in areas.items()),
+            F.min(F.struct(time, "latitude", "longitude")).alias("start"),
+            F.min(F.struct(-time, "latitude", "longitude")).alias("end"),
             ((F.max(time) - F.min(time)) / SECOND_MS).alias("duration_s"),
         )
         .where(F.col("duration_s") > 0)
+        .select(
+            F.floor(F.col("start.latitude") * areas_per_degree).alias("from_y"),
+            F.floor(F.col("start.longitude") * areas_per_degree).alias("from_x"),
+            F.floor(F.col("end.latitude") * areas_per_degree).alias("to_y"),
+            F.floor(F.col("end.longitude") * areas_per_degree).alias("to_x"),
+            "veh_id",
+            "duration_s",
+        )
+    )
+    totals = drives.groupBy(flow).agg(
+        F.count("*").alias("drives"), F.count_distinct("veh_id").alias("vehicles")
     )
-    flows = Groups.of(drives, list(areas))
-    totals = flows.agg(drives=F.count("*"), vehicles=F.count_distinct("veh_id"))
-    durations = distribution(flows, "duration_s").agg(median_duration_s=median("duration_s"))
-    return totals.join(durations, list(areas))
+    durations = distribution(drives, flow, "duration_s").agg(median_duration_s=median("duration_s"))
+    return totals.join(durations, flow)
 
 
 def daily_position_snapshots(samples: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
@@ -95,11 +101,11 @@ def map_feature_speeds(samples: DataFrame) -> DataFrame:
     def labelled(kind: str, text: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.lower(F.trim(text)).alias("label"))
 
+    junction = labelled("intersection", F.col("intersection"))
+    bus_stop = labelled("bus_stop", F.col("bus_stops"))
     features = F.split(F.coalesce("focus_points", F.lit("")), ";")
     labels = F.array_union(
-        F.array(
-            labelled("intersection", F.col("intersection")), labelled("bus_stop", F.col("bus_stops"))
-        ),
+        F.array(junction, bus_stop),
         F.transform(features, lambda feature: labelled("focus_point", feature)),
     )
     return (

@@ -136,6 +136,6 @@ def travel_time_reach(samples: DataFrame, budget_ms: float = 600_000) -> DataFra
         .limit(1)
     )
     moves = visits.where(F.abs(F.col("target") - F.col("source")).isin(*_NEIGHBOUR_STEPS))
-    move_times = distribution(Groups.of(moves, ["source", "target"]), "move_ms")
+    move_times = distribution(moves, ["source", "target"], "move_ms")
     links = move_times.agg(cost_ms=quantile("move_ms", 50))
     return _shortest_times(links, origin, budget_ms).select(*cell_of("cell"), "travel_ms")

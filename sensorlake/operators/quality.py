@@ -15,7 +15,7 @@ from sensorlake.schema import DRIVE, READING_COLUMNS, SAMPLE_COLUMNS, SAMPLE_KEY
 from sensorlake.session import checkpoint
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
-from sensorlake.skew.quantiles import distribution, median, quantile
+from sensorlake.skew.quantiles import distribution_around, median, quantile
 
 DRIFT_COLUMNS = (
     "speed_kmh",
@@ -74,30 +74,35 @@ def sensor_coverage(samples: DataFrame) -> DataFrame:
 
 
 def cleaning_impact(samples: DataFrame) -> DataFrame:
-    """Each vehicle's figures before and after cleaning, since reports may read either source."""
-    views = {"raw": F.lit(True), "clean": is_clean()}
-    per_drive = {}
-    for view, kept in views.items():
-        speed = F.when(kept, finite("speed_kmh"))
-        per_drive[view] = F.struct(
-            F.count_if(kept).alias("rows"),
-            F.sum(speed).alias("speed_sum"),
-            F.count(speed).alias("speeds"),
-            estimated_fuel_l(kept).alias("fuel_l"),
-        ).alias(view)
-    figures = {
-        "rows": lambda drive: F.sum(drive.rows),
-        "trips": lambda drive: F.count_if(present("trip") & (drive.rows > 0)),
-        "avg_speed": lambda drive: F.try_divide(F.sum(drive.speed_sum), F.sum(drive.speeds)),
-        "fuel_l": lambda drive: F.sum(drive.fuel_l),
-    }
-    side_by_side = [
-        figure(F.col(view)).alias(f"{view}_{name}")
-        for name, figure in figures.items()
-        for view in views
-    ]
-    drives = samples.where(present("veh_id")).groupBy(*DRIVE).agg(*per_drive.values())
-    return drives.groupBy("veh_id").agg(*side_by_side)
+    """Each vehicle's figures before and after cleaning, since reports may read either source.
+
+    Totals per drive come first, which turns the two distinct trip counts into plain counts.
+    """
+    kept = is_clean()
+    return (
+        samples.where(present("veh_id"))
+        .groupBy(*DRIVE)
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(kept).alias("clean_rows"),
+            F.count(finite("speed_kmh")).alias("raw_speeds"),
+            F.sum(finite("speed_kmh")).alias("raw_speed_sum"),
+            F.sum(F.when(kept, F.col("speed_kmh"))).alias("clean_speed_sum"),
+            estimated_fuel_l().alias("raw_fuel_l"),
+            estimated_fuel_l(kept).alias("clean_fuel_l"),
+        )
+        .groupBy("veh_id")
+        .agg(
+            F.sum("raw_rows").alias("raw_rows"),
+            F.sum("clean_rows").alias("clean_rows"),
+            F.count("trip").alias("raw_trips"),
+            F.count(F.when(F.col("clean_rows") > 0, F.col("trip"))).alias("clean_trips"),
+            F.try_divide(F.sum("raw_speed_sum"), F.sum("raw_speeds")).alias("raw_avg_speed"),
+            F.try_divide(F.sum("clean_speed_sum"), F.sum("clean_rows")).alias("clean_avg_speed"),
+            F.sum("raw_fuel_l").alias("raw_fuel_l"),
+            F.sum("clean_fuel_l").alias("clean_fuel_l"),
+        )
+    )
 
 
 def sample_conflicts(samples: DataFrame) -> DataFrame:
@@ -163,7 +168,10 @@ def sensor_drift(
 
 
 def upload_lateness(uploads: DataFrame, late_h: float = 48.0) -> DataFrame:
-    """How long samples took to reach the landing folder, per UTC date of arrival."""
+    """How long samples took to reach the landing folder, per UTC date of arrival.
+
+    A delay is negative if the logger's clock runs ahead, and unknown if the row lacks its time.
+    """
     delay_h = (landed_ms() - clock_ms()) / HOUR_MS
     delays = uploads.select(landed_on().alias("landed_on"), "file_name", delay_h.alias("delay_h"))
     days = delays.groupBy("landed_on").agg(
@@ -171,30 +179,35 @@ def upload_lateness(uploads: DataFrame, late_h: float = 48.0) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("delay_h")).alias("undated_rows"),
         F.count_if(F.col("delay_h") > late_h).alias("late_rows"),
+        F.max("delay_h").alias("max_delay_h"),
     )
-    spread = distribution(Groups.of(delays, ["landed_on"]), "delay_h").agg(
-        median_delay_h=median("delay_h"), max_delay_h=F.max("delay_h")
+    middle = distribution_around(delays, ["landed_on"], "delay_h", 50)
+    return days.join(middle.agg(median_delay_h=median("delay_h")), "landed_on", "left").select(
+        "landed_on",
+        "files",
+        "row_count",
+        "undated_rows",
+        "late_rows",
+        "median_delay_h",
+        "max_delay_h",
     )
-    return days.join(spread, "landed_on", "left")
 
 
 def map_match_quality(samples: DataFrame, far_m: float = 50.0) -> DataFrame:
     """How far GPS positions lie from their map-matched ones, by kind of match and of road."""
     raw, matched = ("latitude", "longitude"), ("matched_latitude", "matched_longitude")
     comparable = valid_position(*raw) & valid_position(*matched)
+    offset_m = F.when(comparable, 1000 * haversine_km(*raw, *matched))
+    # Inside a struct, a null match type or road class is a key like any other.
     kind = F.struct(*(finite(name).alias(name) for name in ("match_type", "speed_limit_class")))
-    offsets = samples.select(
-        kind.alias("kind"), F.when(comparable, 1000 * haversine_km(*raw, *matched)).alias("offset_m")
-    )
+    offsets = samples.select(kind.alias("kind"), offset_m.alias("offset_m"))
     totals = offsets.groupBy("kind").agg(
         F.count("*").alias("samples"),
         F.count("offset_m").alias("compared"),
         F.avg("offset_m").alias("mean_offset_m"),
         F.count_if(F.col("offset_m") > far_m).alias("far_rows"),
     )
-    tails = distribution(Groups.of(offsets, ["kind"]), "offset_m").agg(
-        p95_offset_m=quantile("offset_m", 95)
-    )
-    return totals.join(tails, "kind", "left").select(
+    tail = distribution_around(offsets, ["kind"], "offset_m", 95)
+    return totals.join(tail.agg(p95_offset_m=quantile("offset_m", 95)), "kind", "left").select(
         "kind.*", "samples", "compared", "mean_offset_m", "p95_offset_m", "far_rows"
     )

@@ -1,41 +1,31 @@
-"""Answer a whole table of report calls at once.
+"""Validate a whole table of report calls, and answer those that ask for one vehicle or trip.
 
-The samples are never paired with single calls. They are totalled once per distinct threshold,
-each distinct question is answered once, and only the finished answers are handed out to the calls.
+Each vehicle or trip is reported on once, however often it is asked for, and only the finished
+answers are handed out to the calls.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.engine import is_moving
-from sensorlake.functions.numeric import round_half_up
-from sensorlake.functions.readings import above, finite, present
-from sensorlake.operators.events import most_first
-from sensorlake.operators.trips import TIMELINE_COLUMNS, trip_timeline_rows
-from sensorlake.parameters import (
-    EVENT_LIMIT,
-    HIGH_RPM,
-    MAX_EVENT_LIMIT,
-    MAX_TIMELINE_LIMIT,
-    SPEEDING_KMH,
-    TIMELINE_LIMIT,
+from sensorlake.functions.readings import finite, present
+from sensorlake.operators.trips import (
+    TIMELINE_COLUMNS,
+    TIMELINE_SOURCES,
+    TRACK_ORDER,
+    trip_summary,
+    trip_timeline_rows,
 )
+from sensorlake.operators.vehicles import vehicle_last_position, vehicle_summary
+from sensorlake.parameters import MAX_EVENT_LIMIT, MAX_TIMELINE_LIMIT, TIMELINE_LIMIT
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint
 from sensorlake.skew.joins import fan_out, lookup_join
-from sensorlake.skew.ordering import first_rows, first_rows_salted
 
 VEHICLE_REPORTS = ("vehicle_summary", "last_position")
 TRIP_REPORTS = ("trip_summary", "trip_timeline")
 LIST_REPORTS = ("speeding", "high_rpm")
 THRESHOLD_REPORTS = ("fleet_summary", *LIST_REPORTS)
 
-# Up to this many distinct thresholds are compiled into the plan; more are matched by a join alone.
-MAX_LADDER_STEPS = 128
-_TOP_BAND = 63
-
 
 def _is_invalid() -> Column:
     """Whether a call lacks a parameter that its report needs, or has one out of range."""
@@ -50,13 +40,14 @@ def _is_invalid() -> Column:
     return F.coalesce(fault, F.lit(False))
 
 
-def _valid_calls(requests: DataFrame, report: str, **defaults: float) -> DataFrame:
+def valid_calls(requests: DataFrame, report: str, **defaults: float) -> DataFrame:
+    """The valid calls for one report, with ``defaults`` for the parameters that they leave out."""
     calls = requests.where((F.col("report") == report) & ~_is_invalid())
     return calls.withColumn("threshold", finite("threshold")).fillna(defaults)
 
 
-def request_outcomes(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Judge every call: ``unknown_report``, ``invalid``, ``not_found`` or ``ok``."""
+def _known_subjects(samples: DataFrame) -> DataFrame:
+    """Every ``id`` that a ``kind`` of report has something to say about."""
 
     def subject(kind: str, id_column: str) -> Column:
         return F.struct(F.lit(kind).alias("kind"), F.col(id_column).alias("id"))
@@ -66,14 +57,20 @@ def request_outcomes(requests: DataFrame, samples: DataFrame) -> DataFrame:
         F.when(F.col("located"), subject("last_position", "veh_id")),
         subject("trip", "trip"),
     )
-    known = (
+    return (
         samples.groupBy(*DRIVE)
         .agg(F.bool_or(present("latitude", "longitude")).alias("located"))
         .select(F.inline(subjects_of_drive))
         .dropna()
         .distinct()
-        .withColumn("found", F.lit(True))
     )
+
+
+def request_outcomes(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """Judge every call: ``unknown_report``, ``invalid``, ``not_found`` or ``ok``.
+
+    A ranked list that would be empty is still ``ok``; only a vehicle or trip can be missing.
+    """
     report = F.col("report")
     for_trip, for_vehicle = report.isin(*TRIP_REPORTS), report.isin(*VEHICLE_REPORTS)
     is_unknown = ~(for_trip | for_vehicle | report.isin(*THRESHOLD_REPORTS))
@@ -83,145 +80,44 @@ def request_outcomes(requests: DataFrame, samples: DataFrame) -> DataFrame:
         F.when(for_trip, "trip").when(for_vehicle, report).alias("kind"),
         F.when(for_trip, F.col("trip")).when(for_vehicle, F.col("veh_id")).alias("id"),
     )
+    known = _known_subjects(samples).withColumn("found", F.lit(True))
     not_found = F.when(F.col("kind").isNotNull() & F.col("found").isNull(), "not_found")
     outcome = F.coalesce("refusal", not_found, F.lit("ok")).alias("outcome")
     return lookup_join(calls, known, ["kind", "id"], "left").select("request_id", outcome)
 
 
-def timeline_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """The timeline of every valid ``trip_timeline`` call, one row per call and sample."""
-    calls = _valid_calls(requests, "trip_timeline", row_limit=TIMELINE_LIMIT)
-    calls = calls.select("request_id", "trip", "row_limit")
-    series = samples.select("trip", "timestamp_ms", "speed_kmh", "engine_rpm", "maf_g_sec")
-    wanted = checkpoint(lookup_join(series, calls.select("trip").distinct(), ["trip"], "left_semi"))
-    timelines = trip_timeline_rows(wanted, limit=MAX_TIMELINE_LIMIT)
-    answers = fan_out(calls, timelines, "trip", "seq_no")
-    return answers.select("request_id", "seq_no", "trip", *TIMELINE_COLUMNS)
-
+def vehicle_summary_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """The answer to every ``vehicle_summary`` call whose vehicle is found."""
+    calls = valid_calls(requests, "vehicle_summary").select("request_id", "veh_id")
+    return _one_row_each(calls, vehicle_summary(samples), "veh_id")
 
-def _level(reading: str, calls: DataFrame) -> Column:
-    """A label that readings share only if no requested threshold lies between them."""
-    ladder = calls.select("threshold").distinct().take(MAX_LADDER_STEPS + 1)
-    if not 0 < len(ladder) <= MAX_LADDER_STEPS:
-        return F.col(reading)
-    descending = sorted((step.threshold for step in ladder), reverse=True)
-    return F.coalesce(*(F.when(F.col(reading) > step, step) for step in descending))
 
+def last_position_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """The answer to every ``last_position`` call whose vehicle has a position."""
+    calls = valid_calls(requests, "last_position").select("request_id", "veh_id")
+    return _one_row_each(calls, vehicle_last_position(samples), "veh_id")
 
-def _band(value: str) -> Column:
-    """A coarse, ascending bucket that turns "reading above threshold" into an equi-join."""
-    return F.least(F.floor(4 * F.log2(1 + F.col(value))), F.lit(_TOP_BAND))
 
+def trip_summary_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """The answer to every ``trip_summary`` call whose trip is found."""
+    calls = valid_calls(requests, "trip_summary").select("request_id", "trip")
+    tracks = _trips_asked_for(samples.select(*DRIVE, *TRACK_ORDER, "speed_kmh"), calls)
+    return _one_row_each(calls, trip_summary(tracks), "trip")
 
-def _exceedances(
-    rows: DataFrame, group: Sequence[str], reading: str, calls: DataFrame
-) -> DataFrame:
-    """Totals of each group's rows above each threshold that the calls ask for.
 
-    ``asked_veh_id`` is the vehicle that the threshold was asked for, null for the whole fleet.
-    """
-    levels = checkpoint(
-        rows.where(above(reading, 0))
-        .groupBy(*group, _level(reading, calls).alias("level"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.max(reading).alias("peak"),
-            F.sum(reading).alias("reading_sum"),
-            F.sum("speed_kmh").alias("speed_sum"),
-        )
-        .where(F.col("level").isNotNull())
-    )
-    asked = calls.select(F.col("veh_id").alias("asked_veh_id"), "threshold").distinct()
-    bands_above = F.explode(F.sequence(_band("threshold"), F.lit(_TOP_BAND)))
-    of_fleet = asked.where(F.col("asked_veh_id").isNull()).withColumn("band", bands_above)
-    of_vehicle = asked.dropna().withColumn("veh_id", F.col("asked_veh_id"))
-    return (
-        levels.withColumn("band", _band("peak"))
-        .join(of_fleet, "band")
-        .drop("band")
-        .unionByName(lookup_join(levels, of_vehicle, ["veh_id"]))
-        .where(F.col("peak") > F.col("threshold"))
-        .groupBy("asked_veh_id", "threshold", *group)
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.max("peak").alias("peak"),
-            (F.sum("reading_sum") / F.sum("samples")).alias("mean_reading"),
-            (F.sum("speed_sum") / F.sum("samples")).alias("mean_speed"),
-        )
-    )
-
-
-def _scope(vehicle: str) -> Column:
-    """Vehicle and threshold as one join key; inside a struct, null matches null."""
-    return F.struct(F.col(vehicle).alias("veh_id"), "threshold").alias("scope")
+def timeline_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
+    """The timeline of every valid ``trip_timeline`` call, one row per call and sample."""
+    calls = valid_calls(requests, "trip_timeline", row_limit=TIMELINE_LIMIT)
+    calls = calls.select("request_id", "trip", "row_limit")
+    series = _trips_asked_for(samples.select("trip", *TIMELINE_SOURCES), calls)
+    answers = fan_out(calls, trip_timeline_rows(series, limit=MAX_TIMELINE_LIMIT), "trip", "seq_no")
+    return answers.select("request_id", "seq_no", "trip", *TIMELINE_COLUMNS)
 
 
-def speeding_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """The ranked list of every valid ``speeding`` call, by its own parameters."""
-    group = (*DRIVE, "day_num")
-    order = most_first("samples", group)
-    calls = _valid_calls(requests, "speeding", threshold=SPEEDING_KMH, row_limit=EVENT_LIMIT)
-    rows = samples.withColumn("day_num", finite("day_num"))
-    trips = _exceedances(rows, group, "speed_kmh", calls).select("*", _scope("asked_veh_id"))
+def _trips_asked_for(samples: DataFrame, calls: DataFrame) -> DataFrame:
+    """The samples of the requested trips, so that no other trip gets shuffled and sorted."""
+    return checkpoint(lookup_join(samples, calls.select("trip").distinct(), ["trip"], "left_semi"))
 
-    # Day bounds are whole numbers, so trips between the same two are selected together, and
-    # whichever leads a range of days also leads its own day.
-    by_day = trips.withColumns({"day_from": F.floor("day_num"), "day_to": F.ceil("day_num")})
-    day_leaders = first_rows_salted(
-        by_day, ["scope", "day_from", "day_to"], order, MAX_EVENT_LIMIT, "day_rank"
-    )
 
-    question = F.struct(_scope("veh_id"), "day_min", "day_max").alias("question")
-    calls = calls.select("request_id", "row_limit", question)
-    questions = calls.groupBy("question").agg(F.max("row_limit").alias("longest"))
-    day, first, last = F.col("day_num"), F.col("question.day_min"), F.col("question.day_max")
-    contenders = day_leaders.join(questions.select("*", "question.scope"), "scope").where(
-        (first.isNull() | (day >= first))
-        & (last.isNull() | (day <= last))
-        & (F.col("day_rank") <= F.col("longest"))
-    )
-    answers = first_rows(contenders, ["question"], order, MAX_EVENT_LIMIT, "rank_no").select(
-        "question",
-        "rank_no",
-        *group,
-        F.col("samples").alias("speeding_records"),
-        round_half_up(F.col("peak"), 2).alias("max_speed_kmh"),
-        round_half_up(F.col("mean_speed"), 2).alias("avg_speed_kmh"),
-    )
-    return fan_out(calls, answers, "question", "rank_no").select("request_id", *answers.columns[1:])
-
-
-def high_rpm_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """The ranked list of every valid ``high_rpm`` call, by its own parameters."""
-    calls = _valid_calls(requests, "high_rpm", threshold=HIGH_RPM, row_limit=EVENT_LIMIT)
-    drives = _exceedances(samples.where(is_moving()), DRIVE, "engine_rpm", calls)
-    drives = drives.select("*", _scope("asked_veh_id"))
-    order = most_first("samples", DRIVE)
-    answers = first_rows_salted(drives, ["scope"], order, MAX_EVENT_LIMIT, "rank_no").select(
-        "scope",
-        "rank_no",
-        *DRIVE,
-        F.col("samples").alias("high_rpm_samples"),
-        round_half_up(F.col("peak"), 1).alias("max_rpm"),
-        round_half_up(F.col("mean_reading"), 1).alias("avg_rpm"),
-        round_half_up(F.col("mean_speed"), 2).alias("avg_speed_kmh"),
-    )
-    calls = calls.select("request_id", "row_limit", _scope("veh_id"))
-    return fan_out(calls, answers, "scope", "rank_no").select("request_id", *answers.columns[1:])
-
-
-def top_speeding_by_threshold(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """The top speeding vehicle for each distinct threshold of the valid ``fleet_summary`` calls."""
-    calls = _valid_calls(requests, "fleet_summary", threshold=SPEEDING_KMH)
-    calls = calls.withColumn("veh_id", F.lit(None).cast("bigint"))
-    leaders = (
-        _exceedances(samples.where(present("veh_id")), ["veh_id"], "speed_kmh", calls)
-        .groupBy("threshold")
-        .agg(
-            F.count("*").alias("speeding_vehicles"),
-            F.min_by("veh_id", F.struct(-F.col("samples"), "veh_id")).alias("veh_id"),
-            F.max("samples").alias("events"),
-        )
-    )
-    asked = calls.groupBy("threshold").agg(F.count("*").alias("requests"))
-    return asked.join(leaders, "threshold", "left").fillna({"speeding_vehicles": 0})
+def _one_row_each(calls: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    return lookup_join(calls, answers, [key]).select("request_id", *answers.columns)

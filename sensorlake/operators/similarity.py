@@ -1,9 +1,13 @@
 """For every drive, a drive of another vehicle over nearly the same roads.
 
-A route is a set of map cells. Popular routes are settled without comparing their drives with one
-another: MinHash buckets elect two spokesmen, and every member is checked against one of them. The
-drives still without a match are then searched exactly, by prefix filtering (Bayardo et al., 2007),
-so a drive ends without a match only if it has none.
+A route is a set of map cells, and the search narrows down in three steps:
+
+1. Drives over exactly the same cells become one route. If two vehicles drove it, it is its own
+   match; otherwise it has a single ``owner`` and needs another route.
+2. MinHash buckets elect two spokesmen, and every member is checked against one of them. This
+   settles the popular roads without comparing their routes with one another.
+3. The routes still without a match are searched exactly, by prefix filtering (Bayardo et al.,
+   2007), so a drive ends without a match only if it has none.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,103 +18,151 @@ from sensorlake.functions.readings import present
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint
 from sensorlake.skew.groups import Groups
+from sensorlake.skew.joins import join_across_owners, lookup_join
 
-MATCH = ("match_veh_id", "match_trip")
+# A route is named by the smallest drive that took it.
+_PAIR = ("route", "cells", "match_route", "match_cells")
 
 _BANDS = 6
 _HASHES_PER_BAND = 3
 _SLACK = 1e-9
 
 
-def _as_match(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"match_{name}" for name in (*DRIVE, "cells", *names)})
+def _cell_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "cell")
 
 
-def _fits_in_size(min_similarity: float) -> Column:
-    sizes = ("cells", "match_cells")
-    return F.least(*sizes) >= min_similarity * F.greatest(*sizes) - _SLACK
-
-
-def _spokesman_candidates(routes: DataFrame) -> DataFrame:
-    """At most one candidate per drive and band: a bucket's spokesman from another vehicle."""
+def _drive_digests(visits: DataFrame) -> DataFrame:
+    """Per drive: its number of ``cells``, a 128-bit ``digest`` of them and its MinHash buckets."""
 
     def bucket(band: int) -> Column:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        return F.xxhash64(*(F.min(F.xxhash64(F.lit(seed), "cell")) for seed in seeds))
+        return F.xxhash64(*(F.min(_cell_hash(seed)) for seed in seeds))
+
+    return visits.groupBy("drive").agg(
+        F.count("*").alias("cells"),
+        F.array(F.bit_xor(_cell_hash(-1)), F.bit_xor(_cell_hash(-2))).alias("digest"),
+        F.array(*map(bucket, range(_BANDS))).alias("buckets"),
+    )
+
 
-    members = (
-        routes.groupBy(*DRIVE, "cells")
-        .agg(F.array(*map(bucket, range(_BANDS))).alias("buckets"))
-        .select(*DRIVE, "cells", F.explode("buckets").alias("bucket"))
+def _distinct_routes(drives: DataFrame) -> DataFrame:
+    """One row per set of cells, with its smallest and ``last`` drive and its ``owner``, if any."""
+    vehicle = F.col("route.veh_id")
+    return (
+        drives.groupBy("digest", "cells", "buckets")
+        .agg(F.min("drive").alias("route"), F.max("drive").alias("last"))
+        .withColumn("owner", F.when(vehicle == F.col("last.veh_id"), vehicle))
     )
-    member = F.struct(*DRIVE, "cells")
-    other = F.when(F.col("first.veh_id") != F.col("veh_id"), F.col("first")).otherwise(F.col("last"))
+
+
+def _spokesman_candidates(routes: DataFrame) -> DataFrame:
+    """At most one candidate per route and band: a spokesman that another vehicle drove."""
+    members = routes.select("owner", "route", "cells", F.explode("buckets").alias("bucket"))
+    member = F.struct("owner", "route", "cells")
+    first_is_own = F.col("first.owner") == F.col("owner")
     return (
         Groups.of(members, ["bucket"])
         .with_aggregates(first=F.min(member), last=F.max(member))
+        .with_columns(match=F.when(first_is_own, F.col("last")).otherwise(F.col("first")))
+        .where(F.col("owner").isNotNull() & ~F.col("owner").eqNullSafe(F.col("match.owner")))
         .rows()
-        .select(*DRIVE, "cells", *(other[n].alias(f"match_{n}") for n in (*DRIVE, "cells")))
+        .select("route", "cells", "match.route", "match.cells")
+        .toDF(*_PAIR)
     )
 
 
-def _prefix_candidates(routes: DataFrame, settled: DataFrame, min_similarity: float) -> DataFrame:
-    """Every possible match of the drives that are not yet settled.
+def _prefix_candidates(route_cells: DataFrame, settled: DataFrame, least: float) -> DataFrame:
+    """Every route that may be at ``least`` this similar to one that is not yet settled.
 
     With cells ordered from rare to common, two similar routes share one that comes early in both:
-    so early that the cells from there on can still supply the overlap needed.
+    so early that the ``rest`` of the cells can still supply the overlap needed.
     """
-    by_rarity = Groups.of(routes, ["cell"]).with_aggregates(popularity=F.count("*")).rows()
+    by_rarity = Groups.of(route_cells, ["cell"]).with_aggregates(popularity=F.count("*")).rows()
     prefixes = checkpoint(
-        Groups.of(checkpoint(by_rarity), DRIVE)
+        Groups.of(checkpoint(by_rarity), ["route"])
         .order_by("popularity", "cell")
         .with_running_totals(place=F.lit(1))
+        .with_columns(rest=F.col("cells") - F.col("place") + 1)
+        .where(F.col("rest") >= least * F.col("cells") - _SLACK)
         .rows()
-        .select(*DRIVE, "cells", "cell", (F.col("cells") - F.col("place") + 1).alias("rest"))
-        .where(F.col("rest") >= min_similarity * F.col("cells") - _SLACK)
+        .select("cell", "route", "cells", "rest", "owner")
+    )
+    seekers = prefixes.where(F.col("owner").isNotNull()).join(settled, "route", "left_anti")
+    offers = prefixes.select(
+        "cell",
+        *(F.col(name).alias(f"match_{name}") for name in ("route", "cells", "rest")),
+        # Inside a struct, the null owner of shared routes is a join key like any other.
+        F.struct("owner").alias("driven_by"),
     )
-    needed = min_similarity / (1 + min_similarity) * (F.col("cells") + F.col("match_cells"))
+    others = ~F.col("owner").eqNullSafe(F.col("driven_by.owner"))
+    overlap_needed = least / (1 + least) * (F.col("cells") + F.col("match_cells"))
     return (
-        prefixes.join(settled, list(DRIVE), "left_anti")
-        .join(_as_match(prefixes, "rest"), "cell")
-        .where(F.least("rest", "match_rest") >= needed - _SLACK)
-        .select(*DRIVE, "cells", *MATCH, "match_cells")
+        join_across_owners(checkpoint(seekers), offers, "cell", ("owner", "driven_by"), others)
+        .where(F.least("rest", "match_rest") >= overlap_needed - _SLACK)
+        .select(*_PAIR)
     )
 
 
-def _best_verified(candidates: DataFrame, routes: DataFrame, min_similarity: float) -> DataFrame:
-    """Each drive's most similar candidate, if its exact Jaccard similarity is high enough."""
-    cells = routes.select(*DRIVE, "cell")
+def _best_verified(candidates: DataFrame, route_cells: DataFrame, least: float) -> DataFrame:
+    """Each route's most similar candidate, if their exact Jaccard similarity reaches ``least``."""
+    sizes = ("cells", "match_cells")
+    cells = route_cells.select("route", "cell")
     shared = F.count("*")
     return (
-        candidates.where((F.col("veh_id") != F.col("match_veh_id")) & _fits_in_size(min_similarity))
+        candidates.where(F.least(*sizes) >= least * F.greatest(*sizes) - _SLACK)
         .distinct()
-        .join(cells, list(DRIVE))
-        .join(_as_match(cells), [*MATCH, "cell"], "left_semi")
-        .groupBy(*DRIVE, "cells", *MATCH, "match_cells")
+        .join(cells, "route")
+        .join(cells.toDF("match_route", "cell"), ["match_route", "cell"], "left_semi")
+        .groupBy(*_PAIR)
         .agg((shared / (F.col("cells") + F.col("match_cells") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy(*DRIVE)
-        .agg(F.max(F.struct("similarity", *MATCH)).alias("best"))
-        .select(*DRIVE, "best.*")
+        .where(F.col("similarity") >= least)
+        .groupBy("route")
+        .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
+        .select("route", "best.match_route", "best.similarity")
+    )
+
+
+def _route_matches(routes: DataFrame, visits: DataFrame, least: float) -> DataFrame:
+    """A ``match_route`` and its ``similarity`` for every route that has one."""
+    described = routes.select("route", "cells", "owner")
+    route_cells = checkpoint(visits.withColumnRenamed("drive", "route").join(described, "route"))
+    shared = routes.where(F.col("owner").isNull()).select(
+        "route", F.col("route").alias("match_route"), F.lit(1.0).alias("similarity")
     )
+    settled = checkpoint(_best_verified(_spokesman_candidates(routes), route_cells, least))
+    searched = _best_verified(_prefix_candidates(route_cells, settled, least), route_cells, least)
+    return shared.unionByName(settled).unionByName(searched)
 
 
 def similar_routes(
     samples: DataFrame, min_similarity: float = 0.6, min_cells: int = 5, cells_per_degree: int = 500
 ) -> DataFrame:
-    """One row per drive over ``min_cells`` or more cells, with a match and their similarity."""
+    """One row per drive over ``min_cells`` or more cells, with a match and their similarity.
+
+    A match is a candidate for pooling the two drives, or for comparing their vehicles fairly.
+    """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
-    visited = checkpoint(
+    visits = checkpoint(
         samples.where(present(*DRIVE) & valid_position())
         .select(*DRIVE, cell_code(cells_per_degree).alias("cell"))
         .distinct()
+        .select(F.struct(*DRIVE).alias("drive"), "cell")
+    )
+    drives = checkpoint(_drive_digests(visits).where(F.col("cells") >= min_cells))
+    routes = checkpoint(_distinct_routes(drives))
+    matches = (
+        _route_matches(routes, visits, min_similarity)
+        .join(routes.select(F.col("route").alias("match_route"), "last"), "match_route")
+        .join(routes.select("route", "digest"), "route")
+    )
+    is_same_vehicle = F.col("match_route.veh_id") == F.col("drive.veh_id")
+    match = F.when(is_same_vehicle, F.col("last")).otherwise(F.col("match_route"))
+    return lookup_join(drives, matches, ["digest"], "left").select(
+        "drive.*",
+        "cells",
+        match["veh_id"].alias("match_veh_id"),
+        match["trip"].alias("match_trip"),
+        "similarity",
     )
-    sized = Groups.of(visited, DRIVE).with_aggregates(cells=F.count("*")).rows()
-    routes = checkpoint(sized.where(F.col("cells") >= min_cells))
-
-    settled = checkpoint(_best_verified(_spokesman_candidates(routes), routes, min_similarity))
-    remaining = _prefix_candidates(routes, settled, min_similarity)
-    matches = settled.unionByName(_best_verified(remaining, routes, min_similarity))
-    drives = routes.select(*DRIVE, "cells").distinct()
-    return drives.join(matches, list(DRIVE), "left").select(*DRIVE, "cells", *MATCH, "similarity")

@@ -72,8 +72,11 @@ def speeding_hotspots(
     Counts per cell merge as cheaply as a heavy-hitter sketch would, so they are exact.
     """
     check_threshold(threshold)
-    speeding = samples.where(valid_position() & above("speed_kmh", threshold))
-    cells = speeding.groupBy(*grid_cell(cells_per_degree)).agg(F.count("*").alias("speeding_records"))
+    cells = (
+        samples.where(valid_position() & above("speed_kmh", threshold))
+        .groupBy(*grid_cell(cells_per_degree))
+        .agg(F.count("*").alias("speeding_records"))
+    )
     total = cells.agg(F.sum("speeding_records")).scalar()
     return cells.withColumn("total_records", total).where(
         F.col("speeding_records") * one_in > F.col("total_records")

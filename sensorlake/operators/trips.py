@@ -20,6 +20,7 @@ from sensorlake.skew.joins import lookup_join
 
 TRIP = ("trip",)
 TRACK_ORDER = ("timestamp_ms", "latitude", "longitude")
+TIMELINE_SOURCES = ("timestamp_ms", "speed_kmh", "engine_rpm", "maf_g_sec")
 TIMELINE_COLUMNS = ("timestamp_ms", "speed_kmh", "rpm", "maf_g_per_s")
 
 
@@ -80,10 +81,9 @@ def trip_summary(
 
 def _timelines(samples: DataFrame, trip: int | None, limit: int) -> Groups:
     check_limit(limit, MAX_TIMELINE_LIMIT)
-    sources = ("timestamp_ms", "speed_kmh", "engine_rpm", "maf_g_sec")
-    series = [finite(source).alias(name) for source, name in zip(sources, TIMELINE_COLUMNS)]
-    rows = restrict(samples, trip=trip).where(present("trip")).select("trip", *series)
-    return Groups.of(rows, TRIP).first(limit, TIMELINE_COLUMNS, "seq_no")
+    rows = restrict(samples, trip=trip).where(present("trip"))
+    series = rows.select("trip", *map(finite, TIMELINE_SOURCES)).toDF("trip", *TIMELINE_COLUMNS)
+    return Groups.of(series, TRIP).first(limit, TIMELINE_COLUMNS, "seq_no")
 
 
 def trip_timeline_rows(

@@ -5,19 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.engine import anomaly_rules, anomaly_total, estimated_fuel_l, is_anomalous
+from sensorlake.functions.engine import anomaly_rules, broken_rules, estimated_fuel_l, is_anomalous
 from sensorlake.functions.numeric import round_half_up
 from sensorlake.functions.readings import finite, present
 from sensorlake.operators.selection import restrict
 from sensorlake.schema import DRIVE
 
 
-def vehicle_last_position(samples: DataFrame, veh_id: int | None = None) -> DataFrame:
+def vehicle_last_position(
+    samples: DataFrame, veh_id: int | None = None, latest_trip: bool = False
+) -> DataFrame:
     """Position, speed and time of each vehicle's located sample with the greatest timestamp.
 
-    ``timestamp_ms`` alone decides; ties go to the greatest latitude, longitude and speed.
+    ``timestamp_ms`` alone decides; ties go to the greatest latitude, longitude and speed. That
+    clock restarts with every trip, so pass ``latest_trip`` to let ``day_num`` decide first.
     """
     candidate = F.struct(
+        *([finite("day_num")] if latest_trip else []),
         finite("timestamp_ms").alias("timestamp"),
         F.col("latitude").alias("lat"),
         F.col("longitude").alias("lon"),
@@ -43,7 +47,7 @@ def vehicle_summary(samples: DataFrame, veh_id: int | None = None) -> DataFrame:
             round_half_up(F.avg(finite("speed_kmh")), 2).alias("avg_speed"),
             round_half_up(F.avg(finite("engine_rpm")), 1).alias("avg_rpm"),
             round_half_up(estimated_fuel_l(), 4).alias("estimated_fuel"),
-            anomaly_total().alias("anomalies"),
+            F.sum(broken_rules()).alias("anomalies"),
         )
         .where(F.col("total_trips") > 0)
     )
@@ -57,7 +61,7 @@ def anomaly_counts(samples: DataFrame, by: Sequence[str] = DRIVE) -> DataFrame:
     return samples.groupBy(*by).agg(
         F.count("*").alias("samples"),
         *(F.count_if(rule).alias(name) for name, rule in anomaly_rules().items()),
-        anomaly_total().alias("anomalies"),
+        F.sum(broken_rules()).alias("anomalies"),
         F.count_if(is_anomalous()).alias("anomalous_rows"),
     )
 

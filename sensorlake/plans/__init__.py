@@ -6,7 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.plans import audits, driving, loading, places, predictions, reports, streams
+from sensorlake.plans import audits, calls, driving, loading, places, predictions, reports, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -17,7 +17,7 @@ def jobs() -> dict[str, Job]:
     """All jobs by name: the public functions of this package's modules."""
     return {
         name: job
-        for module in (reports, loading, audits, driving, places, streams, predictions)
+        for module in (reports, calls, loading, audits, driving, places, streams, predictions)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }

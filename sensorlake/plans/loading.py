@@ -1,6 +1,7 @@
 """Getting samples into the store and keeping it in shape, each in a fresh work folder."""
 
-from functools import reduce
+from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,8 @@ from sensorlake.operators.cleaning import clean
 from sensorlake.operators.vehicles import vehicle_summary
 from sensorlake.schema import SAMPLE_COLUMNS
 from sensorlake.session import work_folder
-from sensorlake.skew.groups import Groups
-from sensorlake.skew.quantiles import distribution, quantile
-from sensorlake.sources.fallback import NoDataAvailable, choose_source
+from sensorlake.skew.ordering import with_row_index
+from sensorlake.sources.fallback import NoDataAvailable, choose_source, read_samples
 from sensorlake.sources.folders import Location
 from sensorlake.sources.landing import land_lines
 from sensorlake.sources.raw_csv import read_raw, write_raw
@@ -51,6 +51,13 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return SampleStore(spark, store).samples()
 
 
+def _middle_file_name(lines: DataFrame) -> str | None:
+    """The last name in the first half of the sorted file names, the half rounded up."""
+    names = with_row_index(lines.select("file_name").distinct(), ["file_name"], "place")
+    first_half = names.where(2 * F.col("place") < names.count())
+    return first_half.agg(F.max("file_name")).first()[0]
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: what each of three runs of the ingest from one checkpoint stored.
 
@@ -58,13 +65,12 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing, store, checkpoint = _ingest_folders(spark)
     lines = read_landing_lines(spark, data_dir)
-    names = lines.select("file_name").distinct().withColumn("folder", F.lit("landing"))
-    in_order = distribution(Groups.of(names, ["folder"]), "file_name").rows()
-    lands_early = F.col("file_name") <= in_order.agg(quantile("file_name", 50)).first()[0]
-    for run_no, wave in enumerate((lands_early, ~lands_early, None), start=1):
-        if wave is not None:
-            land_lines(lines.where(wave), landing)
-        ingest_backlog(spark, landing, store, checkpoint, run_no=run_no)
+    lands_early = F.col("file_name") <= _middle_file_name(lines)
+    land_lines(lines.where(lands_early), landing)
+    ingest_backlog(spark, landing, store, checkpoint, run_no=1)
+    land_lines(lines.where(~lands_early), landing)
+    ingest_backlog(spark, landing, store, checkpoint, run_no=2)
+    ingest_backlog(spark, landing, store, checkpoint, run_no=3)
     return (
         SampleStore(spark, store)
         .read()
@@ -97,13 +103,19 @@ def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
-def _describe_source(spark: SparkSession, store: str, raw_history: str) -> DataFrame:
+def _source_or_none(spark: SparkSession, store: str, raw_history: str) -> str:
     try:
-        kind, samples = choose_source(spark, store, raw_history)
+        return choose_source(spark, store, raw_history)
     except NoDataAvailable:
-        return spark.range(0, 1, 1, 1).select(F.lit("none").alias("source"))
-    return samples.agg(
-        F.lit(kind).alias("source"),
+        return "none"
+
+
+def _overview(spark: SparkSession, source: str, store: str, raw_history: str) -> DataFrame:
+    """One row with the name of the source that these folders lead to, and what it holds."""
+    if source == "none":
+        return spark.sql("SELECT 'none' AS source")
+    return read_samples(spark, store, raw_history).agg(
+        F.lit(source).alias("source"),
         F.count("*").alias("row_count"),
         F.count_distinct("veh_id").alias("total_vehicles"),
         F.count_distinct("trip").alias("total_trips"),
@@ -112,7 +124,10 @@ def _describe_source(spark: SparkSession, store: str, raw_history: str) -> DataF
 
 
 def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fallback drill: what the reports would read with a filled, empty or missing store."""
+    """A fallback drill: what the reports would read with a filled, empty or missing store.
+
+    The history is exported as raw CSV, and the filled store holds the clean uploads.
+    """
     folder = work_folder(spark, "fallback")
     raw, filled, empty, missing = (f"{folder}/{n}" for n in ("raw", "filled", "empty", "missing"))
     write_raw(read_history(spark, data_dir), raw)
@@ -124,11 +139,15 @@ def source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_missing": (missing, raw),
         "nothing": (missing, missing),
     }
-    rows = (
-        _describe_source(spark, *folders).select(F.lit(situation).alias("situation"), "*")
-        for situation, folders in situations.items()
-    )
-    return reduce(lambda table, row: table.unionByName(row, allowMissingColumns=True), rows)
+    # Situations that end up with the same source share one reading of it.
+    by_source = defaultdict(list)
+    for name, folders in situations.items():
+        by_source[_source_or_none(spark, *folders)].append(name)
+    rows = []
+    for source, names in by_source.items():
+        overview = _overview(spark, source, *situations[names[0]])
+        rows.append(overview.select(F.explode(F.lit(names)).alias("situation"), "*"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rows)
 
 
 def clean_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

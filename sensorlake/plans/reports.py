@@ -1,9 +1,10 @@
-"""The standard reports over the whole history, and the answers to logged report calls."""
+"""The standard reports, for all vehicles and trips of the history at once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import events, fleet, paging, requests, trips, vehicles
-from sensorlake.sources.tables import read_history, read_requests
+from sensorlake.operators import events, fleet, paging, trips, vehicles
+from sensorlake.schema import DRIVE
+from sensorlake.sources.tables import read_history
 
 
 def vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,11 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.trip_summary(read_history(spark, data_dir))
 
 
+def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip summary per vehicle, which stays right where vehicles share a trip number."""
+    return trips.trip_summary(read_history(spark, data_dir), by=DRIVE)
+
+
 def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance to every sample, from the one before and from the start of its trip."""
     return trips.trip_segments(read_history(spark, data_dir))
@@ -74,30 +80,3 @@ def trip_timeline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history laid out in stable pages."""
     return paging.record_pages(read_history(spark, data_dir))
-
-
-def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each call is valid and what it asks for exists."""
-    return requests.request_outcomes(read_requests(spark, data_dir), read_history(spark, data_dir))
-
-
-def speeding_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all speeding calls."""
-    return requests.speeding_requests(read_requests(spark, data_dir), read_history(spark, data_dir))
-
-
-def high_rpm_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all high-rpm calls."""
-    return requests.high_rpm_requests(read_requests(spark, data_dir), read_history(spark, data_dir))
-
-
-def timeline_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all timeline calls."""
-    return requests.timeline_requests(read_requests(spark, data_dir), read_history(spark, data_dir))
-
-
-def top_speeding_by_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top speeding vehicle at each threshold that the dashboard was asked for."""
-    return requests.top_speeding_by_threshold(
-        read_requests(spark, data_dir), read_history(spark, data_dir)
-    )

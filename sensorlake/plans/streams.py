@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.session import work_folder
 from sensorlake.sources.tables import read_history, read_uploads
 from sensorlake.streaming.event_time import DrivingSessions, SpeedingWindows
-from sensorlake.streaming.live import replay
+from sensorlake.streaming.replay import replay
 from sensorlake.streaming.screening import FirstArrivals, LateRows, RpmAlerts
 from sensorlake.streaming.vehicles import DriveDistances, LastPositions, VehicleSummaries
 

@@ -11,13 +11,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Spark drops the checkpoints of this session as soon as no frame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM interprets longer methods instead of compiling them, which makes wide rows slow.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state is kept on disk, so it may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or start a session. Without ``master`` the choice is left to ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("sensorlake").config(map=defaults | dict(settings or {}))
+    builder = SparkSession.builder.appName("sensorlake")
+    builder = builder.config(map=SESSION_DEFAULTS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -6,18 +6,41 @@ by input size. That misses rows joined to their own aggregate, and joins with a
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from sensorlake.session import shuffle_partitions
+from sensorlake.session import checkpoint_and_measure, shuffle_partitions
 from sensorlake.skew.hot_keys import hot_key_test, origin_salt, salt_count
 
-MAX_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.sensorlake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+_WORD_BYTES = 8
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow frame of known length for broadcast; a long one is left to a shuffle join."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+
+def _may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    return size_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _size_bytes(value: Column, kind: DataType) -> Column:
+    """Roughly how much memory a value takes: a word, plus whatever it contains."""
+    none = F.lit(0).cast("bigint")
+    if isinstance(kind, StructType):
+        content = sum((_size_bytes(value[field.name], field.dataType) for field in kind), none)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, none, lambda size, x: size + _size_bytes(x, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_WORD_BYTES)
+    return _WORD_BYTES + F.coalesce(content, none)
+
+
+def broadcast_if_small(numbers: DataFrame, row_count: int) -> DataFrame:
+    """Mark a frame of numeric columns and known length for broadcast, unless it is too large."""
+    size_bytes = row_count * (len(numbers.columns) + 1) * _WORD_BYTES
+    return F.broadcast(numbers) if _may_broadcast(numbers.sparkSession, size_bytes) else numbers
 
 
 def lookup_join(
@@ -25,8 +48,22 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to a lookup with few rows per key; ``how`` is inner or a left join type.
 
-    Hot keys of ``rows``, null among them, are salted and only their lookup rows are repeated.
-    Both sides must give the keys the same types. Spark broadcasts the lookup if it is small.
+    The lookup is computed and weighed first. If it is small it is broadcast, and the rows are not
+    shuffled at all. Otherwise the two sides meet in a ``salted_join``.
+    """
+    row_bytes = _size_bytes(F.struct(*lookup.columns), lookup.schema)
+    lookup, size_bytes = checkpoint_and_measure(lookup, F.sum(row_bytes))
+    if _may_broadcast(rows.sparkSession, size_bytes or 0):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which the hot keys of ``rows``, null among them, are spread over tasks.
+
+    Only the lookup rows of hot keys are repeated. Both sides must give the keys the same types.
     """
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
@@ -38,6 +75,22 @@ def lookup_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_across_owners(
+    left: DataFrame, right: DataFrame, key: str, owners: tuple[str, str], may_meet: Column
+) -> DataFrame:
+    """Join on ``key`` those rows whose ``owners``, a column of each side, fulfil ``may_meet``.
+
+    A plain join would form every pair of rows under a key before testing it, which is quadratic
+    for an owner with many rows there. Here the owners are paired first and their rows follow.
+    Both sides are read more than once, so checkpoint them if they are costly.
+    """
+    left_keys, right_keys = ([key, owner] for owner in owners)
+    owner_pairs = (
+        left.select(left_keys).distinct().join(right.select(right_keys).distinct(), key)
+    ).where(may_meet)
+    return lookup_join(lookup_join(left, owner_pairs, left_keys), right, right_keys)
+
+
 def fan_out(calls: DataFrame, answers: DataFrame, key: str, rank: str) -> DataFrame:
     """Give every call the answer rows of its key whose ``rank`` is within its ``row_limit``.
 

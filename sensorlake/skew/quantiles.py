@@ -1,26 +1,69 @@
-"""Exact quantiles. Spark's ``percentile`` would hold all of a group's values in one task."""
+"""Exact quantiles. Spark's ``percentile`` would hold all of a group's values in one task.
 
-from pyspark.sql import Column
+A *distribution* has one row per group and distinct non-null value. ``occurrences`` counts the rows
+with the value, ``at_or_below`` also those with a smaller one, and ``value_count`` all of the
+group's values. ``quantile`` and ``median`` are aggregates over such rows::
+
+    distribution(samples, ["veh_id"], "speed_kmh").agg(p85=quantile("speed_kmh", 85))
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.session import checkpoint
 from sensorlake.skew.groups import Groups
+from sensorlake.skew.joins import lookup_join
 
+# Buckets are 1 % wide, so all finite doubles together fall into some 140,000 of them.
+_BUCKETS_PER_LOG_UNIT = 100
 
-def distribution(groups: Groups, value: str) -> Groups:
-    """One row per group and distinct non-null value, ready for ``quantile`` and ``median``.
 
-    ``occurrences`` counts the rows with the value, ``at_or_below`` also those with a smaller one,
-    and ``value_count`` all of the group's values.
-    """
+def ranked(value_counts: Groups, value: str) -> Groups:
+    """Turn groups that have one row per ``value``, with its ``occurrences``, into distributions."""
     return (
-        groups.where(F.col(value).isNotNull())
-        .collapse(value, occurrences=F.count("*"))
-        .order_by(value)
+        value_counts.order_by(value)
         .with_running_totals(at_or_below=F.col("occurrences"))
         .with_aggregates(value_count=F.sum("occurrences"))
     )
 
 
+def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> Groups:
+    """The distribution of ``value`` per key. Equal values are counted before the shuffle."""
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value)
+    return ranked(Groups.of(checkpoint(counts.agg(F.count("*").alias("occurrences"))), keys), value)
+
+
+def distribution_around(rows: DataFrame, keys: Sequence[str], value: str, percent: int) -> Groups:
+    """The part of each non-null key's distribution that its ``percent`` % quantile lies in.
+
+    This is for a few large groups of mostly different values. A histogram finds the bucket with
+    the quantile, and only that bucket's values are shuffled and sorted.
+    """
+    magnitude = F.floor(_BUCKETS_PER_LOG_UNIT * F.log1p(F.abs(value)))
+    bucketed = rows.where(F.col(value).isNotNull()).withColumn("bucket", F.sign(value) * magnitude)
+    group = Window.partitionBy(*keys)
+    up_to_bucket = F.sum("count").over(group.orderBy("bucket"))
+    place = F.col("value_count") * percent
+    wanted = (
+        bucketed.groupBy(*keys, "bucket")
+        .count()
+        .withColumn("below", up_to_bucket - F.col("count"))
+        .withColumn("value_count", F.sum("count").over(group))
+        .where(place.between(100 * F.col("below"), 100 * (F.col("below") + F.col("count"))))
+    )
+    near = lookup_join(bucketed, wanted, [*keys, "bucket"]).groupBy(*keys, value, "value_count")
+    counts = checkpoint(near.agg(F.count("*").alias("occurrences"), F.min("below").alias("below")))
+    return (
+        Groups.of(counts, keys)
+        .order_by(value)
+        .with_running_totals(so_far=F.col("occurrences"))
+        .with_aggregates(skipped=F.min("below"))
+        .with_columns(at_or_below=F.col("skipped") + F.col("so_far"))
+    )
+
+
 def quantile(value: str, percent: int) -> Column:
     """Aggregate over a distribution: the smallest value with ``percent`` % at or below it."""
     reached = F.col("at_or_below") * 100 >= F.col("value_count") * percent

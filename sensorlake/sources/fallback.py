@@ -1,9 +1,10 @@
-"""What the reports read: the cleaned store if it has a row, else the raw history."""
+"""What the reports read: the cleaned store if it has a row, else the raw history; never both."""
 
-from typing import Literal, NamedTuple
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.operators.selection import restrict
 from sensorlake.schema import SAMPLE_COLUMNS
 from sensorlake.sources.folders import Location
 from sensorlake.sources.raw_csv import read_raw
@@ -14,18 +15,26 @@ class NoDataAvailable(RuntimeError):
     """The store is empty and there is no raw history."""
 
 
-class Source(NamedTuple):
-    """The chosen source. Both kinds have the same columns and types."""
-
-    kind: Literal["store", "raw"]
-    samples: DataFrame
-
-
-def choose_source(spark: SparkSession, store: str, raw_history: str | None = None) -> Source:
-    """Choose by what the folders hold now. A damaged store is an error, not a reason to fall back."""
-    stored = SampleStore(spark, store).samples()
-    if not stored.isEmpty():
-        return Source("store", stored)
+def choose_source(
+    spark: SparkSession, store: str, raw_history: str | None = None
+) -> Literal["store", "raw"]:
+    """Choose by what the folders hold now. A damaged store is an error, never a fallback."""
+    if not SampleStore(spark, store).is_empty():
+        return "store"
     if raw_history is not None and Location(spark, raw_history).exists():
-        return Source("raw", read_raw(spark, raw_history).select(*SAMPLE_COLUMNS))
+        return "raw"
     raise NoDataAvailable(f"No data available: {store} is empty and there is no raw history")
+
+
+def read_samples(
+    spark: SparkSession,
+    store: str,
+    raw_history: str | None = None,
+    day_min: float | None = None,
+    day_max: float | None = None,
+) -> DataFrame:
+    """The chosen source's samples within the day bounds; both have the same columns and types."""
+    if choose_source(spark, store, raw_history) == "store":
+        return SampleStore(spark, store).samples(day_min, day_max)
+    samples = read_raw(spark, raw_history).select(*SAMPLE_COLUMNS)
+    return restrict(samples, day_min=day_min, day_max=day_max)

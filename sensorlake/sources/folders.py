@@ -1,4 +1,4 @@
-"""The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ write one large upload; an upload of ordinary size is a single piece.
 from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.csv_text import is_blank
@@ -41,28 +41,36 @@ def land_file(spark: SparkSession, local_csv: str, landing: str) -> str:
     return target.path
 
 
-def land_lines(lines: DataFrame, landing: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Restore archived uploads, given line by line, into the landing folder.
-
-    Uploads that are already there stay untouched and are not written again.
-    """
+def _not_yet_landed(lines: DataFrame, landing: str) -> DataFrame:
     spark = lines.sparkSession
+    if not Location(spark, landing).child_names():
+        return lines
+    files = spark.read.load(landing, format="binaryFile", recursiveFileLookup=True)
+    landed = files.select(upload_name(F.col("_metadata.file_path")).alias("file_name"))
+    return lookup_join(lines, landed.distinct(), ["file_name"], "left_anti")
+
+
+def _in_pieces(lines: DataFrame, lines_per_file: int) -> DataFrame:
+    """The non-blank lines with their ``piece``, and the header once more for each later piece."""
     filled = lines.where(~is_blank(F.col("line_text")))
     filled = filled.withColumn("piece", F.floor(F.col("line_no") / lines_per_file))
-    headers = filled.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("head"))
-    if Location(spark, landing).child_names():
-        files = spark.read.load(landing, format="binaryFile", recursiveFileLookup=True)
-        landed = files.select(upload_name(F.col("_metadata.file_path")).alias("file_name"))
-        filled = lookup_join(filled, landed.distinct(), ["file_name"], "left_anti")
     repeated_headers = (
         filled.groupBy("file_name", "piece")
-        .agg(F.min("line_no").alias("first_no"))
-        .join(headers, "file_name")
-        .where(F.col("first_no") > F.col("head.line_no"))
-        .select("file_name", "piece", "head.*")
+        .agg(F.min(F.struct("line_no", "line_text")).alias("first"))
+        .withColumn("header", F.min("first").over(Window.partitionBy("file_name")))
+        .where(F.col("first") != F.col("header"))
+        .select("file_name", "piece", "header.*")
     )
+    return filled.unionByName(repeated_headers)
+
+
+def land_lines(lines: DataFrame, landing: str, lines_per_file: int = LINES_PER_FILE) -> None:
+    """Restore archived uploads, given line by line, into the landing folder.
+
+    Uploads that are already there stay untouched and are not written again.
+    """
     (
-        filled.unionByName(repeated_headers)
+        _in_pieces(_not_yet_landed(lines, landing), lines_per_file)
         .withColumn("upload", F.url_encode("file_name"))
         .repartition("upload", "piece")
         .sortWithinPartitions("upload", "piece", "line_no")

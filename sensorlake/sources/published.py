@@ -3,7 +3,7 @@
 Spark's own overwrite deletes before it writes, and its append repeats rows when a batch is
 replayed. Here a job writes to a fresh folder under ``data/`` and then adds one small file to
 ``_versions/`` that lists the table's folders. A job that dies earlier leaves the table as it was.
-Nothing published is ever deleted; folders that no recent version lists can be expired separately.
+Nothing is ever deleted; ``retired_folders`` names what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorlake.skew.ordering import first_rows
 from sensorlake.sources.folders import Location
 
+_WRITTEN_IN = "_version"
+
 
 class Batch(NamedTuple):
     """A micro-batch: the id of its stream and its number in that stream."""
@@ -60,7 +62,9 @@ class PublishedTable:
                 newest, step = newest + step, step * 2
             else:
                 step //= 2
-        return Version(**json.loads(self._version_file(newest).read_text())) if newest else Version()
+        if newest == 0:
+            return Version()
+        return Version(**json.loads(self._version_file(newest).read_text()))
 
     def read(self) -> DataFrame:
         """The rows published so far. Later changes don't affect the returned frame."""
@@ -77,12 +81,35 @@ class PublishedTable:
         base = self.version()
         self._publish(self._write_folder(rows, base), base.folders)
 
+    def fold(self) -> None:
+        """Rewrite the table's folders as one, with the same rows."""
+        base = self.version()
+        if len(base.folders) > 1:
+            self._publish(self._write_folder(self._scan(base.folders), base), base.folders)
+
+    def retired_folders(self) -> list[str]:
+        """The folders under ``data/`` that the table doesn't use: replaced, or never published.
+
+        Ask while no job writes to the table, since a folder in the making is not published either.
+        """
+        in_use = set(self.version().folders.values())
+        parents = {"data"} | {folder.rpartition("/")[0] for folder in in_use}
+        found = {
+            f"{parent}/{name}"
+            for parent in parents
+            for name in (self.root / parent).child_names()
+            if not name.startswith(("_", "."))
+        }
+        return sorted((self.root / folder).path for folder in found - in_use - parents)
+
     def _version_file(self, number: int) -> Location:
         return self.root / "_versions" / f"{number:010d}.json"
 
+    def _paths(self, folders: Mapping[str, str]) -> list[str]:
+        return [(self.root / folder).path for folder in folders.values()]
+
     def _scan(self, folders: Mapping[str, str]) -> DataFrame:
-        paths = [(self.root / folder).path for folder in folders.values()]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*self._paths(folders))
 
     def _new_folder(self, base: Version) -> str:
         return f"data/{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
@@ -110,8 +137,8 @@ class PublishedTable:
 class KeyedTable(PublishedTable):
     """A table with one row per key and one writer at a time.
 
-    An upsert writes only the changed rows, and readers take each key's newest row. Once there are
-    ``max_folders`` of such changes, the next upsert folds them into one folder.
+    An upsert writes only the changed rows, and readers take each key's newest row. Beyond
+    ``max_folders`` of such changes, they are folded into one folder.
     """
 
     def __init__(
@@ -126,26 +153,31 @@ class KeyedTable(PublishedTable):
         self.keys = list(keys)
         self.max_folders = max_folders
 
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest(self.version().folders)
-
     def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add or replace rows by key, unless they come from a batch that the table already has."""
-        base = self.version()
-        if base.includes(batch):
-            return
-        changes = self._write_folder(rows, base)
-        if len(base.folders) < self.max_folders:
-            self._publish(changes, {}, batch)
-        else:
-            folded = self._write_folder(self._newest(base.folders | changes), base)
-            self._publish(folded, base.folders, batch)
-
-    def _newest(self, folders: Mapping[str, str]) -> DataFrame:
-        rows = self._scan(folders)
-        if len(folders) < 2:
-            return rows
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1).cast("bigint")
-        dated = rows.withColumn("_version", version)
-        return first_rows(dated, self.keys, [F.desc("_version")], 1, "_age").select(*rows.columns)
+        self.append(rows, batch)
+        if len(self.version().folders) > self.max_folders:
+            self.fold()
+
+    def read_where(self, condition: Column) -> DataFrame:
+        """Like ``read().where``, but the condition reaches the scan and can skip old files.
+
+        It must be one that no upsert turns from true to false.
+        """
+        return self._newest(self._all_rows(self.version().folders).where(condition))
+
+    def _all_rows(self, folders: Mapping[str, str]) -> DataFrame:
+        stored = StructType([*self.schema, StructField(_WRITTEN_IN, LongType())])
+        return self.spark.read.schema(stored).parquet(*self._paths(folders))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = first_rows(rows, self.keys, [F.desc(_WRITTEN_IN)], 1, "_age")
+        return newest.select(*self.schema.names)
+
+    def _scan(self, folders: Mapping[str, str]) -> DataFrame:
+        rows = self._all_rows(folders)
+        return self._newest(rows) if len(folders) > 1 else rows.drop(_WRITTEN_IN)
+
+    def _write_folder(self, rows: DataFrame, base: Version) -> dict[str, str]:
+        dated = rows.withColumn(_WRITTEN_IN, F.lit(base.number + 1).cast("bigint"))
+        return super()._write_folder(dated, base)

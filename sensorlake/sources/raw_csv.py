@@ -11,8 +11,7 @@ from sensorlake.functions.csv_text import (
 )
 from sensorlake.operators.cleaning import canonical_names
 from sensorlake.schema import RAW_HEADERS, RAW_SCHEMA, SAMPLE_COLUMNS, TEXT_COLUMNS
-from sensorlake.session import checkpoint_and_measure
-from sensorlake.skew.joins import broadcast_if_small
+from sensorlake.skew.joins import lookup_join
 from sensorlake.sources.landing import upload_name
 
 # At Spark's default of 20,480 columns, one long line of junk would stop the ingest for good.
@@ -29,6 +28,24 @@ def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None =
     return fields.select("file_name", *parse_sample([F.col(name) for name in SAMPLE_COLUMNS]))
 
 
+def _layouts(lines: DataFrame) -> DataFrame:
+    """Per file: its header line, and the place of each sample column in it, -1 if absent."""
+    places = F.transform(F.lit(list(RAW_HEADERS)), lambda raw: F.array_position("names", raw) - 1)
+    return (
+        lines.where(F.col("file_block_start") == 0)
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by("line", "position").alias("header"))
+        .withColumn("names", split_fields(F.col("header")))
+        .select(
+            "file_path",
+            upload_name(F.col("file_path")).alias("file_name"),
+            "header",
+            places.cast("array<int>").alias("places"),
+        )
+    )
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The uncleaned samples of a CSV file or folder, with ``file_name``.
 
@@ -45,25 +62,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
             without_byte_order_mark(F.col("value")).alias("line"),
         )
     )
-    names = split_fields(F.col("header"))
-    places = F.transform(F.lit(list(RAW_HEADERS)), lambda raw: F.array_position(names, raw) - 1)
-    layouts, files = checkpoint_and_measure(
-        lines.where(F.col("file_block_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("line", "position").alias("header"))
-        .select(
-            "file_path",
-            upload_name(F.col("file_path")).alias("file_name"),
-            F.xxhash64("header").alias("header_hash"),
-            places.cast("array<int>").alias("places"),
-        ),
-        F.count("*"),
-    )
     by_name = [F.get("fields", F.col("places")[i]) for i in range(len(SAMPLE_COLUMNS))]
     return (
-        lines.join(broadcast_if_small(layouts, files), "file_path")
-        .where(F.xxhash64("line") != F.col("header_hash"))
+        lookup_join(lines, _layouts(lines), ["file_path"])
+        .where(F.col("line") != F.col("header"))
         .withColumn("fields", split_fields(F.col("line")))
         .select("file_name", *parse_sample(by_name))
     )

@@ -1,7 +1,8 @@
 """The Parquet store of samples that the ingest fills, maintenance rewrites and reports read.
 
 New rows are appended as they come. Maintenance sorts them into one folder per day, so that a day
-range reads only its days and a later change rewrites only the days that it touches.
+range reads only its days and a later change rewrites only the days that it touches. Within a file
+the rows are then ordered by vehicle and trip, so a report on one of them skips most pages.
 """
 
 import math
@@ -13,7 +14,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sensorlake.functions.clock import day_no
 from sensorlake.operators.selection import restrict
-from sensorlake.schema import SAMPLE_COLUMNS, SAMPLE_SCHEMA
+from sensorlake.schema import SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLE_SCHEMA
 from sensorlake.sources.published import Batch, PublishedTable, Version
 
 # Where a row came from; each is null unless the job that wrote the row knows it.
@@ -63,7 +64,12 @@ class SampleStore(PublishedTable):
         last = math.inf if day_max is None else day_max
         published = self.version().folders.items()
         folders = {label: folder for label, folder in published if _may_hold(label, first, last)}
-        return restrict(self._scan(folders), day_min=day_min, day_max=day_max).select(*SAMPLE_COLUMNS)
+        rows = self._scan(folders).select(*SAMPLE_COLUMNS)
+        return restrict(rows, day_min=day_min, day_max=day_max)
+
+    def is_empty(self) -> bool:
+        """Whether the store has no row. It never publishes an empty folder, so nothing is read."""
+        return not self.version().folders
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         """Add rows and return how many. A replayed or empty batch leaves the store as it is."""
@@ -105,7 +111,8 @@ class SampleStore(PublishedTable):
         """One folder per value: a single file for a rare one, many tasks for a frequent one."""
         folder = self._new_folder(base)
         target = self.root / folder
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(target.path)
+        in_order = rows.hint("rebalance", by).sortWithinPartitions(by, *SAMPLE_KEY)
+        in_order.write.partitionBy(by).parquet(target.path)
         return [f"{folder}/{name}" for name in target.child_names() if name.startswith(f"{by}=")]
 
 

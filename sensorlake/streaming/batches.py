@@ -18,7 +18,7 @@ def start_batches(
     interval: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``write`` for each micro-batch: every ``interval``, or if None until the backlog is done.
+    """Call ``write`` for each micro-batch: every ``interval``, or if None until all is caught up.
 
     After a failure Spark hands over the last batch again. Its ``Batch`` is then the same as before,
     which lets published tables ignore it, while a new checkpoint counts as a new stream.
@@ -26,11 +26,15 @@ def start_batches(
 
     @cache
     def stream_id() -> str:
-        return json.loads((Location(stream.sparkSession, checkpoint) / "metadata").read_text())["id"]
+        metadata = Location(stream.sparkSession, checkpoint) / "metadata"
+        return json.loads(metadata.read_text())["id"]
+
+    def write_batch(rows: DataFrame, number: int) -> None:
+        write(rows, Batch(stream_id(), number))
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: write(rows, Batch(stream_id(), number)))
+        stream.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import HOUR_MS, landed_ms, to_timestamp, whole_clock_ms
 from sensorlake.functions.readings import at_least, finite, present
 from sensorlake.parameters import SPEEDING_KMH, check_threshold
+from sensorlake.session import checkpoint_and_measure
 from sensorlake.sources.published import Batch, KeyedTable
 from sensorlake.streaming.live import LiveAggregate, LiveTable
 
@@ -79,15 +80,20 @@ class DrivingSessions(LiveTable):
         return _timely(uploads).select("veh_id", "taken_ms", finite("speed_kmh").alias("speed_kmh"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        spans = rows.groupBy("veh_id", F.floor(F.col("taken_ms") / self.pause_ms).alias("slot")).agg(
-            F.min("taken_ms").alias("start_ms"),
-            F.max("taken_ms").alias("end_ms"),
-            F.count("*").alias("samples"),
-            F.max("speed_kmh").alias("max_speed_kmh"),
+        spans, earliest_ms = checkpoint_and_measure(
+            rows.groupBy("veh_id", F.floor(F.col("taken_ms") / self.pause_ms).alias("slot")).agg(
+                F.min("taken_ms").alias("start_ms"),
+                F.max("taken_ms").alias("end_ms"),
+                F.count("*").alias("samples"),
+                F.max("speed_kmh").alias("max_speed_kmh"),
+            ),
+            F.min("start_ms"),
         )
-        reach = rows.groupBy("veh_id").agg((F.min("taken_ms") - self.pause_ms).alias("reach_ms"))
+        if earliest_ms is None:
+            return
+        reach = spans.groupBy("veh_id").agg((F.min("start_ms") - self.pause_ms).alias("reach_ms"))
         stored = (
-            self.table.read()
+            self.table.read_where(F.col("end_ms") >= earliest_ms - self.pause_ms)
             .join(reach, "veh_id")
             .where(F.col("current") & (F.col("end_ms") >= F.col("reach_ms")))
         )

@@ -1,14 +1,13 @@
-"""Live tables: results that a stream of uploads keeps current, and replaying an archive into them."""
+"""Live tables: results that a stream of uploads keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.schema import UPLOAD_SCHEMA
-from sensorlake.session import work_folder
-from sensorlake.sources.folders import Location
 from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
 from sensorlake.streaming.batches import start_batches
 
@@ -39,7 +38,13 @@ class LiveTable(ABC):
         """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
         checkpoint = f"{self.folder}/checkpoint"
         stream = self.transform(uploads)
-        return start_batches(stream, self.write, checkpoint, interval, self.output_mode)
+        return start_batches(stream, self._take, checkpoint, interval, self.output_mode)
+
+    def _take(self, rows: DataFrame, batch: Batch) -> None:
+        if self.table.version().includes(batch):
+            # The table will skip this replay, but Spark's state only advances if the batch is run.
+            rows.write.format("noop").mode("append").save()
+        self.write(rows, batch)
 
 
 class LiveAggregate(LiveTable):
@@ -49,11 +54,7 @@ class LiveAggregate(LiveTable):
     output_mode = "update"
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        if self.table.version().includes(batch):
-            # The table has this batch, but the state store only advances if the batch is run.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.upsert(rows, batch)
+        self.table.upsert(rows, batch)
 
 
 def stream_uploads(spark: SparkSession, inbox: str) -> DataFrame:
@@ -61,26 +62,16 @@ def stream_uploads(spark: SparkSession, inbox: str) -> DataFrame:
     return spark.readStream.schema(UPLOAD_SCHEMA).option("recursiveFileLookup", True).parquet(inbox)
 
 
-def replay(uploads: DataFrame, job: LiveTable, waves: int = 3) -> DataFrame:
-    """Feed archived uploads to a new job in order of landing, and return the job's result.
+def first_sightings(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream of keys, in the batch in which it first appears.
 
-    The archive is cut into ``waves`` by landing time. The job resumes from its checkpoint for each
-    wave, as a scheduled run would.
+    A streaming ``dropDuplicates`` shuffles every copy of a key to one task. Thinning each Arrow
+    batch beforehand is the partial aggregation that it lacks.
     """
-    spark = uploads.sparkSession
-    work = Location(spark, work_folder(spark, "replay"))
-    archive, inbox = work / "archive", work / "inbox"
-    inbox.make_folder()
-
-    landed = F.unix_micros("landed_at")
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    ends = uploads.select("landed_at").distinct().agg(F.percentile_approx(landed, shares)).first()[0]
-    wave_no = sum(((landed > end).cast("int") for end in ends or ()), F.lit(0))
-    by_wave = uploads.withColumn("wave", F.format_string("%06d", wave_no))
-    by_wave.write.partitionBy("wave").parquet(archive.path)
-
-    stream = stream_uploads(spark, inbox.path)
-    for wave in sorted(name for name in archive.child_names() if name.startswith("wave=")):
-        (archive / wave).move_to(inbox / wave)
-        job.start(stream).awaitTermination()
-    return job.read()
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return keys.mapInArrow(without_copies, keys.schema).dropDuplicates()

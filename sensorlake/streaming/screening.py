@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import landed_on, whole_clock_ms
 from sensorlake.functions.engine import is_moving
 from sensorlake.functions.readings import above, present
-from sensorlake.operators.cleaning import clean
+from sensorlake.operators.cleaning import clean, is_clean
 from sensorlake.parameters import HIGH_RPM
 from sensorlake.schema import ARRIVAL_ORDER, DRIVE, SAMPLE_KEY, UPLOAD_SCHEMA
-from sensorlake.skew.groups import Groups
+from sensorlake.session import checkpoint
 from sensorlake.skew.joins import lookup_join
+from sensorlake.skew.ordering import first_rows
 from sensorlake.skew.quantiles import distribution, quantile
-from sensorlake.sources.published import Batch, PublishedTable
-from sensorlake.streaming.live import LiveTable
+from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
+from sensorlake.streaming.live import LiveTable, first_sightings
 
 _LINE = "file_name string, line_no bigint"
 
@@ -21,8 +22,9 @@ _LINE = "file_name string, line_no bigint"
 class FirstArrivals(LiveTable):
     """A store of clean uploads that lets each vehicle, trip and timestamp in only once.
 
-    A repeat may come weeks later, so no state could ever expire; the store's own key columns
-    serve as the memory instead. Rows without a full key always pass.
+    Spark's state store remembers the keys, for good, since a repeat may come weeks later. On its
+    own it would pass any of a batch's rows with a new key; here it only issues a ticket for the
+    key, which goes to the row that arrived first. Rows without a full key always pass.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,29 +32,39 @@ class FirstArrivals(LiveTable):
         self.table = PublishedTable(spark, f"{folder}/store", UPLOAD_SCHEMA)
 
     def transform(self, uploads: DataFrame) -> DataFrame:
-        return clean(uploads)
+        # The state store compares bytes; adding 0.0 turns -0.0 into 0.0.
+        time = (F.col("timestamp_ms") + 0.0).alias("timestamp_ms")
+        keys = uploads.where(is_clean() & present(*SAMPLE_KEY)).select(*DRIVE, time)
+        tickets = first_sightings(keys).withColumn("is_ticket", F.lit(True))
+        rows = clean(uploads).withColumn("is_ticket", F.lit(False))
+        return rows.unionByName(tickets, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        has_key = present(*SAMPLE_KEY)
-        unseen = (
-            rows.where(has_key)
-            .groupBy(*SAMPLE_KEY)
-            .agg(F.min_by(F.struct(*rows.columns), F.struct(*ARRIVAL_ORDER)).alias("first"))
-            .join(self.table.read().where(has_key), list(SAMPLE_KEY), "left_anti")
-            .select("first.*")
+        arrival = F.when(~F.col("is_ticket"), F.struct(*ARRIVAL_ORDER))
+        admitted = (
+            rows.groupBy(*SAMPLE_KEY, F.when(~present(*SAMPLE_KEY), arrival).alias("keyless_line"))
+            .agg(
+                F.min_by(F.struct(*UPLOAD_SCHEMA.names), arrival).alias("first"),
+                F.bool_or("is_ticket").alias("has_ticket"),
+            )
+            .where(F.col("has_ticket") | F.col("keyless_line").isNotNull())
         )
-        self.table.append(unseen.unionByName(rows.where(~has_key)), batch)
+        self.table.append(admitted.select("first.*"), batch)
 
 
 class LateRows(LiveTable):
-    """Rows taken before something that their vehicle had delivered on an earlier date."""
+    """Rows taken before something that their vehicle had delivered on an earlier date.
+
+    One row per vehicle is all the memory needed: the last date on which it delivered, the newest
+    ``clock`` of that date, and the ``mark``, which is the newest clock of the dates before.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         late_row = f"{_LINE}, veh_id bigint, trip bigint, behind_ms bigint"
-        delivery = "veh_id bigint, landed_on date, clock bigint"
+        progress = "veh_id bigint, landed_on date, clock bigint, mark bigint"
         self.table = PublishedTable(spark, f"{folder}/late", late_row)
-        self.deliveries = PublishedTable(spark, f"{folder}/deliveries", delivery)
+        self.progress = KeyedTable(spark, f"{folder}/progress", progress, ["veh_id"])
 
     def transform(self, uploads: DataFrame) -> DataFrame:
         times = (landed_on().alias("landed_on"), whole_clock_ms().alias("clock"))
@@ -60,23 +72,28 @@ class LateRows(LiveTable):
         return timed.where(present("veh_id", "clock"))
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        delivery, newest = ["veh_id", "landed_on"], F.max("clock").alias("clock")
-        self.deliveries.append(rows.groupBy(*delivery).agg(newest), batch)
-        by_date = Window.partitionBy("veh_id").orderBy("landed_on")
-        mark = F.max("clock").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-        marks = (
-            self.deliveries.read()
-            .join(rows.select("veh_id").distinct(), "veh_id", "left_semi")
-            .groupBy(*delivery)
-            .agg(newest)
-            .select(*delivery, mark.alias("mark"))
-        )
+        deliveries = checkpoint(self._deliveries(rows))
         late = (
-            lookup_join(rows, marks, delivery)
+            lookup_join(rows, deliveries.drop("clock"), ["veh_id", "landed_on"])
             .where(F.col("clock") < F.col("mark"))
-            .withColumn("behind_ms", F.col("mark") - F.col("clock"))
+            .withColumn("behind_ms", F.try_subtract("mark", "clock"))
         )
+        latest = first_rows(deliveries, ["veh_id"], [F.desc("landed_on")], 1, "age").drop("age")
+        # Late rows first: if the job dies in between, the replay still finds the old marks.
         self.table.append(late.select(*self.table.schema.names), batch)
+        self.progress.upsert(latest, batch)
+
+    def _deliveries(self, rows: DataFrame) -> DataFrame:
+        """Clock and mark of the batch's vehicles, for their last stored date and each new one."""
+        known = self.progress.read().join(rows.select("veh_id").distinct(), "veh_id", "left_semi")
+        by_date = Window.partitionBy("veh_id").orderBy("landed_on")
+        earlier_clock = F.max("clock").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+        return (
+            known.unionByName(rows, allowMissingColumns=True)
+            .groupBy("veh_id", "landed_on")
+            .agg(F.max("clock").alias("clock"), F.max("mark").alias("mark"))
+            .withColumn("mark", F.greatest(F.max("mark").over(by_date), earlier_clock))
+        )
 
 
 def _driving_rpms(samples: DataFrame) -> DataFrame:
@@ -85,9 +102,8 @@ def _driving_rpms(samples: DataFrame) -> DataFrame:
 
 def rpm_limits(history: DataFrame, percent: int = 99, min_samples: int = 50) -> DataFrame:
     """The exact percentile of rpm while moving, for each vehicle with enough history."""
-    vehicles = Groups.of(_driving_rpms(history), ["veh_id"])
     return (
-        distribution(vehicles, "engine_rpm")
+        distribution(_driving_rpms(history), ["veh_id"], "engine_rpm")
         .where(F.col("value_count") >= min_samples)
         .agg(limit_rpm=quantile("engine_rpm", percent))
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.engine import anomaly_total, estimated_fuel_l
+from sensorlake.functions.engine import broken_rules, estimated_fuel_l
 from sensorlake.functions.geo import km_from_previous, valid_position
-from sensorlake.functions.numeric import named, round_half_up
+from sensorlake.functions.numeric import round_half_up
 from sensorlake.functions.readings import finite, present
 from sensorlake.operators.cleaning import is_clean
 from sensorlake.operators.drives import gps_fixes
@@ -13,11 +13,11 @@ from sensorlake.schema import DRIVE, SAMPLE_KEY
 from sensorlake.session import checkpoint
 from sensorlake.skew.joins import lookup_join
 from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
-from sensorlake.streaming.live import LiveAggregate, LiveTable
+from sensorlake.streaming.live import LiveAggregate, LiveTable, first_sightings
 
 
 class LastPositions(LiveAggregate):
-    """Each vehicle's newest valid position. A row taken earlier never displaces it, however late."""
+    """Each vehicle's newest valid position; a row taken earlier never displaces it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -38,77 +38,59 @@ class LastPositions(LiveAggregate):
         )
 
 
-class VehicleSummaries(LiveTable):
-    """The vehicle summary of the clean uploads, kept as running totals.
+class VehicleSummaries(LiveAggregate):
+    """The vehicle summary of the clean uploads, kept current without reading a batch twice.
 
-    A batch adds its own totals to those of its vehicles. A table of the drives seen so far keeps
-    the trip count exact when a trip is spread over batches.
+    Streams can't count distinct values. So next to the samples, the aggregation gets one extra row
+    for each drive when it first appears, and counting those rows gives the exact number of trips.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = (
-            "veh_id bigint, samples bigint, total_trips bigint, speed_sum double,"
-            " rpm_sum double, rpms bigint, fuel_l double, anomalies bigint"
+            "veh_id bigint, samples bigint, total_trips bigint, avg_speed double,"
+            " avg_rpm double, estimated_fuel double, anomalies bigint"
         )
-        self.table = KeyedTable(spark, f"{folder}/totals", schema, ["veh_id"])
-        self.seen = PublishedTable(spark, f"{folder}/drives", "veh_id bigint, trip bigint")
+        self.table = KeyedTable(spark, f"{folder}/summaries", schema, ["veh_id"])
 
     def transform(self, uploads: DataFrame) -> DataFrame:
-        return uploads.where(present("veh_id") & is_clean()).select(
-            *DRIVE, "speed_kmh", finite("engine_rpm").alias("engine_rpm"), "maf_g_sec"
+        kept = uploads.where(present("veh_id") & is_clean())
+        new_drives = first_sightings(kept.where(present("trip")).select(*DRIVE))
+        samples = kept.select(
+            "veh_id", "speed_kmh", "engine_rpm", "maf_g_sec", broken_rules().alias("anomalies")
         )
-
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        totals = {
-            "samples": F.count("*"),
-            "speed_sum": F.sum("speed_kmh"),
-            "rpm_sum": F.sum("engine_rpm"),
-            "rpms": F.count("engine_rpm"),
-            "fuel_l": estimated_fuel_l(),
-            "anomalies": anomaly_total(),
-        }
-        is_new_trip = present("trip") & F.col("seen").isNull()
-        drives = checkpoint(
-            rows.groupBy(*DRIVE)
-            .agg(*named(**totals))
-            .join(self.seen.read().withColumn("seen", F.lit(True)), list(DRIVE), "left")
-            .withColumn("total_trips", is_new_trip.cast("bigint"))
-        )
-        before = self.table.read().join(drives.select("veh_id").distinct(), "veh_id", "left_semi")
-        after = (
-            before.unionByName(drives.select(*before.columns))
-            .groupBy("veh_id")
-            .agg(*(F.sum(name).alias(name) for name in (*totals, "total_trips")))
-        )
-        # Totals first: if the job dies in between, the replay still finds its trips to be new.
-        self.table.upsert(after, batch)
-        self.seen.append(drives.where(is_new_trip).select(*DRIVE), batch)
-
-    def read(self) -> DataFrame:
         return (
-            self.table.read()
-            .where(F.col("total_trips") > 0)
-            .select(
-                "veh_id",
-                "samples",
-                "total_trips",
-                round_half_up(F.col("speed_sum") / F.col("samples"), 2).alias("avg_speed"),
-                round_half_up(F.try_divide("rpm_sum", "rpms"), 1).alias("avg_rpm"),
-                round_half_up(F.col("fuel_l"), 4).alias("estimated_fuel"),
-                "anomalies",
+            samples.unionByName(new_drives, allowMissingColumns=True)
+            .groupBy("veh_id")
+            .agg(
+                F.count("speed_kmh").alias("samples"),
+                F.count("trip").alias("total_trips"),
+                round_half_up(F.avg("speed_kmh"), 2).alias("avg_speed"),
+                round_half_up(F.avg(finite("engine_rpm")), 1).alias("avg_rpm"),
+                round_half_up(estimated_fuel_l(), 4).alias("estimated_fuel"),
+                F.sum("anomalies").alias("anomalies"),
             )
+            .where(F.col("total_trips") > 0)
         )
 
 
 class DriveDistances(LiveTable):
-    """Each drive's GPS distance. All fixes are kept, because a late one can fall between any two."""
+    """Each drive's GPS distance, recomputed whenever a batch brings fixes for it.
+
+    All fixes are kept, because a late one can fall between any two. A drive remembers its
+    ``first_batch``, so that the fixes of the batches before it are not read again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        drive = "veh_id bigint, trip bigint"
-        distance = f"{drive}, fixes bigint, start_time double, end_time double, distance_km double"
-        fix = f"{drive}, timestamp_ms double, latitude double, longitude double"
+        distance = (
+            "veh_id bigint, trip bigint, fixes bigint, start_time double, end_time double,"
+            " distance_km double, first_batch bigint"
+        )
+        fix = (
+            "veh_id bigint, trip bigint, timestamp_ms double, latitude double, longitude double,"
+            " batch_no bigint"
+        )
         self.table = KeyedTable(spark, f"{folder}/distances", distance, DRIVE)
         self.fixes = PublishedTable(spark, f"{folder}/fixes", fix)
 
@@ -117,17 +99,26 @@ class DriveDistances(LiveTable):
         return located.select(*SAMPLE_KEY, "latitude", "longitude")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.fixes.append(rows, batch)
+        batch_no = F.lit(batch.number).cast("bigint")
+        self.fixes.append(rows.withColumn("batch_no", batch_no), batch)
+
         changed = rows.select(*DRIVE).distinct()
-        tracks = checkpoint(lookup_join(self.fixes.read(), changed, DRIVE, "left_semi"))
+        known = self.table.read().join(changed, list(DRIVE), "left_semi")
+        [oldest_batch] = known.agg(F.coalesce(F.min("first_batch"), batch_no)).first()
+        recent = self.fixes.read().where(F.col("batch_no") >= oldest_batch)
+        tracks = checkpoint(lookup_join(recent, changed, DRIVE, "left_semi"))
         distances = (
-            gps_fixes(tracks)
+            gps_fixes(tracks, batch_no=F.min("batch_no"))
             .with_previous("latitude", "longitude")
             .agg(
                 fixes=F.count("*"),
                 start_time=F.min("timestamp_ms"),
                 end_time=F.max("timestamp_ms"),
                 distance_km=F.coalesce(F.sum(km_from_previous()), F.lit(0.0)),
+                first_batch=F.min("batch_no"),
             )
         )
         self.table.upsert(distances, batch)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("first_batch")

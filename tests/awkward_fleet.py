@@ -94,7 +94,8 @@ def _field(rng, value):
         return {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}[str(value)]
     if rng.random() < 0.004:
         return rng.choice(["N/A", '"12,5"', "12f", "0x1p3", " ", "1e", "7.5", "Infinity", " NaN"])
-    return rng.choice([f"{value}"] * 8 + [f" {value} ", f"{value:+}", f"{value:.15E}", f'"{value}"'])
+    unusual = [f" {value} ", f"{value:+}", f"{value:.15E}", f'"{value}"']
+    return rng.choice([f"{value}"] * 8 + unusual)
 
 
 def _landing_lines(rng):
@@ -108,7 +109,8 @@ def _landing_lines(rng):
         ]
 
     plain = lines(RAW_HEADERS, 250)
-    junk = ["", "   ", HEADER, "logger restarted", plain[3][:40].replace('"', ""), plain[4] + ",x,y"]
+    cut_short, too_long = plain[3][:40].replace('"', ""), plain[4] + ",x,y"
+    junk = ["", "   ", HEADER, "logger restarted", cut_short, too_long]
     return file_lines(
         {
             "a plain.csv": plain + junk + plain[1:4],

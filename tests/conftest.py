@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from sensorlake import build_session
-from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING
 from tests.awkward_fleet import write_awkward_fleet
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs spend their time on planning and compiling, not on rows.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -45,8 +49,8 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Make keys hot from a few rows on, so that small tables take the plans for skewed data."""
-    with settings(spark, {HOT_KEY_ROWS_SETTING: "3"}):
+    """Let small tables take the plans for large, skewed ones."""
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -2,6 +2,7 @@
 
 import io
 import math
+import threading
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from unittest import mock
@@ -19,6 +20,8 @@ from sensorlake.schema import (
     SAMPLE_SCHEMA,
     UPLOAD_SCHEMA,
 )
+from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING
+from sensorlake.skew.joins import BROADCAST_BYTES_SETTING
 from sensorlake.sources.published import PublishedTable
 
 EPOCH = datetime(2024, 1, 1, tzinfo=UTC)
@@ -30,6 +33,11 @@ TABLES = {
     "report_requests": REQUEST_SCHEMA,
 }
 
+# Makes small tables take the plans for large, skewed ones: keys turn hot, lookups are shuffled.
+AS_IF_LARGE = {HOT_KEY_ROWS_SETTING: "3", BROADCAST_BYTES_SETTING: "0"}
+
+_PRINTING = threading.Lock()
+
 
 def arrow_table(rows, schema):
     """Dicts as an Arrow table; columns that a dict lacks are null."""
@@ -62,6 +70,18 @@ def csv_line(columns=SAMPLE_COLUMNS, **fields):
     return ",".join(str(fields.get(name, "")) for name in columns)
 
 
+def sound_line(**fields):
+    """A CSV line that passes the quality rule, unless the given fields spoil it."""
+    return csv_line(**{"veh_id": 1, "trip": 1, "speed_kmh": 10, "energy_consumption": 1} | fields)
+
+
+def write_csv(path, *lines, line_end="\n"):
+    """Write a file with the standard header and these lines, and return its path."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(line_end.join([HEADER, *lines]).encode())
+    return str(path)
+
+
 def file_lines(files):
     """The rows of a line table for a mapping of file names to their lines."""
     return [
@@ -109,10 +129,10 @@ def failing_once(when, table_type=PublishedTable):
         yield
 
 
-def physical_plan(rows):
-    """The text that ``explain("formatted")`` prints."""
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
+def physical_plan(rows, mode="formatted"):
+    """The text that ``explain`` prints."""
+    with _PRINTING, redirect_stdout(io.StringIO()) as output:
+        rows.explain(mode)
     return output.getvalue()
 
 

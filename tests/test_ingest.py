@@ -1,6 +1,5 @@
 """From CSV files to the store and on to reports. All lines are made up, the corrupted ones too."""
 
-import json
 import logging
 import re
 from types import SimpleNamespace
@@ -8,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sensorlake import SensorLake, cli
+from sensorlake import SensorLake
 from sensorlake.schema import LINE_SCHEMA
 from sensorlake.session import shared_folder
 from sensorlake.sources.fallback import NoDataAvailable
@@ -18,26 +17,17 @@ from sensorlake.sources.store import SampleStore
 from sensorlake.streaming.ingest import ingest_backlog
 from tests.support import (
     HEADER,
-    csv_line,
     drive,
     failing_once,
     file_lines,
     frame,
     settings,
+    sound_line,
     values,
+    write_csv,
 )
 
 
-def sound_line(**fields):
-    return csv_line(**{"veh_id": 1, "trip": 1, "speed_kmh": 10, "energy_consumption": 1} | fields)
-
-
-def write_csv(path, *lines, line_end="\n"):
-    path.parent.mkdir(exist_ok=True)
-    path.write_bytes(line_end.join([HEADER, *lines]).encode())
-    return str(path)
-
-
 @pytest.fixture
 def folders(tmp_path):
     return [str(tmp_path / name) for name in ("landing", "store", "checkpoint")]
@@ -56,8 +46,9 @@ def test_each_field_is_typed_on_its_own(spark, tmp_path, folders):
     ]
     write_csv(tmp_path / "landing" / "a b+c%.csv", *lines, "," * 30_000, line_end="\r\n")
     ingest_backlog(spark, *folders)
+    typed = enumerate(zip(ids.values(), numbers.values()))
     assert stored(spark, folders, "trip", "veh_id", "latitude", "focus_points", "file_name") == [
-        (i, a, b, None, "a b+c%.csv") for i, (a, b) in enumerate(zip(ids.values(), numbers.values()))
+        (trip, veh_id, latitude, None, "a b+c%.csv") for trip, (veh_id, latitude) in typed
     ]
 
 
@@ -87,7 +78,7 @@ def test_two_ingests_can_take_turns_on_one_store(spark, tmp_path, folders):
     assert stored(spark, folders, "trip") == [(0,), (1,)]
 
 
-def test_a_large_upload_lands_in_pieces_and_is_not_landed_twice(spark, tmp_path, folders, either_plan):
+def test_a_large_upload_lands_in_pieces_and_only_once(spark, tmp_path, folders, either_plan):
     lines = file_lines({"big*.csv": [""] * 5 + [HEADER] + [sound_line(trip=i) for i in range(12)]})
     land_lines(frame(spark, lines, LINE_SCHEMA), folders[0], lines_per_file=4)
     pieces = set(tmp_path.rglob("part-*"))
@@ -126,23 +117,6 @@ def test_reports_move_from_nothing_to_the_raw_history_to_the_live_store(spark, t
     assert not query.isActive
 
 
-def test_command_line(spark, tmp_path, folders, fleet_dir, capsys):
-    landing, store, checkpoint = (f"--{path.rpartition('/')[2]}={path}" for path in folders)
-    local = write_csv(tmp_path / "day.csv", *[sound_line(speed_kmh=90, day_num=3.5)] * 2)
-    assert cli.main(["report", "fleet_summary", store]) == 1
-    assert cli.main(["upload", local, landing]) == 0
-    assert cli.main(["ingest", "--once", landing, store, checkpoint]) == 0
-    assert cli.main(["compact", store]) == 0
-    assert cli.main(["report", "trip_summary", "--trip=2", store]) == 1
-    assert cli.main(["report", "speeding", "--limit=0", store]) == 1
-    assert "trip 2 not found" in capsys.readouterr().err
-
-    assert cli.main(["report", "speeding", "--day-min=3", store]) == 0
-    assert json.loads(capsys.readouterr().out)["speeding_records"] == 1
-    assert cli.main(["run", "fleet_summary", f"--data={fleet_dir}", f"--output={tmp_path}/out"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 1
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from sensorlake.schema import UPLOAD_SCHEMA
 from sensorlake.streaming.event_time import DrivingSessions, SpeedingWindows
-from sensorlake.streaming.live import replay, stream_uploads
+from sensorlake.streaming.live import stream_uploads
+from sensorlake.streaming.replay import replay
 from sensorlake.streaming.screening import FirstArrivals, LateRows, RpmAlerts
 from sensorlake.streaming.vehicles import DriveDistances, LastPositions, VehicleSummaries
 from tests.support import assert_rows, drive, failing_once, frame, upload, values
@@ -65,6 +66,27 @@ def test_late_rows_join_and_extend_sessions(spark, tmp_path):
     assert spans == [(0, 20, 6), (34, 34, 1), (40, 40, 1)]
 
 
+def test_the_first_line_of_a_key_passes_within_and_across_batches(spark, tmp_path):
+    copies = at_minutes([0] * 50, speed_kmh=[-1] + list(range(1, 50)))
+    keyless = at_minutes([0, 0], trip=None)
+    rows = upload(copies + keyless, landed_day=10.5) + upload(at_minutes([-0.0, 1]), landed_day=90)
+    passed = replay(frame(spark, rows, UPLOAD_SCHEMA), FirstArrivals(spark, str(tmp_path)))
+    assert values(passed, "file_name", "line_no") == [
+        ("10.5.csv", 3),
+        ("10.5.csv", 52),
+        ("10.5.csv", 53),
+        ("90.csv", 3),
+    ]
+
+
+def test_rows_of_one_date_do_not_make_each_other_late_across_batches(spark, tmp_path):
+    arrivals = {10.5: 5, 11.2: 30, 11.4: 10, 11.6: 4, 12.5: 20}
+    rows = [row for day, minute in arrivals.items() for row in upload(at_minutes([minute]), day)]
+    late = replay(frame(spark, rows, UPLOAD_SCHEMA), LateRows(spark, str(tmp_path)), waves=5)
+    expected = [("11.6.csv", MINUTE), ("12.5.csv", 10 * MINUTE)]
+    assert values(late, "file_name", "behind_ms") == expected
+
+
 def test_the_watermark_keeps_a_row_that_is_exactly_72_hours_late(spark, tmp_path):
     rows = upload(at_minutes([0], day_num=12.999, veh_id=2), 12.999) + upload(at_minutes([0]), 13.0)
     windows = replay(frame(spark, rows, UPLOAD_SCHEMA), SpeedingWindows(spark, str(tmp_path)))

@@ -30,7 +30,9 @@ def without(uploads, names):
 
 def test_energy_is_predicted_far_better_than_by_the_mean(spark, fleet_dir):
     result = predictions.energy_model(spark, fleet_dir).toPandas()
-    [(mean,)] = view_rows("SELECT avg(energy_consumption) FROM history WHERE speed_kmh >= 0", fleet_dir)
+    [(mean,)] = view_rows(
+        "SELECT avg(energy_consumption) FROM history WHERE speed_kmh >= 0", fleet_dir
+    )
     assert error_against_mean(result.actual, result.predicted, mean) < 0.5
 
 
@@ -69,7 +71,9 @@ def test_outlier_scores_equal_the_mahalanobis_distance(spark, fleet_dir):
     readings = "speed_kmh, engine_rpm, maf_g_sec"
     running = "WHERE engine_rpm > 0 AND speed_kmh >= 0 AND maf_g_sec >= 0"
     known = np.array(view_rows(f"SELECT {readings} FROM history {running}", fleet_dir))
-    new = view_rows(f"SELECT file_name, line_no, veh_id, {readings} FROM uploads {running}", fleet_dir)
+    new = view_rows(
+        f"SELECT file_name, line_no, veh_id, {readings} FROM uploads {running}", fleet_dir
+    )
     deviations = np.array([row[3:] for row in new]) - known.mean(axis=0)
     scores = (deviations @ np.linalg.inv(np.cov(known.T, bias=True)) * deviations).sum(axis=1)
     expected = [(*row[:3], score) for row, score in zip(new, scores) if score > 16.27]
@@ -79,9 +83,10 @@ def test_outlier_scores_equal_the_mahalanobis_distance(spark, fleet_dir):
 
 @pytest.mark.parametrize("air_flow", [0.1, [0.1, 0.7, 0.3, 0.9, 0.2], math.nan])
 def test_no_outliers_without_an_invertible_covariance(spark, air_flow):
-    history = drive(speed_kmh=[1, 7, 3, 9, 2], engine_rpm=[900, 800, 990, 700, 5], maf_g_sec=air_flow)
+    rpms = [900, 800, 990, 700, 5]
+    history = frame(spark, drive(speed_kmh=[1, 7, 3, 9, 2], engine_rpm=rpms, maf_g_sec=air_flow))
     wild = upload(drive(speed_kmh=[200.0], engine_rpm=9000.0, maf_g_sec=500.0), 1)
-    assert outliers.engine_outliers(frame(spark, history), frame(spark, wild, UPLOAD_SCHEMA)).isEmpty()
+    assert outliers.engine_outliers(history, frame(spark, wild, UPLOAD_SCHEMA)).isEmpty()
 
 
 def test_styles_are_compact_clusters_of_the_right_features(spark, any_dir):

@@ -1,31 +1,22 @@
-"""Properties of the physical plans, and of all jobs alike."""
+"""Properties of the physical plans."""
 
 import re
 
 import pytest
 
 from sensorlake.operators import behaviour, events, faults, fleet, trips, vehicles
-from sensorlake.plans import jobs
-from sensorlake.sources.tables import read_history
-from tests.awkward_fleet import write_tables
+from sensorlake.operators.cleaning import clean
+from sensorlake.operators.landing_checks import parse_lines
+from sensorlake.sources.store import day_label
+from sensorlake.sources.tables import read_history, read_landing_lines
 from tests.support import physical_plan
 
-# What is left of these results when all tables are empty.
-ROWS_WITHOUT_DATA = {"fleet_summary": 1, "column_profile": 30, "sensor_drift": 6, "source_fallback": 4}
-
 
 @pytest.fixture(scope="module")
 def history(spark, fleet_dir):
     return read_history(spark, fleet_dir)
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    write_tables(folder)
-    return str(folder)
-
-
 @pytest.mark.parametrize(
     ("report", "parameters", "pushed"),
     [
@@ -67,8 +58,14 @@ def test_ranked_lists_are_not_sorted_in_full(history):
     assert "TakeOrderedAndProject" in physical_plan(events.speeding_events(history))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_tables_and_avoids_slow_operators(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert len(result.collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize(
+    "rows",
+    [
+        lambda spark, folder: clean(read_history(spark, folder)).withColumn("day", day_label()),
+        lambda spark, folder: parse_lines(read_landing_lines(spark, folder)),
+    ],
+    ids=["cleaning", "typing CSV fields"],
+)
+def test_wide_rows_get_methods_that_the_jvm_compiles(spark, fleet_dir, rows):
+    code = physical_plan(rows(spark, fleet_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import events, fleet, paging, requests, trips, vehicles
+from sensorlake.operators import events, fleet, paging, threshold_requests, trips, vehicles
 from sensorlake.operators.cleaning import canonical_names, clean
 from sensorlake.plans import equivalent_sql, jobs
 from sensorlake.schema import DRIVE, SAMPLE_COLUMNS
@@ -49,8 +49,16 @@ def test_last_position_breaks_ties_and_ranks_missing_times_lowest(spark):
     assert values(vehicles.vehicle_last_position(frame(spark, rows))) == [(1, 2, 1, 0, 5)]
 
 
+def test_last_position_can_follow_the_latest_trip(spark):
+    rows = drive(day_num=[1.0, 2.0, math.nan], timestamp_ms=[8, 3, 9], latitude=[1, 2, 3])
+    samples = frame(spark, [row | {"longitude": 7} for row in rows])
+    assert values(vehicles.vehicle_last_position(samples), "lat") == [(3,)]
+    assert values(vehicles.vehicle_last_position(samples, latest_trip=True), "lat") == [(2,)]
+
+
 def test_a_gap_in_the_track_is_not_bridged(spark, either_plan):
-    samples = frame(spark, drive(latitude=[0, 1, None, 3, 4], longitude=7) + drive(trip=2, latitude=[1]))
+    rows = drive(latitude=[0, 1, None, 3, 4], longitude=7) + drive(trip=2, latitude=[1])
+    samples = frame(spark, rows)
     assert values(trips.trip_summary(samples), "trip", "distance_km") == [(1, 222.39), (2, None)]
     km = KM_PER_DEGREE
     assert_rows(
@@ -60,7 +68,8 @@ def test_a_gap_in_the_track_is_not_bridged(spark, either_plan):
 
 
 def test_vehicles_that_share_a_trip_number_can_be_kept_apart(spark):
-    samples = frame(spark, drive(5, latitude=[0, 1], longitude=7) + drive(4, latitude=[0, 2], longitude=7))
+    rows = drive(5, latitude=[0, 1], longitude=7) + drive(4, latitude=[0, 2], longitude=7)
+    samples = frame(spark, rows)
     assert values(trips.trip_summary(samples), "veh_id", "distance_km") == [(4, 222.39)]
     apart = trips.trip_summary(samples, by=DRIVE)
     assert values(apart, "veh_id", "distance_km") == [(4, 222.39), (5, 111.195)]
@@ -74,7 +83,8 @@ def test_timeline_keeps_nulls_in_place_and_cuts_at_the_limit(spark, either_plan)
 
 
 def test_speeding_is_strict_and_day_bounds_are_exact(spark):
-    samples = frame(spark, drive(day_num=[3.9, 4.0, 5.0, 5.3, None, 4.5], speed_kmh=[81] * 5 + [80]))
+    days = [3.9, 4.0, 5.0, 5.3, None, 4.5]
+    samples = frame(spark, drive(day_num=days, speed_kmh=[81] * 5 + [80]))
     assert values(events.speeding_events(samples, day_min=4, day_max=5), "day_num") == [(4,), (5,)]
     assert values(events.speeding_events(samples, limit=1), "rank_no", "day_num") == [(1, None)]
     assert events.speeding_events(samples, threshold=81).isEmpty()
@@ -125,7 +135,8 @@ def test_parameters_out_of_range_are_refused(spark, report, parameters):
 
 
 def test_a_cursor_walks_the_same_order_as_the_numbered_pages(spark):
-    rows = [{}] * 3 + [{"veh_id": 1, "bus_stops": text} for text in ["é", "Z", "", None] + ["a"] * 9]
+    texts = ["é", "Z", "", None] + ["a"] * 9
+    rows = [{}] * 3 + [{"veh_id": 1, "bus_stops": text} for text in texts]
     samples = frame(spark, rows + drive(2, speed_kmh=[math.nan, 3]))
     numbered = paging.record_pages(samples, page_rows=4).orderBy("page_no", "row_in_page")
     walked, cursor = [], None
@@ -135,10 +146,13 @@ def test_a_cursor_walks_the_same_order_as_the_numbered_pages(spark):
     assert len(walked) == 18
 
 
-@pytest.mark.parametrize("name", ["speeding_requests", "high_rpm_requests", "top_speeding_by_threshold"])
+@pytest.mark.parametrize(
+    "name", ["speeding_requests", "high_rpm_requests", "top_speeding_by_threshold"]
+)
 def test_calls_with_more_thresholds_than_fit_into_the_plan(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(requests, "MAX_LADDER_STEPS", 2)
-    assert_matches_sql(jobs()[name](spark, awkward_dir).toArrow(), equivalent_sql()[name], awkward_dir)
+    monkeypatch.setattr(threshold_requests, "MAX_LADDER_STEPS", 2)
+    answers = jobs()[name](spark, awkward_dir).toArrow()
+    assert_matches_sql(answers, equivalent_sql()[name], awkward_dir)
 
 
 def test_cleaning_keeps_negative_energy_and_unknown_ids(spark):
@@ -147,5 +161,5 @@ def test_cleaning_keeps_negative_energy_and_unknown_ids(spark):
 
 
 def test_only_the_raw_headers_present_are_renamed(spark):
-    raw = spark.range(1).select("id", F.lit(1).alias("Vehicle Speed[km/h]"), F.lit(2).alias("VehId"))
+    raw = spark.range(1).withColumns({"Vehicle Speed[km/h]": F.lit(1), "VehId": F.lit(2)})
     assert canonical_names(raw).columns == ["id", "speed_kmh", "veh_id"]

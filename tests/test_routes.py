@@ -1,7 +1,6 @@
 """Route thinning, route similarity, encounters and map matching."""
 
 import math
-import random
 import statistics
 from collections import defaultdict
 from itertools import pairwise
@@ -69,9 +68,8 @@ def test_a_track_longer_than_a_piece_is_thinned_whole(spark, either_plan):
 
 def test_every_drive_with_a_similar_route_gets_a_right_match(spark, any_dir):
     cells = defaultdict(set)
-    for veh_id, trip, lat, lon in view_rows(
-        "SELECT veh_id, trip, latitude, longitude FROM located WHERE veh_id + trip IS NOT NULL", any_dir
-    ):
+    located = "SELECT veh_id, trip, latitude, longitude FROM located WHERE veh_id + trip NOT NULL"
+    for veh_id, trip, lat, lon in view_rows(located, any_dir):
         cells[veh_id, trip].add((math.floor(lat * 500), math.floor(lon * 500)))
     routes = {key: route for key, route in cells.items() if len(route) >= 5}
 
@@ -94,6 +92,18 @@ def test_a_route_shared_by_thousands_of_drives_and_one_other_vehicle(spark, eith
     assert values(matches.count()) == [(1, 2, 1.0, 3000), (2, 1, 1.0, 1)]
 
 
+def test_variants_of_one_vehicles_route_match_only_another_vehicle(spark, either_plan):
+    def with_detour(veh_id, trip, cells):
+        latitudes = [10.001 + cell / 500 for cell in cells] + [30.001 + trip / 500]
+        return drive(veh_id, trip, latitude=latitudes, longitude=20.001)
+
+    rows = [row for trip in range(200) for row in with_detour(1, trip, range(6))]
+    rows += [row for trip in range(200, 400) for row in with_detour(1, trip, range(10, 16))]
+    rows += with_detour(2, 400, range(-2, 6))
+    matches = similar_routes(frame(spark, rows)).groupBy("veh_id", "match_veh_id", "similarity")
+    assert values(matches.count()) == [(1, None, None, 200), (1, 2, 0.6, 200), (2, 1, 0.6, 1)]
+
+
 @pytest.mark.parametrize(
     ("here", "there", "apart_ms", "meet"),
     [

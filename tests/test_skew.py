@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import hot_key_test
-from sensorlake.skew.joins import fan_out, lookup_join
+from sensorlake.skew.joins import BROADCAST_BYTES_SETTING, fan_out, join_across_owners, lookup_join
 from sensorlake.skew.ordering import with_row_index
-from sensorlake.skew.quantiles import distribution, median, quantile
-from tests.support import assert_rows, settings, values
+from sensorlake.skew.quantiles import distribution, distribution_around, median, quantile
+from tests.support import assert_rows, physical_plan, settings, values
 
 ROWS = 300_000
 SHUFFLES_AS_PLANNED = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    BROADCAST_BYTES_SETTING: "10000",
 }
 
 
@@ -33,6 +34,10 @@ def largest_task_share(rows):
     return max(counts) / sum(counts)
 
 
+def built_in_quantile(percent):
+    return F.expr(f"percentile_disc({percent / 100}) WITHIN GROUP (ORDER BY value)")
+
+
 def test_only_the_large_key_is_hot(spark):
     rows = skewed(spark, F.col("id"))
     assert values(rows.where(hot_key_test(rows, ["key"])).select("key").distinct()) == [(0,)]
@@ -45,25 +50,51 @@ def test_a_hot_group_is_windowed_by_many_tasks(spark, value):
         groups = Groups.of(skewed(spark, F.expr(value)), ["key"]).order_by("value")
         numbered = groups.with_previous("value").with_running_totals(number=F.lit(1)).rows()
         assert largest_task_share(numbered.where("number > 0 AND prev.value >= 0")) < 0.1
-        hot = numbered.where("key = 0").agg(F.count_distinct("number"), F.max("number"), F.count("prev"))
+        figures = F.count_distinct("number"), F.max("number"), F.count("prev")
+        hot = numbered.where("key = 0").agg(*figures)
         assert values(hot) == [(ROWS // 3, ROWS // 3, ROWS // 3 - 1)]
 
 
 def test_a_hot_key_is_joined_by_many_tasks(spark):
     rows = skewed(spark, F.lit(5))
     with settings(spark, SHUFFLES_AS_PLANNED):
-        assert largest_task_share(lookup_join(rows, rows.groupBy("key").count(), ["key"])) < 0.1
+        joined = lookup_join(rows, rows.groupBy("key").count(), ["key"])
+        assert "Broadcast" not in physical_plan(joined)
+        assert largest_task_share(joined) < 0.1
+
+
+@pytest.mark.parametrize(
+    ("content", "is_broadcast"),
+    [
+        ("'short'", True),
+        ("repeat('long', 1000)", False),
+        ("struct(array_repeat(id, 1000))", False),
+    ],
+)
+def test_a_lookup_is_broadcast_by_its_weight_not_its_length(spark, content, is_broadcast):
+    lookup = spark.range(5).withColumn("content", F.expr(content))
+    with settings(spark, SHUFFLES_AS_PLANNED):
+        plan = physical_plan(lookup_join(spark.range(100), lookup, ["id"]))
+    assert ("BroadcastHashJoin" in plan) == is_broadcast
 
 
 def test_a_popular_answer_is_handed_out_by_many_tasks(spark):
     calls = skewed(spark, F.col("id")).toDF("key", "request_id").withColumn("row_limit", F.lit(2))
-    answers = spark.range(3).select(F.lit(0).cast("bigint").alias("key"), (F.col("id") + 1).alias("rank"))
+    answers = spark.range(3).selectExpr("0L AS key", "id + 1 AS rank")
     with settings(spark, SHUFFLES_AS_PLANNED):
         handed_out = fan_out(calls, answers.checkpoint(), "key", "rank")
         assert handed_out.count() == 2 * ROWS // 3
         assert largest_task_share(handed_out) < 0.1
 
 
+def test_one_owners_rows_are_not_paired_with_each_other(spark, either_plan):
+    # A plain join would have to test 90 billion pairs.
+    rows = spark.range(0, ROWS, 1, 4).selectExpr("0 AS key", "if(id = 0, 1, 2) AS owner")
+    sides = rows.toDF("key", "a"), rows.toDF("key", "b")
+    pairs = join_across_owners(*sides, "key", ("a", "b"), F.col("a") != F.col("b"))
+    assert values(pairs.groupBy("a", "b").count()) == [(1, 2, ROWS - 1), (2, 1, ROWS - 1)]
+
+
 @hypothesis_settings(
     max_examples=6,
     deadline=None,
@@ -73,43 +104,65 @@ def test_a_popular_answer_is_handed_out_by_many_tasks(spark):
 )
 @given(
     st.lists(
-        st.tuples(st.sampled_from([None, 1, 1, 1, 2, 3]), st.none() | st.integers(0, 6)), min_size=20
+        st.tuples(st.sampled_from([None, 1, 1, 1, 2, 3]), st.none() | st.integers(0, 6)),
+        min_size=20,
     )
 )
 def test_blocked_windows_equal_plain_windows(spark, hot_keys, pairs):
     rows = spark.createDataFrame(pairs, "key bigint, value bigint").checkpoint()
     in_order = Window.partitionBy("key").orderBy("value")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     plain = rows.select(
         "*",
         F.lag("value").over(in_order),
         F.row_number().over(in_order),
-        F.coalesce(F.sum("value").over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)),
+        F.coalesce(F.sum("value").over(so_far), F.lit(0)),
         F.max("value").over(Window.partitionBy("key")),
     )
-    groups = Groups.of(rows, ["key"])
     blocked = (
-        groups.order_by("value")
+        Groups.of(rows, ["key"])
+        .order_by("value")
         .with_previous("value")
         .with_running_totals(number=F.lit(1), total=F.col("value"))
         .with_aggregates(top=F.max("value"))
+        .with_columns(before=F.col("prev.value"))
         .rows()
     )
-    assert values(blocked.select("key", "value", "prev.value", "number", "total", "top").toDF(*"abcdef")) == values(plain)
+    assert values(blocked, "key", "value", "before", "number", "total", "top") == values(plain)
+
+    quantiles = {"median": median("value"), "p85": quantile("value", 85)}
+    known = rows.dropna(subset="value").groupBy("key")
+    assert_rows(
+        values(distribution(rows, ["key"], "value").agg(**quantiles)),
+        values(known.agg(F.median("value"), built_in_quantile(85))),
+    )
+
 
-    quantiles = distribution(groups, "value").agg(median=median("value"), p85=quantile("value", 85))
-    built_in = F.median("value"), F.expr("percentile_disc(0.85) WITHIN GROUP (ORDER BY value)")
-    assert_rows(values(quantiles), values(rows.dropna(subset="value").groupBy("key").agg(*built_in)))
+def test_quantiles_from_one_bucket_equal_those_from_all_values(spark, either_plan):
+    groups = {
+        "middle values far apart": [-1e300, -5.0, 7.0, 1e300],
+        "all in one bucket": [1000 + step / 64 for step in range(40)],
+        "around zero": [-0.004, -0.0, 0.0, 0.0, 0.003, None],
+        "spread out": [1.07**step - 30 for step in range(201)] * 2,
+        "single": [3.5],
+    }
+    pairs = [(key, value) for key, members in groups.items() for value in members]
+    rows = spark.createDataFrame(pairs, "key string, value double").checkpoint()
+    middle = distribution_around(rows, ["key"], "value", 50).agg(found=median("value"))
+    tail = distribution_around(rows, ["key"], "value", 95).agg(found=quantile("value", 95))
+    assert_rows(values(middle), values(rows.groupBy("key").agg(F.median("value"))))
+    assert_rows(values(tail), values(rows.groupBy("key").agg(built_in_quantile(95))))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_joins_equal_plain_joins(spark, hot_keys, how):
+def test_lookup_joins_equal_plain_joins(spark, either_plan, how):
     rows = spark.range(0, 60, 1, 5).select(F.nullif(F.col("id") % 5, F.lit(4)).alias("key"), "id")
     lookup = spark.range(6).select((F.col("id") % 3 + 1).alias("key"), F.col("id").alias("found"))
     assert values(lookup_join(rows, lookup, ["key"], how)) == values(rows.join(lookup, "key", how))
 
 
 def test_row_index_is_dense_and_follows_the_order(spark):
-    rows = spark.range(0, 5000, 1, 7).select(F.nullif(F.col("id") * 7 % 11, F.lit(3)).alias("value"))
+    rows = spark.range(0, 5000, 1, 7).selectExpr("nullif(id * 7 % 11, 3) AS value")
     indexed = values(with_row_index(rows, ["value"], "index"), "index", "value")
     assert indexed == [(index, value) for index, (value,) in enumerate(values(rows))]
 

@@ -1,5 +1,6 @@
 """Published tables and the maintenance jobs: safe to stop, safe to repeat, no needless rewrites."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from sensorlake import maintenance
@@ -86,6 +87,23 @@ def test_compacting_again_touches_only_days_with_new_rows(spark, store):
     assert store.version().folders["day=2"] == before.folders["day=2"]
 
 
+def test_only_folders_without_current_rows_are_named_as_retired(spark, store):
+    store.replace(frame(spark, drive(day_num=[1.5, 2.5])))
+    store.append(frame(spark, drive(day_num=[1.7])))
+    before = store.version().folders
+    maintenance.compact(store)
+    replaced = [folder for label, folder in before.items() if label != "day=2"]
+    assert store.retired_folders() == sorted((store.root / folder).path for folder in replaced)
+
+
+def test_a_day_folder_is_ordered_by_vehicle_and_trip(spark, store):
+    rows = [{"veh_id": v, "trip": t, "day_num": 1.5} for t in (3, 1, 2) for v in (9, 2, 5)]
+    store.replace(frame(spark, rows))
+    [file] = store.samples().inputFiles()
+    keys = [(row["veh_id"], row["trip"]) for row in pq.read_table(file).to_pylist()]
+    assert keys == sorted(keys)
+
+
 def test_merge_survives_a_stop_and_rewrites_only_the_days_it_changes(spark, store, tmp_path):
     history = drive(day_num=[1.5, 1.5, 2.5, 3.5], timestamp_ms=[0, 0, 1, None], speed_kmh=10)
     store.replace(frame(spark, history))
@@ -124,7 +142,8 @@ def test_a_second_backfill_leaves_the_same_content(spark, store, tmp_path):
 
 def test_every_data_line_is_either_stored_or_quarantined(spark, store, tmp_path):
     # Made-up lines: a sound one, then the same with a corrupted id.
-    lines = [csv_line(veh_id=veh_id, speed_kmh=5, energy_consumption=0) for veh_id in ("3.0", "3.5")]
+    ids = ("3.0", "3.5")
+    lines = [csv_line(veh_id=veh_id, speed_kmh=5, energy_consumption=0) for veh_id in ids]
     quarantine = maintenance.quarantine_table(spark, str(tmp_path / "quarantine"))
     table = frame(spark, file_lines({"a.csv": [HEADER, *lines]}), LINE_SCHEMA)
     maintenance.load_strictly(table, store, quarantine)
