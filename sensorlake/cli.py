@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake import maintenance
 from sensorlake.app import report
+from sensorlake.operators.paging import Cursor, next_cursor
 from sensorlake.plans import jobs
 from sensorlake.schema import UPLOAD_SCHEMA
 from sensorlake.session import build_session
@@ -44,6 +45,7 @@ _OPTION_TYPES = {
     "day_min": float,
     "day_max": float,
     "limit": int,
+    "after": Cursor.from_token,
 }
 
 # The required and the optional parameters of each report. The required ones keep every answer
@@ -56,7 +58,7 @@ _REPORT_OPTIONS = {
     "fleet_summary": ([], ["threshold"]),
     "speeding": ([], ["threshold", "veh_id", "day_min", "day_max", "limit"]),
     "high_rpm": ([], ["threshold", "veh_id", "limit"]),
-    "records": ([], ["limit"]),
+    "records": ([], ["limit", "after"]),
 }
 
 
@@ -84,6 +86,11 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     _follow(job.start(stream_uploads(spark, args.inbox), args.interval))
 
 
+def _learn_rpm_limits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the live table of rpm alerts each vehicle's limit, learnt from the store."""
+    RpmAlerts(spark, args.folder).learn_limits(SampleStore(spark, args.store).samples())
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a report as JSON lines."""
     required, _ = _REPORT_OPTIONS[args.report]
@@ -93,6 +100,9 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
         raise LookupError(f"{required[0]} {given[required[0]]} not found")
     for row in rows:
         print(json.dumps(row.asDict()))
+    if args.report == "records" and rows:
+        cursor = next_cursor(rows, given.get("after"))
+        print(f"next page: --after={cursor.token()}", file=sys.stderr)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     live = add("live", _live, "--inbox", "--folder")
     live.add_argument("table", choices=_LIVE_TABLES)
     _add_trigger(live)
+    add("learn-rpm-limits", _learn_rpm_limits, "--store", "--folder")
     _add_reports(add("report", _report))
     add("backfill", _backfill, "--raw-history", "--store", "--dropped")
     add("merge", _merge, "--uploads", "--store", "--keyless")

@@ -1,6 +1,6 @@
 """How vehicles are driven: speeding, high rpm, harsh manoeuvres and idling."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import SECOND_MS, ms_from_previous
@@ -15,7 +15,10 @@ _WINDOWS_PER_SLICE = 30
 
 
 def speeding_episodes(samples: DataFrame, threshold: float = SPEEDING_KMH) -> DataFrame:
-    """Unbroken stretches above ``threshold`` km/h, with their start, end, peak and mean speed."""
+    """Unbroken stretches above ``threshold`` km/h, with their start, end, peak and mean speed.
+
+    A slower point or a dropout ends a stretch; a single fast point is one too.
+    """
     check_threshold(threshold)
     return episodes(
         speed_points(samples).with_previous("timestamp_ms", "speed_kmh"),
@@ -27,7 +30,10 @@ def speeding_episodes(samples: DataFrame, threshold: float = SPEEDING_KMH) -> Da
 
 
 def idling_episodes(samples: DataFrame, min_duration_ms: float = 30_000) -> DataFrame:
-    """Long stretches of standing with the engine running, and the fuel that they burn."""
+    """Long stretches of standing with the engine running, and the fuel that they burn.
+
+    Fuel is the stretch's mean air flow over its whole duration, null if it has no air flow.
+    """
     points = drive_points(
         samples.where(present("engine_rpm") & at_least("speed_kmh", 0)),
         idles=(F.max("speed_kmh") == 0) & (F.max("engine_rpm") > 0),
@@ -48,7 +54,10 @@ def idling_episodes(samples: DataFrame, min_duration_ms: float = 30_000) -> Data
 def harsh_events(
     samples: DataFrame, min_rate_kmh_s: float = 12.0, max_step_ms: float = 5_000
 ) -> DataFrame:
-    """Harsh braking and acceleration between consecutive plausible speed readings."""
+    """Harsh braking and acceleration between consecutive plausible speed readings.
+
+    Each pair of points is judged on its own, and only if they are at most ``max_step_ms`` apart.
+    """
     rate = SECOND_MS * (F.col("speed_kmh") - F.col("prev.speed_kmh")) / ms_from_previous()
     return (
         speed_points(samples.where(F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH))
@@ -65,6 +74,18 @@ def harsh_events(
     )
 
 
+def _trailing(count: Column, in_time_order: WindowSpec, window_ms: int) -> Column:
+    """A count over the last ``window_ms``, both ends included.
+
+    Spark recounts a sliding frame for every row, which is quadratic where samples are dense.
+    The difference of two running counts is not.
+    """
+    so_far = count.over(in_time_order.rangeBetween(Window.unboundedPreceding, 0))
+    up_to_start = count.over(in_time_order.rangeBetween(Window.unboundedPreceding, -window_ms))
+    at_start = count.over(in_time_order.rangeBetween(-window_ms, -window_ms))
+    return so_far - up_to_start + at_start
+
+
 def sustained_high_rpm(
     samples: DataFrame, threshold: float = HIGH_RPM, window_ms: int = 10_000, min_points: int = 3
 ) -> DataFrame:
@@ -77,14 +98,15 @@ def sustained_high_rpm(
     time, slice_ms = F.col("timestamp_ms"), window_ms * _WINDOWS_PER_SLICE
     own_slice = F.floor(time / slice_ms)
     slices_reached = F.sequence(own_slice, F.floor((time + window_ms) / slice_ms))
-    trailing = Window.partitionBy(*DRIVE, "slice").orderBy(time).rangeBetween(-window_ms, 0)
-    nearby, nearby_high = F.count("*").over(trailing), F.count_if("high").over(trailing)
+    in_slice = Window.partitionBy(*DRIVE, "slice").orderBy(time)
+    nearby = _trailing(F.count("*"), in_slice, window_ms)
+    nearby_high = _trailing(F.count_if("high"), in_slice, window_ms)
     return (
         samples.where(present(*SAMPLE_KEY, "engine_rpm", "speed_kmh"))
         .groupBy(*SAMPLE_KEY)
         .agg(F.bool_or(above("engine_rpm", threshold) & is_moving()).alias("high"))
         .withColumn("slice", F.explode(slices_reached))
-        .withColumn("held", F.col("high") & (nearby >= min_points) & (2 * nearby_high >= nearby))
+        .withColumn("held", F.col("high") & nearby.between(min_points, 2 * nearby_high))
         .where(F.col("slice") == own_slice)
         .groupBy(*DRIVE)
         .agg(
@@ -98,7 +120,10 @@ def sustained_high_rpm(
 
 
 def posted_limit_violations(samples: DataFrame) -> DataFrame:
-    """How often and by how much each vehicle exceeded each of the road limits that it met."""
+    """How often and by how much each vehicle exceeded each of the road limits that it met.
+
+    Roads without a known limit are left out. The excess figures cover the violations only.
+    """
     violates = F.col("speed_kmh") > F.col("limit_kmh")
     excess = F.when(violates, F.col("speed_kmh") - F.col("limit_kmh"))
     return (

@@ -13,7 +13,8 @@ from sensorlake.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_positi
 from sensorlake.functions.readings import present
 from sensorlake.schema import SAMPLE_KEY
 from sensorlake.session import checkpoint
-from sensorlake.skew.joins import join_across_owners, lookup_join
+from sensorlake.skew.joins import lookup_join
+from sensorlake.skew.neighbours import meet_other_owners
 
 # Box edges in multiples of the meeting distance and time. Wider boxes mean fewer copies of a
 # sighting but more sightings compared.
@@ -46,19 +47,13 @@ def _in_boxes_within_reach(sightings: DataFrame, axes: dict[str, Column]) -> Dat
     return spread.select(*sightings.columns, box.alias("box"), at_home.alias("at_home"))
 
 
-def _as_side(sightings: DataFrame, side: str) -> DataFrame:
-    names = {name: f"{name}_{side}" for name in sightings.columns if name != "box"}
-    return sightings.withColumnsRenamed(names | {"veh_id": f"veh_{side}"})
-
-
 def vehicle_encounters(
     samples: DataFrame, within_m: float = 50.0, within_ms: float = 5_000
 ) -> DataFrame:
     """Every pair of drives of two vehicles with samples this close in both space and time.
 
     ``veh_a`` is the smaller id; ``first_ms`` and ``last_ms`` are times of its own drive. Boxes
-    that a vehicle has to itself are set aside first, and one vehicle's samples are never paired
-    with each other, not even those of an id that many loggers share.
+    that a vehicle has to itself are set aside first, so most samples are never shuffled.
     """
     if within_m <= 0 or within_ms <= 0:
         raise ValueError("the meeting distance and time must be above 0")
@@ -74,17 +69,13 @@ def vehicle_encounters(
         .select("box")
     )
     company = checkpoint(lookup_join(boxed, shared_boxes, ["box"], "left_semi").distinct())
-    hosts, guests = _as_side(company.where("at_home"), "a"), _as_side(company, "b")
-    smaller_id_first = F.col("veh_a") < F.col("veh_b")
-    distance_m = 1000 * haversine_km("latitude_a", "longitude_a", "latitude_b", "longitude_b")
+    distance_m = 1000 * haversine_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
     return (
-        join_across_owners(hosts, guests, "box", ("veh_a", "veh_b"), smaller_id_first)
-        .where(F.abs(F.col("clock_a") - F.col("clock_b")) <= within_ms)
+        meet_other_owners(company, "box", owner="veh_id", seeking="at_home")
+        .where(F.col("a.veh_id") < F.col("b.veh_id"))
+        .where(F.abs(F.col("a.clock") - F.col("b.clock")) <= within_ms)
         .where(distance_m <= within_m)
-        .groupBy("veh_a", "trip_a", "veh_b", "trip_b")
-        .agg(
-            F.min(distance_m).alias("min_distance_m"),
-            F.min("timestamp_ms_a").alias("first_ms"),
-            F.max("timestamp_ms_a").alias("last_ms"),
-        )
+        .groupBy("a.veh_id", "a.trip", "b.veh_id", "b.trip")
+        .agg(F.min(distance_m), F.min("a.timestamp_ms"), F.max("a.timestamp_ms"))
+        .toDF("veh_a", "trip_a", "veh_b", "trip_b", "min_distance_m", "first_ms", "last_ms")
     )

@@ -52,7 +52,10 @@ def fuel_economy(samples: DataFrame, min_distance_km: float = 0.1) -> DataFrame:
 
 
 def measured_fuel(samples: DataFrame) -> DataFrame:
-    """Each vehicle's fuel three ways: at one second per point, at real durations, as reported."""
+    """Each vehicle's fuel three ways: at one second per point, at real durations, as reported.
+
+    A point lasts until the next one, and no time at all if a dropout or the drive's end follows.
+    """
 
     def over_time(reading: str) -> Column:
         total = F.sum(F.col("prev")[reading] * logged_seconds())
@@ -77,7 +80,10 @@ def measured_fuel(samples: DataFrame) -> DataFrame:
 
 
 def battery_energy(samples: DataFrame) -> DataFrame:
-    """Energy drawn from and recovered into the drive battery on each drive that reports it."""
+    """Energy drawn from and recovered into the drive battery on each drive that reports it.
+
+    Power is current times voltage, negative while discharging, and holds until the next point.
+    """
 
     def kwh(watts: Column) -> Column:
         return F.sum(F.greatest(watts, F.lit(0.0)) * logged_seconds()) / JOULES_PER_KWH
@@ -96,7 +102,10 @@ def battery_energy(samples: DataFrame) -> DataFrame:
 
 
 def charging_stops(samples: DataFrame, min_gain_pct: float = 5.0) -> DataFrame:
-    """Charging between two consecutive drives, inferred from a rise in the state of charge."""
+    """Charging between two consecutive drives, inferred from a rise in the state of charge.
+
+    Drives that overlap in time, as those of a shared id do, have no stop between them.
+    """
     state = F.struct(clock_ms().alias("clock"), F.col("hv_battery_soc_pct").alias("charge"))
     drives = checkpoint(
         samples.where(present(*SAMPLE_KEY, "day_num", "hv_battery_soc_pct"))
@@ -122,7 +131,10 @@ def charging_stops(samples: DataFrame, min_gain_pct: float = 5.0) -> DataFrame:
 
 
 def climate_load(samples: DataFrame, band_c: int = 5) -> DataFrame:
-    """Mean cooling and heating power per band of outside temperature."""
+    """Mean cooling and heating power per band of outside temperature.
+
+    Hybrids report cooling in watts and electric cars in kilowatts; both are counted in watts.
+    """
     cooling = F.coalesce(finite("ac_power_w"), 1000 * finite("ac_power_kw"))
     heating = finite("heater_power_w")
     return (

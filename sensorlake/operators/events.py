@@ -46,7 +46,11 @@ def speeding_events(
     day_max: float | None = None,
     limit: int = EVENT_LIMIT,
 ) -> DataFrame:
-    """The vehicle trips with the most samples strictly above ``threshold`` km/h."""
+    """The vehicle trips with the most samples strictly above ``threshold`` km/h.
+
+    Peak and mean speed cover those samples only. Samples without a vehicle, trip or day are listed
+    under null rather than left out.
+    """
     check_threshold(threshold)
     trips = (
         restrict(samples, veh_id=veh_id, day_min=day_min, day_max=day_max)
@@ -68,7 +72,11 @@ def high_rpm_driving(
     veh_id: int | None = None,
     limit: int = EVENT_LIMIT,
 ) -> DataFrame:
-    """The vehicle trips with the most samples strictly above ``threshold`` rpm while moving."""
+    """The vehicle trips with the most samples strictly above ``threshold`` rpm while moving.
+
+    Rpm and speed figures cover those samples only. Samples without a vehicle or trip are listed
+    under null rather than left out.
+    """
     check_threshold(threshold)
     trips = (
         restrict(samples, veh_id=veh_id)

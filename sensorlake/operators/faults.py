@@ -33,7 +33,10 @@ def sampling_gaps(samples: DataFrame) -> DataFrame:
 
 
 def gps_jumps(samples: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFrame:
-    """Leaps between consecutive fixes that no vehicle could make; they inflate trip distances."""
+    """Leaps between consecutive fixes that no vehicle could make; they inflate trip distances.
+
+    One stray fix shows as two leaps, away from the track and back to it.
+    """
     return (
         gps_fixes(samples)
         .with_previous("timestamp_ms", "latitude", "longitude")
@@ -62,7 +65,11 @@ def stuck_speed_runs(samples: DataFrame, min_points: int = 20) -> DataFrame:
 def fuel_trim_faults(
     samples: DataFrame, tolerance_pct: float = 10.0, min_samples: int = 30
 ) -> DataFrame:
-    """Engines that run lean or rich, by their mean total fuel trim per cylinder bank and week."""
+    """Engines that run lean or rich, by their mean total fuel trim per cylinder bank and week.
+
+    The total adds the short-term to the long-term correction. An engine that needs more fuel than
+    planned runs lean; weeks with under ``min_samples`` readings get the status ``too_few``.
+    """
 
     def total_trim(bank: int) -> Column:
         short, long = (finite(f"{term}_term_fuel_trim_b{bank}_pct") for term in ("short", "long"))
@@ -93,7 +100,8 @@ def rolling_anomaly_rate(
 ) -> DataFrame:
     """Each vehicle's daily anomaly rate against the days before, to catch failing sensors.
 
-    The window sees one row per vehicle and day, so the calendar bounds it for any vehicle.
+    A day raises an ``alert`` with ``min_anomalous`` samples or more and over ``factor`` times the
+    earlier rate. The window sees one row per vehicle and day, so the calendar bounds it.
     """
     before = Window.partitionBy("veh_id").orderBy("day_no").rangeBetween(-days, -1)
     prior_samples = F.sum("samples").over(before)

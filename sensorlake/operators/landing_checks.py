@@ -11,7 +11,7 @@ from sensorlake.functions.csv_text import (
     is_blank,
     is_decimal,
     is_integer,
-    parse_reading,
+    parse_number,
     parse_sample,
     split_fields,
     without_byte_order_mark,
@@ -54,7 +54,11 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
-    """How each file's header differs from the fixed schema, before positions get misread."""
+    """How each file's header differs from the fixed schema, before positions get misread.
+
+    Names must match exactly. The ``verdict`` is ``ok``, ``missing_columns``, ``extra_columns`` or
+    ``reordered``, whichever applies first.
+    """
     names = F.coalesce(split_fields(F.col("header")), F.array())
     expected = F.lit(list(RAW_HEADERS))
     missing = F.array_except(expected, names)
@@ -74,7 +78,10 @@ def header_audit(lines: DataFrame) -> DataFrame:
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
-    """The narrowest of integer, double and string that holds every value of each file's columns."""
+    """The narrowest of integer, double and string that holds every value of each file's columns.
+
+    Empty fields and repeated headers don't count; a column without values is a string.
+    """
     headers = checkpoint(_headers(lines))
     value = F.trim("field")
     width = (
@@ -109,7 +116,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """Every data line with the first ``reason`` to refuse it; null for a sound line."""
 
     def number(name: str) -> Column:
-        return parse_reading(F.get("fields", SAMPLE_COLUMNS.index(name)))
+        return parse_number(F.get("fields", SAMPLE_COLUMNS.index(name)))
 
     def is_junk(field: Column) -> Column:
         return ~(field.isin("", *NON_FINITE_WORDS) | is_decimal(field))

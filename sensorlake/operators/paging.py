@@ -1,7 +1,9 @@
 """Stable pages of raw records, so that a client can walk the history without gaps or overlap."""
 
+import base64
+import json
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,9 +22,24 @@ class Cursor(NamedTuple):
     record: Row
     copies_seen: int
 
+    def token(self) -> str:
+        """The cursor as one word that a client can keep and send back."""
+        text = json.dumps([self.record.asDict(), self.copies_seen])
+        return base64.urlsafe_b64encode(text.encode()).decode()
+
+    @classmethod
+    def from_token(cls, token: str) -> Self:
+        """The cursor that a ``token`` stands for."""
+        record, copies_seen = json.loads(base64.urlsafe_b64decode(token))
+        return cls(Row(**record), copies_seen)
+
 
 def record_pages(samples: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
-    """Every record with its ``page_no`` and ``row_in_page``, both counted from 1."""
+    """Every record with its ``page_no`` and ``row_in_page``, both counted from 1.
+
+    Records are ordered by vehicle, trip and time, then by all other columns, so the pages don't
+    depend on how the input is laid out.
+    """
     check_limit(page_rows, MAX_PAGE_ROWS)
     records = with_finite_readings(samples.select(*SAMPLE_COLUMNS))
     return with_row_index(records, RECORD_ORDER, "row_index").select(

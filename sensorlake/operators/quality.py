@@ -1,5 +1,6 @@
 """Data quality of the history and the uploads: profiles, coverage, conflicts, drift, lateness."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.clock import HOUR_MS, clock_ms, landed_ms, landed_on
 from sensorlake.functions.engine import estimated_fuel_l, powertrain
 from sensorlake.functions.geo import haversine_km, valid_position
-from sensorlake.functions.numeric import share
+from sensorlake.functions.numeric import named, share
 from sensorlake.functions.readings import above, finite, present, with_finite_readings
 from sensorlake.operators.cleaning import is_clean
 from sensorlake.schema import DRIVE, READING_COLUMNS, SAMPLE_COLUMNS, SAMPLE_KEY
@@ -27,35 +28,46 @@ DRIFT_COLUMNS = (
 )
 
 
-def _row_per_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give columns without any value a row too, with the ``counts`` at 0."""
-    names = figures.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))))
-    return names.toDF("column_name").join(figures, "column_name", "left").fillna(0, list(counts))
+def _values_by_place(samples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``value``, with its column's ``place``; numbers group faster than names."""
+    return samples.select(F.posexplode(F.array(*columns)).alias("place", "value"))
+
+
+def _by_column_name(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Name each place. Columns without any value get a row too, with the ``counts`` at 0."""
+    places = F.posexplode(F.lit(list(columns))).alias("place", "column_name")
+    names = figures.sparkSession.range(0, 1, 1, 1).select(places)
+    return names.join(figures, "place", "left").drop("place").fillna(0, list(counts))
 
 
 def column_profile(samples: DataFrame, columns: Sequence[str] = READING_COLUMNS) -> DataFrame:
     """Gaps and non-numbers of each reading column, and range, mean and spread of the rest."""
     value = finite("value")
+    counts = {
+        "null_count": F.count_if(F.isnull("value")),
+        "nan_count": F.count_if(F.isnan("value")),
+        "infinite_count": F.count_if(F.abs("value") == math.inf),
+        "finite_count": F.count(value),
+    }
     figures = (
-        samples.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name")
+        _values_by_place(samples, columns)
+        .groupBy("place")
         .agg(
-            F.count_if(F.isnull("value")).alias("null_count"),
-            F.count_if(F.isnan("value")).alias("nan_count"),
-            F.count_if(F.abs("value") == float("inf")).alias("infinite_count"),
-            F.count(value).alias("finite_count"),
+            *named(**counts),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
             F.avg(value).alias("mean_value"),
             F.stddev_pop(value).alias("stddev_value"),
         )
     )
-    counts = [name for name in figures.columns if name.endswith("_count")]
-    return _row_per_column(figures, columns, counts)
+    return _by_column_name(figures, columns, list(counts))
 
 
 def sensor_coverage(samples: DataFrame) -> DataFrame:
-    """Which sensors each vehicle reports, and the powertrain that follows from them."""
+    """Which sensors each vehicle reports, and the powertrain that follows from them.
+
+    A share counts every sample with a reading, whether or not the reading is plausible.
+    """
     has_battery = present("hv_battery_soc_pct")
     kind = powertrain(F.bool_or(above("engine_rpm", 0)), F.bool_or(has_battery))
     return (
@@ -134,10 +146,13 @@ def sample_conflicts(samples: DataFrame) -> DataFrame:
 def sensor_drift(
     history: DataFrame, uploads: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS
 ) -> DataFrame:
-    """Whether uploads are distributed like the history: the exact Kolmogorov-Smirnov distance."""
+    """Whether uploads are distributed like the history: the exact Kolmogorov-Smirnov distance.
+
+    The distance is 0 for equal distributions, 1 for disjoint ones and null if a side has no values.
+    """
 
     def readings(samples: DataFrame, is_upload: bool) -> DataFrame:
-        return samples.select(*columns, F.lit(is_upload).alias("is_upload"))
+        return _values_by_place(samples, columns).withColumn("is_upload", F.lit(is_upload))
 
     def mean(side: str) -> Column:
         return F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(side))
@@ -145,14 +160,13 @@ def sensor_drift(
     counts = checkpoint(
         readings(history, False)
         .union(readings(uploads, True))
-        .unpivot("is_upload", list(columns), "column_name", "value")
         .where(finite("value").isNotNull())
-        .groupBy("column_name", "value")
+        .groupBy("place", "value")
         .agg(F.count_if(~F.col("is_upload")).alias("old"), F.count_if("is_upload").alias("new"))
     )
     gap = F.try_divide("old_so_far", "all_old") - F.try_divide("new_so_far", "all_new")
     figures = (
-        Groups.of(counts, ["column_name"])
+        Groups.of(counts, ["place"])
         .order_by("value")
         .with_running_totals(old_so_far=F.col("old"), new_so_far=F.col("new"))
         .with_aggregates(all_old=F.sum("old"), all_new=F.sum("new"))
@@ -164,7 +178,7 @@ def sensor_drift(
             ks_distance=F.max(F.abs(gap)),
         )
     )
-    return _row_per_column(figures, columns, ["history_values", "upload_values"])
+    return _by_column_name(figures, columns, ["history_values", "upload_values"])
 
 
 def upload_lateness(uploads: DataFrame, late_h: float = 48.0) -> DataFrame:

@@ -18,10 +18,11 @@ from sensorlake.functions.readings import present
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint
 from sensorlake.skew.groups import Groups
-from sensorlake.skew.joins import join_across_owners, lookup_join
+from sensorlake.skew.joins import lookup_join
+from sensorlake.skew.neighbours import meet_other_owners
 
 # A route is named by the smallest drive that took it.
-_PAIR = ("route", "cells", "match_route", "match_cells")
+_ROUTE = ("owner", "route", "cells", "outline")
 
 _BANDS = 6
 _HASHES_PER_BAND = 3
@@ -33,7 +34,7 @@ def _cell_hash(seed: int) -> Column:
 
 
 def _drive_digests(visits: DataFrame) -> DataFrame:
-    """Per drive: its number of ``cells``, a 128-bit ``digest`` of them and its MinHash buckets."""
+    """Per drive: its number of ``cells``, a 128-bit ``digest``, an ``outline`` and its buckets."""
 
     def bucket(band: int) -> Column:
         seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
@@ -42,6 +43,7 @@ def _drive_digests(visits: DataFrame) -> DataFrame:
     return visits.groupBy("drive").agg(
         F.count("*").alias("cells"),
         F.array(F.bit_xor(_cell_hash(-1)), F.bit_xor(_cell_hash(-2))).alias("digest"),
+        F.bit_xor(F.expr("shiftleft(1L, pmod(hash(cell), 64))")).alias("outline"),
         F.array(*map(bucket, range(_BANDS))).alias("buckets"),
     )
 
@@ -50,26 +52,37 @@ def _distinct_routes(drives: DataFrame) -> DataFrame:
     """One row per set of cells, with its smallest and ``last`` drive and its ``owner``, if any."""
     vehicle = F.col("route.veh_id")
     return (
-        drives.groupBy("digest", "cells", "buckets")
+        drives.groupBy("digest", "cells", "outline", "buckets")
         .agg(F.min("drive").alias("route"), F.max("drive").alias("last"))
         .withColumn("owner", F.when(vehicle == F.col("last.veh_id"), vehicle))
     )
 
 
-def _spokesman_candidates(routes: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, most_shared: Column, least: float) -> DataFrame:
+    """Those pairs of routes ``a`` and ``b`` that can be at ``least`` this similar.
+
+    Each cell flips one of the 64 bits of its route's outline. Two outlines thus differ in no more
+    bits than the routes differ in cells, which rules out most pairs unseen (Sandes et al., 2020).
+    """
+    both = F.col("a.cells") + F.col("b.cells")
+    differences = F.bit_count(F.col("a.outline").bitwiseXOR(F.col("b.outline")))
+    needed = least / (1 + least) * both - _SLACK
+    return pairs.where((most_shared >= needed) & (both - differences >= 2 * needed)).select(
+        "a.route", F.col("b.route").alias("match_route"), both.alias("both_cells")
+    )
+
+
+def _spokesman_candidates(routes: DataFrame, least: float) -> DataFrame:
     """At most one candidate per route and band: a spokesman that another vehicle drove."""
-    members = routes.select("owner", "route", "cells", F.explode("buckets").alias("bucket"))
-    member = F.struct("owner", "route", "cells")
-    first_is_own = F.col("first.owner") == F.col("owner")
-    return (
+    members = routes.select(F.struct(*_ROUTE).alias("a"), F.explode("buckets").alias("bucket"))
+    first_is_own = F.col("first.owner") == F.col("a.owner")
+    pairs = (
         Groups.of(members, ["bucket"])
-        .with_aggregates(first=F.min(member), last=F.max(member))
-        .with_columns(match=F.when(first_is_own, F.col("last")).otherwise(F.col("first")))
-        .where(F.col("owner").isNotNull() & ~F.col("owner").eqNullSafe(F.col("match.owner")))
-        .rows()
-        .select("route", "cells", "match.route", "match.cells")
-        .toDF(*_PAIR)
+        .with_aggregates(first=F.min("a"), last=F.max("a"))
+        .with_columns(b=F.when(first_is_own, F.col("last")).otherwise(F.col("first")))
+        .where(F.col("a.owner").isNotNull() & ~F.col("a.owner").eqNullSafe(F.col("b.owner")))
     )
+    return _promising(pairs.rows(), F.least("a.cells", "b.cells"), least)
 
 
 def _prefix_candidates(route_cells: DataFrame, settled: DataFrame, least: float) -> DataFrame:
@@ -78,44 +91,31 @@ def _prefix_candidates(route_cells: DataFrame, settled: DataFrame, least: float)
     With cells ordered from rare to common, two similar routes share one that comes early in both:
     so early that the ``rest`` of the cells can still supply the overlap needed.
     """
-    by_rarity = Groups.of(route_cells, ["cell"]).with_aggregates(popularity=F.count("*")).rows()
+    popularity = route_cells.groupBy("cell").agg(F.count("*").alias("popularity"))
     prefixes = checkpoint(
-        Groups.of(checkpoint(by_rarity), ["route"])
+        Groups.of(lookup_join(route_cells, popularity, ["cell"]), ["route"])
         .order_by("popularity", "cell")
         .with_running_totals(place=F.lit(1))
         .with_columns(rest=F.col("cells") - F.col("place") + 1)
         .where(F.col("rest") >= least * F.col("cells") - _SLACK)
         .rows()
-        .select("cell", "route", "cells", "rest", "owner")
-    )
-    seekers = prefixes.where(F.col("owner").isNotNull()).join(settled, "route", "left_anti")
-    offers = prefixes.select(
-        "cell",
-        *(F.col(name).alias(f"match_{name}") for name in ("route", "cells", "rest")),
-        # Inside a struct, the null owner of shared routes is a join key like any other.
-        F.struct("owner").alias("driven_by"),
-    )
-    others = ~F.col("owner").eqNullSafe(F.col("driven_by.owner"))
-    overlap_needed = least / (1 + least) * (F.col("cells") + F.col("match_cells"))
-    return (
-        join_across_owners(checkpoint(seekers), offers, "cell", ("owner", "driven_by"), others)
-        .where(F.least("rest", "match_rest") >= overlap_needed - _SLACK)
-        .select(*_PAIR)
+        .join(settled, "route", "left")
+        .select(*_ROUTE, "cell", "rest", F.isnull("similarity").alias("unsettled"))
     )
+    pairs = meet_other_owners(prefixes, "cell", owner="owner", seeking="unsettled")
+    return _promising(pairs, F.least("a.rest", "b.rest"), least)
 
 
 def _best_verified(candidates: DataFrame, route_cells: DataFrame, least: float) -> DataFrame:
     """Each route's most similar candidate, if their exact Jaccard similarity reaches ``least``."""
-    sizes = ("cells", "match_cells")
     cells = route_cells.select("route", "cell")
     shared = F.count("*")
     return (
-        candidates.where(F.least(*sizes) >= least * F.greatest(*sizes) - _SLACK)
-        .distinct()
+        candidates.distinct()
         .join(cells, "route")
         .join(cells.toDF("match_route", "cell"), ["match_route", "cell"], "left_semi")
-        .groupBy(*_PAIR)
-        .agg((shared / (F.col("cells") + F.col("match_cells") - shared)).alias("similarity"))
+        .groupBy("route", "match_route", "both_cells")
+        .agg((shared / (F.col("both_cells") - shared)).alias("similarity"))
         .where(F.col("similarity") >= least)
         .groupBy("route")
         .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
@@ -125,14 +125,15 @@ def _best_verified(candidates: DataFrame, route_cells: DataFrame, least: float)
 
 def _route_matches(routes: DataFrame, visits: DataFrame, least: float) -> DataFrame:
     """A ``match_route`` and its ``similarity`` for every route that has one."""
-    described = routes.select("route", "cells", "owner")
+    described = routes.select(*_ROUTE)
     route_cells = checkpoint(visits.withColumnRenamed("drive", "route").join(described, "route"))
     shared = routes.where(F.col("owner").isNull()).select(
         "route", F.col("route").alias("match_route"), F.lit(1.0).alias("similarity")
     )
-    settled = checkpoint(_best_verified(_spokesman_candidates(routes), route_cells, least))
+    elected = _best_verified(_spokesman_candidates(routes, least), route_cells, least)
+    settled = checkpoint(shared.unionByName(elected))
     searched = _best_verified(_prefix_candidates(route_cells, settled, least), route_cells, least)
-    return shared.unionByName(settled).unionByName(searched)
+    return settled.unionByName(searched)
 
 
 def similar_routes(

@@ -47,17 +47,22 @@ def approx_fleet_counts(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_vehicle_percentiles(samples: DataFrame) -> DataFrame:
     """Speed and rpm percentiles while moving, per vehicle and, with a null id, for the fleet."""
-    shares = [percent / 100 for percent in _PERCENTS]
-    estimates = F.percentile_approx("value", shares, _PERCENTILE_ACCURACY)
-    return (
-        samples.where(present("veh_id") & is_moving())
-        .unpivot("veh_id", ["speed_kmh", "engine_rpm"], "measure", "value")
-        .where(finite("value").isNotNull())
-        .groupingSets([["veh_id", "measure"], ["measure"]], "veh_id", "measure")
-        .agg(
-            F.count("*").alias("value_count"),
+
+    def percentiles_of(measure: str) -> Column:
+        shares = [percent / 100 for percent in _PERCENTS]
+        estimates = F.percentile_approx(finite(measure), shares, _PERCENTILE_ACCURACY)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            F.count(finite(measure)).alias("value_count"),
             *(estimates[i].alias(f"p{percent}") for i, percent in enumerate(_PERCENTS)),
         )
+
+    return (
+        samples.where(present("veh_id") & is_moving())
+        .rollup("veh_id")
+        .agg(F.array(percentiles_of("speed_kmh"), percentiles_of("engine_rpm")).alias("measures"))
+        .select("veh_id", F.inline("measures"))
+        .where(F.col("value_count") > 0)
     )
 
 

@@ -39,7 +39,10 @@ def _tracks(samples: DataFrame, by: Sequence[str], *carried: str) -> Groups:
 def trip_segments(
     samples: DataFrame, trip: int | None = None, by: Sequence[str] = TRIP
 ) -> DataFrame:
-    """Every sample with its distance from the one before and the distance covered so far."""
+    """Every sample with its distance from the one before and the distance covered so far.
+
+    ``segment_km`` is null next to a sample without a position, and ``total_km`` then stays level.
+    """
     return (
         _tracks(restrict(samples, trip=trip), by)
         .with_running_totals(seq_no=F.lit(1), total_km=F.col("segment_km"))

@@ -37,7 +37,11 @@ def vehicle_last_position(
 
 
 def vehicle_summary(samples: DataFrame, veh_id: int | None = None) -> DataFrame:
-    """Trips, mean speed and rpm, estimated fuel and anomalies of each vehicle that made a trip."""
+    """Trips, mean speed and rpm, estimated fuel and anomalies of each vehicle that made a trip.
+
+    All of its samples count, also those without a trip number. A figure that no reading supports is
+    null, and ``anomalies`` counts a sample once for every rule that it breaks.
+    """
     return (
         restrict(samples, veh_id=veh_id)
         .where(present("veh_id"))

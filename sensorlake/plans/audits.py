@@ -7,42 +7,42 @@ from sensorlake.sources.tables import read_history, read_landing_lines, read_upl
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each landed file really has."""
+    """The type that each column of each landed file really has, to spot drifting exporters."""
     return landing_checks.infer_column_types(read_landing_lines(spark, data_dir))
 
 
 def landing_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each landed file's header differs from the fixed schema."""
+    """How each landed file's header differs from the schema, before the ingest misreads it."""
     return landing_checks.header_audit(read_landing_lines(spark, data_dir))
 
 
 def reuploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed files that repeat earlier ones."""
+    """Landed files that repeat earlier ones, whose rows the ingest would store twice."""
     return landing_checks.reuploaded_files(read_landing_lines(spark, data_dir))
 
 
 def upload_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long samples take to arrive, by date of arrival."""
+    """How long samples take to arrive, and so how long a report may still change."""
     return quality.upload_lateness(read_uploads(spark, data_dir))
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the uploads' readings have moved from the history's."""
+    """How far the uploads' readings have moved from the history that models learnt from."""
     return quality.sensor_drift(read_history(spark, data_dir), read_uploads(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, range and spread of every reading column."""
+    """Gaps, range and spread of every reading column, as a first look at the history."""
     return quality.column_profile(read_history(spark, data_dir))
 
 
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors and the powertrain of every vehicle."""
+    """Which sensors every vehicle reports, and the powertrain that they reveal."""
     return quality.sensor_coverage(read_history(spark, data_dir))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's figures before and after cleaning."""
+    """Every vehicle's figures before and after cleaning, to reconcile the two sources."""
     return quality.cleaning_impact(read_history(spark, data_dir))
 
 
@@ -62,25 +62,25 @@ def shared_trip_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drive's sampling interval and dropouts."""
+    """Every drive's real sampling interval and dropouts, since fuel assumes one second."""
     return faults.sampling_gaps(read_history(spark, data_dir))
 
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impossible leaps between GPS fixes."""
+    """Impossible leaps between GPS fixes, which make trips seem longer than they were."""
     return faults.gps_jumps(read_history(spark, data_dir))
 
 
 def stuck_speed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stretches with a frozen speed sensor."""
+    """Stretches with a frozen speed sensor, whose readings can't be trusted."""
     return faults.stuck_speed_runs(read_history(spark, data_dir))
 
 
 def rolling_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's daily anomaly rate against its previous week."""
+    """Every vehicle's daily anomaly rate against its previous week, to catch failing sensors."""
     return faults.rolling_anomaly_rate(read_history(spark, data_dir))
 
 
 def fuel_trim_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lean and rich engines, by week and cylinder bank."""
+    """Engines that run lean or rich, by week and cylinder bank, for the workshop."""
     return faults.fuel_trim_faults(read_history(spark, data_dir))

@@ -9,7 +9,7 @@ from sensorlake.sources.tables import read_history
 
 
 def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Continuous stretches of speeding."""
+    """Continuous stretches of speeding, so that one offence counts once."""
     return behaviour.speeding_episodes(read_history(spark, data_dir))
 
 
@@ -19,32 +19,32 @@ def sustained_high_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posted_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speeding judged by each road's own limit."""
+    """Speeding judged by each road's own limit instead of one threshold for all."""
     return behaviour.posted_limit_violations(read_history(spark, data_dir))
 
 
 def harsh_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harsh braking and acceleration."""
+    """Harsh braking and acceleration, found from consecutive speed readings."""
     return behaviour.harsh_events(read_history(spark, data_dir))
 
 
 def idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long stretches of idling and their fuel."""
+    """Long stretches of standing with the engine on, and the fuel that they waste."""
     return behaviour.idling_episodes(read_history(spark, data_dir))
 
 
 def timeline_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drive's speed on a one-second grid."""
+    """Every drive's speed on a one-second grid, for tools that need even steps."""
     return behaviour.timeline_resample(read_history(spark, data_dir))
 
 
 def vehicle_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All vehicles ranked by risky driving."""
+    """All vehicles ranked by their share of speeding and high rpm."""
     return fleet.vehicle_scorecard(read_history(spark, data_dir))
 
 
 def daily_top_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three worst speeders of each day."""
+    """The three worst speeders of each day, and their share of its speeding."""
     return events.daily_top_speeders(read_history(spark, data_dir))
 
 
@@ -62,12 +62,12 @@ def approx_fleet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_economy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Litres per 100 km of every drive."""
+    """Litres per 100 km of every drive, to compare drives of different lengths."""
     return energy.fuel_economy(read_history(spark, data_dir))
 
 
 def measured_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-second fuel estimate against timed and reported fuel."""
+    """The one-second fuel estimate beside timed and reported fuel, to show its error."""
     return energy.measured_fuel(read_history(spark, data_dir))
 
 
@@ -77,7 +77,7 @@ def battery_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charging_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charging between drives."""
+    """Charging between drives, which the loggers don't record themselves."""
     return energy.charging_stops(read_history(spark, data_dir))
 
 
@@ -87,5 +87,5 @@ def climate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def energy_by_speed_and_slope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Energy use by powertrain, speed and slope."""
+    """Energy use by powertrain, speed and slope, to show where driving is costly."""
     return energy.energy_by_speed_and_slope(read_history(spark, data_dir))

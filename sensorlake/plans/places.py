@@ -7,12 +7,12 @@ from sensorlake.sources.tables import read_history
 
 
 def road_speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical speeds per map cell."""
+    """Mean and 85th-percentile speed per map cell, to hold against the limits there."""
     return maps.road_speed_grid(read_history(spark, data_dir))
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drives between areas, with their duration."""
+    """How many drives lead from one area to another, and how long they take."""
     return maps.origin_destination_flows(read_history(spark, data_dir))
 
 
@@ -22,7 +22,7 @@ def daily_position_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_feature_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Speeds at junctions, bus stops and road features."""
+    """How vehicles slow down and stand at junctions, bus stops and road features."""
     return maps.map_feature_speeds(read_history(spark, data_dir))
 
 
@@ -32,12 +32,12 @@ def approx_speeding_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drives of different vehicles that met."""
+    """Drives of different vehicles that were at the same place at the same time."""
     return encounters.vehicle_encounters(read_history(spark, data_dir))
 
 
 def stop_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected areas in which vehicles often stand."""
+    """Connected areas in which vehicles often stand, such as depots and congested roads."""
     return hotspots.stop_hotspots(read_history(spark, data_dir))
 
 

@@ -7,7 +7,7 @@ from sensorlake.sources.tables import read_history, read_uploads
 
 
 def energy_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted energy of the uploaded samples."""
+    """Energy of the uploaded samples as predicted from their other sensors."""
     return energy.predict_energy(read_history(spark, data_dir), read_uploads(spark, data_dir))
 
 
@@ -17,7 +17,7 @@ def maf_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_airflow_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's line of air flow on engine work."""
+    """Every vehicle's line of air flow on engine work, to find faulty sensors."""
     return airflow.vehicle_airflow_fit(read_history(spark, data_dir))
 
 
@@ -27,7 +27,7 @@ def engine_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driving_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The driving style of every drive."""
+    """Which of four driving styles each drive belongs to."""
     return styles.driving_style_clusters(read_history(spark, data_dir))
 
 
@@ -37,7 +37,7 @@ def speeding_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gear_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gears of every vehicle."""
+    """The gears of every vehicle, learnt from its speed and rpm."""
     return gears.gear_ratios(read_history(spark, data_dir))
 
 

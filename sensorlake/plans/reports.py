@@ -8,17 +8,17 @@ from sensorlake.sources.tables import read_history
 
 
 def vehicle_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every vehicle was last seen."""
+    """Where every vehicle was last seen, with its speed and time there."""
     return vehicles.vehicle_last_position(read_history(spark, data_dir))
 
 
 def vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, means, fuel and anomalies of every vehicle."""
+    """Trips, mean speed and rpm, estimated fuel and anomalies of every vehicle."""
     return vehicles.vehicle_summary(read_history(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which physical rules each drive breaks, and how often."""
+    """Which physical rules each drive breaks, to trace anomalies back to a sensor."""
     return vehicles.anomaly_counts(read_history(spark, data_dir))
 
 
@@ -28,12 +28,12 @@ def estimated_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard in one row."""
+    """The dashboard in one row: vehicles, trips, mean speed, fuel and the top speeder."""
     return fleet.fleet_summary(read_history(spark, data_dir))
 
 
 def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard by vehicle and week, with subtotals."""
+    """The dashboard by vehicle and week, with subtotals for drilling down."""
     return fleet.fleet_rollup(read_history(spark, data_dir))
 
 
@@ -43,12 +43,12 @@ def top_speeding_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speeding_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle trips with the most speeding samples."""
+    """The 200 vehicle trips with the most samples above 80 km/h."""
     return events.speeding_events(read_history(spark, data_dir))
 
 
 def high_rpm_driving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle trips with the most high-rpm samples while moving."""
+    """The 200 vehicle trips with the most samples above 3500 rpm while moving."""
     return events.high_rpm_driving(read_history(spark, data_dir))
 
 
@@ -78,5 +78,5 @@ def trip_timeline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole history laid out in stable pages."""
+    """The whole history in stable pages, for clients that walk through all of it."""
     return paging.record_pages(read_history(spark, data_dir))

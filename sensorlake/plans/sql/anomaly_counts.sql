@@ -1,3 +1,4 @@
+-- Which physical rules each drive breaks, to trace anomalies back to a sensor.
 SELECT veh_id, trip, count(*) AS samples,
     count(*) FILTER (engine_rpm > 6000 AND speed_kmh = 0) AS a_high_rpm_stopped,
     count(*) FILTER (speed_kmh > 0 AND engine_rpm IS NULL) AS a_speed_without_rpm,

@@ -1,3 +1,4 @@
+-- The history's stored and dropped rows, by day and outcome.
 SELECT floor(day_num)::BIGINT AS day_no,
     CASE WHEN energy_consumption IS NULL THEN 'no_energy' WHEN speed_kmh IS NULL THEN 'no_speed'
         WHEN speed_kmh < 0 THEN 'negative_speed' ELSE 'stored' END AS outcome,

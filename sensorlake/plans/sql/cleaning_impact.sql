@@ -1,3 +1,4 @@
+-- Every vehicle's figures before and after cleaning, to reconcile the two sources.
 SELECT veh_id, count(*) AS raw_rows, count(*) FILTER (clean) AS clean_rows,
     count(DISTINCT trip) AS raw_trips, count(DISTINCT trip) FILTER (clean) AS clean_trips,
     avg(speed_kmh) AS raw_avg_speed, avg(speed_kmh) FILTER (clean) AS clean_avg_speed,

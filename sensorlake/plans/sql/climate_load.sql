@@ -1,3 +1,4 @@
+-- Cooling and heating power by outside temperature.
 SELECT 5 * floor(outside_air_temp_c / 5)::BIGINT AS temp_band_c, count(*) AS samples,
     count(DISTINCT veh_id) AS vehicles, avg(cooling) AS avg_cooling_w,
     avg(heater_power_w) AS avg_heating_w,

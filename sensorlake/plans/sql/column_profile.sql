@@ -1,3 +1,4 @@
+-- Gaps, range and spread of every reading column, as a first look at the history.
 SELECT column_name, count(*) - count(value) AS null_count,
     count(*) FILTER (isnan(value)) AS nan_count, count(*) FILTER (isinf(value)) AS infinite_count,
     count(finite) AS finite_count, min(finite) AS min_value, max(finite) AS max_value,

@@ -1,3 +1,4 @@
+-- Every vehicle's last known position, day by day.
 WITH carried AS (
     SELECT *, floor(day_num)::BIGINT AS seen_on, unnest(range(7))::INTEGER AS age_days
     FROM located WHERE veh_id IS NOT NULL AND day_num IS NOT NULL AND timestamp_ms IS NOT NULL

@@ -1,3 +1,4 @@
+-- The three worst speeders of each day, and their share of its speeding.
 SELECT floor(day_num)::BIGINT AS day_no,
     row_number() OVER (PARTITION BY day_no ORDER BY count(*) DESC, veh_id)::INTEGER AS rank_no,
     veh_id, count(*) AS events, max(speed_kmh) AS max_speed_kmh,

@@ -1,3 +1,4 @@
+-- The trip summary per vehicle, which stays right where vehicles share a trip number.
 WITH segments AS (
     SELECT *,
         2 * 6371 * asin(sqrt(abs(

@@ -1,3 +1,4 @@
+-- Energy use by powertrain, speed and slope, to show where driving is costly.
 WITH kinds AS (
     SELECT veh_id,
         CASE WHEN max(engine_rpm) > 0 THEN if(count(hv_battery_soc_pct) > 0, 'hybrid', 'combustion')

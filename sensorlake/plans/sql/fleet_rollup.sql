@@ -1,3 +1,4 @@
+-- The dashboard by vehicle and week, with subtotals for drilling down.
 SELECT ['vehicle_week', 'vehicle', 'week', 'fleet'][grouping(veh_id, week_no) + 1] AS grain,
     veh_id, week_no, count(*) AS samples,
     count(DISTINCT veh_id) AS vehicles, count(DISTINCT trip) AS trips,

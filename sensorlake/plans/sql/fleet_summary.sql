@@ -1,3 +1,4 @@
+-- The dashboard in one row: vehicles, trips, mean speed, fuel and the top speeder.
 WITH top AS (
     SELECT veh_id, count(*) AS events FROM history WHERE speed_kmh > 80 AND veh_id IS NOT NULL
     GROUP BY veh_id ORDER BY events DESC, veh_id LIMIT 1

@@ -1,3 +1,4 @@
+-- Litres per 100 km of every drive, to compare drives of different lengths.
 WITH air AS (
     SELECT veh_id, trip, timestamp_ms, max(maf_g_sec) AS air
     FROM drive_rows WHERE maf_g_sec >= 0 GROUP BY ALL

@@ -1,3 +1,4 @@
+-- Engines that run lean or rich, by week and cylinder bank, for the workshop.
 WITH trims AS (
     SELECT veh_id, floor(day_num / 7)::BIGINT AS week_no, unnest([1, 2]) AS bank,
         unnest([

@@ -1,3 +1,4 @@
+-- Impossible leaps between GPS fixes, which make trips seem longer than they were.
 WITH pairs AS (
     SELECT veh_id, trip, timestamp_ms, lag(timestamp_ms) OVER track AS prev_timestamp_ms,
         2 * 6371 * asin(sqrt(abs(

@@ -1,3 +1,4 @@
+-- Harsh braking and acceleration, found from consecutive speed readings.
 WITH points AS (
     SELECT veh_id, trip, timestamp_ms, max(speed_kmh) AS to_kmh
     FROM drive_rows WHERE speed_kmh BETWEEN 0 AND 250 GROUP BY ALL

@@ -1,3 +1,4 @@
+-- The 200 vehicle trips with the most samples above 3500 rpm while moving.
 SELECT row_number() OVER (
         ORDER BY count(*) DESC, veh_id NULLS FIRST, trip NULLS FIRST)::INTEGER AS rank_no,
     veh_id, trip, count(*) AS high_rpm_samples,

@@ -1,6 +1,8 @@
+-- The list for each high-rpm call, by its own threshold, vehicle and limit.
 WITH calls AS (
     SELECT * REPLACE (
-        if(isfinite(threshold), threshold, 3500) AS threshold, coalesce(row_limit, 200) AS row_limit)
+        if(isfinite(threshold), threshold, 3500) AS threshold,
+        coalesce(row_limit, 200) AS row_limit)
     FROM report_requests WHERE report = 'high_rpm'
 )
 SELECT request_id,

@@ -1,3 +1,4 @@
+-- Long stretches of standing with the engine on, and the fuel that they waste.
 WITH points AS (
     SELECT veh_id, trip, timestamp_ms, max(speed_kmh) = 0 AND max(engine_rpm) > 0 AS idles,
         max(maf_g_sec) FILTER (maf_g_sec >= 0) AS air

@@ -1,3 +1,4 @@
+-- What each run of a restarted ingest stored, file by file.
 WITH runs AS (
     SELECT file_name, ntile(2) OVER (ORDER BY file_name)::INTEGER AS run_no
     FROM landing_lines GROUP BY file_name

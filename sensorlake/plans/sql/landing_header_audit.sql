@@ -1,3 +1,4 @@
+-- How each landed file's header differs from the schema, before the ingest misreads it.
 WITH files AS (
     SELECT file_name, count(*) FILTER (place > 1) AS data_lines,
         coalesce(arg_min(fields, place), []) AS names

@@ -1,3 +1,4 @@
+-- The CSV lines that a strict load refuses, each with its reason.
 SELECT file_name, line_no,
     CASE
         WHEN equals_header THEN 'repeated_header'

@@ -1,3 +1,4 @@
+-- The vehicle summary of the ingested CSV files.
 WITH stored AS (
     SELECT if(numbers[2] % 1 = 0, TRY_CAST(numbers[2] AS BIGINT), NULL) AS veh_id,
         if(numbers[3] % 1 = 0, TRY_CAST(numbers[3] AS BIGINT), NULL) AS trip,

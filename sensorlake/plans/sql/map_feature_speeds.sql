@@ -1,3 +1,4 @@
+-- How vehicles slow down and stand at junctions, bus stops and road features.
 WITH labelled AS (
     SELECT 'intersection' AS kind, lower(trim(intersection, ' ')) AS label, veh_id, speed_kmh
     FROM history

@@ -1,3 +1,4 @@
+-- How far GPS positions lie from the road map.
 WITH offsets AS (
     SELECT match_type, speed_limit_class,
         CASE WHEN abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude, longitude) <> (0, 0)
@@ -9,7 +10,8 @@ WITH offsets AS (
                 * sin(radians(matched_longitude - longitude) / 2) ^ 2))) END AS metres
     FROM history
 ), ranked AS (
-    SELECT *, 100 * count(metres) OVER (kind ORDER BY metres) >= 95 * count(metres) OVER kind AS tail
+    SELECT *,
+        100 * count(metres) OVER (kind ORDER BY metres) >= 95 * count(metres) OVER kind AS tail
     FROM offsets WINDOW kind AS (PARTITION BY match_type, speed_limit_class)
 )
 SELECT match_type, speed_limit_class, count(*) AS samples, count(metres) AS compared,

@@ -1,3 +1,4 @@
+-- The one-second fuel estimate beside timed and reported fuel, to show its error.
 WITH points AS (
     SELECT veh_id, lead(timestamp_ms) OVER drive - timestamp_ms AS gap,
         if(gap <= 10000, gap / 1000, 0) AS lasts,

@@ -1,3 +1,4 @@
+-- How many drives lead from one area to another, and how long they take.
 WITH drives AS (
     SELECT veh_id,
         floor(arg_min(latitude, timestamp_ms) * 100)::BIGINT AS from_y,

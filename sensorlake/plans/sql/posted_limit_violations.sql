@@ -1,3 +1,4 @@
+-- Speeding judged by each road's own limit instead of one threshold for all.
 WITH judged AS (
     SELECT *,
         CASE WHEN speed_limit_dir_kmh > 0 THEN speed_limit_dir_kmh

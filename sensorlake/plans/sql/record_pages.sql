@@ -1,3 +1,4 @@
+-- The whole history in stable pages, for clients that walk through all of it.
 WITH numbered AS (
     SELECT *, row_number() OVER (ORDER BY
         veh_id NULLS FIRST, trip NULLS FIRST, timestamp_ms NULLS FIRST, day_num NULLS FIRST,

@@ -1,3 +1,4 @@
+-- Whether each call is valid, and whether the vehicle or trip that it asks for exists.
 SELECT request_id,
     CASE
         WHEN report NOT IN ('vehicle_summary', 'last_position', 'trip_summary', 'trip_timeline',

@@ -1,3 +1,4 @@
+-- Landed files that repeat earlier ones, whose rows the ingest would store twice.
 WITH data AS (
     SELECT *, min(file_name) OVER (PARTITION BY line_text) < file_name AS seen
     FROM csv_lines WHERE place > 1

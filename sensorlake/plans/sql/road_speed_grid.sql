@@ -1,3 +1,4 @@
+-- Mean and 85th-percentile speed per map cell, to hold against the limits there.
 WITH celled AS (
     SELECT floor(latitude * 1000)::BIGINT AS cell_y, floor(longitude * 1000)::BIGINT AS cell_x,
         veh_id, speed_kmh

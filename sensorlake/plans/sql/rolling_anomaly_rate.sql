@@ -1,3 +1,4 @@
+-- Every vehicle's daily anomaly rate against its previous week, to catch failing sensors.
 WITH days AS (
     SELECT veh_id, floor(day_num)::BIGINT AS day_no, count(*) AS samples,
         count(*) FILTER (

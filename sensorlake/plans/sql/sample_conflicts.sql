@@ -1,3 +1,4 @@
+-- Samples recorded more than once, and where their copies differ.
 WITH versions AS (SELECT *, count(*) AS copies FROM drive_rows GROUP BY ALL)
 SELECT veh_id, trip, timestamp_ms, sum(copies)::BIGINT AS copies, count(*) AS versions,
     [name FOR name IN [

@@ -1,3 +1,4 @@
+-- Every drive's real sampling interval and dropouts, since fuel assumes one second.
 WITH gaps AS (
     SELECT veh_id, trip, timestamp_ms - lag(timestamp_ms) OVER drive AS gap
     FROM (SELECT DISTINCT veh_id, trip, timestamp_ms FROM drive_rows)

@@ -1,3 +1,4 @@
+-- Which sensors every vehicle reports, and the powertrain that they reveal.
 SELECT veh_id, count(*) AS samples, count(latitude + longitude) / count(*) AS gps_share,
     count(speed_kmh) / count(*) AS speed_share, count(engine_rpm) / count(*) AS rpm_share,
     count(maf_g_sec) / count(*) AS maf_share, count(hv_battery_soc_pct) / count(*) AS battery_share,

@@ -1,10 +1,13 @@
+-- How far the uploads' readings have moved from the history that models learnt from.
 WITH readings AS (
     FROM (SELECT *, 0 AS new FROM history UNION ALL BY NAME SELECT *, 1 AS new FROM uploads)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (
-        speed_kmh, engine_rpm, maf_g_sec, absolute_load_pct, outside_air_temp_c, energy_consumption))
+        speed_kmh, engine_rpm, maf_g_sec,
+        absolute_load_pct, outside_air_temp_c, energy_consumption))
 ), shares AS (
     SELECT column_name, new, value,
-        count(value) FILTER (new = 0) OVER so_far / nullif(count(value) FILTER (new = 0) OVER whole, 0)
+        count(value) FILTER (new = 0) OVER so_far
+            / nullif(count(value) FILTER (new = 0) OVER whole, 0)
         - count(value) FILTER (new = 1) OVER so_far
             / nullif(count(value) FILTER (new = 1) OVER whole, 0) AS gap
     FROM readings

@@ -1,3 +1,4 @@
+-- Trip numbers under which the trip reports mix several vehicles.
 WITH segments AS (
     SELECT *,
         2 * 6371 * asin(sqrt(abs(

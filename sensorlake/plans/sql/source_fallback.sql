@@ -1,3 +1,4 @@
+-- What the reports read with a filled, empty or missing store.
 WITH figures AS (
     SELECT 'raw' AS source, count(*) AS row_count,
         count(DISTINCT veh_id) AS total_vehicles, count(DISTINCT trip) AS total_trips,

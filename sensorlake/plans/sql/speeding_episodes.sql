@@ -1,3 +1,4 @@
+-- Continuous stretches of speeding, so that one offence counts once.
 WITH marked AS (
     SELECT *, lag(speed_kmh) OVER drive > 80
         AND timestamp_ms - lag(timestamp_ms) OVER drive <= 10000 AS continues

@@ -1,3 +1,4 @@
+-- The 200 vehicle trips with the most samples above 80 km/h.
 SELECT row_number() OVER (
         ORDER BY count(*) DESC, veh_id NULLS FIRST, trip NULLS FIRST, day_num NULLS FIRST
     )::INTEGER AS rank_no,

@@ -1,3 +1,4 @@
+-- The list for each speeding call, by its own threshold, vehicle, days and limit.
 WITH calls AS (
     SELECT * REPLACE (
         if(isfinite(threshold), threshold, 80) AS threshold, coalesce(row_limit, 200) AS row_limit)

@@ -1,3 +1,4 @@
+-- Connected areas in which vehicles often stand, such as depots and congested roads.
 WITH RECURSIVE busy AS (
     SELECT floor(latitude * 500)::BIGINT AS cell_y, floor(longitude * 500)::BIGINT AS cell_x,
         count(DISTINCT (veh_id, trip)) AS drives

@@ -1,3 +1,4 @@
+-- Each day of the store before and after exact copies are dropped.
 WITH compacted AS (
     SELECT * EXCLUDE (file_name, line_no, landed_at), count(*) AS copies
     FROM uploads WHERE energy_consumption IS NOT NULL AND speed_kmh >= 0 GROUP BY ALL

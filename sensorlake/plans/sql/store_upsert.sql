@@ -1,3 +1,4 @@
+-- The store after the uploads are merged into the history.
 WITH winners AS (
     SELECT * EXCLUDE (file_name, line_no, landed_at) FROM uploads
     WHERE veh_id IS NOT NULL AND trip IS NOT NULL AND timestamp_ms IS NOT NULL

@@ -1,3 +1,4 @@
+-- The rows that arrived after newer data of their vehicle.
 SELECT file_name, line_no, veh_id, trip,
     max(taken_ms) OVER (
         PARTITION BY veh_id ORDER BY landed_on

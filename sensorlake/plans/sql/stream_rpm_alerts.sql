@@ -1,3 +1,4 @@
+-- The uploaded samples whose rpm is unusually high for their vehicle's history.
 WITH ranked AS (
     SELECT veh_id, engine_rpm,
         100 * count(*) OVER (vehicle ORDER BY engine_rpm) >= 99 * count(*) OVER vehicle AS tail

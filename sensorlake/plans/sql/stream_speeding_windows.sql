@@ -1,3 +1,4 @@
+-- The sliding ten-minute windows in which a vehicle was speeding.
 WITH windowed AS (
     SELECT *, (floor(taken_ms / 300000)::BIGINT - unnest([0, 1])) * 300000 AS start_ms
     FROM timed_uploads

@@ -1,3 +1,4 @@
+-- Every drive's distance, corrected as late fixes arrive.
 WITH uploaded_fixes AS (
     SELECT * FROM uploads
     WHERE veh_id IS NOT NULL AND trip IS NOT NULL AND timestamp_ms IS NOT NULL

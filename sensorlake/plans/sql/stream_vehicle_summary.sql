@@ -1,3 +1,4 @@
+-- The vehicle summary of the clean uploads, updated batch by batch.
 SELECT veh_id, count(*) AS samples,
     count(DISTINCT trip) AS total_trips,
     round(avg(speed_kmh)::DECIMAL(28, 10), 2)::DOUBLE AS avg_speed,

@@ -1,3 +1,4 @@
+-- Stretches with a frozen speed sensor, whose readings can't be trusted.
 WITH runs AS (
     SELECT *, row_number() OVER (PARTITION BY veh_id, trip ORDER BY timestamp_ms)
         - row_number() OVER (PARTITION BY veh_id, trip, speed_kmh ORDER BY timestamp_ms) AS run

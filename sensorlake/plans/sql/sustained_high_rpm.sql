@@ -1,3 +1,4 @@
+-- Drives that stay at high rpm beyond a gear change.
 WITH points AS (
     SELECT veh_id, trip, timestamp_ms, bool_or(engine_rpm > 3500 AND speed_kmh > 0) AS high
     FROM drive_rows WHERE engine_rpm IS NOT NULL AND speed_kmh IS NOT NULL GROUP BY ALL

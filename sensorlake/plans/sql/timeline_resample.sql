@@ -1,3 +1,4 @@
+-- Every drive's speed on a one-second grid, for tools that need even steps.
 WITH pairs AS (
     SELECT *, lead(timestamp_ms) OVER drive AS next_ms, lead(speed_kmh) OVER drive AS next_kmh
     FROM speed_points WINDOW drive AS (PARTITION BY veh_id, trip ORDER BY timestamp_ms)
@@ -10,5 +11,6 @@ SELECT veh_id, trip, (timestamp_ms / 1000)::BIGINT AS second_no, speed_kmh, fals
 FROM speed_points WHERE timestamp_ms % 1000 = 0
 UNION ALL
 SELECT veh_id, trip, tick,
-    speed_kmh + (next_kmh - speed_kmh) * (tick * 1000 - timestamp_ms) / (next_ms - timestamp_ms), true
+    speed_kmh + (next_kmh - speed_kmh) * (tick * 1000 - timestamp_ms) / (next_ms - timestamp_ms),
+    true
 FROM between_points

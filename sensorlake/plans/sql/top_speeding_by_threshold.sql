@@ -1,3 +1,4 @@
+-- The top speeding vehicle at each threshold that the dashboard was asked for.
 WITH asked AS (
     SELECT if(isfinite(threshold), threshold, 80) AS threshold, count(*) AS requests
     FROM report_requests WHERE report = 'fleet_summary' GROUP BY 1

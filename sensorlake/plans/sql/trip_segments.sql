@@ -1,3 +1,4 @@
+-- The distance to every sample, from the one before and from the start of its trip.
 WITH segments AS (
     SELECT trip, row_number() OVER track AS seq_no, timestamp_ms, latitude, longitude,
         lag(latitude) OVER track AS prev_lat, lag(longitude) OVER track AS prev_lon,

@@ -1,5 +1,8 @@
+-- The trip summaries of history and uploads together, computed from scratch.
 WITH both_tables AS (
-    SELECT *, false AS uploaded FROM history UNION ALL BY NAME SELECT *, true AS uploaded FROM uploads
+    SELECT *, false AS uploaded FROM history
+    UNION ALL BY NAME
+    SELECT *, true AS uploaded FROM uploads
 ), segments AS (
     SELECT *,
         2 * 6371 * asin(sqrt(abs(

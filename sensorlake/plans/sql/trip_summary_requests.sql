@@ -1,3 +1,4 @@
+-- The summary that each trip-summary call is answered with.
 WITH answers AS (
     WITH segments AS (
         SELECT *,

@@ -1,3 +1,4 @@
+-- The beginning of every trip as parallel series for charts.
 WITH numbered AS (
     SELECT *,
         row_number() OVER (

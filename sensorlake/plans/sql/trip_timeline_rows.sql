@@ -1,3 +1,4 @@
+-- The beginning of every trip, one numbered row per sample.
 SELECT trip,
     row_number() OVER (
         PARTITION BY trip

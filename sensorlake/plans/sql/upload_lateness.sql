@@ -1,3 +1,4 @@
+-- How long samples take to arrive, and so how long a report may still change.
 SELECT landed_on, count(DISTINCT file_name) AS files, count(*) AS row_count,
     count(*) - count(delay_h) AS undated_rows, count(*) FILTER (delay_h > 48) AS late_rows,
     median(delay_h) AS median_delay_h, max(delay_h) AS max_delay_h

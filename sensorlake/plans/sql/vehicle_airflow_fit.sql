@@ -1,3 +1,4 @@
+-- Every vehicle's line of air flow on engine work, to find faulty sensors.
 SELECT veh_id, count(*) AS samples, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
     regr_r2(y, x) AS r_squared
 FROM (SELECT *, engine_rpm * absolute_load_pct / 100 AS x, maf_g_sec AS y FROM history)

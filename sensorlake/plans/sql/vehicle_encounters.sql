@@ -1,5 +1,7 @@
+-- Drives of different vehicles that were at the same place at the same time.
 WITH sightings AS (
-    SELECT veh_id, trip, timestamp_ms, latitude, longitude, day_num * 86400000 + timestamp_ms AS clock
+    SELECT veh_id, trip, timestamp_ms, latitude, longitude,
+        day_num * 86400000 + timestamp_ms AS clock
     FROM located WHERE trip IS NOT NULL
 ), pairs AS (
     SELECT a.veh_id AS veh_a, a.trip AS trip_a, b.veh_id AS veh_b, b.trip AS trip_b, a.timestamp_ms,

@@ -1,3 +1,4 @@
+-- The summary that each vehicle-summary call is answered with.
 WITH answers AS (
     SELECT veh_id,
         count(DISTINCT trip) AS total_trips,

@@ -11,13 +11,13 @@ from sensorlake.streaming.vehicles import DriveDistances, LastPositions, Vehicle
 
 
 def stream_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's newest position."""
+    """Every vehicle's newest position, however late older ones arrive."""
     job = LastPositions(spark, work_folder(spark, "last-positions"))
     return replay(read_uploads(spark, data_dir), job)
 
 
 def stream_vehicle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle summary of the clean uploads."""
+    """The vehicle summary of the clean uploads, updated batch by batch."""
     job = VehicleSummaries(spark, work_folder(spark, "vehicle-summaries"))
     return replay(read_uploads(spark, data_dir), job)
 

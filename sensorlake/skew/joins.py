@@ -75,22 +75,6 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_across_owners(
-    left: DataFrame, right: DataFrame, key: str, owners: tuple[str, str], may_meet: Column
-) -> DataFrame:
-    """Join on ``key`` those rows whose ``owners``, a column of each side, fulfil ``may_meet``.
-
-    A plain join would form every pair of rows under a key before testing it, which is quadratic
-    for an owner with many rows there. Here the owners are paired first and their rows follow.
-    Both sides are read more than once, so checkpoint them if they are costly.
-    """
-    left_keys, right_keys = ([key, owner] for owner in owners)
-    owner_pairs = (
-        left.select(left_keys).distinct().join(right.select(right_keys).distinct(), key)
-    ).where(may_meet)
-    return lookup_join(lookup_join(left, owner_pairs, left_keys), right, right_keys)
-
-
 def fan_out(calls: DataFrame, answers: DataFrame, key: str, rank: str) -> DataFrame:
     """Give every call the answer rows of its key whose ``rank`` is within its ``row_limit``.
 

@@ -17,6 +17,10 @@ from sensorlake.sources.folders import Location
 
 LINES_PER_FILE = 500_000
 
+# How a stream watches a folder. By default Spark would silently skip a file that is moved in with
+# a modification time more than a week behind the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def upload_name(file_uri: Column) -> Column:
     """The name of the upload that a file belongs to, given its ``_metadata.file_path``."""

@@ -12,7 +12,7 @@ from sensorlake.functions.csv_text import (
 from sensorlake.operators.cleaning import canonical_names
 from sensorlake.schema import RAW_HEADERS, RAW_SCHEMA, SAMPLE_COLUMNS, TEXT_COLUMNS
 from sensorlake.skew.joins import lookup_join
-from sensorlake.sources.landing import upload_name
+from sensorlake.sources.landing import WATCH_OPTIONS, upload_name
 
 # At Spark's default of 20,480 columns, one long line of junk would stop the ingest for good.
 _CSV_OPTIONS = {"header": True, "escape": '"', "maxColumns": 1_000_000}
@@ -20,7 +20,7 @@ _CSV_OPTIONS = {"header": True, "escape": '"', "maxColumns": 1_000_000}
 
 def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """The samples of every file that lands, with ``file_name``. Fields bind by position."""
-    reader = spark.readStream.schema(RAW_SCHEMA).options(**_CSV_OPTIONS, recursiveFileLookup=True)
+    reader = spark.readStream.schema(RAW_SCHEMA).options(**_CSV_OPTIONS, **WATCH_OPTIONS)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_name = upload_name(F.col("_metadata.file_path")).alias("file_name")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.schema import UPLOAD_SCHEMA
+from sensorlake.sources.landing import WATCH_OPTIONS
 from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
 from sensorlake.streaming.batches import start_batches
 
@@ -59,7 +60,7 @@ class LiveAggregate(LiveTable):
 
 def stream_uploads(spark: SparkSession, inbox: str) -> DataFrame:
     """The typed uploads that arrive as Parquet files in ``inbox``, in the order of landing."""
-    return spark.readStream.schema(UPLOAD_SCHEMA).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(UPLOAD_SCHEMA).options(**WATCH_OPTIONS).parquet(inbox)
 
 
 def first_sightings(keys: DataFrame) -> DataFrame:

@@ -184,10 +184,20 @@ def assert_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def _identical(actual, expected):
+    """A quick way to accept large tables that need no tolerance."""
+    if any(pa.types.is_nested(field.type) for field in actual.schema):
+        return False
+    order = [(name, "ascending") for name in actual.column_names]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    return all(actual[name].equals(expected[name]) for name in actual.column_names)
+
+
 def assert_matches_sql(actual, sql, data_dir):
     """Compare an Arrow table with what the SQL gives, in names, types and rows."""
     expected = run_sql(sql, data_dir)
     assert sorted(actual.column_names) == sorted(expected.column_names)
     for field in actual.schema:
         assert field.type.id == expected.schema.field(field.name).type.id, field.name
-    assert_rows(values(actual), values(expected, *actual.column_names))
+    if not _identical(actual, expected):
+        assert_rows(values(actual), values(expected, *actual.column_names))

@@ -9,6 +9,7 @@ from sensorlake import cli
 from sensorlake.plans import jobs
 from sensorlake.schema import UPLOAD_SCHEMA
 from sensorlake.sources.store import SampleStore
+from sensorlake.streaming.screening import RpmAlerts
 from sensorlake.streaming.vehicles import LastPositions
 from tests.support import drive, frame, sound_line, upload, values, write_csv
 
@@ -59,6 +60,25 @@ def test_a_live_table_catches_up(run, spark, tmp_path):
     assert values(LastPositions(spark, str(tmp_path / "folder")).read(), "latitude") == [(2.0,)]
 
 
+def test_rpm_limits_are_learnt_from_the_store(run, spark, tmp_path):
+    history = drive(speed_kmh=30.0, engine_rpm=[1000.0 + step for step in range(100)])
+    SampleStore(spark, str(tmp_path / "store")).append(frame(spark, history))
+    assert run("learn-rpm-limits --store --folder") == 0
+    assert values(RpmAlerts(spark, str(tmp_path / "folder")).limits.read()) == [(1, 1098.0)]
+
+
+def test_each_page_of_records_names_the_next(run, spark, tmp_path, capsys):
+    records = drive(timestamp_ms=[0.1, 0.1, 0.1, 7.0], bus_stops="Ñandú")
+    SampleStore(spark, str(tmp_path / "store")).append(frame(spark, records))
+    walked, position = [], ""
+    for _ in range(len(records) + 1):
+        assert run(f"report records --store --limit=1 {position}") == 0
+        page, hint = capsys.readouterr()
+        walked += [json.loads(line)["timestamp_ms"] for line in page.splitlines()]
+        position = hint.removeprefix("next page:")
+    assert walked == [0.1, 0.1, 0.1, 7.0]
+
+
 def test_a_job_writes_its_result(run, spark, tmp_path, fleet_dir):
     assert run(f"run fleet_summary --data={fleet_dir} --output") == 0
     assert spark.read.parquet(str(tmp_path / "output")).count() == 1

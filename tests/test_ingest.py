@@ -1,6 +1,7 @@
 """From CSV files to the store and on to reports. All lines are made up, the corrupted ones too."""
 
 import logging
+import os
 import re
 from types import SimpleNamespace
 
@@ -71,6 +72,14 @@ def test_a_failure_around_publishing_neither_loses_nor_repeats_rows(spark, tmp_p
     assert stored(spark, folders, "trip") == [(1,), (2,)]
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_stored(spark, tmp_path, folders):
+    write_csv(tmp_path / "landing" / "new.csv", sound_line(trip=1))
+    ingest_backlog(spark, *folders)
+    os.utime(write_csv(tmp_path / "landing" / "old.csv", sound_line(trip=2)), (1e9, 1e9))
+    ingest_backlog(spark, *folders)
+    assert stored(spark, folders, "trip") == [(1,), (2,)]
+
+
 def test_two_ingests_can_take_turns_on_one_store(spark, tmp_path, folders):
     for trip, depot in enumerate(("north", "south")):
         write_csv(tmp_path / depot / "a.csv", sound_line(trip=trip))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import hot_key_test
-from sensorlake.skew.joins import BROADCAST_BYTES_SETTING, fan_out, join_across_owners, lookup_join
+from sensorlake.skew.joins import BROADCAST_BYTES_SETTING, fan_out, lookup_join
+from sensorlake.skew.neighbours import meet_other_owners
 from sensorlake.skew.ordering import with_row_index
 from sensorlake.skew.quantiles import distribution, distribution_around, median, quantile
 from tests.support import assert_rows, physical_plan, settings, values
@@ -87,12 +88,28 @@ def test_a_popular_answer_is_handed_out_by_many_tasks(spark):
         assert largest_task_share(handed_out) < 0.1
 
 
-def test_one_owners_rows_are_not_paired_with_each_other(spark, either_plan):
+def test_the_largest_owners_rows_are_not_compared_with_each_other(spark):
     # A plain join would have to test 90 billion pairs.
-    rows = spark.range(0, ROWS, 1, 4).selectExpr("0 AS key", "if(id = 0, 1, 2) AS owner")
-    sides = rows.toDF("key", "a"), rows.toDF("key", "b")
-    pairs = join_across_owners(*sides, "key", ("a", "b"), F.col("a") != F.col("b"))
-    assert values(pairs.groupBy("a", "b").count()) == [(1, 2, ROWS - 1), (2, 1, ROWS - 1)]
+    rows = spark.range(0, ROWS, 1, 4).selectExpr("*", "0 AS key", "id > 0 AS owner", "true AS all")
+    with settings(spark, SHUFFLES_AS_PLANNED | {"spark.sql.shuffle.partitions": "8"}):
+        pairs = meet_other_owners(rows, "key", owner="owner", seeking="all").checkpoint()
+    assert pairs.count() == 2 * (ROWS - 1)
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_meeting_other_owners_equals_a_plain_join(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("sensorlake.skew.neighbours.BLOCK_ROWS", 40)
+    rows = spark.range(0, 1500, 1, 3).selectExpr(
+        "id",
+        "if(id < 1400, 0, id % 7) AS key",
+        "if(id % 50 < 4, nullif(id % 50, 0), 9) AS owner",
+        "id % 3 > 0 AS seeking",
+    )
+    wanted = F.expr("a.key = b.key AND a.seeking AND a.owner IS DISTINCT FROM b.owner")
+    plain = rows.alias("a").join(rows.alias("b"), wanted)
+    pairs = meet_other_owners(rows, "key", owner="owner", seeking="seeking")
+    ids = F.col("a.id").alias("first"), F.col("b.id").alias("second")
+    assert values(pairs.select(*ids)) == values(plain.select(*ids))
 
 
 @hypothesis_settings(
