@@ -7,6 +7,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlake.functions.numeric import steps_below
 from sensorlake.functions.readings import finite
 
 EPOCH_UNIX_MS = 1_704_067_200_000
@@ -18,12 +19,12 @@ WEEK_DAYS = 7
 
 def day_no() -> Column:
     """The whole day on which the sample's trip began."""
-    return F.floor(finite("day_num"))
+    return steps_below(F.col("day_num"), 1)
 
 
 def week_no() -> Column:
     """The whole week in which the sample's trip began."""
-    return F.floor(finite("day_num") / WEEK_DAYS)
+    return steps_below(F.col("day_num"), WEEK_DAYS)
 
 
 def clock_ms() -> Column:

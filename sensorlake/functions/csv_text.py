@@ -1,12 +1,10 @@
 """CSV lines and fields as column expressions, for files whose layout can't be trusted."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.schema import DRIVE, SAMPLE_COLUMNS, TEXT_COLUMNS
+from sensorlake.functions.numeric import LARGEST_EXACT_DOUBLE
+from sensorlake.schema import DRIVE, READING_COLUMNS, TEXT_COLUMNS
 
 # What the loggers write in place of a reading that they don't have.
 NON_FINITE_WORDS = ("NaN", "Inf", "-Inf")
@@ -16,7 +14,6 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _NUMBER_CHARACTERS = r"^[ 0-9eE+.-]++\z"
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-_LARGEST_EXACT_DOUBLE = float(2**53)
 _LARGEST_BIGINT = float(2**63)
 
 
@@ -41,6 +38,12 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
+def with_fields(lines: DataFrame, line: str) -> DataFrame:
+    """Add the array ``fields`` with the fields of the column ``line``."""
+    # Spark would copy a plain projection into every later filter, and split the line each time.
+    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col(line)))))
+
+
 def parse_number(field: Column) -> Column:
     """The field as a double if it is a decimal with optional sign, exponent and outer spaces.
 
@@ -59,33 +62,32 @@ def is_integer(field: Column) -> Column:
     return field.rlike(_INTEGER)
 
 
-def parse_reading(field: Column) -> Column:
+def _typed_reading(name: str) -> Column:
     """Like ``parse_number``, but also null if the number is too large for a double."""
+    number = f"try_cast(if(`{name}` RLIKE r'{_NUMBER_CHARACTERS}', `{name}`, NULL) AS double)"
     # Filtering an array parses the field only once. It also keeps a line's thirty readings out of
     # whole-stage codegen, whose single method would be too long for the JVM to compile.
-    return F.get(F.filter(F.array(parse_number(field)), lambda number: F.abs(number) < math.inf), 0)
+    return F.expr(f"get(filter(array({number}), number -> abs(number) < double('inf')), 0)")
 
 
-def parse_id(field: Column) -> Column:
+def _typed_id(name: str) -> Column:
     """The field as a bigint if it is a whole number such as ``7`` or ``7.0``, else null.
 
     Only ids with more digits than a double holds take the slower way through a decimal.
     """
+    field = F.col(name)
     number, digits = field.try_cast("double"), field.try_cast("decimal(38,18)")
     return (
         F.when(~field.rlike(_NUMBER_CHARACTERS), None)
-        .when(F.abs(number) < _LARGEST_EXACT_DOUBLE, F.when(number % 1 == 0, number.cast("bigint")))
+        .when(F.abs(number) < LARGEST_EXACT_DOUBLE, F.when(number % 1 == 0, number.cast("bigint")))
         .when(F.abs(number) <= _LARGEST_BIGINT, F.when(digits % 1 == 0, digits.try_cast("bigint")))
     )
 
 
-def parse_sample(fields: Sequence[Column]) -> list[Column]:
-    """The typed sample columns, given one text field for each of them in schema order."""
-
-    def parse(name: str, field: Column) -> Column:
-        if name in TEXT_COLUMNS:
-            return F.when(field != "", field)
-        return parse_id(field) if name in DRIVE else parse_reading(field)
-
-    pairs = zip(SAMPLE_COLUMNS, fields, strict=True)
-    return [parse(name, field).alias(name) for name, field in pairs]
+def with_sample_types(fields: DataFrame) -> DataFrame:
+    """Turn the sample columns from text into their types; a bad field becomes null on its own."""
+    return fields.withColumns(
+        {name: _typed_id(name) for name in DRIVE}
+        | {name: _typed_reading(name) for name in READING_COLUMNS}
+        | {name: F.when(F.col(name) != "", F.col(name)) for name in TEXT_COLUMNS}
+    )

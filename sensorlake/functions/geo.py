@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensorlake.functions.clock import HOUR_MS, ms_from_previous
+
 EARTH_RADIUS_KM = 6371.0
 METRES_PER_DEGREE = 111_195.0
 
@@ -33,6 +35,11 @@ def km_from_previous() -> Column:
     return haversine_km("prev.latitude", "prev.longitude", "latitude", "longitude")
 
 
+def kmh_from_previous() -> Column:
+    """The speed that it takes to get to a row from the earlier one in its ``prev`` struct."""
+    return km_from_previous() * HOUR_MS / ms_from_previous()
+
+
 def grid_cell(cells_per_degree: int) -> list[Column]:
     """``cell_y`` and ``cell_x`` of the row's position on a regular grid."""
     return [

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LARGEST_EXACT_DOUBLE = float(2**53)
+
 _NOISE_DIGITS = 10
 
 
@@ -15,6 +17,11 @@ def round_half_up(value: Column, digits: int) -> Column:
     return F.round(F.round(value, _NOISE_DIGITS), digits)
 
 
+def steps_below(value: Column, step: int) -> Column:
+    """``floor(value / step)``; null for a garbled value that would overflow any sum with it."""
+    return F.when(F.abs(value) < LARGEST_EXACT_DOUBLE, F.floor(value / step))
+
+
 def share(condition: Column) -> Column:
     """Aggregate: the share of a group's rows that meet the condition; null counts as false."""
     return F.try_divide(F.count_if(condition), F.count("*"))

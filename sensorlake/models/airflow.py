@@ -32,13 +32,18 @@ def impute_air_flow(history: DataFrame, uploads: DataFrame) -> DataFrame:
 
     scale = (F.sum("maf_g_sec") + _PRIOR_AIR_G) / (F.sum(fleet_line) + _PRIOR_AIR_G)
     scales = examples.groupBy("veh_id").agg(F.round(scale, 6).alias("scale"))
-    predicted = fleet_line * F.coalesce("scale", F.lit(1.0))
-    return lookup_join(uploads.where(above("engine_rpm", 0)), scales, ["veh_id"], "left").select(
+    running = uploads.where(above("engine_rpm", 0)).select(
         "file_name",
         "line_no",
+        "veh_id",
         non_negative("maf_g_sec").alias("measured"),
-        predicted.alias("predicted"),
-        F.coalesce(non_negative("maf_g_sec"), predicted).alias("filled"),
+        fleet_line.alias("typical"),
+    )
+    return (
+        lookup_join(running, scales, ["veh_id"], "left")
+        .withColumn("predicted", F.col("typical") * F.coalesce("scale", F.lit(1.0)))
+        .withColumn("filled", F.coalesce("measured", "predicted"))
+        .select("file_name", "line_no", "measured", "predicted", "filled")
     )
 
 

@@ -14,20 +14,29 @@ from sensorlake.functions.engine import estimated_fuel_l
 from sensorlake.functions.numeric import clamp
 from sensorlake.functions.readings import present
 from sensorlake.models.linear import fit_least_squares
-from sensorlake.session import checkpoint, checkpoint_and_measure
+from sensorlake.session import checkpoint
 
 _TRAINING_WEEKS = 6
+# A real day has at least this share of the vehicles that drove on the busiest one.
+_MIN_DAY_SHARE = 0.05
 
 
-def _daily_fuel(samples: DataFrame) -> tuple[DataFrame, int]:
-    """Estimated litres per vehicle and day driven, and the last day of the history."""
-    daily, last_day = checkpoint_and_measure(
-        samples.where(present("veh_id", "day_num"))
-        .groupBy("veh_id", day_no().alias("day_no"))
-        .agg(F.coalesce(estimated_fuel_l(), F.lit(0.0)).alias("fuel_l")),
-        F.max("day_no"),
+def _daily_fuel(samples: DataFrame) -> DataFrame:
+    """Estimated litres per vehicle and day driven."""
+    return checkpoint(
+        samples.withColumn("day_no", day_no())
+        .where(present("veh_id", "day_no"))
+        .groupBy("veh_id", "day_no")
+        .agg(F.coalesce(estimated_fuel_l(), F.lit(0.0)).alias("fuel_l"))
     )
-    return daily, last_day or 0
+
+
+def _last_day(daily: DataFrame) -> int:
+    """Where the history ends. A few loggers whose clocks run ahead don't move that day."""
+    vehicles = daily.groupBy("day_no").count()
+    on_busiest_day = vehicles.agg(F.max("count")).scalar()
+    real_days = vehicles.where(F.col("count") >= _MIN_DAY_SHARE * on_busiest_day)
+    return real_days.agg(F.max("day_no")).first()[0] or 0
 
 
 def _fading(age: Column, half_life_days: int) -> Column:
@@ -86,7 +95,8 @@ def _week_after(daily: DataFrame, last_day: int) -> DataFrame:
 
 def fuel_demand_forecast(samples: DataFrame) -> DataFrame:
     """Litres expected for each vehicle on each of the seven days after the history ends."""
-    return _week_after(*_daily_fuel(samples))
+    daily = _daily_fuel(samples)
+    return _week_after(daily, _last_day(daily))
 
 
 def fuel_forecast_backtest(samples: DataFrame) -> DataFrame:
@@ -95,7 +105,8 @@ def fuel_forecast_backtest(samples: DataFrame) -> DataFrame:
     ``forecast_l`` is the expected use, which adds up to the fleet's demand. ``likely_l`` is the use
     on the most likely number of driving days: nearer for a single vehicle, but too low in sum.
     """
-    daily, last_day = _daily_fuel(samples)
+    daily = _daily_fuel(samples)
+    last_day = _last_day(daily)
     weeks_ago = F.floor((last_day - F.col("day_no")) / WEEK_DAYS)
     used = daily.groupBy("veh_id").agg(
         F.sum(F.when(weeks_ago == 0, F.col("fuel_l")).otherwise(0.0)).alias("actual_l"),

@@ -33,8 +33,13 @@ _MIN_PULLING_RPM = 1500.0
 
 def _under_way(samples: DataFrame) -> DataFrame:
     usable = is_moving() & (F.col("speed_kmh") <= MAX_PLAUSIBLE_KMH) & above("engine_rpm", 0)
-    rows = samples.where(present("veh_id") & usable)
-    return rows.withColumn("ratio", F.try_divide("engine_rpm", "speed_kmh"))
+    return samples.where(present("veh_id") & usable).select(
+        *DRIVE,
+        finite("timestamp_ms").alias("timestamp_ms"),
+        "speed_kmh",
+        "engine_rpm",
+        F.try_divide("engine_rpm", "speed_kmh").alias("ratio"),
+    )
 
 
 def gear_ratios(samples: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def label_gears(samples: DataFrame, threshold: float = HIGH_RPM) -> DataFrame:
         .groupBy("veh_id")
         .agg(F.sort_array(F.collect_list("rpm_per_kmh"), asc=False).alias("gearbox"))
     )
-    mismatches = F.transform("gearbox", lambda ratio: F.abs(F.log(ratio / F.col("ratio"))))
+    mismatches = F.transform("gearbox", lambda ratio: F.abs(F.log(F.col("ratio") / ratio)))
     least = F.array_min("mismatches")
     gear = F.when(least <= _IN_GEAR_TOLERANCE, F.array_position("mismatches", least).cast("int"))
     rpm_one_up = F.get("gearbox", "gear") * F.col("speed_kmh")
@@ -99,7 +104,7 @@ def label_gears(samples: DataFrame, threshold: float = HIGH_RPM) -> DataFrame:
         .withColumn("gear", gear)
         .select(
             *DRIVE,
-            finite("timestamp_ms").alias("timestamp_ms"),
+            "timestamp_ms",
             "speed_kmh",
             "engine_rpm",
             "gear",

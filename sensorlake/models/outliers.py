@@ -27,7 +27,7 @@ def _whitening(history: DataFrame) -> tuple[list[float], np.ndarray] | None:
         F.array(*pairs).alias("covariance"),
         F.array(*(F.min(name) < F.max(name) for name in _READINGS)).alias("varies"),
     ).first()
-    if not all(moments.varies):
+    if not all(moments.varies) or not np.isfinite(moments.covariance).all():
         return None
     covariance = np.reshape(moments.covariance, (len(_READINGS), -1))
     spread = np.sqrt(np.diag(covariance))

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR_MS, SECOND_MS, clock_ms, ms_from_previous
+from sensorlake.functions.clock import HOUR_MS, SECOND_MS, clock_ms
 from sensorlake.functions.engine import (
     MAX_PLAUSIBLE_KMH,
     SAMPLE_INTERVAL_S,
     fuel_litres,
     powertrain,
 )
-from sensorlake.functions.geo import km_from_previous
-from sensorlake.functions.numeric import share
+from sensorlake.functions.geo import km_from_previous, kmh_from_previous
+from sensorlake.functions.numeric import share, steps_below
 from sensorlake.functions.readings import above, at_least, finite, non_negative, present
 from sensorlake.operators.drives import (
     chosen_position,
@@ -32,16 +32,14 @@ def fuel_economy(samples: DataFrame, min_distance_km: float = 0.1) -> DataFrame:
 
     Dropouts, GPS jumps and steps without air flow count towards neither fuel nor distance.
     """
-    distance_km = F.sum("step_km")
+    distance_km = F.sum(km_from_previous())
     fuel_l = fuel_litres(F.sum(F.col("prev.air_flow") * logged_seconds()))
-    implied_kmh = F.col("step_km") / (ms_from_previous() / HOUR_MS)
     return (
         drive_points(samples, **chosen_position(), air_flow=F.max(non_negative("maf_g_sec")))
         .where(F.col("latitude").isNotNull())
         .with_previous("timestamp_ms", "latitude", "longitude", "air_flow")
         .where(follows_closely() & F.col("prev.air_flow").isNotNull())
-        .with_columns(step_km=km_from_previous())
-        .where(implied_kmh <= MAX_PLAUSIBLE_KMH)
+        .where(kmh_from_previous() <= MAX_PLAUSIBLE_KMH)
         .agg(
             steps=F.count("*"),
             distance_km=distance_km,
@@ -139,7 +137,7 @@ def climate_load(samples: DataFrame, band_c: int = 5) -> DataFrame:
     heating = finite("heater_power_w")
     return (
         samples.where(present("outside_air_temp_c") & F.coalesce(cooling, heating).isNotNull())
-        .groupBy((band_c * F.floor(F.col("outside_air_temp_c") / band_c)).alias("temp_band_c"))
+        .groupBy((band_c * steps_below(F.col("outside_air_temp_c"), band_c)).alias("temp_band_c"))
         .agg(
             F.count("*").alias("samples"),
             F.count_distinct("veh_id").alias("vehicles"),
@@ -159,7 +157,7 @@ def energy_by_speed_and_slope(
     known. A vehicle then has one row per band and slope, and one scan does without a join.
     """
     usable = present("gradient", "energy_consumption") & at_least("speed_kmh", 0)
-    band = band_kmh * F.floor(F.col("speed_kmh") / band_kmh)
+    band = band_kmh * steps_below(F.col("speed_kmh"), band_kmh)
     slope = (
         F.when(F.col("gradient") > flat_gradient, "up")
         .when(F.col("gradient") < -flat_gradient, "down")

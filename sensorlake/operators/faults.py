@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.clock import HOUR_MS, WEEK_DAYS, day_no, ms_from_previous, week_no
+from sensorlake.functions.clock import WEEK_DAYS, day_no, ms_from_previous, week_no
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH, is_anomalous
-from sensorlake.functions.geo import km_from_previous
+from sensorlake.functions.geo import km_from_previous, kmh_from_previous
 from sensorlake.functions.numeric import share
 from sensorlake.functions.readings import above, finite, present
 from sensorlake.operators.drives import MAX_GAP_MS, drive_points, episodes, gps_fixes, speed_points
@@ -45,7 +45,7 @@ def gps_jumps(samples: DataFrame, max_kmh: float = MAX_PLAUSIBLE_KMH) -> DataFra
             *SAMPLE_KEY,
             F.col("prev.timestamp_ms").alias("prev_timestamp_ms"),
             km_from_previous().alias("jump_km"),
-            (km_from_previous() / (ms_from_previous() / HOUR_MS)).alias("implied_kmh"),
+            kmh_from_previous().alias("implied_kmh"),
         )
         .where(F.col("implied_kmh") > max_kmh)
     )

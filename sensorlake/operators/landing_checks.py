@@ -12,8 +12,9 @@ from sensorlake.functions.csv_text import (
     is_decimal,
     is_integer,
     parse_number,
-    parse_sample,
     split_fields,
+    with_fields,
+    with_sample_types,
     without_byte_order_mark,
 )
 from sensorlake.operators.cleaning import rejection_reason
@@ -41,16 +42,13 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines after each header, split into ``fields``, with the flag ``repeats_header``."""
-    text = F.col("line_text")
-    return (
+    repeats_header = without_byte_order_mark(F.col("line_text")) == F.col("header")
+    after_header = (
         lookup_join(_filled(lines), headers, ["file_name"])
         .where(F.col("line_no") > F.col("header_no"))
-        .select(
-            *lines.columns,
-            (without_byte_order_mark(text) == F.col("header")).alias("repeats_header"),
-            split_fields(text).alias("fields"),
-        )
+        .select(*lines.columns, repeats_header.alias("repeats_header"))
     )
+    return with_fields(after_header, "line_text")
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
@@ -136,9 +134,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Data lines as typed samples with their ``file_name``; fields bind by position."""
-    fields = lines.select("file_name", split_fields(F.col("line_text")).alias("fields"))
-    by_position = [F.get("fields", place) for place in range(len(SAMPLE_COLUMNS))]
-    return fields.select("file_name", *parse_sample(by_position))
+    by_position = [f"get(fields, {i}) AS {name}" for i, name in enumerate(SAMPLE_COLUMNS)]
+    return with_sample_types(with_fields(lines, "line_text").selectExpr("file_name", *by_position))
 
 
 def reuploaded_files(lines: DataFrame) -> DataFrame:

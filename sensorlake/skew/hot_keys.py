@@ -42,6 +42,10 @@ def salt_count(spark: SparkSession) -> int:
     return min(_MAX_SALTS, 4 * shuffle_partitions(spark))
 
 
-def origin_salt(salts: int) -> Column:
-    """A salt by input partition. It parts even identical rows, and a retried task repeats it."""
-    return F.pmod(F.spark_partition_id(), F.lit(salts))
+def row_salt(rows: DataFrame) -> Column:
+    """A salt from a row's content and input partition, which parts even masses of copies.
+
+    Unlike a random or a running number, it comes out the same when a lost task is run again.
+    """
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    return F.pmod(lot, F.lit(salt_count(rows.sparkSession))).cast("int")

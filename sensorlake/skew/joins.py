@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from sensorlake.session import checkpoint_and_measure, shuffle_partitions
-from sensorlake.skew.hot_keys import hot_key_test, origin_salt, salt_count
+from sensorlake.skew.hot_keys import hot_key_test, row_salt, salt_count
 
 BROADCAST_BYTES_SETTING = "spark.sensorlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
@@ -68,9 +68,8 @@ def salted_join(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = salt_count(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.when(is_hot, origin_salt(salts)).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows)).otherwise(0))
+    last_salt = F.when(is_hot, salt_count(rows.sparkSession) - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.session import checkpoint, shuffle_partitions
-from sensorlake.skew.hot_keys import origin_salt, salt_count
+from sensorlake.skew.hot_keys import row_salt
 
 BLOCK = "_block"
 
@@ -24,9 +24,11 @@ def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the order into blocks of similar size, one per shuffle partition, numbered in ``BLOCK``.
 
-    Spark draws new range bounds on every evaluation, so the result is checkpointed.
+    Spark draws new range bounds on every evaluation, so the result is checkpointed. Windows over
+    ``BLOCK`` then get one block per task, where hashing would pile several onto some tasks.
     """
-    return checkpoint(_by_range(rows, order))
+    blocks = checkpoint(_by_range(rows, order))
+    return blocks.repartitionById(shuffle_partitions(rows.sparkSession), F.col(BLOCK))
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -56,6 +58,6 @@ def first_rows_salted(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int, name: str
 ) -> DataFrame:
     """``first_rows`` for groups of any size: only the leaders of each salted piece meet."""
-    salted = rows.withColumn("_salt", origin_salt(salt_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", row_salt(rows))
     leaders = first_rows(salted, [*keys, "_salt"], order, limit, name).drop("_salt", name)
     return first_rows(leaders, keys, order, limit, name)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.csv_text import (
     is_blank,
-    parse_sample,
     split_fields,
+    with_fields,
+    with_sample_types,
     without_byte_order_mark,
 )
 from sensorlake.operators.cleaning import canonical_names
@@ -24,8 +25,7 @@ def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None =
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_name = upload_name(F.col("_metadata.file_path")).alias("file_name")
-    fields = canonical_names(reader.csv(landing).select(file_name, "*"))
-    return fields.select("file_name", *parse_sample([F.col(name) for name in SAMPLE_COLUMNS]))
+    return with_sample_types(canonical_names(reader.csv(landing).select(file_name, "*")))
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
@@ -62,13 +62,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
             without_byte_order_mark(F.col("value")).alias("line"),
         )
     )
-    by_name = [F.get("fields", F.col("places")[i]) for i in range(len(SAMPLE_COLUMNS))]
-    return (
-        lookup_join(lines, _layouts(lines), ["file_path"])
-        .where(F.col("line") != F.col("header"))
-        .withColumn("fields", split_fields(F.col("line")))
-        .select("file_name", *parse_sample(by_name))
-    )
+    is_data = F.col("line") != F.col("header")
+    data_lines = lookup_join(lines, _layouts(lines), ["file_path"]).where(is_data)
+    by_name = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(SAMPLE_COLUMNS)]
+    return with_sample_types(with_fields(data_lines, "line").selectExpr("file_name", *by_name))
 
 
 def write_raw(samples: DataFrame, path: str) -> None:

@@ -154,7 +154,25 @@ def write_tables(folder, **rows):
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=500)
 
 
+def write_garbled_fleet(folder, seed=2):
+    """A fleet in which some readings are garbage at the very ends of a double's range."""
+    rng = random.Random(seed)
+    garbage = [1e300, -1e300, 1.7e308, -1e19, 1e15, 5e-324]
+
+    def garbled(row):
+        return row | {name: rng.choice(garbage) for name in READING_COLUMNS if rng.random() < 0.02}
+
+    history = _samples(rng, 20, [5.0, 6.5, 13.5])
+    write_tables(
+        folder,
+        sensor_samples=map(garbled, history),
+        upload_samples=map(garbled, _uploads(rng, history)),
+        report_requests=_requests(rng),
+    )
+
+
 def write_awkward_fleet(folder, seed=1):
+    """The awkward fleet, with all four tables."""
     rng = random.Random(seed)
     history = _samples(rng, 50, [5.0, 5.0, 5.00002, 5.3, -0.5, 0.0, 6.999, 7.0, 12.25, 13.5])
     write_tables(

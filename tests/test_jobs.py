@@ -1,4 +1,4 @@
-"""Every job on three data sets. Where SQL can state the result, DuckDB's answer is the yardstick.
+"""Every job on four data sets. Where SQL can state the result, DuckDB's answer is the yardstick.
 
 Small jobs spend their time on planning, so the ones selected are run side by side beforehand.
 """
@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from sensorlake.plans import equivalent_sql, jobs
-from tests.awkward_fleet import write_tables
+from tests.awkward_fleet import write_garbled_fleet, write_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
 
 SQL = equivalent_sql()
@@ -67,6 +67,13 @@ def empty_runs(request, spark, tmp_path_factory):
     return run_selected_jobs(request, spark, str(folder))
 
 
+@pytest.fixture(scope="module")
+def garbled_runs(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("garbled")
+    write_garbled_fleet(folder)
+    return run_selected_jobs(request, spark, str(folder))
+
+
 def assert_no_slow_operator(run):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", run.plan)
 
@@ -91,3 +98,8 @@ def test_on_empty_tables(empty_runs, name):
     run = empty_runs[name].result()
     assert run.rows.num_rows == ROWS_WITHOUT_DATA.get(name, 0)
     assert_no_slow_operator(run)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_garbled_readings_stop_no_job(garbled_runs, name):
+    assert garbled_runs[name].exception() is None

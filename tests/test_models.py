@@ -192,6 +192,12 @@ def test_forecast_continues_a_weekly_pattern(spark):
     )
 
 
+def test_a_broken_clock_does_not_move_the_forecast_week(spark):
+    fleet = [row for veh_id in range(30) for row in burning(veh_id, {8: 1.0, 9: 1.0})]
+    result = forecast.fuel_demand_forecast(frame(spark, fleet + burning(0, {400: 1.0})))
+    assert values(result.select("day_no").distinct()) == [(day,) for day in range(10, 17)]
+
+
 def test_forecast_beats_repeating_last_week(spark, data_root):
     week = predictions.fuel_forecast_backtest(spark, str(data_root / "sf0.1")).toPandas()
     misses = week[["forecast_l", "likely_l", "week_before_l"]].sub(week.actual_l, axis=0)

@@ -58,6 +58,11 @@ def test_ranked_lists_are_not_sorted_in_full(history):
     assert "TakeOrderedAndProject" in physical_plan(events.speeding_events(history))
 
 
+def test_a_filter_on_typed_fields_does_not_split_the_line_again(spark, fleet_dir):
+    samples = parse_lines(read_landing_lines(spark, fleet_dir))
+    assert physical_plan(clean(samples)).count("split(") == 1
+
+
 @pytest.mark.parametrize(
     "rows",
     [

@@ -64,6 +64,14 @@ def test_a_hot_key_is_joined_by_many_tasks(spark):
         assert largest_task_share(joined) < 0.1
 
 
+def test_a_hot_key_from_a_single_input_task_is_spread_too(spark, tmp_path):
+    skewed(spark, F.col("id")).coalesce(1).write.parquet(str(tmp_path / "one-file"))
+    rows = spark.read.parquet(str(tmp_path / "one-file"))
+    assert largest_task_share(rows) == 1
+    with settings(spark, SHUFFLES_AS_PLANNED):
+        assert largest_task_share(lookup_join(rows, rows.groupBy("key").count(), ["key"])) < 0.1
+
+
 @pytest.mark.parametrize(
     ("content", "is_broadcast"),
     [
