@@ -83,7 +83,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from typed uploads."""
     job = _LIVE_TABLES[args.table](spark, args.folder)
-    _follow(job.start(stream_uploads(spark, args.inbox), args.interval))
+    _follow(job.start(stream_uploads(spark, args.inbox), args.interval, args.state_partitions))
 
 
 def _learn_rpm_limits(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_trigger(ingest)
     live = add("live", _live, "--inbox", "--folder")
     live.add_argument("table", choices=_LIVE_TABLES)
+    live.add_argument("--state-partitions", type=int, help="fixed by the first start")
     _add_trigger(live)
     add("learn-rpm-limits", _learn_rpm_limits, "--store", "--folder")
     _add_reports(add("report", _report))

@@ -56,10 +56,15 @@ def backfill(history: DataFrame, store: SampleStore, dropped: PublishedTable) ->
 
 
 def load_strictly(lines: DataFrame, store: SampleStore, quarantine: KeyedTable) -> None:
-    """Append the sound CSV lines to the store, typed, and put all others into quarantine."""
+    """Append the sound CSV lines to the store, typed, and put all others into quarantine.
+
+    Files from which the store has uncompacted rows already are not appended again.
+    """
     judged = checkpoint(judge_lines(lines))
     quarantine.upsert(judged.where(F.col("reason").isNotNull()))
-    store.append(parse_lines(judged.where(F.col("reason").isNull())))
+    sound = judged.where(F.col("reason").isNull())
+    loaded_files = store.read().select("file_name").distinct()
+    store.append(parse_lines(lookup_join(sound, loaded_files, ["file_name"], "left_anti")))
 
 
 def compact(store: SampleStore) -> None:
@@ -107,7 +112,11 @@ def build_trip_summaries(history: DataFrame, table: KeyedTable) -> None:
 
 
 def refresh_trip_summaries(history: DataFrame, uploads: DataFrame, table: KeyedTable) -> None:
-    """Recompute the trips that the uploads touch, with late rows falling between stored ones."""
+    """Recompute the trips that the uploads touch, with late rows falling between stored ones.
+
+    ``history`` holds all samples that the table was built from, earlier uploads included. The
+    ``status`` of a recomputed trip is ``updated`` if the history has it, else ``new``.
+    """
     columns = (*DRIVE, *TRACK_ORDER, "speed_kmh")
     touched = uploads.select("trip").distinct()
     stored = history.where(present("trip")).select(*columns)

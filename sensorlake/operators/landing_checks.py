@@ -18,7 +18,7 @@ from sensorlake.functions.csv_text import (
     without_byte_order_mark,
 )
 from sensorlake.operators.cleaning import rejection_reason
-from sensorlake.schema import DRIVE, RAW_HEADERS, SAMPLE_COLUMNS, TEXT_COLUMNS
+from sensorlake.schema import DRIVE, RAW_HEADERS, SAMPLE_COLUMNS, STANDARD_HEADER, TEXT_COLUMNS
 from sensorlake.session import checkpoint
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
@@ -41,10 +41,15 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines after each header, split into ``fields``, with the flag ``repeats_header``."""
+    """The lines after each header, split into ``fields``, with the flag ``repeats_header``.
+
+    Only files that don't open with the standard header are looked up, which keeps the join small.
+    """
+    unusual = headers.where((F.col("header_no") != 1) | (F.col("header") != STANDARD_HEADER))
     repeats_header = without_byte_order_mark(F.col("line_text")) == F.col("header")
     after_header = (
-        lookup_join(_filled(lines), headers, ["file_name"])
+        lookup_join(_filled(lines), unusual, ["file_name"], "left")
+        .fillna({"header_no": 1, "header": STANDARD_HEADER})
         .where(F.col("line_no") > F.col("header_no"))
         .select(*lines.columns, repeats_header.alias("repeats_header"))
     )

@@ -67,7 +67,7 @@ def _known_subjects(samples: DataFrame) -> DataFrame:
 
 
 def request_outcomes(requests: DataFrame, samples: DataFrame) -> DataFrame:
-    """Judge every call: ``unknown_report``, ``invalid``, ``not_found`` or ``ok``.
+    """Each call's outcome: ``unknown_report``, ``invalid``, ``not_found`` or ``ok``.
 
     A ranked list that would be empty is still ``ok``; only a vehicle or trip can be missing.
     """

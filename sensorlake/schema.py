@@ -50,6 +50,7 @@ HEADER_TO_COLUMN = {
 }
 
 RAW_HEADERS = tuple(HEADER_TO_COLUMN)
+STANDARD_HEADER = ",".join(RAW_HEADERS)
 SAMPLE_COLUMNS = tuple(HEADER_TO_COLUMN.values())
 
 # Trip numbers are reused across vehicles, so one drive is identified by both ids.

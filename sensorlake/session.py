@@ -2,14 +2,17 @@
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -18,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM interprets longer methods instead of compiling them, which makes wide rows slow.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording where each column was built doubles the calls that Python makes into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state is kept on disk, so it may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_CHANGING_PARTITIONS = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,7 +44,19 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffling_over(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Let what starts within the block use this many shuffle partitions, if a number is given."""
+    with _CHANGING_PARTITIONS:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(PARTITIONS_SETTING, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(PARTITIONS_SETTING, usual)
 
 
 def shared_folder(spark: SparkSession) -> str:

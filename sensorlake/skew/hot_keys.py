@@ -42,10 +42,9 @@ def salt_count(spark: SparkSession) -> int:
     return min(_MAX_SALTS, 4 * shuffle_partitions(spark))
 
 
-def row_salt(rows: DataFrame) -> Column:
+def row_salt(rows: DataFrame, salts: int) -> Column:
     """A salt from a row's content and input partition, which parts even masses of copies.
 
     Unlike a random or a running number, it comes out the same when a lost task is run again.
     """
-    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.pmod(lot, F.lit(salt_count(rows.sparkSession))).cast("int")
+    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))

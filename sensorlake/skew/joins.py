@@ -68,8 +68,9 @@ def salted_join(
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup, list(keys), how)
-    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows)).otherwise(0))
-    last_salt = F.when(is_hot, salt_count(rows.sparkSession) - 1).otherwise(0)
+    salts = salt_count(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.when(is_hot, row_salt(rows, salts)).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

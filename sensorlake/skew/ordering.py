@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.session import checkpoint, shuffle_partitions
-from sensorlake.skew.hot_keys import row_salt
+from sensorlake.skew.hot_keys import row_salt, salt_count
 
 BLOCK = "_block"
 
@@ -58,6 +58,6 @@ def first_rows_salted(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int, name: str
 ) -> DataFrame:
     """``first_rows`` for groups of any size: only the leaders of each salted piece meet."""
-    salted = rows.withColumn("_salt", row_salt(rows))
+    salted = rows.withColumn("_salt", row_salt(rows, salt_count(rows.sparkSession)))
     leaders = first_rows(salted, [*keys, "_salt"], order, limit, name).drop("_salt", name)
     return first_rows(leaders, keys, order, limit, name)

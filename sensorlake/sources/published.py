@@ -46,7 +46,10 @@ class Version:
 
 
 class PublishedTable:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole.
+
+    Rows are fitted to its schema by name: columns that they lack become null, others are dropped.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
@@ -114,9 +117,12 @@ class PublishedTable:
     def _new_folder(self, base: Version) -> str:
         return f"data/{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
 
+    def _as_stored(self, rows: DataFrame, base: Version) -> DataFrame:
+        return rows.to(self.schema)
+
     def _write_folder(self, rows: DataFrame, base: Version) -> dict[str, str]:
         folder = self._new_folder(base)
-        rows.write.parquet((self.root / folder).path)
+        self._as_stored(rows, base).write.parquet((self.root / folder).path)
         return {folder: folder}
 
     def _publish(
@@ -178,6 +184,5 @@ class KeyedTable(PublishedTable):
         rows = self._all_rows(folders)
         return self._newest(rows) if len(folders) > 1 else rows.drop(_WRITTEN_IN)
 
-    def _write_folder(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        dated = rows.withColumn(_WRITTEN_IN, F.lit(base.number + 1).cast("bigint"))
-        return super()._write_folder(dated, base)
+    def _as_stored(self, rows: DataFrame, base: Version) -> DataFrame:
+        return rows.to(self.schema).withColumn(_WRITTEN_IN, F.lit(base.number + 1).cast("bigint"))

@@ -11,7 +11,7 @@ from sensorlake.functions.csv_text import (
     without_byte_order_mark,
 )
 from sensorlake.operators.cleaning import canonical_names
-from sensorlake.schema import RAW_HEADERS, RAW_SCHEMA, SAMPLE_COLUMNS, TEXT_COLUMNS
+from sensorlake.schema import RAW_HEADERS, RAW_SCHEMA, SAMPLE_COLUMNS, STANDARD_HEADER, TEXT_COLUMNS
 from sensorlake.skew.joins import lookup_join
 from sensorlake.sources.landing import WATCH_OPTIONS, upload_name
 
@@ -28,21 +28,26 @@ def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None =
     return with_sample_types(canonical_names(reader.csv(landing).select(file_name, "*")))
 
 
-def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its header line, and the place of each sample column in it, -1 if absent."""
+def _with_layout(lines: DataFrame) -> DataFrame:
+    """Add the file's ``header`` line and the ``places`` of the sample columns, -1 if absent.
+
+    Only files with an unusual header are looked up, so the join stays small in a huge folder.
+    """
     places = F.transform(F.lit(list(RAW_HEADERS)), lambda raw: F.array_position("names", raw) - 1)
-    return (
+    unusual = (
         lines.where(F.col("file_block_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line", "position").alias("header"))
+        .where(F.col("header") != STANDARD_HEADER)
         .withColumn("names", split_fields(F.col("header")))
-        .select(
-            "file_path",
-            upload_name(F.col("file_path")).alias("file_name"),
-            "header",
-            places.cast("array<int>").alias("places"),
-        )
+        .select("file_path", "header", places.cast("array<int>").alias("places"))
+    )
+    standard_places = F.sequence(F.lit(0), F.lit(len(RAW_HEADERS) - 1))
+    return (
+        lookup_join(lines, unusual, ["file_path"], "left")
+        .fillna({"header": STANDARD_HEADER})
+        .withColumn("places", F.coalesce("places", standard_places))
     )
 
 
@@ -62,10 +67,10 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
             without_byte_order_mark(F.col("value")).alias("line"),
         )
     )
-    is_data = F.col("line") != F.col("header")
-    data_lines = lookup_join(lines, _layouts(lines), ["file_path"]).where(is_data)
+    data_lines = _with_layout(lines).where(F.col("line") != F.col("header"))
+    named = data_lines.withColumn("file_name", upload_name(F.col("file_path")))
     by_name = [f"get(fields, places[{i}]) AS {name}" for i, name in enumerate(SAMPLE_COLUMNS)]
-    return with_sample_types(with_fields(data_lines, "line").selectExpr("file_name", *by_name))
+    return with_sample_types(with_fields(named, "line").selectExpr("file_name", *by_name))
 
 
 def write_raw(samples: DataFrame, path: str) -> None:

@@ -111,7 +111,8 @@ class SampleStore(PublishedTable):
         """One folder per value: a single file for a rare one, many tasks for a frequent one."""
         folder = self._new_folder(base)
         target = self.root / folder
-        in_order = rows.hint("rebalance", by).sortWithinPartitions(by, *SAMPLE_KEY)
+        fitted = rows.to(StructType([*self.schema, rows.schema[by]]))
+        in_order = fitted.hint("rebalance", by).sortWithinPartitions(by, *SAMPLE_KEY)
         in_order.write.partitionBy(by).parquet(target.path)
         return [f"{folder}/{name}" for name in target.child_names() if name.startswith(f"{by}=")]
 

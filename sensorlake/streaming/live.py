@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.schema import UPLOAD_SCHEMA
+from sensorlake.session import shuffling_over
 from sensorlake.sources.landing import WATCH_OPTIONS
 from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
 from sensorlake.streaming.batches import start_batches
@@ -35,11 +36,18 @@ class LiveTable(ABC):
         """The result as of the last finished batch."""
         return self.table.read()
 
-    def start(self, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job. Without an ``interval`` it stops once it has caught up."""
+    def start(
+        self, uploads: DataFrame, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job. Without an ``interval`` it stops once it has caught up.
+
+        Every batch writes files for each of the ``state_partitions``, by default as many as the
+        session shuffles over. The first start fixes their number for good.
+        """
         checkpoint = f"{self.folder}/checkpoint"
         stream = self.transform(uploads)
-        return start_batches(stream, self._take, checkpoint, interval, self.output_mode)
+        with shuffling_over(uploads.sparkSession, state_partitions):
+            return start_batches(stream, self._take, checkpoint, interval, self.output_mode)
 
     def _take(self, rows: DataFrame, batch: Batch) -> None:
         if self.table.version().includes(batch):

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.session import work_folder
+from sensorlake.session import shuffle_partitions, work_folder
 from sensorlake.sources.folders import Location
 from sensorlake.streaming.live import LiveTable, stream_uploads
 
+_ROWS_PER_STATE_PARTITION = 1_000_000
+
 
 def _with_wave(uploads: DataFrame, waves: int) -> DataFrame:
     """Add a ``wave`` name that rises with the landing time; each wave gets as many such times."""
@@ -17,6 +19,13 @@ def _with_wave(uploads: DataFrame, waves: int) -> DataFrame:
     return uploads.withColumn("wave", F.lpad(waves_before.cast("string"), 6, "0"))
 
 
+def _state_partitions(uploads: DataFrame) -> int:
+    """Enough for the archive and for all cores, but no more than the session shuffles over."""
+    spark = uploads.sparkSession
+    for_the_rows = uploads.count() // _ROWS_PER_STATE_PARTITION
+    return min(shuffle_partitions(spark), max(for_the_rows, spark.sparkContext.defaultParallelism))
+
+
 def replay(uploads: DataFrame, job: LiveTable, waves: int = 3) -> DataFrame:
     """Feed archived uploads to a new job in order of landing, and return the job's result.
 
@@ -29,8 +38,8 @@ def replay(uploads: DataFrame, job: LiveTable, waves: int = 3) -> DataFrame:
     _with_wave(uploads, waves).write.partitionBy("wave").parquet(waiting.path)
 
     inbox.make_folder()
-    stream = stream_uploads(spark, inbox.path)
+    stream, partitions = stream_uploads(spark, inbox.path), _state_partitions(uploads)
     for wave in sorted(name for name in waiting.child_names() if name.startswith("wave=")):
         (waiting / wave).move_to(inbox / wave)
-        job.start(stream).awaitTermination()
+        job.start(stream, state_partitions=partitions).awaitTermination()
     return job.read()

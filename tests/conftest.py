@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             # Thousands of tiny jobs spend their time on planning and compiling, not on rows.
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

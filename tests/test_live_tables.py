@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake.schema import UPLOAD_SCHEMA
+from sensorlake.session import PARTITIONS_SETTING, shuffle_partitions
 from sensorlake.streaming.event_time import DrivingSessions, SpeedingWindows
 from sensorlake.streaming.live import stream_uploads
 from sensorlake.streaming.replay import replay
 from sensorlake.streaming.screening import FirstArrivals, LateRows, RpmAlerts
 from sensorlake.streaming.vehicles import DriveDistances, LastPositions, VehicleSummaries
-from tests.support import assert_rows, drive, failing_once, frame, upload, values
+from tests.support import assert_rows, drive, failing_once, frame, settings, upload, values
 
 MINUTE = 60_000
 JOBS = [
@@ -87,6 +88,15 @@ def test_rows_of_one_date_do_not_make_each_other_late_across_batches(spark, tmp_
     assert values(late, "file_name", "behind_ms") == expected
 
 
+def test_a_small_replay_keeps_its_state_in_few_partitions(spark, tmp_path):
+    uploads = frame(spark, upload(at_minutes([0, 1]), landed_day=10.5), UPLOAD_SCHEMA)
+    with settings(spark, {PARTITIONS_SETTING: "2000"}):
+        assert replay(uploads, LastPositions(spark, str(tmp_path))).count() == 1
+        assert shuffle_partitions(spark) == 2000
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_the_watermark_keeps_a_row_that_is_exactly_72_hours_late(spark, tmp_path):
     rows = upload(at_minutes([0], day_num=12.999, veh_id=2), 12.999) + upload(at_minutes([0]), 13.0)
     windows = replay(frame(spark, rows, UPLOAD_SCHEMA), SpeedingWindows(spark, str(tmp_path)))

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorlake import maintenance
+from sensorlake.operators.cleaning import canonical_names
 from sensorlake.schema import LINE_SCHEMA, UPLOAD_SCHEMA
 from sensorlake.sources.published import KeyedTable
 from sensorlake.sources.store import SampleStore
@@ -37,6 +38,13 @@ def test_a_keyed_table_keeps_the_newest_rows_in_few_folders(spark, tmp_path):
     assert values(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
 
 
+@pytest.mark.parametrize("write", [SampleStore.append, SampleStore.replace])
+def test_foreign_rows_are_fitted_to_the_stores_schema(spark, store, write):
+    foreign = spark.sql("SELECT 'x' AS note, 7.0D AS VehId, 50 AS speed_kmh, 1.5D AS DayNum")
+    write(store, canonical_names(foreign))
+    assert values(store.samples(), "veh_id", "speed_kmh", "trip") == [(7, 50.0, None)]
+
+
 def test_a_rewrite_does_not_lose_an_append_made_meanwhile(spark, store):
     store.append(frame(spark, drive(day_num=[1.0])))
 
@@ -146,6 +154,7 @@ def test_every_data_line_is_either_stored_or_quarantined(spark, store, tmp_path)
     lines = [csv_line(veh_id=veh_id, speed_kmh=5, energy_consumption=0) for veh_id in ids]
     quarantine = maintenance.quarantine_table(spark, str(tmp_path / "quarantine"))
     table = frame(spark, file_lines({"a.csv": [HEADER, *lines]}), LINE_SCHEMA)
-    maintenance.load_strictly(table, store, quarantine)
+    for _ in range(2):
+        maintenance.load_strictly(table, store, quarantine)
     assert values(store.read(), "file_name", "veh_id", "speed_kmh") == [("a.csv", 3, 5.0)]
     assert values(quarantine.read()) == [("a.csv", 3, "bad_id", lines[1])]
