@@ -86,6 +86,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as Parquet into the shared folder and read them back.
+
+    Unlike a checkpoint this compresses the rows, and a later pass reads only the columns it needs.
+    """
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Checkpoint ``rows`` and evaluate an aggregate over them in the same pass."""
     observation = Observation()
