@@ -17,9 +17,8 @@ _CONTAINERS = frozenset([PAGE, "article", "center", "div", "form", "main", "sect
 _DECLARED_MAIN = frozenset(["article", "main"])
 # How much more the prose counts in an element that the page declares or gives a headline.
 _MAIN_FACTOR = 3
-# A slot is part of the template if this share of its texts recurs, each on so many pages.
+# A slot is part of the template if this share of its texts recurs on other pages.
 _TEMPLATE_SHARE = 0.9
-_TEMPLATE_PAGES = 3
 
 
 @dataclass(eq=False)
@@ -58,12 +57,18 @@ class ArticleSlots:
         texts = [page.texts() for page in wrapper.nodes]
         self._pages_with = Counter(text for page in texts for text in {n.text for n in page})
         self._prose_per_page = sum(self._prose(n) for page in texts for n in page) / len(texts)
+        self._recurring = {node for page in texts for node in self._outlasting(page)}
         self._usage: dict[Node, _Usage] = {}
         self._measure(wrapper, declared=False)
 
     def _prose(self, text: Node) -> float:
         return (len(text.text) - text.link_chars) / self._pages_with[text.text]
 
+    def _outlasting(self, texts: list[Node]) -> set[Node]:
+        """Those of a page's texts that recur on many more pages than just its copies."""
+        copies = min((self._pages_with[node.text] for node in texts), default=0)
+        return {node for node in texts if self._pages_with[node.text] > 2 * copies}
+
     def _measure(self, term: Term, declared: bool) -> _Usage:
         nodes, tag = term.nodes, term.nodes[0].tag
         declared |= tag in _DECLARED_MAIN
@@ -96,7 +101,7 @@ class ArticleSlots:
 
     def _slot_usage(self, texts: list[Node]) -> _Usage:
         prose = sum(map(self._prose, texts))
-        recurring = sum(self._pages_with[node.text] >= _TEMPLATE_PAGES for node in texts)
+        recurring = sum(node in self._recurring for node in texts)
         return _Usage(
             chars=sum(len(node.text) for node in texts),
             link_chars=sum(node.link_chars for node in texts),
@@ -120,13 +125,8 @@ class ArticleSlots:
             for part in [*self._lead_in(article), article]
             for text in self._kept_texts(part, spine)
         ]
-        # Copies of an article share all its texts; the template's texts recur more often than that.
-        copies = min((self._pages_with[node.text] for node in texts), default=0)
-        return [
-            node.text
-            for node in texts
-            if not (self._usage[node].is_template and self._pages_with[node.text] > 2 * copies)
-        ]
+        template = {node for node in self._outlasting(texts) if self._usage[node].is_template}
+        return [node.text for node in texts if node not in template]
 
     def _containers(self, node: Node) -> Iterator[Node]:
         if node.tag in _CONTAINERS:

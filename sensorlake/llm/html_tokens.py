@@ -51,6 +51,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMERAL = re.compile(r"&#0*(\d{1,8})\d*")
+_SERIAL_NUMBER = re.compile(r"\d{3,}")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Words by which class names, ids and roles mark adverts, and the other furniture of a page.
@@ -91,13 +92,14 @@ class Node:
 def _describe(tag: str, source: str) -> tuple[str, bool, bool]:
     """A start tag's label, whether it marks furniture, and whether its content is to be muted.
 
-    The label has the first class or the id without digits, which differ from page to page.
+    The label has the first class or the id, less the numbers that differ from page to page.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     classes = [name for name in values.get("class", "").split() if not name.startswith(_QUALIFIERS)]
-    names = [*classes, values.get("role", "")] + [values.get("id", "")] * (tag not in HEADINGS)
-    words = [[word.lower() for word in _WORD.findall(name)] for name in names if name]
-    marks = _FURNITURE_WORDS.intersection(word for name in words for word in name)
+    # The id of a heading repeats its text.
+    own_id = "" if tag in HEADINGS else values.get("id", "").rstrip("0123456789")
+    names = [name for name in (*classes, values.get("role"), own_id) if name]
+    marks = _FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(" ".join(names))))
     is_mute = (
         tag in _MUTE
         or "hidden" in values
@@ -105,7 +107,7 @@ def _describe(tag: str, source: str) -> tuple[str, bool, bool]:
         or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         or (tag not in _BLOCKS and not marks.isdisjoint(_ADVERT_WORDS))
     )
-    name = min(marks) if marks else "-".join(words[0] if words else [])
+    name = min(marks) if marks else _SERIAL_NUMBER.sub("", names[0] if names else "")
     return f"{tag}.{name}" if name else tag, bool(marks) or tag in _FURNITURE_TAGS, is_mute
 
 

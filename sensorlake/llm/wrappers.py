@@ -16,8 +16,8 @@ from sensorlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Labels that say nothing about an element's part in the page; only its inside does.
-_ANONYMOUS = frozenset(["div", "table", "tr", "td", "ul"])
+# Tags that say nothing about an element's part in the page, so that its inside must tell.
+_LAYOUT = frozenset(["div", "table", "tr", "td", "ul"])
 _SHAPE_DEPTH = 3
 _TWIN_LIKENESS = 0.5
 # The most terms that one round of a repetition can have.
@@ -78,7 +78,10 @@ def _paths(node: Node, depth: int) -> set[str]:
 
 
 def _shape(node: Node) -> set[str]:
-    return _paths(node, _SHAPE_DEPTH) if node.label in _ANONYMOUS else set()
+    """What a layout element looks like inside. Two with the same name always share something."""
+    if node.tag not in _LAYOUT:
+        return set()
+    return _paths(node, _SHAPE_DEPTH) | {node.label} - _LAYOUT
 
 
 def _likeness(shape: set[str], other: set[str]) -> float:
@@ -122,11 +125,12 @@ def _is_square(run: list[Group]) -> bool:
 def _fold(groups: list[Group], eagerly: bool) -> list[Group]:
     """Turn squares into repetitions.
 
-    Anonymous look-alikes that every page has, such as the columns of a layout, stay apart.
+    Layout elements that every page has, such as its columns, stay apart even if they look alike.
     """
 
     def varies(group: Group) -> bool:
-        return group.optional or group.repeated or _ANONYMOUS.isdisjoint(group.terms)
+        tags = (term.nodes[0].tag for term in group.terms.values())
+        return group.optional or group.repeated or _LAYOUT.isdisjoint(tags)
 
     eagerly |= len(groups) > _MAX_FIXED_SIBLINGS
     folded: list[Group] = []
@@ -170,21 +174,24 @@ def _generalized(groups: list[Group], terms: list[Term]) -> list[Group]:
     return _fold(result, eagerly=False) if missed or None in places else result
 
 
-def _infer_content(element: Term) -> None:
+def _infer_content(element: Term, all_alike: bool) -> None:
     first, *others = (
         [Term(child.label, [child], _shape(child)) for child in node.children]
         for node in element.nodes
     )
-    element.content = _fold([Group({term.label: term}) for term in first], eagerly=not others)
+    # Where no mismatch can ever show a repetition, a square is taken for one.
+    element.content = _fold([Group({t.label: t}) for t in first], eagerly=all_alike or not others)
     for terms in others:
         element.content = _generalized(element.content, terms)
     for term in element.children():
         if term.label != TEXT:
-            _infer_content(term)
+            _infer_content(term, all_alike)
 
 
 def infer_wrapper(pages: list[Node]) -> Term:
     """An expression that matches all the pages. Each of their nodes is in exactly one term."""
     wrapper = Term(PAGE, pages, set())
-    _infer_content(wrapper)
+    contents = ([node.text for node in page.texts()] for page in pages)
+    first = next(contents)
+    _infer_content(wrapper, all_alike=all(content == first for content in contents))
     return wrapper
