@@ -1,11 +1,11 @@
 """A toxicity classifier on character n-grams with naive Bayes scaling (Wang and Manning, 2012).
 
-A text is the set of its hashed n-grams. Each n-gram is scaled by the logarithm of how much more
+A text is the bag of its hashed n-grams. Each n-gram is scaled by the logarithm of how much more
 often toxic texts have it than others, and a logistic regression is fitted to the scaled features.
 Its penalty thus spares the n-grams that naive Bayes finds telling.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,37 +30,42 @@ _BUCKET_BITS = 22
 _EVERY_TEXT = 2**_BUCKET_BITS
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _WINDOW = 2**18
+_SHORT_TEXT = 1000
+_PASSAGE_CHARS = 4000
 _VALUES_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class CharNgrams:
-    """The n-grams of the lower-cased text, with a space before and after it."""
+    """The n-grams of each lower-cased word, with a space before and after it."""
 
     shortest: int = 3
-    longest: int = 5
+    longest: int = 8
 
-    def buckets(self, text: str, wanted: np.ndarray | None = None) -> np.ndarray:
-        """The sorted hash buckets that the text's n-grams fall into, of those that are wanted."""
+    def count(self, text: str, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hash buckets of the text's n-grams, of those wanted, and how many each has."""
         symbols = np.maximum(code_points(f" {text.lower()} "), ord(" "))
-        found = np.zeros(0, np.uint32)
+        counted = []
         for start in range(0, len(symbols), _WINDOW):
-            window = symbols[start : start + _WINDOW + self.longest - 1]
-            hashes, parts = np.zeros(len(window) + 1, np.uint32), [found]
-            for length in range(1, self.longest + 1):
-                hashes = (hashes[:-1] + window[length - 1 :]) * _HASH_FACTOR
-                if length >= self.shortest:
-                    parts.append(hashes >> (32 - _BUCKET_BITS))
-            found = np.concatenate(parts)
-            found = np.sort(found if wanted is None else found[wanted.take(found)])
-            found = np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
-        return found
-
-
-def _mask(buckets: np.ndarray) -> np.ndarray:
-    wanted = np.zeros(2**_BUCKET_BITS, bool)
-    wanted[buckets] = True
-    return wanted
+            found = self._buckets(symbols[start : start + _WINDOW + self.longest - 1])
+            found = found if wanted is None else found[wanted.take(found)]
+            counted.append(np.unique(found, return_counts=True))
+            if len(counted) > 1:
+                buckets, counts = map(np.concatenate, zip(*counted))
+                buckets, places = np.unique(buckets, return_inverse=True)
+                counted = [(buckets, np.bincount(places, counts))]
+        return counted[0]
+
+    def _buckets(self, symbols: np.ndarray) -> np.ndarray:
+        """The bucket of every n-gram that starts among the first ``_WINDOW`` symbols."""
+        hashes, parts = np.zeros(len(symbols) + 1, np.uint32), []
+        in_word, is_letter = np.arange(len(hashes)) < _WINDOW, symbols != ord(" ")
+        for length in range(1, self.longest + 1):
+            hashes = (hashes[:-1] + symbols[length - 1 :]) * _HASH_FACTOR
+            in_word = in_word[:-1] & is_letter[length - 2 : -1] if length > 2 else in_word[:-1]
+            if length >= self.shortest:
+                parts.append(hashes[in_word])
+        return np.concatenate(parts) >> (32 - _BUCKET_BITS)
 
 
 @dataclass(frozen=True)
@@ -72,15 +77,41 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def features(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """For each text, the places among the model's buckets of those that it has."""
-        wanted = _mask(self.buckets)
-        return (self.buckets.searchsorted(self.ngrams.buckets(t, wanted)) for t in each_text(texts))
+    def terms(self, texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text, which of the model's buckets it has, and their weighted frequencies.
+
+        Counts are damped, and the more so in a long text, where anything turns up by chance.
+        """
+        wanted = np.zeros(2**_BUCKET_BITS, bool)
+        wanted[self.buckets] = True
+        for text in texts:
+            buckets, counts = self.ngrams.count(text, wanted)
+            places = self.buckets.searchsorted(buckets)
+            frequencies = np.log1p(counts / (1 + len(text) / _SHORT_TEXT) ** 0.5)
+            yield places, self.weights[places] * frequencies
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic."""
-        margins = np.array([self.weights[found].sum() for found in self.features(texts)])
-        return pa.array(np.exp(-np.logaddexp(0, -margins - self.intercept)))
+        """The probability that each text is toxic: that of the whole or of its worst passage."""
+        owners: list[int] = []
+
+        def readings() -> Iterator[str]:
+            for owner, text in enumerate(each_text(texts)):
+                for reading in _whole_and_passages(text):
+                    owners.append(owner)
+                    yield reading
+
+        margins = [values.sum() for _, values in self.terms(readings())]
+        worst = np.full(len(texts), -np.inf)
+        np.maximum.at(worst, owners, margins)
+        return pa.array(np.exp(-np.logaddexp(0, -worst - self.intercept)))
+
+
+def _whole_and_passages(text: str) -> Iterator[str]:
+    """The text, and if it is long, equal parts of it, so that it cannot hide a toxic one."""
+    yield text
+    parts = len(text) // _PASSAGE_CHARS
+    for part in range(parts if parts > 1 else 0):
+        yield text[part * len(text) // parts : (part + 1) * len(text) // parts]
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -103,7 +134,7 @@ def _count_texts(examples: DataFrame, ngrams: CharNgrams) -> DataFrame:
         counts = np.zeros((2, _EVERY_TEXT + 1), np.int32)
         for batch in batches:
             for text, label in zip(each_text(batch["text"]), batch["label"].to_pylist()):
-                counts[label][np.append(ngrams.buckets(text), _EVERY_TEXT)] += 1
+                counts[label][np.append(ngrams.count(text)[0], _EVERY_TEXT)] += 1
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
 
@@ -123,17 +154,18 @@ def _evidence(clean_texts: int, toxic_texts: int) -> Column:
 
 
 def _scaled_vectors(examples: DataFrame, scaling: ToxicityModel) -> DataFrame:
-    """The examples as sparse vectors in which a present n-gram has its weight in ``scaling``."""
+    """The examples as sparse vectors of n-gram frequencies times the weights of ``scaling``."""
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(scaling.features(batch["text"]))
-            places, offsets = np.concatenate(found), offsets_of([len(f) for f in found])
+            found = list(scaling.terms(each_text(batch["text"])))
+            places, values = map(np.concatenate, zip(*found))
+            offsets = offsets_of([len(own) for own, _ in found])
             sparse = {
                 "type": pa.array(np.zeros(len(batch), np.int8)),
                 "size": pa.array(np.full(len(batch), len(scaling.buckets), np.int32)),
                 "indices": pa.ListArray.from_arrays(offsets, places.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(offsets, scaling.weights[places]),
+                "values": pa.ListArray.from_arrays(offsets, values),
             }
             vectors = pa.StructArray.from_arrays(list(sparse.values()), list(sparse))
             yield pa.record_batch({"label": batch["label"], "features": vectors})
@@ -145,7 +177,7 @@ def _scaled_vectors(examples: DataFrame, scaling: ToxicityModel) -> DataFrame:
 def train_toxicity_model(
     examples: DataFrame,
     ngrams: CharNgrams = CharNgrams(),
-    max_features: int = 20_000,
+    max_features: int = 100_000,
     min_evidence: float = SIGNIFICANT,
     min_ratio: float = 1.0,
     penalty: float = 1.0,
@@ -185,10 +217,12 @@ def train_toxicity_model(
     # The vectors are far smaller than the texts, and each iteration runs a task per partition.
     tasks = 1 + int(chosen["clean"].sum() + chosen["toxic"].sum() + clean) // _VALUES_PER_TASK
     vectors = _scaled_vectors(examples, ToxicityModel(ngrams, buckets, ratios, 0.0))
+    # The rarer label is weighted halfway up to the other, on a logarithmic scale.
+    weighted = vectors.withColumn("weight", F.pow((clean / toxic) ** 0.5, "label"))
     regression = LogisticRegression(
-        regParam=penalty / (clean + toxic), standardization=False, maxIter=60, tol=1e-5
+        regParam=penalty / (clean + toxic), standardization=False, weightCol="weight", maxIter=40
     )
-    fitted = regression.fit(checkpoint(vectors.repartition(tasks)))
+    fitted = regression.fit(checkpoint(weighted.repartition(tasks)))
     return ToxicityModel(ngrams, buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
