@@ -26,7 +26,7 @@ from sensorlake.skew.ordering import first_rows
 
 ship_with_tasks(__name__)
 
-_NO_SCORE = -(2**63) + 1
+NO_SCORE = -(2**63) + 1
 _MAX_SQUARED_NORM = 2.0**62
 _EXACT_IN_DOUBLES = 2.0**53
 # Bounds are widened by this share of the magnitudes in them, far beyond any rounding error.
@@ -93,7 +93,7 @@ def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
                     "pivot": nearest,
                     "distance": _norms(matrix - pivots[nearest]),
                     "vector": [vector.tobytes() for vector in matrix],
-                    "floor": np.full(len(batch), _NO_SCORE),
+                    "floor": np.full(len(batch), NO_SCORE),
                 }
             )
 
@@ -101,7 +101,7 @@ def _keyed(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
     return checkpoint(numbered.mapInArrow(key, _KEYED))
 
 
-def _record(width: int) -> np.dtype:
+def record_type(width: int) -> np.dtype:
     """A keyed vector. A query's ``floor`` is a score that its k-th result is known to reach."""
     integers = [(name, "<i8") for name in ("row", "id", "pivot", "floor")]
     return np.dtype([*integers, ("distance", "<f8"), ("vector", "<i8", (width,))])
@@ -112,7 +112,7 @@ def _bundled(keyed: DataFrame, width: int, size: int, per_pivot: bool) -> DataFr
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = np.zeros(len(batch), _record(width))
+            records = np.zeros(len(batch), record_type(width))
             for name in records.dtype.names[:-1]:
                 records[name] = batch[name]
             joined = b"".join(batch["vector"].to_pylist())
@@ -161,7 +161,7 @@ def _improve(
     if _norms(left).max() * _norms(right).max() < _EXACT_IN_DOUBLES / 2:
         left, right = left.astype(float), right.astype(float)
     scores = (left @ right.T).astype(np.int64)
-    scores[queries["id"][rows, None] == annulus["id"]] = _NO_SCORE
+    scores[queries["id"][rows, None] == annulus["id"]] = NO_SCORE
 
     needed = np.maximum(best_scores[rows, -1], queries["floor"][rows])
     gains = scores.max(axis=1) >= needed
@@ -177,7 +177,7 @@ def expand_annuli(
     queries: np.ndarray, segment: np.ndarray, pivot: np.ndarray, k: int, annulus_rows: int
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """Each query's k best scores and ids in a segment, and the number of scores computed."""
-    best = np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64)
+    best = np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64)
     reach = _Reach(queries["vector"], pivot)
     annuli = np.array_split(segment, -(-len(segment) // annulus_rows))
     start = np.median(reach.distance)
@@ -244,7 +244,7 @@ class PivotIndex:
 
     def _visit(self, keyed: DataFrame, k: int, annulus_rows: int, expand: bool) -> DataFrame:
         """Search the segments at the queries' own keys, or all within reach of their floors."""
-        pivots, max_norm, record = self.pivots, self.max_norm, _record(self.pivots.shape[1])
+        pivots, max_norm, record = self.pivots, self.max_norm, record_type(self.pivots.shape[1])
 
         def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (row for batch in batches for row in batch.to_struct_array()):
@@ -266,7 +266,7 @@ class PivotIndex:
                 queries, segment = (np.frombuffer(x.as_buffer(), record) for x in pair.values())
                 pivot = pivots[segment["pivot"][0]]
                 scores, ids, _ = expand_annuli(queries, segment, pivot, k, annulus_rows)
-                counts = (scores > _NO_SCORE) & (scores >= queries["floor"][:, None])
+                counts = (scores > NO_SCORE) & (scores >= queries["floor"][:, None])
                 asking = np.nonzero(counts)[0]
                 yield pa.record_batch(
                     [queries["row"][asking], queries["id"][asking], ids[counts], scores[counts]],
