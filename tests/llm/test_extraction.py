@@ -74,7 +74,7 @@ def articles(*sources):
     [
         (["<h1>a</h1><p>b", "<p>c"], "(<h1>#text</>)?<p>#text</>"),
         (["<ol><li>a</ol>", "<ol><li>b<li>c<li>d</ol>"], "<ol>(<li>#text</>)+</>"),
-        (["<div>a</div><div>b</div>"] * 2, "<div>#text</><div>#text</>"),
+        (["<div>a</div><div>b", "<div>c</div><div>d"], "<div>#text</><div>#text</>"),
         (["<div>a</div>", "<div>a</div><div>b</div>", ""], "(<div>#text</>)*"),
         (["<dt>a<dd>b", "<dt>a<dd>b<dt>c<dd>d"], "((<dt>#text</>)?(<dd>#text</>)?)+"),
     ],
