@@ -16,16 +16,16 @@ from sensorlake.schema import (
     SAMPLE_SCHEMA,
     UPLOAD_SCHEMA,
 )
-from sensorlake.session import checkpoint
+from sensorlake.session import checkpoint, checkpoint_and_measure
 from sensorlake.skew.joins import lookup_join
-from sensorlake.sources.published import KeyedTable, PublishedTable
-from sensorlake.sources.store import SampleStore, days_of
+from sensorlake.sources.published import KeyedTable, PlainTable
+from sensorlake.sources.store import ORIGIN, SampleStore, day_label
 
 
-def dropped_samples_table(spark: SparkSession, path: str) -> PublishedTable:
+def dropped_samples_table(spark: SparkSession, path: str) -> PlainTable:
     """Where ``backfill`` keeps the samples that it drops, each with its ``outcome``."""
     schema = StructType([*SAMPLE_SCHEMA, StructField("outcome", StringType())])
-    return PublishedTable(spark, path, schema)
+    return PlainTable(spark, path, schema)
 
 
 def keyless_uploads_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -48,7 +48,7 @@ def trip_summary_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["trip"])
 
 
-def backfill(history: DataFrame, store: SampleStore, dropped: PublishedTable) -> None:
+def backfill(history: DataFrame, store: SampleStore, dropped: PlainTable) -> None:
     """Rebuild the store from the raw history, and keep every dropped row with the reason."""
     outcome = rejection_reason(finite("energy_consumption"), finite("speed_kmh"))
     dropped.replace(with_finite_readings(history.where(~is_clean())).withColumn("outcome", outcome))
@@ -58,52 +58,64 @@ def backfill(history: DataFrame, store: SampleStore, dropped: PublishedTable) ->
 def load_strictly(lines: DataFrame, store: SampleStore, quarantine: KeyedTable) -> None:
     """Append the sound CSV lines to the store, typed, and put all others into quarantine.
 
-    Files from which the store has uncompacted rows already are not appended again.
+    A line is stored once, however often and in whatever portions its file is loaded.
     """
-    judged = checkpoint(judge_lines(lines))
+    judged, names = checkpoint_and_measure(
+        judge_lines(lines), F.array(F.min("file_name"), F.max("file_name"))
+    )
     quarantine.upsert(judged.where(F.col("reason").isNotNull()))
+    # File names start with their upload time, so this skips the records of other nights.
+    loaded = store.loaded_lines().where(F.col("file_name").between(*names))
     sound = judged.where(F.col("reason").isNull())
-    loaded_files = store.read().select("file_name").distinct()
-    store.append(parse_lines(lookup_join(sound, loaded_files, ["file_name"], "left_anti")))
+    store.append_lines(parse_lines(lookup_join(sound, loaded, loaded.columns, "left_anti")))
 
 
 def compact(store: SampleStore) -> None:
-    """Sort the store's appends into their days and drop rows that are equal in all sample columns.
+    """Rewrite each day into few sorted files, without rows that are equal in all sample columns.
 
-    Days without new appends are not read. The rewritten rows no longer say where they came from.
+    Days without new appends are not read. Of equal rows, the one that arrived last stays.
     """
-    store.rewrite(lambda rows: rows.select(*SAMPLE_COLUMNS).distinct())
+    origin = F.max(F.struct(*ORIGIN)).alias("origin")
+    store.rewrite(lambda rows: rows.groupBy(*SAMPLE_COLUMNS).agg(origin).select("*", "origin.*"))
 
 
 def merge_uploads(uploads: DataFrame, store: SampleStore, keyless: KeyedTable) -> None:
     """Merge late and corrected uploads into the store; the newest upload of each sample wins.
 
     A winner takes the place of all stored rows with its vehicle, trip and timestamp, on whatever
-    day they lie, and its ``action`` says whether it ``replaced`` any or was ``inserted``. Only the
-    days that gain or lose a row are rewritten.
+    day they lie, and its ``action`` says whether it ``replaced`` any or was ``inserted``. Merged
+    rows remember their arrival, so the order of the merges doesn't matter. Only the days of the
+    uploaded drives are searched, and only those that gain or lose a row are rewritten.
     """
-    uploads = with_finite_readings(uploads)
+    uploads, arrival = with_finite_readings(uploads), F.struct(*ARRIVAL_ORDER)
     keyless.upsert(uploads.where(~present(*SAMPLE_KEY)))
     winners = checkpoint(
         uploads.where(present(*SAMPLE_KEY))
         .groupBy(*SAMPLE_KEY)
-        .agg(F.max_by(F.struct(*SAMPLE_COLUMNS), F.struct(*ARRIVAL_ORDER)).alias("newest"))
+        .agg(F.max_by(F.struct(*UPLOAD_SCHEMA.names), arrival).alias("newest"))
         .select("newest.*")
     )
-    stored_keys = store.samples().where(present(*SAMPLE_KEY)).select(*SAMPLE_KEY, "day_num")
-    outdated = checkpoint(
-        lookup_join(stored_keys, winners.select(*SAMPLE_KEY), SAMPLE_KEY, "left_semi").distinct()
+    nearby = store.read_around(winners.select(*DRIVE).distinct()).where(present(*SAMPLE_KEY))
+    stored_keys = nearby.select(*SAMPLE_KEY, *ARRIVAL_ORDER, "day")
+    rivals = (
+        lookup_join(stored_keys, winners.select(*SAMPLE_KEY), SAMPLE_KEY, "left_semi")
+        .groupBy(*SAMPLE_KEY)
+        .agg(F.max(arrival).alias("newest"), F.collect_set(F.struct("day")).alias("days"))
+    )
+    is_new = F.col("newest").isNull()
+    arrivals = checkpoint(
+        winners.join(rivals, list(SAMPLE_KEY), "left")
+        .where(is_new | (arrival >= F.col("newest")))
+        .withColumn("action", F.when(is_new, "inserted").otherwise("replaced"))
     )
-    replaced = outdated.select(*SAMPLE_KEY).distinct()
-    arrivals = winners.join(
-        replaced.withColumn("action", F.lit("replaced")), list(SAMPLE_KEY), "left"
-    ).fillna({"action": "inserted"})
 
     def merge(stored: DataFrame) -> DataFrame:
+        replaced = arrivals.where(~is_new).select(*SAMPLE_KEY)
         kept = lookup_join(stored, replaced, SAMPLE_KEY, "left_anti")
         return kept.unionByName(arrivals, allowMissingColumns=True)
 
-    store.rewrite(merge, days_of(outdated.select("day_num").union(winners.select("day_num"))))
+    touched = arrivals.select(day_label()).union(arrivals.select(F.inline("days")))
+    store.rewrite(merge, {day for (day,) in touched.distinct().collect()})
 
 
 def build_trip_summaries(history: DataFrame, table: KeyedTable) -> None:

@@ -138,9 +138,10 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Data lines as typed samples with their ``file_name``; fields bind by position."""
+    """Data lines as typed samples with ``file_name`` and ``line_no``; fields bind by position."""
     by_position = [f"get(fields, {i}) AS {name}" for i, name in enumerate(SAMPLE_COLUMNS)]
-    return with_sample_types(with_fields(lines, "line_text").selectExpr("file_name", *by_position))
+    fields = with_fields(lines, "line_text").selectExpr("file_name", "line_no", *by_position)
+    return with_sample_types(fields)
 
 
 def reuploaded_files(lines: DataFrame) -> DataFrame:

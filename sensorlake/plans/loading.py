@@ -14,7 +14,7 @@ from sensorlake.functions.readings import with_finite_readings
 from sensorlake.operators.cleaning import clean
 from sensorlake.operators.vehicles import vehicle_summary
 from sensorlake.schema import SAMPLE_COLUMNS
-from sensorlake.session import work_folder
+from sensorlake.session import checkpoint, work_folder
 from sensorlake.skew.ordering import with_row_index
 from sensorlake.sources.fallback import NoDataAvailable, choose_source, read_samples
 from sensorlake.sources.folders import Location
@@ -45,9 +45,9 @@ def clean_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archived CSV files, stream them into a store and read the store back."""
-    landing, store, checkpoint = _ingest_folders(spark)
+    landing, store, progress = _ingest_folders(spark)
     land_lines(read_landing_lines(spark, data_dir), landing)
-    ingest_backlog(spark, landing, store, checkpoint)
+    ingest_backlog(spark, landing, store, progress)
     return SampleStore(spark, store).samples()
 
 
@@ -63,14 +63,14 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first half of the files lands before run 1 and the rest before run 2; run 3 finds nothing.
     """
-    landing, store, checkpoint = _ingest_folders(spark)
+    landing, store, progress = _ingest_folders(spark)
     lines = read_landing_lines(spark, data_dir)
     lands_early = F.col("file_name") <= _middle_file_name(lines)
     land_lines(lines.where(lands_early), landing)
-    ingest_backlog(spark, landing, store, checkpoint, run_no=1)
+    ingest_backlog(spark, landing, store, progress, run_no=1)
     land_lines(lines.where(~lands_early), landing)
-    ingest_backlog(spark, landing, store, checkpoint, run_no=2)
-    ingest_backlog(spark, landing, store, checkpoint, run_no=3)
+    ingest_backlog(spark, landing, store, progress, run_no=2)
+    ingest_backlog(spark, landing, store, progress, run_no=3)
     return (
         SampleStore(spark, store)
         .read()
@@ -164,7 +164,7 @@ def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the uploads into it and return every row with what befell it."""
     folder = work_folder(spark, "upsert")
     store = SampleStore(spark, f"{folder}/store")
-    store.append(with_finite_readings(read_history(spark, data_dir)))
+    store.replace(with_finite_readings(read_history(spark, data_dir)))
     keyless = maintenance.keyless_uploads_table(spark, f"{folder}/keyless")
     maintenance.merge_uploads(read_uploads(spark, data_dir), store, keyless)
     return store.read().select("action", *SAMPLE_COLUMNS).fillna({"action": "kept"})
@@ -175,7 +175,8 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     store = SampleStore(spark, work_folder(spark, "compaction"))
     uploads = clean(read_uploads(spark, data_dir))
     store.append_each(uploads.select(*SAMPLE_COLUMNS, landed_on().alias("night")), "night")
-    before = store.samples().groupBy(day_no().alias("day")).agg(F.count("*").alias("rows_before"))
+    days = store.samples().groupBy(day_no().alias("day"))
+    before = checkpoint(days.agg(F.count("*").alias("rows_before")))
     maintenance.compact(store)
     after = _daily_totals(store.samples()).withColumnRenamed("row_count", "rows_after")
     return after.join(before, F.col("day_no").eqNullSafe(F.col("day"))).select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,10 @@ class Location:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return [entry.getPath().getName() for entry in entries]
 
+    def visible_names(self) -> list[str]:
+        """The names in this folder that Spark's readers don't ignore."""
+        return [name for name in self.child_names() if not name.startswith(("_", "."))]
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         file_system, path = self._resolve()
@@ -48,6 +53,15 @@ class Location:
         finally:
             stream.close()
 
+    def read_text_if_present(self) -> str | None:
+        """The content of a small file that another job may take away at any moment."""
+        try:
+            return self.read_text() if self.exists() else None
+        except Py4JJavaError:
+            if self.exists():
+                raise
+            return None
+
     def create(self, text: str) -> None:
         """Write a new file that readers see either whole or not at all."""
         draft = self._draft()
@@ -71,8 +85,17 @@ class Location:
         file_system, path = self._resolve()
         if target.exists():
             raise FileExistsError(target.path)
-        if not file_system.rename(path, self._hadoop_path(target.path)):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        failure = OSError(f"could not move {self.path} to {target.path}")
+        try:
+            if not file_system.rename(path, self._hadoop_path(target.path)):
+                raise failure
+        except Py4JJavaError as cause:
+            raise failure from cause
+
+    def remove(self) -> None:
+        """Delete a folder that the running job has made itself."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
 
     def _draft(self) -> Location:
         """A sibling whose leading dot hides it from Spark's readers."""

@@ -1,28 +1,30 @@
-"""Parquet tables that jobs can change safely: write a new folder, then publish it.
+"""Plain Parquet folders that jobs can change safely.
 
 Spark's own overwrite deletes before it writes, and its append repeats rows when a batch is
-replayed. Here a job writes to a fresh folder under ``data/`` and then adds one small file to
-``_versions/`` that lists the table's folders. A job that dies earlier leaves the table as it was.
-Nothing is ever deleted; ``retired_folders`` names what a retention job may remove.
+replayed. Here a job writes a draft that readers ignore, notes the renames that put it in place, and
+then carries them out. If it dies before the note, the table is as it was; if it dies after, whoever
+opens the table next finishes the renames. Replaced files are kept under ``_retired``.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import suppress
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sensorlake.skew.ordering import first_rows
 from sensorlake.sources.folders import Location
 
-_WRITTEN_IN = "_version"
+_DRAFTS = "_drafts"
+_RETIRED = "_retired"
+_BATCHES = "_batches"
+_RENAMES = "_renames.json"
+_CHANGE = "change"
 
 
 class Batch(NamedTuple):
@@ -32,21 +34,8 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass(frozen=True)
-class Version:
-    """A state of a table: its folders by label, and the last batch it took from each stream."""
-
-    number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def includes(self, batch: Batch | None) -> bool:
-        """Whether this batch is already part of the table."""
-        return batch is not None and self.batches.get(batch.stream, -1) >= batch.number
-
-
 class PublishedTable:
-    """A table that is appended to or replaced as a whole.
+    """A folder of Parquet files whose changes are published as described above.
 
     Rows are fitted to its schema by name: columns that they lack become null, others are dropped.
     """
@@ -56,95 +45,134 @@ class PublishedTable:
         self.root = Location(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def version(self) -> Version:
-        """The newest published state; an empty one if nothing was published yet."""
-        # Numbers have no gaps, so a few probes find the newest however many there are.
-        newest, step = 0, 1
-        while step:
-            if self._version_file(newest + step).exists():
-                newest, step = newest + step, step * 2
-            else:
-                step //= 2
-        if newest == 0:
-            return Version()
-        return Version(**json.loads(self._version_file(newest).read_text()))
-
     def read(self) -> DataFrame:
-        """The rows published so far. Later changes don't affect the returned frame."""
-        return self._scan(self.version().folders)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless they come from a batch that the table already has."""
-        base = self.version()
-        if not base.includes(batch):
-            self._publish(self._write_folder(rows, base), {}, batch)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        base = self.version()
-        self._publish(self._write_folder(rows, base), base.folders)
+        """The rows published so far."""
+        return self._scan(self._entries())
 
-    def fold(self) -> None:
-        """Rewrite the table's folders as one, with the same rows."""
-        base = self.version()
-        if len(base.folders) > 1:
-            self._publish(self._write_folder(self._scan(base.folders), base), base.folders)
+    def includes(self, batch: Batch | None) -> bool:
+        """Whether this batch is already part of the table."""
+        self._finish_interrupted()
+        return batch is not None and any(n >= batch.number for n in self._last_batches(batch))
 
     def retired_folders(self) -> list[str]:
-        """The folders under ``data/`` that the table doesn't use: replaced, or never published.
+        """The folders of replaced files and of drafts that were never published.
 
-        Ask while no job writes to the table, since a folder in the making is not published either.
+        Ask while no job writes to the table, since a draft in the making is not published either.
         """
-        in_use = set(self.version().folders.values())
-        parents = {"data"} | {folder.rpartition("/")[0] for folder in in_use}
-        found = {
-            f"{parent}/{name}"
-            for parent in parents
-            for name in (self.root / parent).child_names()
-            if not name.startswith(("_", "."))
-        }
-        return sorted((self.root / folder).path for folder in found - in_use - parents)
-
-    def _version_file(self, number: int) -> Location:
-        return self.root / "_versions" / f"{number:010d}.json"
+        self._finish_interrupted()
+        parents = self.root / _DRAFTS, self.root / _RETIRED
+        return sorted((parent / name).path for parent in parents for name in parent.child_names())
 
-    def _paths(self, folders: Mapping[str, str]) -> list[str]:
-        return [(self.root / folder).path for folder in folders.values()]
+    def _entries(self) -> list[str]:
+        self._finish_interrupted()
+        return self.root.visible_names()
 
-    def _scan(self, folders: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._paths(folders))
+    def _scan(self, entries: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema or self.schema)
+        paths = [(self.root / entry).path for entry in entries]
+        return (reader.option("basePath", self.root.path) if paths else reader).parquet(*paths)
 
-    def _new_folder(self, base: Version) -> str:
-        return f"data/{base.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _last_batches(self, batch: Batch) -> list[int]:
+        return [int(name) for name in (self.root / _BATCHES / batch.stream).visible_names()]
 
-    def _as_stored(self, rows: DataFrame, base: Version) -> DataFrame:
-        return rows.to(self.schema)
-
-    def _write_folder(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        folder = self._new_folder(base)
-        self._as_stored(rows, base).write.parquet((self.root / folder).path)
-        return {folder: folder}
+    def _new_draft(self) -> str:
+        return f"{_DRAFTS}/{uuid.uuid4().hex}"
 
     def _publish(
-        self, added: Mapping[str, str], removed: Mapping[str, str], batch: Batch | None = None
+        self,
+        draft: str,
+        added: Mapping[str, str],
+        replaced: Sequence[str] = (),
+        batch: Batch | None = None,
     ) -> None:
-        """Swap folders in the newest version, so that what others published meanwhile is kept."""
-        while True:
-            base = self.version()
-            kept = {label: f for label, f in base.folders.items() if label not in removed}
-            if not removed.items() <= base.folders.items() or added.keys() & kept.keys():
-                raise RuntimeError(f"another job has rewritten the same part of {self.root.path}")
-            batches = base.batches | ({batch.stream: batch.number} if batch else {})
-            version = Version(base.number + 1, kept | dict(added), batches)
-            with suppress(FileExistsError):
-                return self._version_file(version.number).create(json.dumps(asdict(version)))
+        """Put entries of the draft into the table in place of the ``replaced`` ones."""
+        self._finish_interrupted()
+        self._check_current(replaced)
+        retired = draft.replace(_DRAFTS, _RETIRED)
+        renames = {f"{draft}/{entry}": place for entry, place in added.items()}
+        renames |= {entry: f"{retired}/{entry.replace('/', '-')}" for entry in replaced}
+        if batch is not None:
+            # One empty file per stream is named after its last batch.
+            marks, first_mark = f"{_BATCHES}/{batch.stream}", f"{draft}/{_BATCHES}"
+            mark = next((f"{marks}/{number}" for number in self._last_batches(batch)), first_mark)
+            if mark == first_mark:
+                (self.root / mark).create("")
+            renames[mark] = f"{marks}/{batch.number}"
+        (self.root / draft / _RENAMES).create(json.dumps(renames))
+        self._rename(renames)
+        (self.root / draft).remove()
+
+    def _check_current(self, entries: Iterable[str]) -> None:
+        if not all((self.root / entry).exists() for entry in entries):
+            raise RuntimeError(f"another job has rewritten the same part of {self.root.path}")
+
+    def _rename(self, renames: Mapping[str, str]) -> None:
+        """Carry out renames of which another job, or an earlier run, may have done any."""
+        for folder in {target.rpartition("/")[0] for target in renames.values()}:
+            (self.root / folder).make_folder()
+        for source, target in renames.items():
+            try:
+                (self.root / source).move_to(self.root / target)
+            except OSError:
+                if (self.root / source).exists():
+                    raise
+
+    def _finish_interrupted(self) -> None:
+        for name in (self.root / _DRAFTS).child_names():
+            note = f"{_DRAFTS}/{name}/{_RENAMES}"
+            if renames := (self.root / note).read_text_if_present():
+                self._rename(json.loads(renames) | {note: f"{_RETIRED}/{name}/{_RENAMES}"})
+
+
+class PlainTable(PublishedTable):
+    """A table that is appended to or replaced as a whole, and that any Parquet reader can read."""
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
+        """Add rows and return how many. A replayed or empty batch leaves the table as it is."""
+        if self.includes(batch):
+            return 0
+        draft, written = self._new_draft(), Observation()
+        added = self._write(rows.observe(written, F.count("*").alias("rows")), draft)
+        if added and written.get["rows"]:
+            self._publish(draft, added, batch=batch)
+            return written.get["rows"]
+        (self.root / draft).remove()
+        return 0
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        before, draft = self._entries(), self._new_draft()
+        self._publish(draft, self._write(rows, draft), before)
+
+    def _write(self, rows: DataFrame, draft: str) -> dict[str, str]:
+        """Write rows into the draft, and say where in the table each of its entries belongs."""
+        rows.to(self.schema).write.parquet((self.root / draft).path)
+        return {name: name for name in (self.root / draft).visible_names()}
+
+
+class PartedTable(PublishedTable):
+    """A table that is written in numbered parts, of which readers pick those they need."""
+
+    def add_part(self, rows: DataFrame, number: int) -> None:
+        """Publish the rows as this part, unless it exists."""
+        part, draft = f"part={number}", self._new_draft()
+        self._finish_interrupted()
+        if not (self.root / part).exists():
+            rows.to(self.schema).write.parquet((self.root / draft / part).path)
+            self._publish(draft, {part: part})
+
+    def read_parts(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of these parts, each with its ``part``. No other part is even listed."""
+        schema = StructType(list(self.schema)).add("part", "long")
+        return self._scan([f"part={number}" for number in numbers], schema)
 
 
 class KeyedTable(PublishedTable):
     """A table with one row per key and one writer at a time.
 
-    An upsert writes only the changed rows, and readers take each key's newest row. Beyond
-    ``max_folders`` of such changes, they are folded into one folder.
+    An upsert writes only the changed rows, as the next partition ``change``, and readers take each
+    key's newest row. Every ``fan_in``-th change absorbs the smaller ones before it, like a carry in
+    counting, so the partitions and the rewrites of a row grow with the logarithm of the changes.
     """
 
     def __init__(
@@ -153,36 +181,60 @@ class KeyedTable(PublishedTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_folders: int = 16,
+        fan_in: int = 8,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.max_folders = max_folders
+        self.fan_in = fan_in
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add or replace rows by key, unless they come from a batch that the table already has."""
-        self.append(rows, batch)
-        if len(self.version().folders) > self.max_folders:
-            self.fold()
+    def read(self) -> DataFrame:
+        return self.read_where(F.lit(True))
 
     def read_where(self, condition: Column) -> DataFrame:
         """Like ``read().where``, but the condition reaches the scan and can skip old files.
 
         It must be one that no upsert turns from true to false.
         """
-        return self._newest(self._all_rows(self.version().folders).where(condition))
+        changes = self._entries()
+        rows = self._changed_rows(changes).where(condition)
+        return self._newest(rows) if len(changes) > 1 else rows.drop(_CHANGE)
+
+    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add or replace rows by key, unless they come from a batch that the table already has."""
+        if self.includes(batch):
+            return
+        changes = self._entries()
+        number, span = self._next_number(changes), 1
+        while number % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        absorbed = [change for change in changes if _number_of(change) > number - span]
+        if absorbed:
+            newest = rows.to(self.schema).withColumn(_CHANGE, F.lit(number))
+            rows = self._newest(newest.unionByName(self._changed_rows(absorbed)))
+        self._add_change(rows, number, absorbed, batch)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        changes = self._entries()
+        self._add_change(rows, self._next_number(changes), changes)
+
+    def _add_change(
+        self, rows: DataFrame, number: int, replaced: Sequence[str], batch: Batch | None = None
+    ) -> None:
+        change, draft = f"{_CHANGE}={number}", self._new_draft()
+        rows.to(self.schema).write.parquet((self.root / draft / change).path)
+        self._publish(draft, {change: change}, replaced, batch)
+
+    def _next_number(self, changes: Sequence[str]) -> int:
+        return max(map(_number_of, changes), default=0) + 1
 
-    def _all_rows(self, folders: Mapping[str, str]) -> DataFrame:
-        stored = StructType([*self.schema, StructField(_WRITTEN_IN, LongType())])
-        return self.spark.read.schema(stored).parquet(*self._paths(folders))
+    def _changed_rows(self, changes: Sequence[str]) -> DataFrame:
+        return self._scan(changes, StructType(list(self.schema)).add(_CHANGE, "long"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = first_rows(rows, self.keys, [F.desc(_WRITTEN_IN)], 1, "_age")
+        newest = first_rows(rows, self.keys, [F.desc(_CHANGE)], 1, "_age")
         return newest.select(*self.schema.names)
 
-    def _scan(self, folders: Mapping[str, str]) -> DataFrame:
-        rows = self._all_rows(folders)
-        return self._newest(rows) if len(folders) > 1 else rows.drop(_WRITTEN_IN)
 
-    def _as_stored(self, rows: DataFrame, base: Version) -> DataFrame:
-        return rows.to(self.schema).withColumn(_WRITTEN_IN, F.lit(base.number + 1).cast("bigint"))
+def _number_of(partition: str) -> int:
+    return int(partition.partition("=")[2])

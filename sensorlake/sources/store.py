@@ -1,122 +1,206 @@
 """The Parquet store of samples that the ingest fills, maintenance rewrites and reports read.
 
-New rows are appended as they come. Maintenance sorts them into one folder per day, so that a day
-range reads only its days and a later change rewrites only the days that it touches. Within a file
-the rows are then ordered by vehicle and trip, so a report on one of them skips most pages.
+It is an ordinary Parquet folder partitioned by ``day``, so any Spark reader sees the current rows
+and skips the days that it doesn't ask for. New rows are appended as they come. Maintenance rewrites
+whole days in the order of vehicle and trip, so that a report on one of them skips most pages.
+
+A Parquet folder that another program has filled is a store too. Its rows are read as they lie, and
+the first change sorts them into days.
 """
 
 import math
-from collections.abc import Callable, Collection
+import uuid
+from collections.abc import Callable, Collection, Iterable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sensorlake.functions.clock import day_no
+from sensorlake.operators.cleaning import canonical_names
 from sensorlake.operators.selection import restrict
-from sensorlake.schema import SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLE_SCHEMA
-from sensorlake.sources.published import Batch, PublishedTable, Version
+from sensorlake.schema import (
+    ARRIVAL_ORDER,
+    DRIVE,
+    LINE_SCHEMA,
+    SAMPLE_COLUMNS,
+    SAMPLE_KEY,
+    SAMPLE_SCHEMA,
+    UPLOAD_SCHEMA,
+)
+from sensorlake.sources.published import Batch, PlainTable
 
 # Where a row came from; each is null unless the job that wrote the row knows it.
-STORE_SCHEMA = StructType(
-    [
-        *SAMPLE_SCHEMA,
-        StructField("file_name", StringType()),
-        StructField("run_no", IntegerType()),
-        StructField("action", StringType()),
-    ]
+ORIGIN = (*ARRIVAL_ORDER, "run_no", "action")
+STORE_SCHEMA = (
+    StructType([*SAMPLE_SCHEMA, *(UPLOAD_SCHEMA[name] for name in ARRIVAL_ORDER)])
+    .add("run_no", "integer")
+    .add("action", "string")
+    .add("day", "integer")
 )
 
-# Days further than this from the epoch share a folder with the undated rows, which bounds the
-# number of folders whatever a broken clock reports.
+# Days further than this from the epoch share the null partition with the undated rows, which
+# bounds the number of folders whatever a broken clock reports.
 _MAX_DAY = 20_000
-_OTHER_DAYS = "other"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# How the names of the files start that maintenance has written.
+_SORTED = "sorted"
+# Two small tables that are published along with the rows, and that readers of the rows ignore: the
+# days of every drive in the sorted files, and the CSV lines that strict loads have stored.
+_DRIVE_DAYS = "_records/drive_days"
+_LOADED_LINES = "_records/loaded_lines"
 
-def day_label() -> Column:
-    """The name of the day folder that a sample belongs in."""
-    label = F.when(day_no().between(-_MAX_DAY, _MAX_DAY), day_no().cast("string"))
-    return F.coalesce(label, F.lit(_OTHER_DAYS))
+Day = int | None
 
 
-def _day_of(label: str) -> str | None:
-    """The day that a folder holds, or None for an append that isn't sorted by day yet."""
-    return label.removeprefix("day=") if label.startswith("day=") else None
+def day_label() -> Column:
+    """The ``day`` partition that a sample belongs in."""
+    return F.when(day_no().between(-_MAX_DAY, _MAX_DAY), day_no().cast("int"))
 
 
-def _may_hold(label: str, first: float, last: float) -> bool:
-    """Whether a folder can have rows with a ``day_num`` from ``first`` to ``last``."""
-    day = _day_of(label)
-    if day == _OTHER_DAYS:
-        return first < -_MAX_DAY or last > _MAX_DAY
-    return day is None or first - 1 < int(day) <= last
+def _folder_of(day: Day) -> str:
+    return f"day={_NULL_PARTITION if day is None else day}"
 
 
-class SampleStore(PublishedTable):
+class SampleStore(PlainTable):
     """The store at ``path``; nothing is written until the first change."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, STORE_SCHEMA)
 
+    def read(self) -> DataFrame:
+        rows = self._scan(self._day_folders())
+        foreign = self._foreign_entries()
+        return rows.unionByName(self._foreign_rows(foreign)) if foreign else rows
+
     def samples(self, day_min: float | None = None, day_max: float | None = None) -> DataFrame:
         """The sample columns of all rows, or of those whose ``day_num`` is within the bounds."""
-        first = -math.inf if day_min is None else day_min
-        last = math.inf if day_max is None else day_max
-        published = self.version().folders.items()
-        folders = {label: folder for label, folder in published if _may_hold(label, first, last)}
-        rows = self._scan(folders).select(*SAMPLE_COLUMNS)
-        return restrict(rows, day_min=day_min, day_max=day_max)
+        rows = self.read()
+        if (day_min, day_max) != (None, None):
+            first = -math.inf if day_min is None else day_min
+            last = math.inf if day_max is None else day_max
+            may_hold = (F.col("day") > first - 1) & (F.col("day") <= last)
+            rows = rows.where(F.coalesce(may_hold, F.lit(first < -_MAX_DAY or last > _MAX_DAY)))
+        return restrict(rows.select(*SAMPLE_COLUMNS), day_min=day_min, day_max=day_max)
 
     def is_empty(self) -> bool:
-        """Whether the store has no row. It never publishes an empty folder, so nothing is read."""
-        return not self.version().folders
+        """Whether the store has no row."""
+        return self.read().isEmpty()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
-        """Add rows and return how many. A replayed or empty batch leaves the store as it is."""
-        base = self.version()
-        if base.includes(batch) or rows.isEmpty():
-            return 0
-        written = Observation()
-        folder = self._write_folder(rows.observe(written, F.count("*").alias("rows")), base)
-        self._publish(folder, {}, batch)
-        return written.get["rows"]
+        self._adopt_foreign_files()
+        return super().append(rows, batch)
 
     def append_each(self, rows: DataFrame, delivery: str) -> None:
-        """Add one separate append per value of the column ``delivery``, in a single pass."""
-        folders = self._write_split(rows, delivery, self.version())
-        self._publish({folder: folder for folder in folders}, {})
+        """Add separate files for each value of the column ``delivery``, in a single pass."""
+        self._adopt_foreign_files()
+        draft = self._new_draft()
+        self._publish(draft, self._write(rows.hint("rebalance", delivery), draft, delivery))
+
+    def append_lines(self, rows: DataFrame) -> None:
+        """Add rows, and in the same step record their ``file_name`` and ``line_no`` for good."""
+        self._adopt_foreign_files()
+        draft = self._new_draft()
+        added = self._write(rows, draft)
+        self._publish(draft, added | self._record(draft, _LOADED_LINES, "file_name", "line_no"))
+
+    def loaded_lines(self) -> DataFrame:
+        """The lines that ``append_lines`` has stored, whatever has become of their rows."""
+        return self._read_record(_LOADED_LINES, LINE_SCHEMA[:2])
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole store, laid out by day."""
-        base = self.version()
-        self._publish(self._write_days(rows, base), base.folders)
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Collection[str] = ()) -> None:
-        """Pass the given days and all unsorted appends through ``change``, and lay them out by day.
-
-        ``change`` sees every stored row of those days and may add rows only to them.
-        """
-        base = self.version()
-        appends = {label: f for label, f in base.folders.items() if _day_of(label) is None}
-        touched = {None, *days, *(days_of(self._scan(appends)) if appends else ())}
-        before = {label: f for label, f in base.folders.items() if _day_of(label) in touched}
-        if before or days:
-            self._publish(self._write_days(change(self._scan(before)), base), before)
-
-    def _write_days(self, rows: DataFrame, base: Version) -> dict[str, str]:
-        folders = self._write_split(rows.withColumn("day", day_label()), "day", base)
-        return {folder.rpartition("/")[2]: folder for folder in folders}
-
-    def _write_split(self, rows: DataFrame, by: str, base: Version) -> list[str]:
-        """One folder per value: a single file for a rare one, many tasks for a frequent one."""
-        folder = self._new_folder(base)
-        target = self.root / folder
-        fitted = rows.to(StructType([*self.schema, rows.schema[by]]))
-        in_order = fitted.hint("rebalance", by).sortWithinPartitions(by, *SAMPLE_KEY)
-        in_order.write.partitionBy(by).parquet(target.path)
-        return [f"{folder}/{name}" for name in target.child_names() if name.startswith(f"{by}=")]
-
-
-def days_of(samples: DataFrame) -> set[str]:
-    """The day folders that these samples belong in."""
-    return {day for (day,) in samples.select(day_label()).distinct().collect()}
+        """Make these rows the whole store."""
+        files = self._files_in([*self._day_folders(), _DRIVE_DAYS, _LOADED_LINES])
+        self._write_sorted(rows, files + self._foreign_entries(with_log=True))
+
+    def unsorted_days(self) -> set[Day]:
+        """The days that have been appended to since maintenance last wrote them."""
+        folders = {
+            file.partition("/")[0].removeprefix("day=")
+            for file in self._files_in(self._day_folders())
+            if f"/{_SORTED}-" not in file
+        }
+        return {None if folder == _NULL_PARTITION else int(folder) for folder in folders}
+
+    def read_around(self, drives: DataFrame) -> DataFrame:
+        """The rows of the days on which any of these drives may have a sample."""
+        self._adopt_foreign_files()
+        schema = StructType([self.schema[name] for name in (*DRIVE, "day")])
+        known = self._read_record(_DRIVE_DAYS, schema)
+        found = known.join(drives, list(DRIVE), "left_semi").select("day").distinct().collect()
+        wanted = set(map(_folder_of, self.unsorted_days() | {day for (day,) in found}))
+        return self._scan(folder for folder in self._day_folders() if folder in wanted)
+
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], days: Collection[Day] | None = None
+    ) -> None:
+        """Pass all rows of the given days, by default the unsorted ones, through ``change``."""
+        self._adopt_foreign_files()
+        if days := self.unsorted_days() if days is None else days:
+            files = self._files_in(map(_folder_of, days))
+            try:
+                self._write_sorted(change(self._scan(files)), files)
+            except Py4JJavaError:
+                self._check_current(files)
+                raise
+
+    def _day_folders(self) -> list[str]:
+        return [name for name in self._entries() if name.startswith("day=")]
+
+    def _files_in(self, folders: Iterable[str]) -> list[str]:
+        return [f"{f}/{name}" for f in folders for name in (self.root / f).visible_names()]
+
+    def _foreign_entries(self, with_log: bool = False) -> list[str]:
+        """What other programs have written; the log of a file sink would hide all later files."""
+        names = [name for name in self.root.visible_names() if not name.startswith("day=")]
+        return names + ["_spark_metadata"] * (with_log and (self.root / "_spark_metadata").exists())
+
+    def _foreign_rows(self, entries: list[str]) -> DataFrame:
+        paths = [(self.root / entry).path for entry in entries]
+        rows = self.spark.read.option("basePath", self.root.path).parquet(*paths)
+        return canonical_names(rows).to(self.schema).withColumn("day", day_label())
+
+    def _adopt_foreign_files(self) -> None:
+        self._finish_interrupted()
+        if foreign := self._foreign_entries():
+            draft = self._new_draft()
+            added = self._write(self._foreign_rows(foreign).hint("rebalance", "day"), draft)
+            self._publish(draft, added, self._foreign_entries(with_log=True))
+
+    def _fitted(self, rows: DataFrame, *also: str) -> DataFrame:
+        schema = StructType([*self.schema[:-1], *(rows.schema[name] for name in also)])
+        return rows.to(schema).withColumn("day", day_label())
+
+    def _write(self, rows: DataFrame, draft: str, *apart: str) -> dict[str, str]:
+        return self._write_days(self._fitted(rows, *apart), draft, "append", *apart)
+
+    def _write_sorted(self, rows: DataFrame, replaced: list[str]) -> None:
+        """A single file for a quiet day, and many tasks for a busy one."""
+        draft = self._new_draft()
+        by_day = self._fitted(rows).hint("rebalance", "day")
+        added = self._write_days(by_day.sortWithinPartitions("day", *SAMPLE_KEY), draft, _SORTED)
+        self._publish(draft, added | self._record(draft, _DRIVE_DAYS, *DRIVE, "day"), replaced)
+
+    def _write_days(self, rows: DataFrame, draft: str, kind: str, *apart: str) -> dict[str, str]:
+        files = [f"{draft}/rows"]
+        rows.write.partitionBy(*apart, "day").parquet((self.root / files[0]).path)
+        for _ in range(len(apart) + 2):
+            files = self._files_in(files)
+        return {
+            file.removeprefix(f"{draft}/"): f"{file.split('/')[-2]}/{kind}-{uuid.uuid4()}.parquet"
+            for file in files
+        }
+
+    def _record(self, draft: str, record: str, *columns: str) -> dict[str, str]:
+        """Add the different values that the draft's rows have in some columns to a record."""
+        rows, values = self.root / draft / "rows", self.root / draft / "record"
+        written = self.spark.read.schema(self.schema).parquet(rows.path)
+        written.select(*columns).distinct().write.parquet(values.path)
+        return {f"{values.name}/{name}": f"{record}/{name}" for name in values.visible_names()}
+
+    def _read_record(self, record: str, schema: StructType) -> DataFrame:
+        self._finish_interrupted()
+        folder = self.root / record
+        return self.spark.read.schema(schema).parquet(*[folder.path] * folder.exists())

@@ -50,7 +50,7 @@ class LiveTable(ABC):
             return start_batches(stream, self._take, checkpoint, interval, self.output_mode)
 
     def _take(self, rows: DataFrame, batch: Batch) -> None:
-        if self.table.version().includes(batch):
+        if self.table.includes(batch):
             # The table will skip this replay, but Spark's state only advances if the batch is run.
             rows.write.format("noop").mode("append").save()
         self.write(rows, batch)

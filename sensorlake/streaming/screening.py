@@ -13,7 +13,7 @@ from sensorlake.session import checkpoint
 from sensorlake.skew.joins import lookup_join
 from sensorlake.skew.ordering import first_rows
 from sensorlake.skew.quantiles import distribution, quantile
-from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
+from sensorlake.sources.published import Batch, KeyedTable, PlainTable
 from sensorlake.streaming.live import LiveTable, first_sightings
 
 _LINE = "file_name string, line_no bigint"
@@ -29,7 +29,7 @@ class FirstArrivals(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = PublishedTable(spark, f"{folder}/store", UPLOAD_SCHEMA)
+        self.table = PlainTable(spark, f"{folder}/store", UPLOAD_SCHEMA)
 
     def transform(self, uploads: DataFrame) -> DataFrame:
         # The state store compares bytes; adding 0.0 turns -0.0 into 0.0.
@@ -63,7 +63,7 @@ class LateRows(LiveTable):
         super().__init__(spark, folder)
         late_row = f"{_LINE}, veh_id bigint, trip bigint, behind_ms bigint"
         progress = "veh_id bigint, landed_on date, clock bigint, mark bigint"
-        self.table = PublishedTable(spark, f"{folder}/late", late_row)
+        self.table = PlainTable(spark, f"{folder}/late", late_row)
         self.progress = KeyedTable(spark, f"{folder}/progress", progress, ["veh_id"])
 
     def transform(self, uploads: DataFrame) -> DataFrame:
@@ -115,8 +115,8 @@ class RpmAlerts(LiveTable):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         alert = f"{_LINE}, veh_id bigint, engine_rpm double, limit_rpm double, basis string"
-        self.table = PublishedTable(spark, f"{folder}/alerts", alert)
-        self.limits = PublishedTable(spark, f"{folder}/limits", "veh_id bigint, limit_rpm double")
+        self.table = PlainTable(spark, f"{folder}/alerts", alert)
+        self.limits = PlainTable(spark, f"{folder}/limits", "veh_id bigint, limit_rpm double")
 
     def learn_limits(self, history: DataFrame) -> None:
         """Set the limits that all later batches are held against."""

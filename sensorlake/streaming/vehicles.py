@@ -10,9 +10,9 @@ from sensorlake.functions.readings import finite, present
 from sensorlake.operators.cleaning import is_clean
 from sensorlake.operators.drives import gps_fixes
 from sensorlake.schema import DRIVE, SAMPLE_KEY
-from sensorlake.session import checkpoint
+from sensorlake.session import checkpoint, checkpoint_and_measure
 from sensorlake.skew.joins import lookup_join
-from sensorlake.sources.published import Batch, KeyedTable, PublishedTable
+from sensorlake.sources.published import Batch, KeyedTable, PartedTable
 from sensorlake.streaming.live import LiveAggregate, LiveTable, first_sightings
 
 
@@ -75,50 +75,74 @@ class VehicleSummaries(LiveAggregate):
 
 
 class DriveDistances(LiveTable):
-    """Each drive's GPS distance, recomputed whenever a batch brings fixes for it.
+    """Each drive's GPS distance, kept current at a cost that doesn't grow with the stream's age.
 
-    All fixes are kept, because a late one can fall between any two. A drive remembers its
-    ``first_batch``, so that the fixes of the batches before it are not read again.
+    Every batch keeps its fixes as a part of their own, along with each drive's last fix, which
+    carries the drive's totals. Spark's state store remembers the parts of each drive. Fixes that
+    come in order extend the drive from its last fix; a late one has it recomputed from its parts.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         distance = (
             "veh_id bigint, trip bigint, fixes bigint, start_time double, end_time double,"
-            " distance_km double, first_batch bigint"
-        )
-        fix = (
-            "veh_id bigint, trip bigint, timestamp_ms double, latitude double, longitude double,"
-            " batch_no bigint"
+            " distance_km double"
         )
+        fix = f"{distance}, timestamp_ms double, latitude double, longitude double"
         self.table = KeyedTable(spark, f"{folder}/distances", distance, DRIVE)
-        self.fixes = PublishedTable(spark, f"{folder}/fixes", fix)
+        self.fixes = PartedTable(spark, f"{folder}/fixes", fix)
 
     def transform(self, uploads: DataFrame) -> DataFrame:
+        # In a stream this is the time of the batch, which a replay of the batch keeps.
+        part = F.unix_millis(F.current_timestamp()).alias("part")
         located = uploads.where(present(*SAMPLE_KEY) & valid_position())
-        return located.select(*SAMPLE_KEY, "latitude", "longitude")
+        fixes = located.select(*SAMPLE_KEY, "latitude", "longitude", part)
+        drives = fixes.groupBy(*DRIVE).agg(F.collect_set("part").alias("parts"))
+        return fixes.unionByName(drives, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch_no = F.lit(batch.number).cast("bigint")
-        self.fixes.append(rows.withColumn("batch_no", batch_no), batch)
-
-        changed = rows.select(*DRIVE).distinct()
-        known = self.table.read().join(changed, list(DRIVE), "left_semi")
-        [oldest_batch] = known.agg(F.coalesce(F.min("first_batch"), batch_no)).first()
-        recent = self.fixes.read().where(F.col("batch_no") >= oldest_batch)
-        tracks = checkpoint(lookup_join(recent, changed, DRIVE, "left_semi"))
-        distances = (
-            gps_fixes(tracks, batch_no=F.min("batch_no"))
+        rows, part = checkpoint_and_measure(rows, F.max("part"))
+        if part is None:
+            return
+        new = rows.where(F.col("parts").isNull()).drop("parts")
+        drives = rows.select(*DRIVE, F.array_remove("parts", part).alias("parts"))
+        known = self._earlier_fixes(new, drives.where(F.size("parts") > 0))
+        totals = {name: F.max(name) for name in ("fixes", "start_time", "distance_km")}
+        last_fixes = (
+            gps_fixes(known.unionByName(new, allowMissingColumns=True), **totals)
             .with_previous("latitude", "longitude")
             .agg(
-                fixes=F.count("*"),
-                start_time=F.min("timestamp_ms"),
+                fixes=F.sum(F.coalesce("fixes", F.lit(1))),
+                start_time=F.min(F.coalesce("start_time", "timestamp_ms")),
                 end_time=F.max("timestamp_ms"),
-                distance_km=F.coalesce(F.sum(km_from_previous()), F.lit(0.0)),
-                first_batch=F.min("batch_no"),
+                distance_km=F.sum(F.coalesce("distance_km", km_from_previous(), F.lit(0.0))),
+                latitude=F.max_by("latitude", "timestamp_ms"),
+                longitude=F.max_by("longitude", "timestamp_ms"),
             )
+            .withColumn("timestamp_ms", F.col("end_time"))
         )
-        self.table.upsert(distances, batch)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("first_batch")
+        self.fixes.add_part(last_fixes.unionByName(new, allowMissingColumns=True), part)
+        self.table.upsert(self.fixes.read_parts([part]).where(F.col("fixes").isNotNull()), batch)
+
+    def _earlier_fixes(self, new: DataFrame, drives: DataFrame) -> DataFrame:
+        """Of each drive with earlier ``parts``, its last fix, or all if a new one is not later."""
+        firsts = new.groupBy(*DRIVE).agg(F.min("timestamp_ms").alias("first_new"))
+        latest = drives.join(firsts, list(DRIVE)).withColumn("part", F.array_max("parts"))
+        last_fixes, any_late = checkpoint_and_measure(
+            self._stored(latest)
+            .where(F.col("fixes").isNotNull())
+            .withColumn("is_late", F.col("first_new") <= F.col("end_time")),
+            F.bool_or("is_late"),
+        )
+        extended = last_fixes.where(~F.col("is_late")).select(*self.fixes.schema.names)
+        if not any_late:
+            return extended
+        all_parts = last_fixes.where("is_late").select(*DRIVE, F.explode("parts").alias("part"))
+        return extended.unionByName(self._stored(all_parts).where("fixes IS NULL").drop("part"))
+
+    def _stored(self, wanted: DataFrame) -> DataFrame:
+        """Join pairs of drive and ``part`` to their rows, reading only those parts."""
+        wanted, parts = checkpoint_and_measure(wanted, F.collect_set("part"))
+        return lookup_join(self.fixes.read_parts(parts), wanted, [*DRIVE, "part"])

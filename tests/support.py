@@ -23,6 +23,7 @@ from sensorlake.schema import (
 from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING
 from sensorlake.skew.joins import BROADCAST_BYTES_SETTING
 from sensorlake.sources.published import PublishedTable
+from sensorlake.sources.store import SampleStore
 
 EPOCH = datetime(2024, 1, 1, tzinfo=UTC)
 HEADER = ",".join(RAW_HEADERS)
@@ -129,6 +130,19 @@ def failing_once(when, table_type=PublishedTable):
         yield
 
 
+@contextmanager
+def failing_midway(renames_done):
+    """Let a job die while it puts its files in place, after so many of them."""
+    rename = PublishedTable._rename
+
+    def rename_some_and_die(table, renames):
+        rename(table, dict(list(renames.items())[:renames_done]))
+        raise InjectedFailure
+
+    with mock.patch.object(SampleStore, "_rename", rename_some_and_die):
+        yield
+
+
 def physical_plan(rows, mode="formatted"):
     """The text that ``explain`` prints."""
     with _PRINTING, redirect_stdout(io.StringIO()) as output:

@@ -39,7 +39,7 @@ def test_from_an_upload_to_a_report(run, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out)["speeding_records"] == 1
     assert run("retired --store") == 0
     [replaced_append] = capsys.readouterr().out.splitlines()
-    assert Path(replaced_append).parent == tmp_path / "store" / "data"
+    assert Path(replaced_append).parent == tmp_path / "store" / "_retired"
 
 
 def test_backfill_then_merge(run, spark, tmp_path):

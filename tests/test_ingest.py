@@ -19,6 +19,7 @@ from sensorlake.streaming.ingest import ingest_backlog
 from tests.support import (
     HEADER,
     drive,
+    failing_midway,
     failing_once,
     file_lines,
     frame,
@@ -59,13 +60,15 @@ def test_batches_are_logged_and_an_empty_one_adds_nothing(spark, tmp_path, folde
     with caplog.at_level(logging.INFO, "sensorlake"):
         ingest_backlog(spark, *folders, files_per_batch=1)
     assert sorted(re.findall(r"added (\d+) rows", caplog.text)) == ["0", "2"]
-    assert len(list((tmp_path / "store" / "data").iterdir())) == 1
+    assert len(list((tmp_path / "store").rglob("*.parquet"))) == 1
+    assert spark.read.parquet(folders[1]).count() == 2
 
 
-@pytest.mark.parametrize("when", ["before", "after"])
+@pytest.mark.parametrize("when", ["before", "midway", "after"])
 def test_a_failure_around_publishing_neither_loses_nor_repeats_rows(spark, tmp_path, folders, when):
     write_csv(tmp_path / "landing" / "a.csv", sound_line(trip=1))
-    with failing_once(when), pytest.raises(StreamingQueryException):
+    failure = failing_midway(1) if when == "midway" else failing_once(when)
+    with failure, pytest.raises(StreamingQueryException):
         ingest_backlog(spark, *folders)
     write_csv(tmp_path / "landing" / "b.csv", sound_line(trip=2))
     ingest_backlog(spark, *folders)

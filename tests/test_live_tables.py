@@ -1,16 +1,30 @@
 """Live tables under late data, failures and different cuts into batches."""
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sensorlake.schema import UPLOAD_SCHEMA
 from sensorlake.session import PARTITIONS_SETTING, shuffle_partitions
+from sensorlake.sources.published import Batch, PlainTable
 from sensorlake.streaming.event_time import DrivingSessions, SpeedingWindows
 from sensorlake.streaming.live import stream_uploads
 from sensorlake.streaming.replay import replay
 from sensorlake.streaming.screening import FirstArrivals, LateRows, RpmAlerts
 from sensorlake.streaming.vehicles import DriveDistances, LastPositions, VehicleSummaries
-from tests.support import assert_rows, drive, failing_once, frame, settings, upload, values
+from tests.support import (
+    arrow_table,
+    assert_rows,
+    drive,
+    failing_once,
+    frame,
+    haversine_m,
+    settings,
+    upload,
+    values,
+)
 
 MINUTE = 60_000
 JOBS = [
@@ -55,6 +69,39 @@ def test_a_failed_batch_and_a_restart_give_what_one_batch_gives(spark, tmp_path,
     assert_rows(values(job.read()), expected)
 
 
+def test_a_batch_reads_only_the_parts_of_its_own_drives(spark, tmp_path, monkeypatch):
+    inbox, job = tmp_path / "inbox", DriveDistances(spark, str(tmp_path / "job"))
+    nights = [at_minutes([n]) + at_minutes([0, 2], trip=100 + n) for n in range(9)]
+    nights.append(at_minutes([1], trip=101))
+    inbox.mkdir()
+    for night, rows in enumerate(nights):
+        pq.write_table(arrow_table(upload(rows, 11 + night), UPLOAD_SCHEMA), inbox / f"{night}")
+        os.utime(inbox / f"{night}", (night + 1, night + 1))
+    read, read_parts = [], job.fixes.read_parts
+    monkeypatch.setattr(job.fixes, "read_parts", lambda p: read.append(set(p)) or read_parts(p))
+    reader = spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", 1)
+    job.start(reader.parquet(str(inbox)), state_partitions=1).awaitTermination()
+
+    parts = sorted(set().union(*read))
+    assert len(parts) == len(nights) and max(map(len, read)) == 1
+    assert set().union(*read[-3:]) == {parts[1], parts[-1]}
+    expected = [(1, 9, 10), (101, 3, 2)] + [(trip, 2, 2) for trip in (100, *range(102, 109))]
+    degree_km = haversine_m((0, 1), (1, 1)) / 1000
+    assert_rows(
+        values(job.read(), "trip", "fixes", "distance_km"),
+        [(trip, fixes, degrees * degree_km) for trip, fixes, degrees in expected],
+    )
+
+
+def test_thirty_batches_leave_no_more_metadata_than_one(spark, tmp_path):
+    table, leftovers = PlainTable(spark, str(tmp_path), "id bigint"), set()
+    for number in range(30):
+        table.append(spark.range(0, int(number % 3 == 0), 1, 1), Batch("stream", number))
+        leftovers.add(sum("parquet" not in path.name for path in tmp_path.rglob("*")))
+    assert len(leftovers) == 1
+    assert spark.read.parquet(str(tmp_path)).count() == len(list(tmp_path.glob("*.parquet"))) == 10
+
+
 def test_late_rows_join_and_extend_sessions(spark, tmp_path):
     rows = [
         *upload(at_minutes([10, 20, 40]), landed_day=10.5),

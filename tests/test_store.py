@@ -1,11 +1,15 @@
 """Published tables and the maintenance jobs: safe to stop, safe to repeat, no needless rewrites."""
 
+from contextlib import contextmanager
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from sensorlake import maintenance
 from sensorlake.operators.cleaning import canonical_names
-from sensorlake.schema import LINE_SCHEMA, UPLOAD_SCHEMA
+from sensorlake.schema import LINE_SCHEMA, SAMPLE_COLUMNS, UPLOAD_SCHEMA
+from sensorlake.sources.fallback import choose_source
 from sensorlake.sources.published import KeyedTable
 from sensorlake.sources.store import SampleStore
 from tests.support import (
@@ -13,9 +17,11 @@ from tests.support import (
     InjectedFailure,
     csv_line,
     drive,
+    failing_midway,
     failing_once,
     file_lines,
     frame,
+    sound_line,
     upload,
     values,
 )
@@ -26,16 +32,74 @@ def store(spark, tmp_path):
     return SampleStore(spark, str(tmp_path / "store"))
 
 
-def days_read(samples):
-    return sorted(path.split("/")[-2] for path in samples.inputFiles())
+def files_of(table, folder):
+    return sorted(Path(table.root.path, folder).glob("*.parquet"))
+
+
+@contextmanager
+def unreadable(store, *days):
+    """Overwrite the files of some days with junk, so that a job fails if it opens one."""
+    contents = {file: file.read_bytes() for day in days for file in files_of(store, f"day={day}")}
+    assert len(contents) >= len(days)
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def read_plainly(store):
+    return values(store.spark.read.parquet(store.root.path), *SAMPLE_COLUMNS)
+
+
+def merge(store, rows, landed_day):
+    keyless = maintenance.keyless_uploads_table(store.spark, f"{store.root.path}-keyless")
+    uploads = frame(store.spark, upload(rows, landed_day), UPLOAD_SCHEMA)
+    maintenance.merge_uploads(uploads, store, keyless)
 
 
 def test_a_keyed_table_keeps_the_newest_rows_in_few_folders(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"], max_folders=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"], fan_in=2)
     for turn in range(4):
         table.upsert(spark.range(turn, turn + 2).selectExpr("id", f"{turn} AS turn"))
-        assert len(table.version().folders) <= 2
-    assert values(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+        assert len(table.root.visible_names()) <= 2
+        assert values(table.read()) == [(key, min(key, turn)) for key in range(turn + 2)]
+
+
+def test_any_parquet_reader_sees_the_current_rows(spark, store):
+    rows = frame(spark, drive(day_num=[1.5, 2.5, None], speed_kmh=10))
+    changes = [
+        lambda: store.append(rows),
+        lambda: store.append(rows),
+        lambda: maintenance.compact(store),
+        lambda: merge(store, drive(day_num=[7.5, 7.5], timestamp_ms=[0, 9]), 8),
+        lambda: store.replace(rows),
+    ]
+    for change, count in zip(changes, (3, 6, 3, 4, 3)):
+        change()
+        stored = read_plainly(store)
+        assert (len(stored), stored) == (count, values(store.samples()))
+
+
+def test_a_folder_of_plain_parquet_files_is_a_store(spark, store):
+    foreign = spark.range(3).selectExpr("7D AS VehId", "50D AS speed_kmh", "id + 0.5D AS DayNum")
+    foreign.limit(0).write.parquet(store.root.path)
+    assert store.is_empty()
+    foreign.write.mode("append").parquet(store.root.path)
+    assert choose_source(spark, store.root.path) == "store"
+    assert values(store.samples(1, 2), "veh_id", "day_num") == [(7, 1.5)]
+
+    store.append(frame(spark, drive(day_num=[9.5])))
+    assert [row[:2] for row in read_plainly(store)] == [(0.5, 7), (1.5, 7), (2.5, 7), (9.5, 1)]
+
+
+@pytest.mark.parametrize("renames_done", [0, 1, 4])
+def test_a_rewrite_that_stops_midway_is_finished_by_the_next_reader(spark, store, renames_done):
+    rows = frame(spark, drive(day_num=[1.5, 2.5]))
+    store.append(rows.union(rows))
+    with failing_midway(renames_done), pytest.raises(InjectedFailure):
+        maintenance.compact(store)
+    assert values(store.samples()) == values(rows) == read_plainly(store)
 
 
 @pytest.mark.parametrize("write", [SampleStore.append, SampleStore.replace])
@@ -78,30 +142,29 @@ def test_compaction_drops_copies_and_lets_a_day_range_read_only_its_days(spark,
 
     maintenance.compact(store)
     assert values(store.samples()) == values(rows)
-    assert values(store.samples(2, 3), "day_num") == [(2.0,), (2.5,), (3.0,)]
-    assert days_read(store.samples(2, 3)) == ["day=2", "day=3"]
+    with unreadable(store, 1, 4, "__HIVE_DEFAULT_PARTITION__"):
+        assert values(store.samples(2, 3), "day_num") == [(2.0,), (2.5,), (3.0,)]
     assert values(store.samples(day_min=5), "day_num") == [(1e12,)]
 
 
 def test_compacting_again_touches_only_days_with_new_rows(spark, store):
     store.replace(frame(spark, drive(day_num=[1.5, 2.5])))
-    before = store.version()
-    maintenance.compact(store)
-    assert store.version() == before
+    with unreadable(store, 1, 2):
+        maintenance.compact(store)
 
     store.append(frame(spark, drive(day_num=[1.5])))
-    maintenance.compact(store)
+    with unreadable(store, 2):
+        maintenance.compact(store)
     assert store.samples().count() == 2
-    assert store.version().folders["day=2"] == before.folders["day=2"]
 
 
 def test_only_folders_without_current_rows_are_named_as_retired(spark, store):
     store.replace(frame(spark, drive(day_num=[1.5, 2.5])))
     store.append(frame(spark, drive(day_num=[1.7])))
-    before = store.version().folders
+    assert store.retired_folders() == []
     maintenance.compact(store)
-    replaced = [folder for label, folder in before.items() if label != "day=2"]
-    assert store.retired_folders() == sorted((store.root / folder).path for folder in replaced)
+    assert values(spark.read.parquet(*store.retired_folders()), "day_num") == [(1.5,), (1.7,)]
+    assert not any("_retired" in file for file in store.samples().inputFiles())
 
 
 def test_a_day_folder_is_ordered_by_vehicle_and_trip(spark, store):
@@ -115,7 +178,7 @@ def test_a_day_folder_is_ordered_by_vehicle_and_trip(spark, store):
 def test_merge_survives_a_stop_and_rewrites_only_the_days_it_changes(spark, store, tmp_path):
     history = drive(day_num=[1.5, 1.5, 2.5, 3.5], timestamp_ms=[0, 0, 1, None], speed_kmh=10)
     store.replace(frame(spark, history))
-    before = store.version().folders
+    before, untouched = values(store.read()), files_of(store, "day=2")
     keyless = maintenance.keyless_uploads_table(spark, str(tmp_path / "keyless"))
     uploads = frame(
         spark,
@@ -125,7 +188,7 @@ def test_merge_survives_a_stop_and_rewrites_only_the_days_it_changes(spark, stor
     )
     with failing_once("before", SampleStore), pytest.raises(InjectedFailure):
         maintenance.merge_uploads(uploads, store, keyless)
-    assert store.version().folders == before
+    assert values(store.read()) == before
 
     for action in ("inserted", "replaced"):
         maintenance.merge_uploads(uploads, store, keyless)
@@ -136,7 +199,23 @@ def test_merge_survives_a_stop_and_rewrites_only_the_days_it_changes(spark, stor
             (8.5, None, action),
         ]
     assert values(keyless.read(), "day_num") == [(9.5,)]
-    assert store.version().folders["day=2"] == before["day=2"]
+    assert files_of(store, "day=2") == untouched
+
+
+def test_the_newest_upload_wins_whatever_the_order_of_the_merges(spark, tmp_path):
+    speeds, results = {121: 20, 122: 30}, []
+    for nights in ((121, 122), (122, 121)):
+        store = SampleStore(spark, str(tmp_path / str(nights[0])))
+        store.replace(frame(spark, drive(day_num=[1.5], speed_kmh=10) + drive(2, day_num=[5.5])))
+        for night in nights:
+            correction = drive(day_num=[night - 0.5], speed_kmh=speeds[night])
+            with unreadable(store, 5):
+                merge(store, correction, night)
+            if night == nights[0]:
+                store.append(frame(spark, correction))
+                maintenance.compact(store)
+        results.append(values(store.samples(), "veh_id", "day_num", "speed_kmh"))
+    assert results == [[(1, 121.5, 30), (2, 5.5, None)]] * 2
 
 
 def test_a_second_backfill_leaves_the_same_content(spark, store, tmp_path):
@@ -158,3 +237,14 @@ def test_every_data_line_is_either_stored_or_quarantined(spark, store, tmp_path)
         maintenance.load_strictly(table, store, quarantine)
     assert values(store.read(), "file_name", "veh_id", "speed_kmh") == [("a.csv", 3, 5.0)]
     assert values(quarantine.read()) == [("a.csv", 3, "bad_id", lines[1])]
+
+
+def test_a_file_loaded_in_portions_or_again_after_compaction_is_stored_once(spark, store, tmp_path):
+    files = {"a.csv": [HEADER, *(sound_line(timestamp_ms=time) for time in range(5))]}
+    lines = frame(spark, file_lines(files), LINE_SCHEMA)
+    quarantine = maintenance.quarantine_table(spark, str(tmp_path / "quarantine"))
+    maintenance.load_strictly(lines.where("line_no <= 3"), store, quarantine)
+    for _ in range(2):
+        maintenance.load_strictly(lines, store, quarantine)
+        assert values(store.samples(), "timestamp_ms") == [(time,) for time in range(5)]
+        maintenance.compact(store)
