@@ -6,6 +6,10 @@ and lie as far apart as the vehicle really moved (after Newson and Krumm, 2009).
 before and after the stretch tie it to the rest of the route.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, islice
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +27,8 @@ from sensorlake.functions.geo import (
 )
 from sensorlake.functions.readings import plausible
 from sensorlake.operators.drives import follows_closely, gps_fixes
-from sensorlake.schema import DRIVE
-from sensorlake.session import checkpoint, ship_with_tasks
+from sensorlake.schema import DRIVE, SAMPLE_KEY
+from sensorlake.session import checkpoint, ship_with_tasks, shuffle_partitions
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
 
@@ -32,14 +36,16 @@ ship_with_tasks(__name__)
 
 RAW = ("latitude", "longitude")
 MATCHED = ("matched_latitude", "matched_longitude")
+_STRETCH = (*DRIVE, "stretch")
 
 # The spacing leaves room for at most some 600 road points in a block of about 100 m.
 _POINT_SPACING_M = 5.0
 _BLOCKS_PER_DEGREE = 1_000
 # Between matched positions further apart than this, the road can't be taken as straight.
 _LONGEST_TRACE_M = 80.0
-# Longer stretches are matched in pieces.
-_PIECE_FIXES = 2048
+# How often the search looks for steps that are decided. It affects memory, never the route.
+_FIXES_BETWEEN_LOOKS = 256
+_BATCH_ROWS = 10_000
 
 _GPS_ERROR_M = 8.0
 _STEP_ERROR_M = 3.0
@@ -87,10 +93,7 @@ def _stretches(fixes: Groups) -> DataFrame:
     return (
         fixes.where(F.col("unmatched") | F.col("prev.unmatched"))
         .with_running_totals(stretch=opens, fix_no=F.lit(1))
-        .with_columns(
-            piece=F.floor(F.col("fix_no") / _PIECE_FIXES),
-            driven_m=F.when(follows_closely(), metres_per_ms * ms_from_previous()),
-        )
+        .with_columns(driven_m=F.when(follows_closely(), metres_per_ms * ms_from_previous()))
         .rows()
     )
 
@@ -117,42 +120,77 @@ def _with_road_points(fixes: DataFrame, blocks: DataFrame, radius_m: float) -> D
     )
 
 
-def _viterbi(
-    fix_no: np.ndarray, driven_m: np.ndarray, seen: np.ndarray, road: np.ndarray
-) -> list[int]:
-    """The best option of each fix. Options are sorted by fix; positions are complex metres."""
-    steps = np.split(np.arange(len(fix_no)), np.flatnonzero(np.diff(fix_no)) + 1)
-    off_track = (np.abs(road - seen) / _GPS_ERROR_M) ** 2 / 2
-    cost, choices = off_track[steps[0]], []
-    for before, here in zip(steps, steps[1:]):
-        moved = driven_m[here[0]]
-        if np.isnan(moved) or fix_no[here[0]] - fix_no[before[0]] > 1:
-            moved = abs(seen[here[0]] - seen[before[0]])
-        detour = np.abs(np.abs(road[here, None] - road[before]) - moved)
-        total = cost + detour / (_STEP_ERROR_M + _STEP_ERROR_SHARE * moved)
-        choices.append(total.argmin(axis=1))
-        cost = total.min(axis=1) + off_track[here]
-    path = [cost.argmin()]
-    for choice in reversed(choices):
-        path.append(choice[path[-1]])
-    return [int(options[picked]) for options, picked in zip(steps, reversed(path))]
-
-
-def _best_options(stretches: pa.Array) -> pa.Array:
-    """For each list of options, the ones on the most likely route."""
-    options = stretches.flatten()
-    names = ("fix_no", "driven_m", *RAW, *MATCHED)
-    table = np.array([options.field(name).to_numpy(zero_copy_only=False) for name in names])
-    offsets = stretches.offsets.to_numpy() - stretches.offsets[0].as_py()
-    picked, ends = [], [0]
-    for start, end in zip(offsets, offsets[1:]):
-        fix_no, driven_m, lat, lon, road_lat, road_lon = table[:, start:end]
-        narrowing = np.cos(np.radians(lat[0]))
-        seen = METRES_PER_DEGREE * (lon * narrowing + 1j * lat)
-        road = METRES_PER_DEGREE * (road_lon * narrowing + 1j * road_lat)
-        picked.extend(start + index for index in _viterbi(fix_no, driven_m, seen, road))
-        ends.append(len(picked))
-    return pa.ListArray.from_arrays(ends, options.take(pa.array(picked, pa.int64())))
+class _Step(NamedTuple):
+    """A fix with the road points that it may lie on; positions are longitude + i latitude."""
+
+    stretch: tuple[int, int, int]
+    fix_no: int
+    timestamp_ms: float
+    driven_m: float | None
+    seen: complex
+    roads: np.ndarray
+
+
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[_Step]:
+    for batch in batches:
+        latitude, longitude = (field.to_numpy() for field in batch["roads"].flatten().flatten())
+        roads = np.split(longitude + 1j * latitude, np.cumsum(batch["roads"].value_lengths()))
+        for fix, own in zip(batch.drop_columns("roads").to_pylist(), roads):
+            stretch = tuple(fix[name] for name in _STRETCH)
+            seen = complex(fix["longitude"], fix["latitude"])
+            yield _Step(stretch, fix["fix_no"], fix["timestamp_ms"], fix["driven_m"], seen, own)
+
+
+def _metres(difference: np.ndarray | complex, near: complex) -> np.ndarray:
+    east = np.real(difference) * np.cos(np.radians(near.imag))
+    return METRES_PER_DEGREE * np.hypot(east, np.imag(difference))
+
+
+def _agreed(pending: list[tuple[_Step, np.ndarray]], ends: np.ndarray) -> list[tuple[_Step, int]]:
+    """The first steps, with their road points, on which the routes to all ``ends`` agree."""
+    agreed = []
+    for step, came_from in reversed(pending):
+        if len(ends) == 1:
+            agreed.append((step, ends[0]))
+        ends = np.unique(came_from[ends])
+    return agreed[::-1]
+
+
+def _viterbi(steps: Iterator[_Step]) -> Iterator[tuple[_Step, int]]:
+    """The most likely road point of each step of one stretch.
+
+    Steps are handed on as soon as no later fix can change them, so a stretch may be of any length.
+    """
+    pending: list[tuple[_Step, np.ndarray]] = []
+    before, cost, due = None, np.zeros(1), _FIXES_BETWEEN_LOOKS
+    for here in steps:
+        total = np.zeros((len(here.roads), 1))
+        if before is not None:
+            moved = here.driven_m
+            if moved is None or here.fix_no - before.fix_no > 1:
+                moved = _metres(here.seen - before.seen, here.seen)
+            detour = np.abs(_metres(here.roads[:, None] - before.roads, here.seen) - moved)
+            total = cost + detour / (_STEP_ERROR_M + _STEP_ERROR_SHARE * moved)
+        off_track = (_metres(here.roads - here.seen, here.seen) / _GPS_ERROR_M) ** 2 / 2
+        before, cost = here, total.min(axis=1) - total.min() + off_track
+        pending.append((here, total.argmin(axis=1)))
+        if len(pending) >= due:
+            agreed = _agreed(pending, np.arange(len(cost)))
+            yield from agreed
+            del pending[: len(agreed)]
+            due = 2 * len(pending) + _FIXES_BETWEEN_LOOKS
+    yield from _agreed(pending, cost.argmin(keepdims=True))
+
+
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matched position of every fix, for fixes that come sorted by stretch and time."""
+    placed = (
+        (*step.stretch[:2], step.timestamp_ms, step.roads[road].imag, step.roads[road].real)
+        for _, steps in groupby(_steps(batches), key=lambda step: step.stretch)
+        for step, road in _viterbi(steps)
+    )
+    while rows := list(islice(placed, _BATCH_ROWS)):
+        yield pa.record_batch(list(map(pa.array, zip(*rows))), [*SAMPLE_KEY, *MATCHED])
 
 
 def match_to_roads(samples: DataFrame, radius_m: float = 40.0) -> DataFrame:
@@ -162,25 +200,24 @@ def match_to_roads(samples: DataFrame, radius_m: float = 40.0) -> DataFrame:
     """
     fixes = _fixes(samples)
     stretches = checkpoint(_stretches(fixes))
-    piece = (*DRIVE, "stretch", "piece")
-    option = ("fix_no", *MATCHED, *RAW, "timestamp_ms", "driven_m")
-    unmatched = stretches.where("unmatched").select(*piece, *option)
-    closing = stretches.where(~F.col("unmatched")).select(*piece, *option)
+    step = (*_STRETCH, "fix_no", "timestamp_ms", "driven_m", *RAW)
+    unmatched = stretches.where("unmatched").select(*step, *MATCHED)
+    closing = stretches.where(~F.col("unmatched")).select(*step, *MATCHED)
     opening = stretches.where(~F.col("prev.unmatched")).select(
-        *piece, (F.col("fix_no") - 1).alias("fix_no"), "prev.*", "driven_m"
+        *_STRETCH, (F.col("fix_no") - 1).alias("fix_no"), "prev.*", "driven_m"
     )
-    options = (
+    placed = (
         _with_road_points(unmatched, _road_blocks(fixes), radius_m)
         .union(closing)
-        .union(opening.select(*piece, *option))
-        .groupBy(*piece)
-        .agg(F.sort_array(F.collect_list(F.struct(*option))).alias("options"))
+        .union(opening.select(*step, *MATCHED))
+        .groupBy(*step)
+        .agg(F.sort_array(F.collect_list(F.struct(*MATCHED))).alias("roads"))
+        .repartition(shuffle_partitions(samples.sparkSession), *_STRETCH)
+        .sortWithinPartitions(*_STRETCH, "fix_no")
+        .mapInArrow(_place, unmatched.select(*SAMPLE_KEY, *MATCHED).schema)
     )
-    best_options = F.arrow_udf(_best_options, options.schema["options"].dataType.simpleString())
-    placed = options.select(*DRIVE, F.inline_outer(best_options("options")))
-    fix = (*DRIVE, "timestamp_ms")
     return (
-        unmatched.select(*fix, *RAW)
-        .join(placed.select(*fix, *MATCHED), list(fix), "left")
+        unmatched.select(*SAMPLE_KEY, *RAW)
+        .join(placed, list(SAMPLE_KEY), "left")
         .withColumn("offset_m", 1000 * haversine_km(*RAW, *MATCHED))
     )

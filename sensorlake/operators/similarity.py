@@ -1,50 +1,52 @@
 """For every drive, a drive of another vehicle over nearly the same roads.
 
-A route is a set of map cells, and the search narrows down in three steps:
-
-1. Drives over exactly the same cells become one route. If two vehicles drove it, it is its own
-   match; otherwise it has a single ``owner`` and needs another route.
-2. MinHash buckets elect two spokesmen, and every member is checked against one of them. This
-   settles the popular roads without comparing their routes with one another.
-3. The routes still without a match are searched exactly, by prefix filtering (Bayardo et al.,
-   2007), so a drive ends without a match only if it has none.
+A route is a set of map cells. Drives over exactly the same cells become one route: if two vehicles
+drove it, it is its own match; otherwise it has a single ``owner`` and needs another route.
+
+MinHash bands put routes into buckets. Each bucket elects two spokesmen, and a route is checked
+against those that it meets most often, so the work is linear in the routes however crowded a town
+is. A few short bands settle the popular roads. The other routes then get many more bands, with
+longer ones among them, whose buckets stay small in a crowd. Every match is verified exactly.
 """
 
+import math
+import random
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.functions.geo import cell_code, valid_position
+from sensorlake.functions.geo import cell_code, tile_of, valid_position
 from sensorlake.functions.readings import present
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint
-from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
-from sensorlake.skew.neighbours import meet_other_owners
+from sensorlake.skew.ordering import first_rows
 
-# A route is named by the smallest drive that took it.
-_ROUTE = ("owner", "route", "cells", "outline")
+_HASHES = 96
+# For each search, how many bands it has of each length. At a similarity of 0.6, two routes share
+# a band of the second search's longest kind alone with a probability of 90 %.
+SEARCHES = ({3: 8}, {2: 4, 3: 16, 4: 32, 6: 48})
+_TUNED_FOR = 0.6
+# A route needs just one match, so each search tries only the spokesmen most like it.
+_FAVOURITES = 6
+# A candidate is verified unless its signature falls short by this many standard deviations.
+_DOUBT = 3.5
+# Cells are compared in lists, each of one square of the map with this many cells a side.
+_TILE_CELLS = 64
 
-_BANDS = 6
-_HASHES_PER_BAND = 3
-_SLACK = 1e-9
 
-
-def _cell_hash(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "cell")
+def _cell_hash(seed: int) -> str:
+    return f"xxhash64({seed}, cell)"
 
 
 def _drive_digests(visits: DataFrame) -> DataFrame:
-    """Per drive: its number of ``cells``, a 128-bit ``digest``, an ``outline`` and its buckets."""
-
-    def bucket(band: int) -> Column:
-        seeds = range(band * _HASHES_PER_BAND, (band + 1) * _HASHES_PER_BAND)
-        return F.xxhash64(*(F.min(_cell_hash(seed)) for seed in seeds))
-
+    """Per drive: its number of ``cells``, a 128-bit ``digest`` and a MinHash ``signature``."""
+    minima = ", ".join(f"hash(min({_cell_hash(seed)}))" for seed in range(_HASHES))
     return visits.groupBy("drive").agg(
         F.count("*").alias("cells"),
-        F.array(F.bit_xor(_cell_hash(-1)), F.bit_xor(_cell_hash(-2))).alias("digest"),
-        F.bit_xor(F.expr("shiftleft(1L, pmod(hash(cell), 64))")).alias("outline"),
-        F.array(*map(bucket, range(_BANDS))).alias("buckets"),
+        F.expr(f"array(bit_xor({_cell_hash(-1)}), bit_xor({_cell_hash(-2)}))").alias("digest"),
+        F.expr(f"array({minima})").alias("signature"),
     )
 
 
@@ -52,88 +54,96 @@ def _distinct_routes(drives: DataFrame) -> DataFrame:
     """One row per set of cells, with its smallest and ``last`` drive and its ``owner``, if any."""
     vehicle = F.col("route.veh_id")
     return (
-        drives.groupBy("digest", "cells", "outline", "buckets")
+        drives.groupBy("digest", "cells", "signature")
         .agg(F.min("drive").alias("route"), F.max("drive").alias("last"))
         .withColumn("owner", F.when(vehicle == F.col("last.veh_id"), vehicle))
     )
 
 
-def _promising(pairs: DataFrame, most_shared: Column, least: float) -> DataFrame:
-    """Those pairs of routes ``a`` and ``b`` that can be at ``least`` this similar.
-
-    Each cell flips one of the 64 bits of its route's outline. Two outlines thus differ in no more
-    bits than the routes differ in cells, which rules out most pairs unseen (Sandes et al., 2020).
-    """
-    both = F.col("a.cells") + F.col("b.cells")
-    differences = F.bit_count(F.col("a.outline").bitwiseXOR(F.col("b.outline")))
-    needed = least / (1 + least) * both - _SLACK
-    return pairs.where((most_shared >= needed) & (both - differences >= 2 * needed)).select(
-        "a.route", F.col("b.route").alias("match_route"), both.alias("both_cells")
+def _buckets(search: Mapping[int, int], least: float) -> Column:
+    """A route's bucket in each band. For a lower similarity than 0.6 the bands are shortened."""
+    chooser = random.Random(str(search))
+    shortening = math.log(_TUNED_FOR) / math.log(min(least, _TUNED_FOR))
+    bands = (
+        chooser.sample(range(_HASHES), max(1, math.floor(length * shortening)))
+        for length, count in search.items()
+        for _ in range(count)
     )
+    buckets = (f"xxhash64({', '.join(f'signature[{i}]' for i in band)})" for band in bands)
+    return F.expr(f"explode(array({', '.join(buckets)}))").alias("bucket")
 
 
-def _spokesman_candidates(routes: DataFrame, least: float) -> DataFrame:
-    """At most one candidate per route and band: a spokesman that another vehicle drove."""
-    members = routes.select(F.struct(*_ROUTE).alias("a"), F.explode("buckets").alias("bucket"))
-    first_is_own = F.col("first.owner") == F.col("a.owner")
-    pairs = (
-        Groups.of(members, ["bucket"])
-        .with_aggregates(first=F.min("a"), last=F.max("a"))
-        .with_columns(b=F.when(first_is_own, F.col("last")).otherwise(F.col("first")))
-        .where(F.col("a.owner").isNotNull() & ~F.col("a.owner").eqNullSafe(F.col("b.owner")))
-    )
-    return _promising(pairs.rows(), F.least("a.cells", "b.cells"), least)
+def spokesman_candidates(
+    seekers: DataFrame, routes: DataFrame, search: Mapping[int, int], least: float
+) -> DataFrame:
+    """For each seeker, the spokesmen of other vehicles that it meets in the most buckets.
 
+    A bucket's spokesmen are drawn by lot, and have different owners if the bucket has several.
+    """
+    member, bucket = F.struct("owner", "route").alias("member"), _buckets(search, least)
+    lot = F.struct(F.hash("bucket", "member.owner"), F.hash("bucket", "member"), "member")
+    spokesmen = (
+        routes.select(member, bucket)
+        .groupBy("bucket")
+        .agg(F.min(lot)["member"].alias("first"), F.max(lot)["member"].alias("second"))
+        .where(~F.col("first.owner").eqNullSafe(F.col("second.owner")))
+    )
+    meetings = (
+        lookup_join(seekers.select(member, bucket), spokesmen, ["bucket"])
+        .withColumn("spokesman", F.explode(F.array("first", "second")))
+        .where(~F.col("member.owner").eqNullSafe(F.col("spokesman.owner")))
+        .groupBy("member.route", F.col("spokesman.route").alias("match_route"))
+        .count()
+    )
+    return first_rows(meetings, ["route"], [F.desc("count"), "match_route"], _FAVOURITES, "place")
 
-def _prefix_candidates(route_cells: DataFrame, settled: DataFrame, least: float) -> DataFrame:
-    """Every route that may be at ``least`` this similar to one that is not yet settled.
 
-    With cells ordered from rare to common, two similar routes share one that comes early in both:
-    so early that the ``rest`` of the cells can still supply the overlap needed.
-    """
-    popularity = route_cells.groupBy("cell").agg(F.count("*").alias("popularity"))
-    prefixes = checkpoint(
-        Groups.of(lookup_join(route_cells, popularity, ["cell"]), ["route"])
-        .order_by("popularity", "cell")
-        .with_running_totals(place=F.lit(1))
-        .with_columns(rest=F.col("cells") - F.col("place") + 1)
-        .where(F.col("rest") >= least * F.col("cells") - _SLACK)
-        .rows()
-        .join(settled, "route", "left")
-        .select(*_ROUTE, "cell", "rest", F.isnull("similarity").alias("unsettled"))
+def _promising(candidates: DataFrame, routes: DataFrame, least: float) -> DataFrame:
+    """The candidates whose signatures agree enough, with the number of ``both_cells``."""
+    described = routes.select("route", "cells", "signature")
+    agreeing = F.size(F.array_remove(F.zip_with("signature", "other", lambda a, b: a == b), False))
+    needed = _HASHES * least - _DOUBT * math.sqrt(_HASHES * least * (1 - least))
+    return (
+        candidates.join(described.toDF("match_route", "other_cells", "other"), "match_route")
+        .join(described, "route")
+        .where(agreeing >= needed)
+        .select("route", "match_route", (F.col("cells") + F.col("other_cells")).alias("both_cells"))
     )
-    pairs = meet_other_owners(prefixes, "cell", owner="owner", seeking="unsettled")
-    return _promising(pairs, F.least("a.rest", "b.rest"), least)
 
 
-def _best_verified(candidates: DataFrame, route_cells: DataFrame, least: float) -> DataFrame:
-    """Each route's most similar candidate, if their exact Jaccard similarity reaches ``least``."""
-    cells = route_cells.select("route", "cell")
-    shared = F.count("*")
+def _verified(candidates: DataFrame, tiles: DataFrame, least: float) -> DataFrame:
+    """The candidates whose exact Jaccard ``similarity`` reaches ``least``, in both directions."""
+    shared = F.sum(F.size(F.array_intersect("tile_cells", "other_cells")))
+    both_ways = F.expr("stack(2, route, match_route, match_route, route) AS (route, match_route)")
     return (
-        candidates.distinct()
-        .join(cells, "route")
-        .join(cells.toDF("match_route", "cell"), ["match_route", "cell"], "left_semi")
+        candidates.join(tiles.toDF("match_route", "tile", "other_cells"), "match_route")
+        .join(tiles, ["route", "tile"])
         .groupBy("route", "match_route", "both_cells")
         .agg((shared / (F.col("both_cells") - shared)).alias("similarity"))
         .where(F.col("similarity") >= least)
-        .groupBy("route")
-        .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
-        .select("route", "best.match_route", "best.similarity")
+        .select(both_ways, "similarity")
     )
 
 
 def _route_matches(routes: DataFrame, visits: DataFrame, least: float) -> DataFrame:
-    """A ``match_route`` and its ``similarity`` for every route that has one."""
-    described = routes.select(*_ROUTE)
-    route_cells = checkpoint(visits.withColumnRenamed("drive", "route").join(described, "route"))
-    shared = routes.where(F.col("owner").isNull()).select(
+    """The most similar ``match_route`` found for every route that has one."""
+    tiles = checkpoint(
+        visits.groupBy(F.col("drive").alias("route"), tile_of("cell", _TILE_CELLS).alias("tile"))
+        .agg(F.collect_list("cell").alias("tile_cells"))
+    )
+    matches = routes.where(F.col("owner").isNull()).select(
         "route", F.col("route").alias("match_route"), F.lit(1.0).alias("similarity")
     )
-    elected = _best_verified(_spokesman_candidates(routes, least), route_cells, least)
-    settled = checkpoint(shared.unionByName(elected))
-    searched = _best_verified(_prefix_candidates(route_cells, settled, least), route_cells, least)
-    return settled.unionByName(searched)
+    for search in SEARCHES:
+        seekers = routes.join(matches, "route", "left_anti")
+        candidates = spokesman_candidates(seekers, routes, search, least)
+        matches = checkpoint(
+            matches.unionByName(_verified(_promising(candidates, routes, least), tiles, least))
+            .groupBy("route")
+            .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
+            .select("route", "best.match_route", "best.similarity")
+        )
+    return matches
 
 
 def similar_routes(
@@ -141,7 +151,8 @@ def similar_routes(
 ) -> DataFrame:
     """One row per drive over ``min_cells`` or more cells, with a match and their similarity.
 
-    A match is a candidate for pooling the two drives, or for comparing their vehicles fairly.
+    A match is a candidate for pooling the two drives, or for comparing their vehicles fairly. No
+    match is wrong, and all but a very few drives that have a match get one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")

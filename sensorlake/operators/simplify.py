@@ -1,69 +1,143 @@
-"""Thin GPS tracks for map display with the Douglas-Peucker method."""
+"""Thin GPS tracks for map display with the Douglas-Peucker method.
+
+The method splits a track at the fix farthest from the line between its ends, and goes on with both
+halves. A task does that for any track that it can hold. For a longer one, Spark finds the first
+splits by aggregation, with the same arithmetic, so the result doesn't depend on a track's length.
+"""
+
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import METRES_PER_DEGREE
+from sensorlake.functions.numeric import clamp
 from sensorlake.operators.drives import gps_fixes
-from sensorlake.session import ship_with_tasks
+from sensorlake.schema import DRIVE
+from sensorlake.session import checkpoint, checkpoint_and_measure, ship_with_tasks
+from sensorlake.skew.joins import lookup_join
 
 ship_with_tasks(__name__)
 
-# Longer tracks are thinned in pieces of this many fixes, each of which keeps its two ends.
-PIECE_FIXES = 8192
+TASK_FIXES = 2**18
+
 
+def _squared_distances(x: np.ndarray, y: np.ndarray, *fixes: np.ndarray) -> np.ndarray:
+    """For fixes given as indexes of point, start and end: from each point to its line segment."""
+    point, start, end = fixes
+    px, py, dx, dy = x[point] - x[start], y[point] - y[start], x[end] - x[start], y[end] - y[start]
+    length = dx * dx + dy * dy
+    along = np.divide(px * dx + py * dy, length, out=np.zeros_like(px), where=length > 0).clip(0, 1)
+    off_x, off_y = px - along * dx, py - along * dy
+    return off_x * off_x + off_y * off_y
 
-def _distance_to_segment(point: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Distances in a plane whose points are complex numbers."""
-    along = np.divide(point - start, end - start, out=np.zeros_like(point), where=end != start)
-    return np.abs(point - start - np.clip(along.real, 0, 1) * (end - start))
 
+def _squared_distance() -> Column:
+    """The same for the structs ``point``, ``start`` and ``end`` of a row."""
+    px, py, dx, dy = (F.col(to)[c] - F.col("start")[c] for to in ("point", "end") for c in "xy")
+    along = F.coalesce(clamp(F.try_divide(px * dx + py * dy, dx * dx + dy * dy), 0, 1), F.lit(0.0))
+    off_x, off_y = px - along * dx, py - along * dy
+    return off_x * off_x + off_y * off_y
 
-def _douglas_peucker(points: np.ndarray, offsets: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points to keep, for many tracks laid end to end and split at the same time."""
-    kept = np.zeros(len(points), dtype=bool)
+
+def _douglas_peucker(x: np.ndarray, y: np.ndarray, offsets: np.ndarray, limit: float) -> np.ndarray:
+    """Which fixes to keep, for many tracks laid end to end and split at the same time.
+
+    Of equally far fixes the one nearest the middle is taken, which keeps repeated laps cheap.
+    """
+    kept = np.zeros(len(x), dtype=bool)
     kept[offsets[:-1]] = kept[offsets[1:] - 1] = True
     undecided = np.flatnonzero(~kept)
     while len(undecided):
         anchors = np.flatnonzero(kept)
         segment = np.searchsorted(anchors, undecided)
-        start, end = points[anchors[segment - 1]], points[anchors[segment]]
-        distance = _distance_to_segment(points[undecided], start, end)
+        start, end = anchors[segment - 1], anchors[segment]
+        distance = _squared_distances(x, y, undecided, start, end)
         worst = np.zeros(len(anchors))
         np.maximum.at(worst, segment, distance)
-        too_coarse = worst[segment] > tolerance
+        too_coarse = worst[segment] > limit
         farthest = np.flatnonzero(too_coarse & (distance == worst[segment]))
+        off_centre = np.abs(2 * undecided - start - end)[farthest]
+        farthest = farthest[np.argsort(off_centre, kind="stable")]
         _, one_per_segment = np.unique(segment[farthest], return_index=True)
         kept[undecided[farthest[one_per_segment]]] = True
         undecided = undecided[too_coarse & ~kept[undecided]]
     return kept
 
 
-def route_simplify(samples: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
+def _split_until_short(points: DataFrame, limit: float, task_fixes: int) -> DataFrame:
+    """Give each point the ``start`` and ``end`` of a segment of ``task_fixes`` at most.
+
+    A point belongs to the segment that it starts, not to the one that it ends.
+    """
+    segment = [*DRIVE, "start", "end"]
+    here, first, last, split = (F.col(f"{c}.fix_no") for c in ("point", "start", "end", "split"))
+    ends = points.groupBy(*DRIVE).agg(F.min("point").alias("start"), F.max("point").alias("end"))
+    points = lookup_join(points, ends, DRIVE)
+    is_long = last - first >= task_fixes
+    finished = []
+    while True:
+        points, any_long = checkpoint_and_measure(points, F.bool_or(is_long))
+        finished.append(points.where(~is_long))
+        if not any_long:
+            return reduce(DataFrame.unionByName, finished)
+        priority = F.struct(_squared_distance(), -F.abs(2 * here - first - last), -here)
+        splits = (
+            points.where(is_long & (_squared_distance() > limit))
+            .groupBy(*DRIVE, first.alias("first"))
+            .agg(F.max_by("point", priority).alias("split"))
+        )
+        judged = points.where(is_long).withColumn("first", first)
+        judged = lookup_join(judged, splits, [*DRIVE, "first"], "left")
+        finished.append(judged.where(split.isNull() & (here == first)).select(*segment, "point"))
+        points = judged.where(split.isNotNull()).select(
+            *DRIVE,
+            F.when(here >= split, F.col("split")).otherwise(F.col("start")).alias("start"),
+            F.when(here < split, F.col("split")).otherwise(F.col("end")).alias("end"),
+            "point",
+        )
+
+
+def route_simplify(
+    samples: DataFrame, tolerance_m: float = 10.0, task_fixes: int = TASK_FIXES
+) -> DataFrame:
     """The times of the fixes that trace each drive to within ``tolerance_m``.
 
     Distances are measured in a plane that is true to scale at the drive's first latitude.
     """
+    limit = tolerance_m**2
 
     @F.arrow_udf("array<double>")
     def kept_times(tracks: pa.Array) -> pa.Array:
         offsets = tracks.offsets.to_numpy() - tracks.offsets[0].as_py()
-        time, x, y = (field.to_numpy() for field in tracks.flatten().flatten())
-        kept = np.flatnonzero(_douglas_peucker(x + 1j * y, offsets, tolerance_m))
+        _, time, x, y = (field.to_numpy() for field in tracks.flatten().flatten())
+        kept = np.flatnonzero(_douglas_peucker(x, y, offsets, limit))
         return pa.ListArray.from_arrays(np.searchsorted(kept, offsets).astype("int32"), time[kept])
 
     x = F.col("longitude") * METRES_PER_DEGREE * F.cos(F.radians("first_latitude"))
     y = F.col("latitude") * METRES_PER_DEGREE
-    track = F.sort_array(F.collect_list(F.struct("timestamp_ms", x.alias("x"), y.alias("y"))))
-    pieces_in_order = F.sort_array(F.collect_list(F.struct("piece", "kept_ms")))
-    return (
+    drives = (
         gps_fixes(samples)
         .with_running_totals(fix_no=F.lit(1))
         .with_aggregates(first_latitude=F.min_by("latitude", "timestamp_ms"))
-        .with_columns(piece=F.ceil(F.col("fix_no") / PIECE_FIXES))
-        .collapse("piece", fixes=F.count("*"), track=track)
-        .with_columns(kept_ms=kept_times("track"))
-        .agg(fixes=F.sum("fixes"), kept_ms=F.flatten(pieces_in_order.kept_ms))
+        .with_columns(point=F.struct("fix_no", "timestamp_ms", x.alias("x"), y.alias("y")))
+    )
+    track = F.sort_array(F.collect_list("point"))
+    thinned = drives.ordinary.groupBy(*DRIVE).agg(
+        F.count("*").alias("fixes"), kept_times(track).alias("kept_ms")
+    )
+    if drives.hot is None:
+        return thinned
+    long_drives = (
+        _split_until_short(checkpoint(drives.hot.select(*DRIVE, "point")), limit, task_fixes)
+        .groupBy(*DRIVE, "start", "end")
+        .agg(kept_times(F.array_append(track, F.col("end"))).alias("kept_ms"))
+        .groupBy(*DRIVE)
+        .agg(
+            F.max("end.fix_no").alias("fixes"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_list("kept_ms")))).alias("kept_ms"),
+        )
     )
+    return thinned.unionByName(long_drives)

@@ -1,6 +1,7 @@
 """Route thinning, route similarity, encounters and map matching."""
 
 import math
+import random
 import statistics
 from collections import defaultdict
 from itertools import pairwise
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.models.map_matching import MATCHED, match_to_roads
-from sensorlake.operators import simplify
+from sensorlake.operators import similarity, simplify
 from sensorlake.operators.encounters import vehicle_encounters
 from sensorlake.operators.similarity import similar_routes
 from sensorlake.plans import places
+from sensorlake.session import checkpoint
 from sensorlake.sources.tables import read_history
-from tests.support import drive, frame, haversine_m, values, view_rows
+from tests.support import AS_IF_LARGE, drive, frame, haversine_m, settings, values, view_rows
 
 METRE = 1 / 111_195
 
@@ -56,8 +58,24 @@ def test_thinned_routes_stay_within_ten_metres(spark, any_dir):
     assert_thinned(values(places.route_simplify(spark, any_dir)), view_rows("FROM fixes", any_dir))
 
 
-def test_a_track_longer_than_a_piece_is_thinned_whole(spark, either_plan):
-    steps = range(2 * simplify.PIECE_FIXES + 1)
+def test_a_long_straight_drive_keeps_only_its_ends(spark, either_plan):
+    rows = drive(latitude=40.0, longitude=[5 + 12 * METRE * i for i in range(30_000)])
+    result = simplify.route_simplify(frame(spark, rows), task_fixes=1000)
+    assert values(result) == [(1, 1, 30_000, [0, 29_999_000])]
+
+
+def test_splitting_by_aggregation_keeps_the_fixes_that_one_task_keeps(spark):
+    rng = random.Random(1)
+    lap = [(40 + 90 * METRE * rng.random(), 5 + 90 * METRE * rng.random()) for _ in range(25)]
+    latitudes, longitudes = map(list, zip(*lap * 5, *[lap[0]] * 150))
+    samples = frame(spark, drive(latitude=latitudes, longitude=longitudes))
+    in_one_task = values(simplify.route_simplify(samples))
+    with settings(spark, AS_IF_LARGE):
+        assert values(simplify.route_simplify(samples, task_fixes=50)) == in_one_task
+
+
+def test_a_long_winding_track_is_thinned_whole(spark, either_plan):
+    steps = range(16_385)
     rows = drive(
         latitude=[40 + 300 * METRE * math.sin(i / 90) for i in steps],
         longitude=[5 + 12 * METRE * i for i in steps],
@@ -76,13 +94,13 @@ def test_every_drive_with_a_similar_route_gets_a_right_match(spark, any_dir):
     result = values(places.similar_routes(spark, any_dir))
     assert [row[:3] for row in result] == sorted((*key, len(r)) for key, r in routes.items())
     assert any(row[-1] for row in result)
-    for veh_id, trip, _, *match, similarity in result:
+    for veh_id, trip, _, *match, score in result:
         own = routes[veh_id, trip]
         scores = {k: len(own & r) / len(own | r) for k, r in routes.items() if k[0] != veh_id}
         if max(scores.values()) < 0.6:
-            assert [*match, similarity] == [None] * 3
+            assert [*match, score] == [None] * 3
         else:
-            assert scores[tuple(match)] == similarity >= 0.6
+            assert scores[tuple(match)] == score >= 0.6
 
 
 def test_a_route_shared_by_thousands_of_drives_and_one_other_vehicle(spark, either_plan):
@@ -104,6 +122,39 @@ def test_variants_of_one_vehicles_route_match_only_another_vehicle(spark, either
     assert values(matches.count()) == [(1, None, None, 200), (1, 2, 0.6, 200), (2, 1, 0.6, 1)]
 
 
+def town(pairs):
+    """Routes of 150 cells along a few streets, each with a twin whose similarity is just 0.6."""
+    rng, rows = random.Random(pairs), []
+    for number in range(pairs):
+        y, x, cells = 10 * rng.randrange(7), 10 * rng.randrange(7), {}
+        while len(cells) < 187:
+            dy, dx = rng.choice([(0, 1), (0, -1), (1, 0), (-1, 0)])
+            for _ in range(10):
+                y, x = (y + dy) % 70, (x + dx) % 70
+                cells[10.001 + y / 500, 20.001 + x / 500] = True
+        for twin, route in enumerate((list(cells)[:150], list(cells)[37:187])):
+            latitudes, longitudes = map(list, zip(*route))
+            rows += drive(2 * number + twin, latitude=latitudes, longitude=longitudes)
+    return rows
+
+
+def test_candidates_grow_with_the_drives_of_a_town_and_marginal_twins_are_found(spark, monkeypatch):
+    propose, counts = similarity.spokesman_candidates, []
+
+    def counted(*arguments):
+        candidates = checkpoint(propose(*arguments))
+        counts[-1] += candidates.count()
+        return candidates
+
+    monkeypatch.setattr(similarity, "spokesman_candidates", counted)
+    for pairs in (400, 800):
+        counts.append(0)
+        found = similar_routes(frame(spark, town(pairs))).toArrow()["similarity"].to_pylist()
+        assert min(filter(None, found)) >= 0.6
+        assert found.count(None) <= 0.03 * len(found)
+    assert counts[1] < 2.5 * counts[0]
+
+
 @pytest.mark.parametrize(
     ("here", "there", "apart_ms", "meet"),
     [
@@ -162,3 +213,20 @@ def test_map_matching_does_not_hop_to_a_nearer_parallel_road(spark):
     rows = along(south, 1) + along(north, 2) + along(stray, 3, matched_latitude=gap) + off_map
     placed = values(match_to_roads(frame(spark, rows)), "trip", "matched_latitude")
     assert placed == [(3, south)] * 5 + [(4, None)]
+
+
+def test_a_stray_fix_stays_on_its_road_however_long_the_stretch(spark):
+    south, north = 1.0, 1 + 30 * METRE
+
+    def along(trip, latitudes, matched):
+        eastwards = [1 + 10 * METRE * i for i in range(len(latitudes))]
+        road = {"matched_latitude": matched, "matched_longitude": eastwards}
+        return drive(trip=trip, latitude=latitudes, longitude=eastwards, speed_kmh=36.0, **road)
+
+    lengths = (256, 257, 1001, 2048, 2049)
+    rows = along(1, [south] * 2100, south) + along(2, [north] * 2100, north)
+    for length in lengths:
+        rows += along(length, [south] * (length - 1) + [south + 19 * METRE], None)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}):
+        placed = match_to_roads(frame(spark, rows)).groupBy("matched_latitude").count()
+        assert values(placed) == [(south, sum(lengths))]
