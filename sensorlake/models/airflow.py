@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH
 from sensorlake.functions.numeric import clamp
 from sensorlake.functions.readings import above, at_least, non_negative, plausible, present
-from sensorlake.models.linear import fit_least_squares
+from sensorlake.models.linear import fit_robustly
 from sensorlake.skew.joins import lookup_join
 
 # A vehicle's own scale counts as much as the fleet's once it has drawn this many grams of air.
 _PRIOR_AIR_G = 200.0
+# No engine draws this many times the fleet's air for the same work; a wild reading counts as that.
+_MAX_SCALE = 4
 
 
 def _with_air_flow(samples: DataFrame) -> DataFrame:
@@ -28,9 +30,10 @@ def impute_air_flow(history: DataFrame, uploads: DataFrame) -> DataFrame:
     motion = (F.lit(1.0), rpm, speed, rpm * speed, speed * plausible("gradient", -1, 1))
     terms = [work, *(F.when(work.isNull(), term) for term in motion)]
     examples = _with_air_flow(history)
-    fleet_line = F.greatest(fit_least_squares(examples, F.col("maf_g_sec"), terms), F.lit(0.0))
+    fleet_line = F.greatest(fit_robustly(examples, F.col("maf_g_sec"), terms), F.lit(0.0))
 
-    scale = (F.sum("maf_g_sec") + _PRIOR_AIR_G) / (F.sum(fleet_line) + _PRIOR_AIR_G)
+    credible = F.least(F.col("maf_g_sec"), _MAX_SCALE * (fleet_line + 1))
+    scale = (F.sum(credible) + _PRIOR_AIR_G) / (F.sum(fleet_line) + _PRIOR_AIR_G)
     scales = examples.groupBy("veh_id").agg(F.round(scale, 6).alias("scale"))
     running = uploads.where(above("engine_rpm", 0)).select(
         "file_name",

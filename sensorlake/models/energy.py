@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.engine import MAX_PLAUSIBLE_KMH
 from sensorlake.functions.readings import at_least, finite, plausible
-from sensorlake.models.linear import fit_least_squares
+from sensorlake.models.linear import fit_robustly
 from sensorlake.operators.cleaning import is_clean
 
 
@@ -31,7 +31,7 @@ def predict_energy(history: DataFrame, uploads: DataFrame) -> DataFrame:
     that cleaning drops for lacking energy get a prediction too.
     """
     energy = finite("energy_consumption")
-    predicted = fit_least_squares(history.where(is_clean()), energy, _power_terms())
+    predicted = fit_robustly(history.where(is_clean()), energy, _power_terms())
     return uploads.where(at_least("speed_kmh", 0)).select(
         "file_name", "line_no", energy.alias("actual"), predicted.alias("predicted")
     )

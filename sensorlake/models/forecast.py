@@ -3,10 +3,10 @@
 Vehicles drive on some days only, and go in and out of service. As usual for intermittent demand,
 the forecast is therefore a product: the chance of driving on a day, times the vehicle's mean litres
 per day driven. How that chance follows from recent activity and from the vehicle's habit on the
-weekday is learnt across the fleet, by forecasting each of the last weeks from the time before it.
+weekday is learnt across the fleet, by forecasting every week of the history from those before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.clock import WEEK_DAYS, day_no
@@ -14,29 +14,24 @@ from sensorlake.functions.engine import estimated_fuel_l
 from sensorlake.functions.numeric import clamp
 from sensorlake.functions.readings import present
 from sensorlake.models.linear import fit_least_squares
-from sensorlake.session import checkpoint
+from sensorlake.session import checkpoint, checkpoint_and_measure
 
-_TRAINING_WEEKS = 6
-# A real day has at least this share of the vehicles that drove on the busiest one.
-_MIN_DAY_SHARE = 0.05
 
-
-def _daily_fuel(samples: DataFrame) -> DataFrame:
-    """Estimated litres per vehicle and day driven."""
-    return checkpoint(
+def _daily_fuel(samples: DataFrame, as_of_day: int | None) -> tuple[DataFrame, int]:
+    """Estimated litres per vehicle and day driven, and the day on which the history ends."""
+    daily, last_day = checkpoint_and_measure(
         samples.withColumn("day_no", day_no())
         .where(present("veh_id", "day_no"))
         .groupBy("veh_id", "day_no")
-        .agg(F.coalesce(estimated_fuel_l(), F.lit(0.0)).alias("fuel_l"))
+        .agg(F.coalesce(estimated_fuel_l(), F.lit(0.0)).alias("fuel_l")),
+        F.max("day_no"),
     )
+    return daily, (last_day or 0) if as_of_day is None else as_of_day
 
 
-def _last_day(daily: DataFrame) -> int:
-    """Where the history ends. A few loggers whose clocks run ahead don't move that day."""
-    vehicles = daily.groupBy("day_no").count()
-    on_busiest_day = vehicles.agg(F.max("count")).scalar()
-    real_days = vehicles.where(F.col("count") >= _MIN_DAY_SHARE * on_busiest_day)
-    return real_days.agg(F.max("day_no")).first()[0] or 0
+def _age(last_day: int) -> Column:
+    """Days before the last; a double, which no garbled day can overflow."""
+    return float(last_day) - F.col("day_no")
 
 
 def _fading(age: Column, half_life_days: int) -> Column:
@@ -58,9 +53,14 @@ def _outlooks(daily: DataFrame, last_day: int) -> DataFrame:
             F.count_if(age == -days).alias("drove"),
         )
 
+    # The coming week and every week in which the fleet drove, which the calendar bounds.
+    weeks_back = F.greatest(F.floor(_age(last_day) / WEEK_DAYS) + 1, F.lit(0))
+    weeks = daily.agg(F.array_union(F.collect_set(weeks_back), F.lit([0]))).scalar()
     return (
-        daily.withColumn("weeks_back", F.explode(F.lit(list(range(_TRAINING_WEEKS + 1)))))
-        .withColumn("age", last_day - F.col("day_no") - WEEK_DAYS * F.col("weeks_back"))
+        daily.withColumn("weeks", weeks)
+        .withColumn("weeks_back", F.explode("weeks"))
+        .withColumn("age", _age(last_day) - float(WEEK_DAYS) * F.col("weeks_back"))
+        .where(age >= -WEEK_DAYS)
         .groupBy("veh_id", "weeks_back")
         .agg(
             F.avg(F.when(age >= 0, F.col("fuel_l"))).alias("litres_per_day"),
@@ -84,42 +84,42 @@ def _week_after(daily: DataFrame, last_day: int) -> DataFrame:
         [F.col(name) for name in ("habit", "last_days", "last_weeks", "freshness")],
     )
     chance = clamp(F.col("habit") + departure, 0.0, 1.0)
+    week = Window.partitionBy("veh_id")
+    # The mode of a binomial distribution, shared among the days in proportion to their chances.
+    likely_days = F.least(F.floor((WEEK_DAYS + 1) * F.avg(chance).over(week)), F.lit(WEEK_DAYS))
+    likely_share = F.coalesce(F.try_divide(likely_days, F.sum(chance).over(week)), F.lit(0.0))
     return outlooks.where(F.col("weeks_back") == 0).select(
         "veh_id",
         (last_day + F.col("days_ahead").cast("bigint")).alias("day_no"),
         "days_ahead",
         chance.alias("driving_chance"),
         (chance * F.col("litres_per_day")).alias("forecast_l"),
+        (chance * F.col("litres_per_day") * likely_share).alias("likely_l"),
     )
 
 
-def fuel_demand_forecast(samples: DataFrame) -> DataFrame:
-    """Litres expected for each vehicle on each of the seven days after the history ends."""
-    daily = _daily_fuel(samples)
-    return _week_after(daily, _last_day(daily))
-
-
-def fuel_forecast_backtest(samples: DataFrame) -> DataFrame:
-    """Each vehicle's last week, forecast without it, beside its real use and the week before.
+def fuel_demand_forecast(samples: DataFrame, as_of_day: int | None = None) -> DataFrame:
+    """Each vehicle's litres on each of the seven days after ``as_of_day``.
 
+    That is by default the last day of the history; name it if a logger's clock may run ahead.
     ``forecast_l`` is the expected use, which adds up to the fleet's demand. ``likely_l`` is the use
     on the most likely number of driving days: nearer for a single vehicle, but too low in sum.
     """
-    daily = _daily_fuel(samples)
-    last_day = _last_day(daily)
-    weeks_ago = F.floor((last_day - F.col("day_no")) / WEEK_DAYS)
+    daily, last_day = _daily_fuel(samples, as_of_day)
+    return _week_after(daily, last_day)
+
+
+def fuel_forecast_backtest(samples: DataFrame, as_of_day: int | None = None) -> DataFrame:
+    """Each vehicle's last week, forecast without it, beside its real use and the week before."""
+    daily, last_day = _daily_fuel(samples, as_of_day)
+    weeks_ago = F.floor(_age(last_day) / WEEK_DAYS)
     used = daily.groupBy("veh_id").agg(
         F.sum(F.when(weeks_ago == 0, F.col("fuel_l")).otherwise(0.0)).alias("actual_l"),
         F.sum(F.when(weeks_ago == 1, F.col("fuel_l")).otherwise(0.0)).alias("week_before_l"),
     )
-    likely_days = F.least(F.floor((WEEK_DAYS + 1) * F.avg("driving_chance")), F.lit(WEEK_DAYS))
-    litres_per_day = F.try_divide(F.sum("forecast_l"), F.sum("driving_chance"))
     return (
         _week_after(daily, last_day - WEEK_DAYS)
         .groupBy("veh_id")
-        .agg(
-            F.sum("forecast_l").alias("forecast_l"),
-            F.coalesce(likely_days * litres_per_day, F.lit(0.0)).alias("likely_l"),
-        )
+        .agg(F.sum("forecast_l").alias("forecast_l"), F.sum("likely_l").alias("likely_l"))
         .join(used, "veh_id")
     )

@@ -29,6 +29,9 @@ _MIN_PROMINENCE = 0.6
 _IN_GEAR_TOLERANCE = 0.08
 # Shifting up is an option if the engine would still turn at least this fast.
 _MIN_PULLING_RPM = 1500.0
+# The longest gear seen is taken for the top gear if so many were seen, and it is long enough.
+_FULL_GEARBOX = 4
+_MAX_TOP_RATIO = 40.0
 
 
 def _under_way(samples: DataFrame) -> DataFrame:
@@ -81,7 +84,8 @@ def label_gears(samples: DataFrame, threshold: float = HIGH_RPM) -> DataFrame:
     """Every sample taken under way with its ``gear``, null between gears, and its ``shifting``.
 
     ``shifting`` is ``normal`` up to ``threshold`` rpm. Above, it is ``late_shift`` if a longer gear
-    would have pulled, ``necessary`` if none would, and ``out_of_gear`` if the gear is unknown.
+    would have pulled, ``necessary`` if none would, and ``out_of_gear`` if the gear is unknown. In
+    the longest gear of a gearbox that was only partly seen, it is ``top_gear_unknown``.
     """
     gearboxes = (
         gear_ratios(samples)
@@ -92,10 +96,12 @@ def label_gears(samples: DataFrame, threshold: float = HIGH_RPM) -> DataFrame:
     least = F.array_min("mismatches")
     gear = F.when(least <= _IN_GEAR_TOLERANCE, F.array_position("mismatches", least).cast("int"))
     rpm_one_up = F.get("gearbox", "gear") * F.col("speed_kmh")
+    fully_seen = (F.size("gearbox") >= _FULL_GEARBOX) & (F.array_min("gearbox") <= _MAX_TOP_RATIO)
     shifting = (
         F.when(F.col("engine_rpm") <= threshold, "normal")
         .when(F.col("gear").isNull(), "out_of_gear")
         .when(rpm_one_up >= _MIN_PULLING_RPM, "late_shift")
+        .when(rpm_one_up.isNull() & ~fully_seen, "top_gear_unknown")
         .otherwise("necessary")
     )
     return (

@@ -1,6 +1,8 @@
 """Linear models fitted by MLlib and handed back as plain column expressions."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
@@ -16,6 +18,11 @@ _TINY_PENALTY = 1e-8
 # Coefficients are cut to digits that don't depend on the order in which tasks finished.
 _COEFFICIENT_FORMAT = ".6e"
 
+_REWEIGHTINGS = 2
+# A miss of this many usual sizes halves a row's weight.
+_TOLERATED_SIZES = 2
+_MAX_EXPONENT = 1000
+
 
 def _linear_score(
     estimator: Estimator, rows: DataFrame, label: Column, terms: Sequence[Column]
@@ -37,6 +44,29 @@ def fit_least_squares(rows: DataFrame, label: Column, terms: Sequence[Column]) -
     return _linear_score(GeneralizedLinearRegression(regParam=_TINY_PENALTY), rows, label, terms)
 
 
+def _usual_size(rows: DataFrame, value: Column) -> float:
+    """The power of two that nine in ten non-zero values stay below, whatever their order."""
+    size = F.least(F.floor(F.log2(F.abs(value))), F.lit(_MAX_EXPONENT)).alias("exponent")
+    counts = sorted(rows.where(value != 0).groupBy(size).count().collect())
+    totals = list(accumulate(count for _, count in counts))
+    return 2.0 ** (counts[bisect_left(totals, 0.9 * totals[-1])].exponent + 1) if counts else 1.0
+
+
+def fit_robustly(rows: DataFrame, label: Column, terms: Sequence[Column]) -> Column:
+    """Like ``fit_least_squares``, but a few wild labels cannot move the prediction.
+
+    All rows are reweighted by how far they miss the fit before, starting from a prediction of 0.
+    The weights are those of the Cauchy loss, under which a row's pull fades as its miss grows.
+    """
+    estimator = GeneralizedLinearRegression(regParam=_TINY_PENALTY, weightCol="weight")
+    prediction = F.lit(0.0)
+    for _ in range(_REWEIGHTINGS):
+        miss = (label - prediction) / (_TOLERATED_SIZES * _usual_size(rows, label - prediction))
+        weighted = rows.withColumn("weight", 1 / (1 + miss * miss))
+        prediction = _linear_score(estimator, weighted, label, terms)
+    return prediction
+
+
 def fit_probability(rows: DataFrame, label: Column, terms: Sequence[Column]) -> Column:
     """The probability of the boolean ``label``, by logistic regression on ``rows``."""
     estimator = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)

@@ -67,6 +67,18 @@ def test_air_flow_is_filled_everywhere_without_using_fuel_readings(spark, any_di
     )
 
 
+def test_wild_labels_in_the_history_do_not_spoil_the_predictions(spark, fleet_dir):
+    history, uploads = read_history(spark, fleet_dir), read_uploads(spark, fleet_dir)
+    # Made-up sentinels, in one row of thirty.
+    wild = F.when(F.col("trip") % 2 == 0, 65_535.0).otherwise(1e300)
+    garbled = history.where(F.hash("timestamp_ms") % 30 == 0)
+    spoilt = history.union(garbled.withColumns({"energy_consumption": wild, "maf_g_sec": wild}))
+    energies = energy.predict_energy(spoilt, uploads).toPandas()
+    assert error_against_mean(energies.actual, energies.predicted, energies.actual.mean()) < 0.2
+    flows = airflow.impute_air_flow(spoilt, uploads).toPandas()
+    assert error_against_mean(flows.measured, flows.predicted, flows.measured.mean()) < 0.3
+
+
 def test_outlier_scores_equal_the_mahalanobis_distance(spark, fleet_dir):
     readings = "speed_kmh, engine_rpm, maf_g_sec"
     running = "WHERE engine_rpm > 0 AND speed_kmh >= 0 AND maf_g_sec >= 0"
@@ -161,17 +173,26 @@ def test_gear_ratios_are_recovered_per_vehicle(spark):
 
 def test_high_rpm_is_a_late_shift_only_below_the_top_gear(spark, either_plan):
     probes = drive(trip=2, speed_kmh=[40, 60, 140, 90], engine_rpm=[2800, 4200, 4200, 4200])
-    rows = in_gears(1, [120.0, 70.0, 30.0], random.Random(4)) + probes
+    rows = in_gears(1, [120.0, 70.0, 54.0, 39.0, 30.0], random.Random(4)) + probes
     labelled = gears.label_gears(frame(spark, rows))
     assert labelled.count() == len(rows)
     assert values(labelled.where("trip = 2"), "timestamp_ms", "gear", "shifting") == [
         (0, 2, "normal"),
         (1000, 2, "late_shift"),
-        (2000, 3, "necessary"),
+        (2000, 5, "necessary"),
         (3000, None, "out_of_gear"),
     ]
 
 
+def test_high_rpm_is_not_called_necessary_in_a_partly_seen_gearbox(spark):
+    rng, rows = random.Random(5), []
+    for veh_id, box in enumerate(([120.0, 70.0, 30.0], [160.0, 110.0, 80.0, 60.0])):
+        rows += in_gears(veh_id, box, rng)
+        rows += drive(veh_id, trip=2, speed_kmh=[4200 / box[-1]], engine_rpm=4200)
+    labelled = gears.label_gears(frame(spark, rows)).where("trip = 2")
+    assert values(labelled, "shifting") == [("top_gear_unknown",)] * 2
+
+
 def burning(veh_id, litres_by_day):
     air = [litres * 14.7 * 740 for litres in litres_by_day.values()]
     return drive(veh_id, day_num=[day + 0.5 for day in litres_by_day], maf_g_sec=air)
@@ -192,18 +213,39 @@ def test_forecast_continues_a_weekly_pattern(spark):
     )
 
 
-def test_a_broken_clock_does_not_move_the_forecast_week(spark):
+def test_the_forecast_follows_the_last_day_however_few_vehicles_drove(spark):
+    rows = [row for veh_id in range(100) for row in burning(veh_id, {5: 1.0})]
+    daily = dict.fromkeys(range(6, 46), 1.0)
+    rows += [row for veh_id in range(4) for row in burning(veh_id, daily)]
+    result = forecast.fuel_demand_forecast(frame(spark, rows))
+    assert values(result.select("day_no").distinct()) == [(day,) for day in range(46, 53)]
+
+
+def test_the_oldest_weeks_take_part_in_the_training(spark):
+    def chances(early_days):
+        rows = burning(1, dict.fromkeys(range(0, 140, 3), 1.0)) + burning(2, early_days)
+        result = forecast.fuel_demand_forecast(frame(spark, rows))
+        return [chance for (chance,) in values(result.where("veh_id = 1"), "driving_chance")]
+
+    # Both histories look the same from any later week: they differ only in what followed what.
+    steady, fickle = (dict.fromkeys(days, 1.0) for days in ((0, 1, 8, 16, 23), (0, 1, 9, 15, 23)))
+    assert chances(steady) != pytest.approx(chances(fickle), abs=1e-3)
+
+
+def test_a_broken_clock_does_not_move_a_named_forecast_week(spark):
     fleet = [row for veh_id in range(30) for row in burning(veh_id, {8: 1.0, 9: 1.0})]
-    result = forecast.fuel_demand_forecast(frame(spark, fleet + burning(0, {400: 1.0})))
+    result = forecast.fuel_demand_forecast(frame(spark, fleet + burning(0, {400: 1.0})), 9)
     assert values(result.select("day_no").distinct()) == [(day,) for day in range(10, 17)]
 
 
-def test_forecast_beats_repeating_last_week(spark, data_root):
+def test_forecast_beats_repeating_last_week_and_saying_zero(spark, data_root):
     week = predictions.fuel_forecast_backtest(spark, str(data_root / "sf0.1")).toPandas()
     misses = week[["forecast_l", "likely_l", "week_before_l"]].sub(week.actual_l, axis=0)
     absolute, squared = misses.abs().mean(), (misses**2).mean() ** 0.5
     assert absolute.likely_l < 0.95 * absolute.week_before_l
     assert squared.forecast_l < 0.95 * squared.week_before_l
+    assert absolute.likely_l < week.actual_l.mean()
+    assert squared.forecast_l < (week.actual_l**2).mean() ** 0.5
     assert week.forecast_l.sum() == pytest.approx(week.actual_l.sum(), rel=0.1)
 
 
