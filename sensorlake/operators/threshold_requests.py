@@ -1,12 +1,14 @@
 """Answer all calls for the reports that take a threshold, each by its own parameters.
 
-The samples are never paired with single calls. They are totalled once per distinct threshold,
-each distinct question is answered once, and only the finished answers are handed out to the calls.
+The samples are never paired with calls, thresholds or day ranges. A group's totals change only at
+the thresholds that its own readings straddle, so they are computed once per *span* of thresholds.
+Spans and day ranges are cut into a few aligned blocks, each block keeps only its leaders, and every
+distinct question is answered from the leaders of its blocks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.engine import is_moving
@@ -16,108 +18,104 @@ from sensorlake.operators.events import SPEEDING_GROUP, most_first
 from sensorlake.operators.requests import valid_calls
 from sensorlake.parameters import EVENT_LIMIT, HIGH_RPM, MAX_EVENT_LIMIT, SPEEDING_KMH
 from sensorlake.schema import DRIVE
-from sensorlake.session import checkpoint, shuffle_partitions
+from sensorlake.session import checkpoint
 from sensorlake.skew.joins import fan_out, lookup_join
-from sensorlake.skew.ordering import first_rows, first_rows_salted
-
-# Up to this many distinct thresholds are compiled into the plan; more are matched by a join alone.
-MAX_LADDER_STEPS = 128
-_TOP_BAND = 63
-
-
-def _level(reading: str, calls: DataFrame) -> Column:
-    """A label that readings share only if no requested threshold lies between them."""
-    ladder = calls.select("threshold").distinct().take(MAX_LADDER_STEPS + 1)
-    if not 0 < len(ladder) <= MAX_LADDER_STEPS:
-        return F.col(reading)
-    descending = sorted((step.threshold for step in ladder), reverse=True)
-    return F.coalesce(*(F.when(F.col(reading) > step, step) for step in descending))
-
-
-def _band(value: str) -> Column:
-    """A coarse, ascending bucket that turns "reading above threshold" into an equi-join."""
-    return F.least(F.floor(4 * F.log2(1 + F.col(value))), F.lit(_TOP_BAND))
-
-
-def _scope() -> Column:
-    """A call's vehicle and threshold as one key; inside a struct, null matches null."""
-    return F.struct("veh_id", "threshold").alias("scope")
+from sensorlake.skew.ordering import first_rows
+from sensorlake.skew.ranges import Ladder, just_below
 
 
 def _exceedances(
-    rows: DataFrame, group: Sequence[str], reading: str, calls: DataFrame
+    rows: DataFrame, group: Sequence[str], reading: str, thresholds: Ladder
 ) -> DataFrame:
-    """Totals of each group's rows above the threshold of each ``scope`` that covers the group.
-
-    Rows and scopes meet at a ``venue``: the vehicle if the scope names one, else the band.
-    """
-    levels = checkpoint(
-        rows.where(above(reading, 0))
-        .groupBy(*group, _level(reading, calls).alias("level"))
+    """Totals of each group's rows above the thresholds of each ``block`` that they hold for."""
+    # A group has one row per threshold at most.
+    downwards = Window.partitionBy(*group).orderBy(F.desc("rung"))
+    samples = F.sum(F.count("*")).over(downwards)
+    return (
+        thresholds.climb(rows.where(above(reading, 0)), reading, "rung")
+        .where(F.col("rung") > 1)
+        .groupBy(*group, "rung")
         .agg(
-            F.count("*").alias("samples"),
-            F.max(reading).alias("peak"),
-            F.sum(reading).alias("reading_sum"),
-            F.sum("speed_kmh").alias("speed_sum"),
+            samples.alias("samples"),
+            F.max(F.max(reading)).over(downwards).alias("peak"),
+            (F.sum(F.sum(reading)).over(downwards) / samples).alias("mean_reading"),
+            (F.sum(F.sum("speed_kmh")).over(downwards) / samples).alias("mean_speed"),
+            (F.lead("rung", default=1).over(downwards) + 1).alias("lowest"),
         )
-        .where(F.col("level").isNotNull())
+        .withColumn("block", F.explode(thresholds.blocks_between(F.col("lowest"), F.col("rung"))))
+        .drop("rung", "lowest")
     )
 
-    def venue(kind: str, number: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), number.alias("number"))
 
-    at_vehicle = venue("vehicle", F.col("veh_id"))
-    bands_above = F.sequence(_band("threshold"), F.lit(_TOP_BAND))
-    at_bands = F.transform(bands_above, lambda band: venue("band", band))
-    scope_venues = F.when(F.col("veh_id").isNull(), at_bands).otherwise(F.array(at_vehicle))
-    level_venues = F.array(at_vehicle, venue("band", _band("peak")))
-    scopes = calls.select("veh_id", "threshold").distinct()
+def _scope(vehicle: Column) -> Column:
+    """A vehicle, or null for the fleet, with a block of thresholds; in a struct nulls match."""
+    return F.struct(vehicle.cast("bigint").alias("veh_id"), "block")
+
+
+def _questions(calls: DataFrame, thresholds: Ladder) -> DataFrame:
+    """Each distinct ``question`` once for every ``scope`` that it draws on."""
+    questions = calls.groupBy("question").agg(
+        F.min("request_id").alias("request_id"), F.max("row_limit").alias("row_limit")
+    )
     return (
-        lookup_join(
-            levels.withColumn("venue", F.explode(level_venues)),
-            scopes.select(_scope(), F.explode(scope_venues).alias("venue")),
-            ["venue"],
-        )
-        .where(F.col("peak") > F.col("scope.threshold"))
-        .groupBy("scope", *group)
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.max("peak").alias("peak"),
-            (F.sum("reading_sum") / F.sum("samples")).alias("mean_reading"),
-            (F.sum("speed_sum") / F.sum("samples")).alias("mean_speed"),
-        )
+        thresholds.rank(questions, F.col("question.threshold"), "rung")
+        .withColumn("block", F.explode(thresholds.blocks_around("rung")))
+        .select(*questions.columns, _scope(F.col("question.veh_id")).alias("scope"))
     )
 
 
-def _day_leaders(trips: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The trips that can make any list: whichever leads a range of days also leads its own day.
+def _in_scopes(totals: DataFrame, questions: DataFrame) -> DataFrame:
+    """The totals in the scopes of the fleet and of their vehicle, where a question draws on it."""
+    own = F.when(F.col("veh_id").isNotNull(), _scope(F.col("veh_id")))
+    scoped = totals.withColumn("scope", F.explode(F.array(_scope(F.lit(None)), own))).drop("block")
+    return lookup_join(scoped, questions.select("scope").distinct(), ["scope"], "left_semi")
+
+
+def _leaders(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Spark applies this limit in every task before the shuffle, so no key can flood a task."""
+    return first_rows(rows, keys, order, MAX_EVENT_LIMIT, "rank_no")
 
-    Day bounds are whole numbers, so trips between the same two are always selected together.
-    """
-    day = ["scope", "day_from", "day_to"]
-    by_day = trips.withColumns({"day_from": F.floor("day_num"), "day_to": F.ceil("day_num")})
-    leaders = first_rows_salted(by_day, day, order, MAX_EVENT_LIMIT, "day_rank")
-    # Each leader will be held against many ranges, so they stay spread however few they are.
-    return checkpoint(leaders.repartition(shuffle_partitions(trips.sparkSession), *day))
+
+def _answers(
+    questions: DataFrame, totals: DataFrame, key: str, order: Sequence[Column]
+) -> DataFrame:
+    """The ranked list of each ``question``: whatever is on it also leads under its own key."""
+    contenders = fan_out(questions, _leaders(totals, [key], order), key, "rank_no")
+    return _leaders(contenders, ["question"], order)
+
+
+def _with_day_blocks(questions: DataFrame) -> tuple[DataFrame, Ladder]:
+    """Each question once per ``cell`` of a scope and a block of its days; the ladder of days."""
+    first, last = just_below(F.col("question.day_min").cast("double")), F.col("question.day_max")
+    days = Ladder.of(questions.select(F.explode(F.array(first, last))))
+    bounded = days.rank(days.rank(questions, first, "from_rung"), last, "beyond_rung")
+    # Undated samples stand on rung 0, and fail any bound.
+    from_rung = F.coalesce("from_rung", last.isNotNull().cast("bigint"))
+    to_rung = F.coalesce(F.col("beyond_rung") - 1, F.lit(days.top))
+    blocks = bounded.withColumn("days", F.explode(days.blocks_between(from_rung, to_rung)))
+    cell = F.struct("scope", "days").alias("cell")
+    return checkpoint(blocks.select("question", "request_id", "row_limit", cell)), days
 
 
 def speeding_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The ranked list of every valid ``speeding`` call, one row per call and vehicle trip."""
+    question = F.struct("veh_id", "threshold", "day_min", "day_max").alias("question")
     calls = valid_calls(requests, "speeding", threshold=SPEEDING_KMH, row_limit=EVENT_LIMIT)
-    rows = samples.withColumn("day_num", finite("day_num"))
-    order = most_first("samples", SPEEDING_GROUP)
-    leaders = _day_leaders(_exceedances(rows, SPEEDING_GROUP, "speed_kmh", calls), order)
-
-    question = F.struct(_scope(), "day_min", "day_max").alias("question")
+    thresholds = Ladder.of(calls.select("threshold"))
     calls = calls.select("request_id", "row_limit", question)
-    questions = calls.groupBy("question").agg(F.max("row_limit").alias("longest"))
-    day, first, last = F.col("day_num"), F.col("question.day_min"), F.col("question.day_max")
-    contenders = lookup_join(leaders, questions.select("*", "question.scope"), ["scope"]).where(
-        (first.isNull() | (day >= first))
-        & (last.isNull() | (day <= last))
-        & (F.col("day_rank") <= F.col("longest"))
+    questions = checkpoint(_questions(calls, thresholds))
+    cells, days = _with_day_blocks(questions)
+
+    order = most_first("samples", SPEEDING_GROUP)
+    rows = samples.withColumn("day_num", finite("day_num"))
+    trips = _in_scopes(_exceedances(rows, SPEEDING_GROUP, "speed_kmh", thresholds), questions)
+    in_cells = (
+        _leaders(days.climb(trips, "day_num", "day_rung"), ["scope", "day_rung"], order)
+        .withColumn("days", F.explode(days.blocks_around("day_rung")))
+        .withColumn("cell", F.struct("scope", "days"))
     )
-    answers = first_rows(contenders, ["question"], order, MAX_EVENT_LIMIT, "rank_no").select(
+    wanted = lookup_join(in_cells, cells.select("cell").distinct(), ["cell"], "left_semi")
+    answers = _answers(cells, wanted, "cell", order).select(
         "question",
         "rank_no",
         *SPEEDING_GROUP,
@@ -130,11 +128,15 @@ def speeding_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
 
 def high_rpm_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The ranked list of every valid ``high_rpm`` call, one row per call and vehicle trip."""
+    question = F.struct("veh_id", "threshold").alias("question")
     calls = valid_calls(requests, "high_rpm", threshold=HIGH_RPM, row_limit=EVENT_LIMIT)
-    drives = _exceedances(samples.where(is_moving()), DRIVE, "engine_rpm", calls)
+    thresholds = Ladder.of(calls.select("threshold"))
+    calls = calls.select("request_id", "row_limit", question)
+    questions = checkpoint(_questions(calls, thresholds))
+    drives = _exceedances(samples.where(is_moving()), DRIVE, "engine_rpm", thresholds)
     order = most_first("samples", DRIVE)
-    answers = first_rows_salted(drives, ["scope"], order, MAX_EVENT_LIMIT, "rank_no").select(
-        "scope",
+    answers = _answers(questions, _in_scopes(drives, questions), "scope", order).select(
+        "question",
         "rank_no",
         *DRIVE,
         F.col("samples").alias("high_rpm_samples"),
@@ -142,22 +144,28 @@ def high_rpm_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
         round_half_up(F.col("mean_reading"), 1).alias("avg_rpm"),
         round_half_up(F.col("mean_speed"), 2).alias("avg_speed_kmh"),
     )
-    calls = calls.select("request_id", "row_limit", _scope())
-    return fan_out(calls, answers, "scope", "rank_no").select("request_id", *answers.columns[1:])
+    return fan_out(calls, answers, "question", "rank_no").select("request_id", *answers.columns[1:])
 
 
 def top_speeding_by_threshold(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The top speeding vehicle for each distinct threshold of the valid ``fleet_summary`` calls."""
     calls = valid_calls(requests, "fleet_summary", threshold=SPEEDING_KMH)
-    calls = calls.withColumn("veh_id", F.lit(None).cast("bigint"))
-    leaders = (
-        _exceedances(samples.where(present("veh_id")), ["veh_id"], "speed_kmh", calls)
-        .groupBy("scope.threshold")
+    thresholds = Ladder.of(calls.select("threshold"))
+    standing = F.struct((-F.col("samples")).alias("fewer"), "veh_id", "samples")
+    blocks = (
+        _exceedances(samples.where(present("veh_id")), ["veh_id"], "speed_kmh", thresholds)
+        .groupBy("block")
+        .agg(F.count("*").alias("vehicles"), F.min(standing).alias("leader"))
+    )
+    asked = calls.groupBy("threshold").agg(F.count("*").alias("requests"))
+    return (
+        thresholds.rank(asked, F.col("threshold"), "rung")
+        .withColumn("block", F.explode(thresholds.blocks_around("rung")))
+        .join(blocks, "block", "left")
+        .groupBy("threshold", "requests")
         .agg(
-            F.count("*").alias("speeding_vehicles"),
-            F.min_by("veh_id", F.struct(-F.col("samples"), "veh_id")).alias("veh_id"),
-            F.max("samples").alias("events"),
+            F.coalesce(F.sum("vehicles"), F.lit(0)).alias("speeding_vehicles"),
+            F.min("leader")["veh_id"].alias("veh_id"),
+            F.min("leader")["samples"].alias("events"),
         )
     )
-    asked = calls.groupBy("threshold").agg(F.count("*").alias("requests"))
-    return asked.join(leaders, "threshold", "left").fillna({"speeding_vehicles": 0})

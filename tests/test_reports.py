@@ -5,12 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import events, fleet, paging, threshold_requests, trips, vehicles
+from sensorlake.operators import events, fleet, paging, trips, vehicles
 from sensorlake.operators.cleaning import canonical_names, clean
-from sensorlake.plans import equivalent_sql, jobs
 from sensorlake.schema import DRIVE, SAMPLE_COLUMNS
 from sensorlake.sources.tables import read_history
-from tests.support import assert_matches_sql, assert_rows, drive, frame, values
+from tests.support import assert_rows, drive, frame, values
 
 KM_PER_DEGREE = 111.19492664455873
 
@@ -146,15 +145,6 @@ def test_a_cursor_walks_the_same_order_as_the_numbered_pages(spark):
     assert len(walked) == 18
 
 
-@pytest.mark.parametrize(
-    "name", ["speeding_requests", "high_rpm_requests", "top_speeding_by_threshold"]
-)
-def test_calls_with_more_thresholds_than_fit_into_the_plan(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(threshold_requests, "MAX_LADDER_STEPS", 2)
-    answers = jobs()[name](spark, awkward_dir).toArrow()
-    assert_matches_sql(answers, equivalent_sql()[name], awkward_dir)
-
-
 def test_cleaning_keeps_negative_energy_and_unknown_ids(spark):
     rows = drive(None, speed_kmh=[0, 1, -1, None, 2], energy_consumption=[-1, math.nan, 1, 1, 0])
     assert values(clean(frame(spark, rows)), "speed_kmh") == [(0,), (2,)]
