@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 LARGEST_EXACT_DOUBLE = float(2**53)
 
+_BIGINT_RANGE = float(2**63)
 _NOISE_DIGITS = 10
 
 
@@ -18,8 +19,13 @@ def round_half_up(value: Column, digits: int) -> Column:
 
 
 def steps_below(value: Column, step: int) -> Column:
-    """``floor(value / step)``; null for a garbled value that would overflow any sum with it."""
-    return F.when(F.abs(value) < LARGEST_EXACT_DOUBLE, F.floor(value / step))
+    """``floor(value / step)``; null where a bigint cannot hold it."""
+    return F.when(F.abs(value / step) < _BIGINT_RANGE, F.floor(value / step))
+
+
+def band_below(value: Column, width: int) -> Column:
+    """The largest multiple of ``width`` up to the value; null where a bigint cannot hold it."""
+    return F.try_multiply(steps_below(value, width), F.lit(width))
 
 
 def share(condition: Column) -> Column:

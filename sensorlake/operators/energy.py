@@ -11,7 +11,7 @@ from sensorlake.functions.engine import (
     powertrain,
 )
 from sensorlake.functions.geo import km_from_previous, kmh_from_previous
-from sensorlake.functions.numeric import share, steps_below
+from sensorlake.functions.numeric import band_below, share
 from sensorlake.functions.readings import above, at_least, finite, non_negative, present
 from sensorlake.operators.drives import (
     chosen_position,
@@ -137,7 +137,7 @@ def climate_load(samples: DataFrame, band_c: int = 5) -> DataFrame:
     heating = finite("heater_power_w")
     return (
         samples.where(present("outside_air_temp_c") & F.coalesce(cooling, heating).isNotNull())
-        .groupBy((band_c * steps_below(F.col("outside_air_temp_c"), band_c)).alias("temp_band_c"))
+        .groupBy(band_below(F.col("outside_air_temp_c"), band_c).alias("temp_band_c"))
         .agg(
             F.count("*").alias("samples"),
             F.count_distinct("veh_id").alias("vehicles"),
@@ -157,7 +157,7 @@ def energy_by_speed_and_slope(
     known. A vehicle then has one row per band and slope, and one scan does without a join.
     """
     usable = present("gradient", "energy_consumption") & at_least("speed_kmh", 0)
-    band = band_kmh * steps_below(F.col("speed_kmh"), band_kmh)
+    band = band_below(F.col("speed_kmh"), band_kmh)
     slope = (
         F.when(F.col("gradient") > flat_gradient, "up")
         .when(F.col("gradient") < -flat_gradient, "down")

@@ -119,10 +119,10 @@ def daily_top_speeders(
         .groupBy(day_no().alias("day_no"), "veh_id")
         .agg(F.count("*").alias("events"), F.max("speed_kmh").alias("max_speed_kmh"))
     )
-    days = vehicle_days.groupBy("day_no").agg(F.sum("events").alias("day_events"))
+    days = vehicle_days.groupBy("day_no").agg(F.sum("events")).toDF("day", "day_events")
     day_share = (F.col("events") / F.col("day_events")).alias("day_share")
     return (
         first_rows(vehicle_days, ["day_no"], most_first("events", ["veh_id"]), limit, "rank_no")
-        .join(days, "day_no")
+        .join(days, F.col("day_no").eqNullSafe(F.col("day")))
         .select("day_no", "rank_no", "veh_id", "events", "max_speed_kmh", day_share)
     )
