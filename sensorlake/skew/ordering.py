@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.session import checkpoint, shuffle_partitions
+from sensorlake.session import checkpoint, shuffle_partitions, staged
 from sensorlake.skew.hot_keys import row_salt, salt_count
 
 BLOCK = "_block"
@@ -32,9 +32,12 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 0 in ascending order, with a single shuffle."""
+    """Number all rows from 0 in ascending order, with a single shuffle.
+
+    The sorted blocks are staged as Parquet, so finding their offsets reads two narrow columns.
+    """
     ordered = _by_range(rows, order).sortWithinPartitions(*order)
-    numbered = checkpoint(ordered.withColumn(name, F.monotonically_increasing_id()))
+    numbered = staged(ordered.withColumn(name, F.monotonically_increasing_id()), "sorted")
     # One row per shuffle partition.
     blocks = numbered.groupBy(BLOCK).agg(F.count("*").alias("rows"), F.min(name).alias("first"))
     rows_before = F.sum("rows").over(Window.orderBy(BLOCK)) - F.col("rows")
