@@ -34,6 +34,7 @@ class _Usage:
     prose: float = 0.0
     own_prose: float = 0.0
     slots: int = 0
+    is_container: bool = False
     has_headline: bool = False
     has_records: bool = False
     is_furniture: bool = False
@@ -81,7 +82,7 @@ class ArticleSlots:
                 usage.chars += inner.chars
                 usage.link_chars += inner.link_chars
                 usage.prose += inner.prose
-                usage.own_prose += inner.own_prose * (child.nodes[0].tag not in _CONTAINERS)
+                usage.own_prose += 0 if inner.is_container else inner.own_prose
                 usage.slots += inner.slots
                 usage.has_records |= inner.has_records
                 usage.has_headline |= tag == "h1" and inner.prose > 0 and not inner.is_template
@@ -93,7 +94,10 @@ class ArticleSlots:
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         wraps_page = usage.has_headline and usage.prose / len(nodes) > self._prose_per_page / 2
         usage.is_furniture = nodes[0].marked_as_furniture and not wraps_page
-        if tag in _CONTAINERS:
+        # A run of sections, or of divisions with one text each, structures a text too.
+        is_text_part = is_repeated and (tag == "section" or (tag == "div" and usage.slots == 1))
+        usage.is_container = tag in _CONTAINERS and not is_text_part
+        if usage.is_container:
             factor = _MAIN_FACTOR ** (declared + (usage.has_headline and tag != PAGE))
             usage.score = factor * usage.own_prose / len(nodes)
         self._usage.update(dict.fromkeys(nodes, usage))
@@ -129,7 +133,7 @@ class ArticleSlots:
         return [node.text for node in texts if node not in template]
 
     def _containers(self, node: Node) -> Iterator[Node]:
-        if node.tag in _CONTAINERS:
+        if self._usage[node].is_container:
             yield node
         for child in node.children:
             if child.tag != TEXT and not self._usage[child].is_furniture:

@@ -40,7 +40,7 @@ def _batches(pages: DataFrame, batch_pages: int) -> GroupedData:
     large_hosts = (
         hosted.groupBy("host").agg(F.ceil(F.sum(load)).alias("batches")).where("batches > 1")
     )
-    batch = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("batches", F.lit(1)))
+    batch = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("batches", F.lit(1)))
     dealt = lookup_join(hosted, large_hosts, ["host"], "left").withColumn("batch", batch)
     return dealt.groupBy("host", "batch")
 

@@ -36,6 +36,8 @@ LAYOUTS = {
         <div class="post"><h1>{title}</h1>{body}<div>{comments}</div></div></div></form>""",
     "sections": """<div role="navigation">{links}</div><div class="story"><h1>{title}</h1>
         {sections}</div><div class="cookie-bar">{legal}</div>""",
+    "divisions": """<div class="left"><p>{noise} {noise}</p></div>
+        <div class="right"><div class="big">{title}</div>{divisions}</div>""",
 }
 
 
@@ -50,6 +52,7 @@ def site(layout, count):
         parts = {
             "body": (rng.choice(wraps).format(block) for block in blocks),
             "sections": (f"<section><p>{block}</p></section>" for block in blocks),
+            "divisions": (f"<div>{block}</div>" for block in blocks),
             "links": (f"<p><a href='/'>{prose(rng, 1)}</a></p>" for _ in range(rng.randint(2, 9))),
             "comments": (
                 comment.format(prose(rng, 1), prose(rng, 4)) for _ in range(rng.randint(2, 12))
