@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import with_fields
-from sensorlake.llm.text_arrays import code_points, each_text
+from sensorlake.llm.text_arrays import code_points, each_text, prefer_small_batches
 from sensorlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -173,6 +173,7 @@ def with_fingerprints(docs: DataFrame, /, **others: str) -> DataFrame:
         powers = Powers()
         return pa.array([describe(powers, *texts) for texts in zip(*map(each_text, columns))])
 
+    prefer_small_batches(docs.sparkSession)
     return with_fields(docs, fingerprints("text", *others.values()))
 
 
@@ -195,4 +196,5 @@ def with_common_extension(pairs: DataFrame) -> DataFrame:
         ]
         return pa.array(lengths, pa.int64())
 
+    prefer_small_batches(pairs.sparkSession)
     return pairs.withColumn("extension", extension("text", "start", "other_text", "other_start"))

@@ -20,6 +20,7 @@ from sensorlake.llm.columns import boxed, document_order, unboxed
 from sensorlake.llm.components import connected_components, local_roots
 from sensorlake.llm.lsh_forest import Forest
 from sensorlake.llm.shingles import jaccard_matrix
+from sensorlake.llm.text_arrays import prefer_small_batches
 from sensorlake.session import checkpoint, ship_with_tasks
 from sensorlake.skew.joins import lookup_join
 
@@ -50,6 +51,7 @@ def _text_key() -> Column:
 
 def _different_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per text ``key``: its ``signature``, ``bytes``, number of ``copies`` and first document."""
+    prefer_small_batches(docs.sparkSession)
     signed = docs.select(
         "doc_id",
         _text_key().alias("key"),

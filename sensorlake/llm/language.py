@@ -15,11 +15,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import boxed, unboxed, with_fields
-from sensorlake.llm.text_arrays import each_text, offsets_of, slabs, window_starts
+from sensorlake.llm.text_arrays import (
+    each_text,
+    offsets_of,
+    prefer_small_batches,
+    slabs,
+    window_starts,
+)
 from sensorlake.session import checkpoint, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,7 +35,7 @@ MAX_ORDER = 6
 
 _ALPHABET = 256
 _SLAB_BYTES = 2**21
-_HELD_GRAMS = 2**20
+_HELD_GRAMS = 2**19
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
 
 
@@ -195,6 +201,7 @@ def train_language_model(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}, got {order}")
+    prefer_small_batches(docs.sparkSession)
     longest = (
         docs.where(F.col("lang").isNotNull())
         .select("lang", "text")
@@ -217,7 +224,8 @@ def train_language_model(
     return LanguageModel(order, trees)
 
 
-def _verdict(model: LanguageModel):
+def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
+    prefer_small_batches(docs.sparkSession)
     # Marked non-deterministic so that a filter on the verdict does not code each text again.
     return F.arrow_udf(lambda texts: model.judge(texts), _VERDICT).asNondeterministic()("text")
 
@@ -228,7 +236,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0 and no bit rate, and so is every
     text if the model knows no language. A tie goes to the language that sorts first.
     """
-    return with_fields(docs, _verdict(model))
+    return with_fields(docs, _verdict(docs, model))
 
 
 def keep_known_languages(
@@ -241,4 +249,4 @@ def keep_known_languages(
     """
     verdict = F.col("verdict")
     accepted = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)
-    return unboxed(boxed(docs, verdict=_verdict(model)).where(accepted))
+    return unboxed(boxed(docs, verdict=_verdict(docs, model)).where(accepted))

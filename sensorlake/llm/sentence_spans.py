@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import BOX, boxed, document_order, unboxed
-from sensorlake.llm.text_arrays import each_text, offsets_of, scrambled, slices
+from sensorlake.llm.text_arrays import (
+    each_text,
+    offsets_of,
+    prefer_small_batches,
+    scrambled,
+    slices,
+)
 from sensorlake.session import checkpoint, ship_with_tasks
 from sensorlake.skew.joins import lookup_join, salted_join
 
@@ -108,6 +114,7 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     def find_spans(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([_spans(part, rule) for part in slices(texts, _SLICE_BYTES)])
 
+    prefer_small_batches(docs.sparkSession)
     hashed = docs.select(
         document_order().alias("doc_order"),
         _document_key().alias("doc_key"),

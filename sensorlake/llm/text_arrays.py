@@ -6,11 +6,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from sensorlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few megabytes, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. A batch of whole texts is held several times over, outside
+    the heap and in Python, and neither side hands that memory back.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 class Slab(NamedTuple):
     """Consecutive stretches of texts, laid end to end."""
@@ -26,6 +40,7 @@ def slices(texts: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // max_bytes)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end].fill_null("")
+    pa.default_memory_pool().release_unused()
 
 
 def each_text(texts: pa.Array) -> Iterator[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorlake.llm.text_arrays import offsets_of, slices
+from sensorlake.llm.text_arrays import offsets_of, prefer_small_batches, slices
 from sensorlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,7 +27,7 @@ TOKEN = np.dtype("<u4")
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ORDINARY_WORD = r"^[ \n]{1,4}[\pL\pM\pN\pP\pS]+$"
 _ORDINARY_BYTES = 512
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -179,4 +179,5 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][done:], ended, sizes, max_tokens)
                 done += len(texts)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.llm.text_arrays import code_points, each_text, offsets_of
+from sensorlake.llm.text_arrays import code_points, each_text, offsets_of, prefer_small_batches
 from sensorlake.session import checkpoint, ship_with_tasks
 from sensorlake.skew.joins import lookup_join
 
@@ -188,6 +188,7 @@ def train_toxicity_model(
     labels, among those whose log-count ratio is at least ``min_ratio`` from 0. Without any, as when
     a label never occurs, the model gives every text the smoothed share of toxic examples.
     """
+    prefer_small_batches(examples.sparkSession)
     examples = examples.select("text", F.col("label").cast("int")).where("label IN (0, 1)")
     counts = _count_texts(examples, ngrams)
     _, clean, toxic = counts.where(F.col("bucket") == _EVERY_TEXT).first() or (None, 0, 0)
@@ -232,4 +233,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Nothing but the text is looked at, so equal texts tie. A null or empty one has no n-gram and
     gets the score of the intercept.
     """
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", F.arrow_udf(lambda t: model.scores(t), "double")("text"))
