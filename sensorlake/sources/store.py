@@ -51,6 +51,7 @@ _SORTED = "sorted"
 # days of every drive in the sorted files, and the CSV lines that strict loads have stored.
 _DRIVE_DAYS = "_records/drive_days"
 _LOADED_LINES = "_records/loaded_lines"
+_SINK_LOG = "_spark_metadata"
 
 Day = int | None
 
@@ -155,12 +156,23 @@ class SampleStore(PlainTable):
     def _foreign_entries(self, with_log: bool = False) -> list[str]:
         """What other programs have written; the log of a file sink would hide all later files."""
         names = [name for name in self.root.visible_names() if not name.startswith("day=")]
-        return names + ["_spark_metadata"] * (with_log and (self.root / "_spark_metadata").exists())
+        return [*names, _SINK_LOG] if with_log and self._has_sink_log() else names
 
     def _foreign_rows(self, entries: list[str]) -> DataFrame:
-        paths = [(self.root / entry).path for entry in entries]
-        rows = self.spark.read.option("basePath", self.root.path).parquet(*paths)
-        return canonical_names(rows).to(self.schema).withColumn("day", day_label())
+        """Their rows in the store's schema; an id that is not a whole number becomes null."""
+        # Only the log of a file sink knows which of its files count.
+        places = [self.root] if self._has_sink_log() else [self.root / entry for entry in entries]
+        reader = self.spark.read.option("basePath", self.root.path)
+        rows = canonical_names(reader.parquet(*(place.path for place in places)))
+        whole_ids = {
+            name: F.when(F.col(name) % 1 == 0, F.col(name).try_cast("bigint"))
+            for name, kind in rows.dtypes
+            if name in DRIVE and kind == "double"
+        }
+        return self._fitted(rows.withColumns(whole_ids))
+
+    def _has_sink_log(self) -> bool:
+        return (self.root / _SINK_LOG).exists()
 
     def _adopt_foreign_files(self) -> None:
         self._finish_interrupted()
@@ -203,4 +215,5 @@ class SampleStore(PlainTable):
     def _read_record(self, record: str, schema: StructType) -> DataFrame:
         self._finish_interrupted()
         folder = self.root / record
-        return self.spark.read.schema(schema).parquet(*[folder.path] * folder.exists())
+        paths = [folder.path] if folder.exists() else []
+        return self.spark.read.schema(schema).parquet(*paths)

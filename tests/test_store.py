@@ -93,6 +93,17 @@ def test_a_folder_of_plain_parquet_files_is_a_store(spark, store):
     assert [row[:2] for row in read_plainly(store)] == [(0.5, 7), (1.5, 7), (2.5, 7), (9.5, 1)]
 
 
+def test_the_folder_of_a_file_sink_is_a_store(spark, store, tmp_path):
+    ids = spark.sql("SELECT explode(array(7D, 7.5D, double('NaN'))) AS VehId")
+    ids.write.parquet(str(tmp_path / "source"))
+    sink = spark.readStream.schema(ids.schema).parquet(str(tmp_path / "source")).writeStream
+    sink = sink.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    sink.start(store.root.path).awaitTermination()
+    assert values(store.samples(), "veh_id") == [(None,), (None,), (7,)]
+    maintenance.compact(store)
+    assert [row[1] for row in read_plainly(store)] == [None, 7]
+
+
 @pytest.mark.parametrize("renames_done", [0, 1, 4])
 def test_a_rewrite_that_stops_midway_is_finished_by_the_next_reader(spark, store, renames_done):
     rows = frame(spark, drive(day_num=[1.5, 2.5]))
