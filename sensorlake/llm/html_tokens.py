@@ -42,7 +42,7 @@ _MAX_DEPTH = 100
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
           | (?P<raw>script|style|title|textarea|iframe|noscript|noembed|noframes)(?=[\s/>])
-            .*?(?:</(?P=raw)\b[^>]*>|\Z)
+            .*?(?:</(?P=raw)\b[^>]*+>?|\Z)
           | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)
             (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)>?
           | [!?/][^>]*+>? )""",
