@@ -22,7 +22,8 @@ from sensorlake.llm.text_arrays import (
     slices,
 )
 from sensorlake.session import checkpoint, ship_with_tasks
-from sensorlake.skew.joins import lookup_join, salted_join
+from sensorlake.skew.groups import Groups
+from sensorlake.skew.joins import lookup_join
 
 ship_with_tasks(__name__)
 
@@ -122,13 +123,8 @@ def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
     )
     spans = checkpoint(hashed).select("doc_order", "doc_key", F.inline("spans"))
     place = F.struct("doc_order", "doc_key", "start")
-    repeated = (
-        spans.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
-    later = salted_join(spans, repeated, ["hash"]).where(place != F.col("first"))
-    return later.select("doc_key", "start", "end").distinct()
+    met = Groups.of(spans, ["hash"]).with_aggregates(first=F.min(place))
+    return met.rows().where(place != F.col("first")).select("doc_key", "start", "end").distinct()
 
 
 def _merged_per_document(spans: DataFrame) -> DataFrame:
