@@ -5,6 +5,7 @@ stays, and the sentences of every later occurrence go. Only hashes and offsets a
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,10 @@ ship_with_tasks(__name__)
 _SENTENCE_END = re.compile(
     r"""[.!?…\n。！？](?:(?<=\n)|(?<=[。！？])[」』）”]*|["'”’»)\]]*\s)\s*"""
 )
+_WORD = re.compile(r"(\S+)\s*")
+# What runs on for more words than this is cut into clauses of the second number on average.
+_RUN_ON_WORDS = 50
+_CLAUSE_WORDS = 6
 _SLICE_BYTES = 2**21
 _SPANS = "array<struct<hash: long, start: int, end: int>>"
 
@@ -66,13 +71,31 @@ def sentences(text: str) -> list[tuple[int, int, int, int]]:
     found = []
     start = 0
     for end in [*(match.end() for match in _SENTENCE_END.finditer(text)), len(text)]:
-        if words := text[start:end].split():
-            count = len(words) if len(words) > 1 else 1 + len(words[0]) // 8
-            found.append((start, end, count, xxhash.xxh3_64_intdigest(" ".join(words))))
+        words = text[start:end].split()
+        if len(words) > _RUN_ON_WORDS:
+            found += _clauses(text, start, end)
+        elif words:
+            found.append(_sentence(start, end, words))
         start = end
     return found
 
 
+def _sentence(start: int, end: int, words: list[str]) -> tuple[int, int, int, int]:
+    count = len(words) if len(words) > 1 else 1 + len(words[0]) // 8
+    return start, end, count, xxhash.xxh3_64_intdigest(" ".join(words))
+
+
+def _clauses(text: str, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
+    """Stand-ins for sentences in text without stops. The words alone decide where they end."""
+    words: list[str] = []
+    for word in _WORD.finditer(text, start, end):
+        words.append(word[1])
+        is_chosen = xxhash.xxh3_64_intdigest(word[1]) % _CLAUSE_WORDS == 0
+        if is_chosen or len(words) == _RUN_ON_WORDS or word.end() == end:
+            yield _sentence(start, word.end(), words)
+            start, words = word.end(), []
+
+
 def _spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     """Per text, the shortest runs that start or end with each sentence.
 

@@ -88,6 +88,16 @@ def test_a_repeat_is_found_at_the_end_of_a_very_long_text(spark):
     assert cleaned(documents(spark, [f"{unbroken} {body} {unbroken}"])) == [f"{unbroken} {body}"]
 
 
+def test_a_passage_is_found_in_text_without_any_stop(spark):
+    rng = random.Random(5)
+    passage = [f"{word}{number}" for number, word in enumerate(words(rng, 120))]
+    parts = [words(rng, 70) + passage + words(rng, 70) for _ in range(2)]
+    first, second = (text.split() for text in cleaned(documents(spark, list(map(" ".join, parts)))))
+    assert first == parts[0]
+    assert [word for word in second if word not in passage] == parts[1][:70] + parts[1][-70:]
+    assert len(set(second) & set(passage)) < 30
+
+
 def test_odd_and_repeated_rows(spark):
     passage = prose(random.Random(4), 5)
     docs = documents(spark, [*ODD_TEXTS, passage, passage], [*range(7), 7, 7], None, None)
