@@ -19,6 +19,8 @@ _DECLARED_MAIN = frozenset(["article", "main"])
 _MAIN_FACTOR = 3
 # A slot is part of the template if this share of its texts recurs on other pages.
 _TEMPLATE_SHARE = 0.9
+# From this share of a page's prose on, an element that looks like furniture may hold the article.
+_WRAPPING_SHARE = 0.25
 
 
 @dataclass(eq=False)
@@ -26,7 +28,8 @@ class _Usage:
     """What the pages put into one term. Furniture inside it is not counted.
 
     ``prose`` is text outside links, each text divided by the number of pages that have it, and
-    ``own_prose`` the part of it that lies in no inner container.
+    ``own_prose`` the part of it that lies in no inner container. *Records* are repeated elements
+    of several slots each, as readers' comments are.
     """
 
     chars: int = 0
@@ -36,11 +39,23 @@ class _Usage:
     slots: int = 0
     is_container: bool = False
     has_headline: bool = False
+    has_main: bool = False
     has_records: bool = False
     is_furniture: bool = False
     is_template: bool = False
     score: float = 0.0
 
+    def include(self, inner: _Usage) -> None:
+        """Count what a term inside this one holds."""
+        self.chars += inner.chars
+        self.link_chars += inner.link_chars
+        self.prose += inner.prose
+        self.own_prose += 0 if inner.is_container else inner.own_prose
+        self.slots += inner.slots
+        self.has_headline |= inner.has_headline
+        self.has_main |= inner.has_main
+        self.has_records |= inner.has_records
+
 
 def _lineage(node: Node | None) -> Iterator[Node]:
     while node:
@@ -76,24 +91,21 @@ class ArticleSlots:
         usage = self._slot_usage(nodes) if tag == TEXT else _Usage()
         for child in term.children():
             inner = self._measure(child, declared)
-            if not inner.is_furniture or _is_header(child.nodes[0]):
-                usage.has_headline |= inner.has_headline
             if not inner.is_furniture:
-                usage.chars += inner.chars
-                usage.link_chars += inner.link_chars
-                usage.prose += inner.prose
-                usage.own_prose += 0 if inner.is_container else inner.own_prose
-                usage.slots += inner.slots
-                usage.has_records |= inner.has_records
+                usage.include(inner)
                 usage.has_headline |= tag == "h1" and inner.prose > 0 and not inner.is_template
+            elif _is_header(child.nodes[0]):
+                usage.has_headline |= inner.has_headline
 
         is_repeated = len(nodes) > len({node.parent for node in nodes})
         has_subheading = any(child.nodes[0].tag in ("h2", "h3") for child in term.children())
         is_record = tag in ("div", "article") and usage.slots > 1 and not has_subheading
         usage.has_records |= is_repeated and is_record
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = usage.has_headline and usage.prose / len(nodes) > self._prose_per_page / 2
+        is_bulky = usage.prose / len(nodes) > _WRAPPING_SHARE * self._prose_per_page
+        wraps_page = is_bulky and (usage.has_headline or usage.has_main)
         usage.is_furniture = nodes[0].marked_as_furniture and not wraps_page
+        usage.has_main = (usage.has_main or tag in _DECLARED_MAIN) and not is_repeated
         # A run of sections, or of divisions with one text each, structures a text too.
         is_text_part = is_repeated and (tag == "section" or (tag == "div" and usage.slots == 1))
         usage.is_container = tag in _CONTAINERS and not is_text_part
@@ -122,6 +134,9 @@ class ArticleSlots:
         if not best.score:
             return []
         bodies = [node for node in containers if self._usage[node] is best]
+        if bodies[0].tag == "article":
+            # The others are teasers.
+            bodies = [max(bodies, key=lambda body: sum(len(node.text) for node in body.texts()))]
         spine = {node for body in bodies for node in _lineage(body)}
         article = _article_around(bodies)
         texts = [

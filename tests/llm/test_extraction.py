@@ -36,6 +36,14 @@ LAYOUTS = {
         <div class="post"><h1>{title}</h1>{body}<div>{comments}</div></div></div></form>""",
     "sections": """<div role="navigation">{links}</div><div class="story"><h1>{title}</h1>
         {sections}</div><div class="cookie-bar">{legal}</div>""",
+    "teasers": """<div class="layout-sidebar"><main><article><h2>{title}</h2>{body}</article>
+        <article><h2>{noise}</h2></article><article><p>{noise}</p></article></main></div>
+        <ol class="comment-list"><li><article>{comments}</article><li><article>{noise}</ol>""",
+    "blog": """<div id="page"><div id="masthead"><h1><a href="/">The Site</a></h1>{noise}</div>
+        <div id="primary"><div id="post-8871" class="post comments-open tag-ads">
+        <div class="entry-header"><h1>{title}</h1></div><div class="entry-content">{body}
+        <div class="sharedaddy"><h3>Share this:</h3>{links}</div></div></div>
+        <div id="respond">{comments}</div></div><div id="secondary">{noise}</div></div>""",
     "divisions": """<div class="left"><p>{noise} {noise}</p></div>
         <div class="right"><div class="big">{title}</div>{divisions}</div>""",
 }
