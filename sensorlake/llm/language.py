@@ -240,12 +240,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 6.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 12.0
 ) -> DataFrame:
     """The documents that are clearly in one of the model's languages, with their own columns.
 
-    Rejected are ``und`` texts, those that could as well be in another language, and those that no
-    language compresses, such as text in an unknown script.
+    Rejected are ``und`` texts, those that could as well be in another language, and those that
+    every language expands by half, as an unknown script does but an unusual vocabulary does not.
     """
     verdict = F.col("verdict")
     accepted = (verdict["score"] >= min_score) & (verdict["bits_per_byte"] <= max_bits_per_byte)

@@ -101,11 +101,11 @@ def test_a_model_of_bounded_size_still_tells_languages_apart(training):
 
 
 def test_the_filter_rejects_unknown_scripts_and_codes_each_text_once(spark, model):
-    clean = [prose(random.Random(5), 2, lang) for lang in model.trees]
+    clean = [prose(random.Random(5), 2, lang) for lang in model.trees] + ["kalomi quay bygd"]
     docs = documents(spark, [*clean, None, "1 2 3", "これは日本語の文章です"])
     kept = keep_known_languages(docs, model)
     assert physical_plan(kept, "simple").count("ArrowEvalPython") == 1
-    assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [(0,), (1,), (2,)])
+    assert (kept.columns, values(kept, "doc_id")) == (docs.columns, [(0,), (1,), (2,), (3,)])
 
 
 def test_held_out_documents_are_identified(spark, fleet_dir):
