@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 _LAYOUT = frozenset(["div", "table", "tr", "td", "ul"])
 _SHAPE_DEPTH = 3
 _TWIN_LIKENESS = 0.5
-# The most terms that one round of a repetition can have.
+# The most terms that one turn of a repetition can have.
 _MAX_SQUARE = 6
 # More siblings than this are a list, even before a mismatch shows it.
 _MAX_FIXED_SIBLINGS = 16
@@ -46,7 +46,7 @@ class Term:
 
 @dataclass(eq=False)
 class Group:
-    """One term, or a repetition in each round of which any of several terms may be missing."""
+    """One term, or a repetition in each turn of which any of several terms may be missing."""
 
     terms: dict[str, Term]
     optional: bool = False
@@ -161,7 +161,7 @@ def _generalized(groups: list[Group], terms: list[Term]) -> list[Group]:
         skipped += groups[passed:place]
         result += groups[passed : place + 1]
         passed = place + 1
-        # What came between two rounds of a repetition is part of it.
+        # What came between two turns of a repetition is part of it.
         while result[-1] is not groups[place]:
             groups[place].absorb(result.pop())
         matched = groups[place].terms[term.label]

@@ -19,9 +19,8 @@ SYLLABLES = {
 ODD_TEXTS = [None, "", " \n\t ", "12 345 !?", "\x00", "é😀 中文。句子", "x" * 70_000]
 
 # Names that the operators use for their own working columns.
-CLASHING_NAMES = (
-    "box key id size row first root hash draw rate copies removed result verdict doc_key a.b".split()
-)
+CLASHING_NAMES = """box key id size row first root hash draw rate copies removed result verdict
+    doc_key a.b""".split()
 
 
 def table(spark, rows, schema):
