@@ -20,8 +20,8 @@ from sensorlake.session import staged
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop the documents that are not clearly in one of them.
 
-    Null, empty and letterless texts go. A null ``lang`` alone is no reason to go, but if no document
-    has a ``lang``, no language is known and all go.
+    Null, empty and letterless texts go. A null ``lang`` alone is no reason to go, but if no
+    document has a ``lang``, no language is known and all go.
     """
     return keep_known_languages(docs, train_language_model(docs))
 
