@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -193,6 +194,41 @@ def expand_annuli(
     return *best, computed
 
 
+def _reaches(
+    blocks: Iterator[pa.RecordBatch], pivots: np.ndarray, max_norm: float, expand: bool
+) -> Iterator[pa.RecordBatch]:
+    """For each block of queries and each pivot, the distances that it has to search, if any."""
+    for block in (row for batch in blocks for row in batch.to_struct_array()):
+        queries = np.frombuffer(block["queries"].as_buffer(), record_type(pivots.shape[1]))
+        spans = []
+        for number, pivot in enumerate(pivots):
+            low = high = queries["distance"][queries["pivot"] == number]
+            if expand:
+                low, high = _Reach(queries["vector"], pivot).radii(queries["floor"], max_norm)
+            if (within := low <= high).any():
+                span = {"low": low[within].min(), "high": high[within].max()}
+                spans.append({"block": block["block"].as_py(), "pivot": number, **span})
+        if spans:
+            yield pa.RecordBatch.from_pylist(spans)
+
+
+def _scan(
+    pairs: Iterator[pa.RecordBatch], pivots: np.ndarray, k: int, annulus_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """For each pair of a block and a segment, the results that reach their queries' floors."""
+    record = record_type(pivots.shape[1])
+    for pair in (row for batch in pairs for row in batch.to_struct_array()):
+        queries, segment = (np.frombuffer(side.as_buffer(), record) for side in pair.values())
+        pivot = pivots[segment["pivot"][0]]
+        scores, ids, _ = expand_annuli(queries, segment, pivot, k, annulus_rows)
+        counts = (scores > NO_SCORE) & (scores >= queries["floor"][:, None])
+        asking = np.nonzero(counts)[0]
+        yield pa.record_batch(
+            [queries["row"][asking], queries["id"][asking], ids[counts], scores[counts]],
+            ["row", "query_id", "id", "score"],
+        )
+
+
 @dataclass(frozen=True)
 class PivotIndex:
     """Integer vectors, given as ``id`` and ``vector``, in segments sorted by pivot and distance.
@@ -244,49 +280,25 @@ class PivotIndex:
 
     def _visit(self, keyed: DataFrame, k: int, annulus_rows: int, expand: bool) -> DataFrame:
         """Search the segments at the queries' own keys, or all within reach of their floors."""
-        pivots, max_norm, record = self.pivots, self.max_norm, record_type(self.pivots.shape[1])
-
-        def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (row for batch in batches for row in batch.to_struct_array()):
-                queries = np.frombuffer(block["rows"].as_buffer(), record)
-                spans = []
-                for number, pivot in enumerate(pivots):
-                    low = high = queries["distance"][queries["pivot"] == number]
-                    if expand:
-                        reach = _Reach(queries["vector"], pivot)
-                        low, high = reach.radii(queries["floor"], max_norm)
-                    if (within := low <= high).any():
-                        span = {"low": low[within].min(), "high": high[within].max()}
-                        spans.append({"block": block["number"].as_py(), "pivot": number, **span})
-                if spans:
-                    yield pa.RecordBatch.from_pylist(spans)
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for pair in (row for batch in batches for row in batch.to_struct_array()):
-                queries, segment = (np.frombuffer(x.as_buffer(), record) for x in pair.values())
-                pivot = pivots[segment["pivot"][0]]
-                scores, ids, _ = expand_annuli(queries, segment, pivot, k, annulus_rows)
-                counts = (scores > NO_SCORE) & (scores >= queries["floor"][:, None])
-                asking = np.nonzero(counts)[0]
-                yield pa.record_batch(
-                    [queries["row"][asking], queries["id"][asking], ids[counts], scores[counts]],
-                    ["row", "query_id", "id", "score"],
-                )
-
-        blocks = _bundled(keyed, pivots.shape[1], self.bundle_rows, per_pivot=False)
-        pairs = (
+        blocks = _bundled(keyed, self.pivots.shape[1], self.bundle_rows, per_pivot=False)
+        blocks = blocks.select("number", "rows").toDF("block", "queries")
+        reaches = partial(_reaches, pivots=self.pivots, max_norm=self.max_norm, expand=expand)
+        # Each task holds one lane of segments, and a block travels once to each lane that it needs.
+        tasks = shuffle_partitions(keyed.sparkSession)
+        segments = self.segments.withColumn("lane", F.pmod(F.hash("number"), F.lit(tasks)))
+        visits = (
             blocks.mapInArrow(reaches, "block long, pivot long, low double, high double")
-            .join(self.segments.select("number", "pivot", "inner", "outer"), "pivot")
+            .join(segments.drop("rows"), "pivot")
             .where((F.col("low") <= F.col("outer")) & (F.col("high") >= F.col("inner")))
-            .select("block", "number")
+            .groupBy("block", "lane")
+            .agg(F.collect_list("number").alias("numbers"))
+            .join(blocks, "block")
         )
-        # The pairs are tiny rows that stand for much work, so their tasks must not be merged.
-        tasks = shuffle_partitions(keyed.sparkSession)
-        work = (
-            pairs.repartition(tasks, "block")
-            .join(blocks.select("number", "rows").toDF("block", "queries"), "block")
-            .repartition(tasks, "number")
-            .join(self.segments.select("number", "rows"), "number")
+        found = (
+            visits.repartitionById(tasks, F.col("lane"))
+            .join(segments.repartitionById(tasks, F.col("lane")).hint("merge"), "lane")
+            .where(F.array_contains("numbers", F.col("number")))
+            .select("queries", "rows")
+            .mapInArrow(partial(_scan, pivots=self.pivots, k=k, annulus_rows=annulus_rows), _FOUND)
         )
-        found = work.select("queries", "rows").mapInArrow(scan, _FOUND)
         return first_rows(found, ["row"], [F.desc("score"), "id"], k, "rank")
