@@ -197,8 +197,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     stretches = _merged_per_document(_later_occurrences(docs, rule))
     marked = lookup_join(boxed(docs, doc_key=_document_key()), stretches, ["doc_key"], "left")
     original, removed = F.col(BOX)["text"], F.col("removed")
-    # Only the texts that change travel to Python.
-    shortened = marked.withColumn("cut", cut(F.when(removed.isNotNull(), original), removed))
+    # Only the texts that change travel to Python, and a filter on the result must not resend them.
+    changing = F.when(removed.isNotNull(), original)
+    shortened = marked.withColumn("cut", cut.asNondeterministic()(changing, removed))
     text = F.coalesce("cut", original)
     return unboxed(
         shortened,
