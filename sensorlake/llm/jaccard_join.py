@@ -3,7 +3,8 @@
 Equal texts are searched once. An LSH forest proposes which texts belong together, and their exact
 similarity decides. Pairs never become rows: texts that share nodes are gathered into *blocks* of
 bounded size, and two blocks that share a node form a *tile*. One task verifies a tile as a matrix,
-and reports for each text its number of links and a text that it is connected with.
+and reports for each text its number of links and a text that it is connected with. The core of a
+large crowd of near copies needs no tiles among its own texts, so its cost is linear in its size.
 
 Texts and shingles are told apart by 64-bit hashes.
 """
@@ -18,20 +19,24 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.columns import boxed, document_order, unboxed
 from sensorlake.llm.components import connected_components, local_roots
+from sensorlake.llm.crowd_cores import core_links
 from sensorlake.llm.lsh_forest import Forest
 from sensorlake.llm.shingles import jaccard_matrix
 from sensorlake.llm.text_arrays import prefer_small_batches
-from sensorlake.session import checkpoint, ship_with_tasks
+from sensorlake.session import checkpoint, ship_with_tasks, staged
 from sensorlake.skew.joins import lookup_join
 
 ship_with_tasks(__name__)
 
+_LINKS = "key long, links long, anchor long"
+
 
 @dataclass(frozen=True)
 class Similarity:
     """When two texts are linked, and how they are found.
 
-    A block holds about ``block_texts`` texts or ``block_bytes`` of text, whichever is less.
+    A block holds about ``block_texts`` texts or ``block_bytes`` of text, whichever is less. A crowd
+    of ``core_blocks`` blocks or more is searched for a core, at the cost of a pass over the texts.
     """
 
     threshold: float = 0.8
@@ -39,6 +44,7 @@ class Similarity:
     forest: Forest = Forest()
     block_texts: int = 1024
     block_bytes: int = 2**22
+    core_blocks: int = 4
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and self.shingle_words >= 1):
@@ -65,11 +71,12 @@ def _different_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``block``, ``copies`` and shared ``nodes`` of each text that has company in the forest.
+def _crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``crowd``, ``copies`` and shared ``nodes`` of each text that has company in the forest.
 
-    Texts that see the same smallest key in their nodes are neighbours and go together.
+    Texts that see the same smallest key in their nodes form a crowd, which fills some ``blocks``.
     """
+    members = checkpoint(similarity.forest.nodes(texts, similarity.threshold))
     leaders = (
         members.groupBy("node")
         .agg(F.min("key").alias("leader"), F.count("*").alias("size"))
@@ -80,40 +87,97 @@ def _blocks(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     neighbours = checkpoint(
         lookup_join(members, leaders, ["node"])
         .groupBy("key")
-        .agg(F.min("leader").alias("leader"), F.collect_list("node").alias("nodes"))
+        .agg(F.min("leader").alias("crowd"), F.collect_list("node").alias("nodes"))
         .join(texts.select("key", "copies", load.alias("load")), "key")
     )
-    crowds = (
-        neighbours.groupBy("leader")
+    large = (
+        neighbours.groupBy("crowd")
         .agg(F.ceil(F.sum("load") / similarity.block_bytes).alias("blocks"))
         .where(F.col("blocks") > 1)
     )
-    block = F.xxhash64("leader", F.pmod("key", F.coalesce("blocks", F.lit(1))))
-    placed = lookup_join(neighbours, crowds, ["leader"], "left")
-    return placed.select("key", "copies", "nodes", block.alias("block"))
+    return lookup_join(neighbours, large, ["crowd"], "left").fillna({"blocks": 1}).drop("load")
+
+
+def _with_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    keyed = docs.select(_text_key().alias("key"), "text")
+    return lookup_join(keyed, wanted, ["key"]).dropDuplicates(["key"])
 
 
-def _partner_blocks(blocks: DataFrame) -> DataFrame:
-    """Give each text its ``partners``: the blocks with which it shares a node, its own too."""
-    members = blocks.select("key", "copies", "block", F.explode("nodes").alias("node"))
-    present = members.groupBy("node").agg(F.collect_set("block").alias("present"))
+def _links_in_cores(docs: DataFrame, crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``core_links`` of the large crowds. The first block of each is its panel."""
+    large = crowds.where(F.col("blocks") >= similarity.core_blocks).select(
+        "key", "crowd", "copies", (F.pmod("key", "blocks") == 0).alias("on_panel")
+    )
+    if large.isEmpty():
+        return large.select("key", F.lit(0).alias("links"), F.col("key").alias("anchor")).limit(0)
+    texts = staged(_with_text(large, docs), "crowds")
+    return core_links(texts, similarity.threshold, similarity.shingle_words)
+
+
+def _partners(crowds: DataFrame, cores: DataFrame) -> DataFrame:
+    """Each text's ``party``, and as ``partners`` the parties that it has to be compared with.
+
+    A party is a single block, or a whole core however many blocks it fills. Partners are those
+    with which the text shares a node, its own party too unless that is a core.
+    """
+    is_core = F.col("anchor").isNotNull()
+    party = F.struct(
+        F.xxhash64("crowd", F.when(is_core, -1).otherwise(F.pmod("key", "blocks"))).alias("id"),
+        F.when(is_core, F.col("blocks")).otherwise(1).alias("blocks"),
+    )
+    members = (
+        lookup_join(crowds, cores.select("key", "anchor"), ["key"], "left")
+        .withColumns({"is_core": is_core, "party": party})
+        .select("key", "copies", "is_core", "party", F.explode("nodes").alias("node"))
+    )
+    present = members.groupBy("node").agg(F.collect_set("party").alias("present"))
+    met = F.array_distinct(F.flatten(F.collect_set("present")))
+    partners = F.filter("met", lambda other: ~F.col("is_core") | (other != F.col("party")))
     return (
         lookup_join(members, present, ["node"])
-        .groupBy("key", "copies", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("present"))).alias("partners"))
+        .groupBy("key", "copies", "is_core", "party")
+        .agg(met.alias("met"))
+        .select("key", "copies", "party", partners.alias("partners"))
+        .where(F.size("partners") > 0)
     )
 
 
-def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
-    """For each linked text of a tile, the ``links`` it gains and its component's ``anchor``."""
-    tile = tile.sort_by([("is_second", "ascending"), ("key", "ascending")])
+def _tiles(docs: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each text once for every tile, named by a ``first`` and a ``second`` block, that needs it."""
+    own = F.xxhash64("party.id", F.pmod("key", "party.blocks"))
+    other = F.xxhash64("partner.id", "number")
+    return (
+        _with_text(partners, docs)
+        .withColumn("partner", F.explode("partners"))
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("partner.blocks") - 1)))
+        .select(
+            F.least(own, other).alias("first"),
+            F.greatest(own, other).alias("second"),
+            (own > other).alias("is_second"),
+            "key",
+            "copies",
+            "text",
+        )
+    )
+
+
+def _linked_rows(tile: pa.Table, threshold: float, shingle_words: int) -> np.ndarray:
+    """The pairs of linked rows in a tile whose second block, if it has one, comes last."""
     count, split = len(tile), len(tile) - pc.sum(tile["is_second"]).as_py()
-    columns = slice(split % count, count)
     texts = tile["text"].combine_chunks().fill_null("")
-    linked = jaccard_matrix(texts, slice(split), columns, shingle_words) >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if split == count else linked)
-    right += columns.start
+    if tile["first"][0] == tile["second"][0]:
+        within = jaccard_matrix(texts, slice(count), slice(count), shingle_words)
+        return np.argwhere(np.triu(within >= threshold, 1))
+    if split in (0, count):
+        return np.zeros((0, 2), np.int64)
+    across = jaccard_matrix(texts, slice(split), slice(split, count), shingle_words)
+    return np.argwhere(across >= threshold) + [0, split]
 
+
+def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
+    """For each linked text of a tile, the ``links`` it gains and its component's ``anchor``."""
+    tile, count = tile.sort_by("is_second"), len(tile)
+    left, right = _linked_rows(tile, threshold, shingle_words).T
     keys, copies = tile["key"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], count) + np.bincount(right, copies[left], count)
     ranked, rank = np.unique(keys, return_inverse=True)
@@ -123,29 +187,16 @@ def _verify(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
 
 
 def _verified_links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The results of all tiles. Two texts meet in one tile at most, so links add up."""
+    """The results of all cores and tiles. Two texts meet in one at most, so links add up."""
     threshold, shingle_words = similarity.threshold, similarity.shingle_words
-    members = checkpoint(similarity.forest.nodes(texts, threshold))
-    wanted = _partner_blocks(_blocks(members, texts, similarity))
-    candidates = lookup_join(docs.select(_text_key().alias("key"), "text"), wanted, ["key"])
-    tiles = (
-        candidates.dropDuplicates(["key"])
-        .withColumn("partner", F.explode("partners"))
-        .select(
-            F.least("block", "partner").alias("first"),
-            F.greatest("block", "partner").alias("second"),
-            (F.col("block") > F.col("partner")).alias("is_second"),
-            "key",
-            "copies",
-            "text",
-        )
-    )
-    return checkpoint(
-        tiles.groupBy("first", "second").applyInArrow(
-            lambda tile: _verify(tile, threshold, shingle_words),
-            "key long, links long, anchor long",
-        )
+    crowds = _crowds(texts, similarity)
+    in_cores = _links_in_cores(docs, crowds, similarity)
+    in_tiles = (
+        _tiles(docs, _partners(crowds, in_cores))
+        .groupBy("first", "second")
+        .applyInArrow(lambda tile: _verify(tile, threshold, shingle_words), _LINKS)
     )
+    return checkpoint(in_tiles.unionByName(in_cores))
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -36,6 +36,12 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     return scrambled(shingles[window_starts(sizes, width)]), sizes - width + 1
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The different shingle hashes of each text."""
+    hashes, counts = shingle_hashes(texts, width)
+    return [np.unique(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
 def jaccard_matrix(texts: pa.Array, rows: slice, columns: slice, width: int) -> np.ndarray:
     """The Jaccard similarity of each text in ``rows`` with each in ``columns``.
 

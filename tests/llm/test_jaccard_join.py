@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from sensorlake.llm import jaccard_join as join_module
 from sensorlake.llm import queries
 from sensorlake.llm.components import connected_components
 from sensorlake.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_join
@@ -59,6 +61,40 @@ def test_links_and_classes_in_crowds_chains_and_at_the_threshold(spark, either_p
         assert values(result, "doc_id", "class_id", "n_links") == by_all_pairs(enumerate(texts))
 
 
+def joined_with_tile_rows(spark, texts):
+    """The join's result with small blocks, and how many texts were sent to tiles for it."""
+    make_tiles, sizes = join_module._tiles, []
+
+    def counted_tiles(*frames):
+        tiles = make_tiles(*frames)
+        sizes.append(tiles.count())
+        return tiles
+
+    with mock.patch.object(join_module, "_tiles", counted_tiles):
+        result = jaccard_join(documents(spark, texts), Similarity(block_texts=16))
+    return values(result, "doc_id", "class_id", "n_links"), sum(sizes)
+
+
+def test_a_tight_crowd_is_linked_without_comparing_its_pairs(spark):
+    rng = random.Random(4)
+    original = words(rng, 110)
+    texts = [edited(rng, original, 1) for _ in range(3000)]
+    result, tile_rows = joined_with_tile_rows(spark, texts + texts[:500])
+    assert result == [(doc_id, 0, 3499) for doc_id in range(3500)]
+    assert tile_rows == 0
+
+
+def test_texts_around_a_core_keep_their_own_links(spark):
+    rng = random.Random(5)
+    original = words(rng, 200)
+    texts = [edited(rng, original, rng.randint(1, 2)) for _ in range(400)]
+    texts += [edited(rng, original, edits) for edits in (3, 3, 4, 4, 5, 7, 12)] * 2
+    result, tile_rows = joined_with_tile_rows(spark, texts)
+    assert result == by_all_pairs(enumerate(texts))
+    assert len({links for *_, links in result}) > 3
+    assert 0 < tile_rows < 8 * len(texts)
+
+
 def test_the_corpus_has_the_classes_that_all_pairs_give(spark, fleet_dir):
     docs = queries.read_table(spark, fleet_dir, "documents")
     expected = by_all_pairs(values(docs, "doc_id", "text"))
