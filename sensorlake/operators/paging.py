@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from sensorlake.functions.readings import with_finite_readings
 from sensorlake.parameters import MAX_PAGE_ROWS, PAGE_ROWS, check_limit
 from sensorlake.schema import SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLE_SCHEMA
-from sensorlake.skew.ordering import with_row_index
+from sensorlake.skew.ordering import with_row_index_by_key
 
-RECORD_ORDER = (*SAMPLE_KEY, *(name for name in SAMPLE_COLUMNS if name not in SAMPLE_KEY))
+_TIE_BREAKERS = tuple(name for name in SAMPLE_COLUMNS if name not in SAMPLE_KEY)
+RECORD_ORDER = (*SAMPLE_KEY, *_TIE_BREAKERS)
 
 
 class Cursor(NamedTuple):
@@ -42,7 +43,7 @@ def record_pages(samples: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     """
     check_limit(page_rows, MAX_PAGE_ROWS)
     records = with_finite_readings(samples.select(*SAMPLE_COLUMNS))
-    return with_row_index(records, RECORD_ORDER, "row_index").select(
+    return with_row_index_by_key(records, SAMPLE_KEY, _TIE_BREAKERS, "row_index").select(
         (F.floor(F.col("row_index") / page_rows) + 1).alias("page_no"),
         (F.col("row_index") % page_rows + 1).cast("int").alias("row_in_page"),
         *SAMPLE_COLUMNS,

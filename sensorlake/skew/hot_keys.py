@@ -14,6 +14,11 @@ _PROBES_PER_HOT_KEY = 200
 _MAX_SALTS = 1024
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key may be treated as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate on ``keys`` that holds for the largest groups, or None if all are small.
 
@@ -22,7 +27,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     the list is bounded and any other group is no larger than an average task's share.
     """
     spark = rows.sparkSession
-    hot_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    hot_rows = hot_key_rows(spark)
     fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
     key_hash = F.xxhash64(*keys)
     largest = (

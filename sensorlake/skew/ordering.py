@@ -1,15 +1,21 @@
 """Sorting without a single sorting task: range blocks, global row numbers and top rows."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sensorlake.session import checkpoint, shuffle_partitions, staged
-from sensorlake.skew.hot_keys import row_salt, salt_count
+from sensorlake.skew.hot_keys import hot_key_rows, row_salt, salt_count
 
 BLOCK = "_block"
 
+# Spark's increasing ids count the rows of a partition in their lowest 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def _by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Rows spread over ascending ranges; their origin breaks ties, so copies are spread too."""
@@ -49,6 +55,51 @@ def with_row_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFram
     )
 
 
+def with_row_index_by_key(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], name: str
+) -> DataFrame:
+    """``with_row_index`` by numeric ``keys`` and then ``ties``, without storing the wide rows.
+
+    A pass over the keys alone finds where each block starts and how many rows it has, so ``rows``
+    must be the same whenever they are read. They are staged only if equal keys overfill a block.
+    """
+    spark, order = rows.sparkSession, [*keys, *ties]
+    tasks, narrow = shuffle_partitions(spark), rows.select(*keys)
+    # One row per shuffle partition.
+    blocks = sorted(
+        narrow.repartitionByRange(tasks, *keys)
+        .groupBy(F.spark_partition_id())
+        .agg(F.to_json(F.min(F.struct(*keys))).alias("start"), F.count("*").alias("rows"))
+        .collect()
+    )
+    sizes = [block.rows for block in blocks] or [0]
+    if max(sizes) > max(2 * sum(sizes) / tasks, hot_key_rows(spark)):
+        return with_row_index(rows, order, name)
+
+    # As one text, a list of any length reaches the JVM in a single call.
+    listed = F.lit(f"[{','.join(block.start for block in blocks)}]")
+    starts = F.from_json(listed, ArrayType(narrow.schema))
+    offsets = F.from_json(F.lit(json.dumps([0, *accumulate(sizes)])), "array<bigint>")
+    in_block = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return (
+        _with_block_of(rows, F.struct(*keys), starts, len(sizes))
+        .repartitionById(len(sizes), F.col(BLOCK))
+        .sortWithinPartitions(*order)
+        .withColumn(name, offsets[F.col(BLOCK)] + in_block)
+        .drop(BLOCK)
+    )
+
+
+def _with_block_of(rows: DataFrame, key: Column, starts: Column, count: int) -> DataFrame:
+    """Add the last ``BLOCK`` that starts at or before the key, found by binary search."""
+    rows = rows.withColumn(BLOCK, F.lit(0))
+    for bit in reversed(range((count - 1).bit_length())):
+        later = F.col(BLOCK) + 2**bit
+        reached = F.when(F.get(starts, later) <= key, later).otherwise(F.col(BLOCK))
+        rows = rows.withColumn(BLOCK, reached)
+    return rows
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], limit: int, name: str
 ) -> DataFrame:

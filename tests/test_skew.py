@@ -11,7 +11,7 @@ from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import hot_key_test
 from sensorlake.skew.joins import BROADCAST_BYTES_SETTING, fan_out, lookup_join
 from sensorlake.skew.neighbours import meet_other_owners
-from sensorlake.skew.ordering import with_row_index
+from sensorlake.skew.ordering import with_row_index, with_row_index_by_key
 from sensorlake.skew.quantiles import distribution, distribution_around, median, quantile
 from tests.support import assert_rows, physical_plan, settings, values
 
@@ -192,6 +192,30 @@ def test_row_index_is_dense_and_follows_the_order(spark):
     assert indexed == [(index, value) for index, (value,) in enumerate(values(rows))]
 
 
+@pytest.mark.parametrize("tasks", [1, 5, 32])
+def test_rows_are_numbered_by_key_without_being_stored(spark, tasks):
+    rows = spark.range(0, 5000, 1, 7).selectExpr(
+        "nullif(id % 11, 3) + 9007199254740993 AS whole",
+        "element_at(array(NULL, -0D, 0D, 0.1D, double('inf')), int(id % 5) + 1) AS real",
+        "id % 7 AS tie",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        indexed = with_row_index_by_key(rows, ["whole", "real"], ["tie"], "index")
+    assert "parquet" not in physical_plan(indexed)
+    expected = [(index, *row) for index, row in enumerate(values(rows))]
+    assert values(indexed, "index", *rows.columns) == expected
+    some = indexed.where("tie = 3").groupBy("tie").agg(F.sum("index"))
+    assert values(some) == [(3, sum(row[0] for row in expected if row[-1] == 3))]
+
+
+def test_rows_with_a_hot_key_are_numbered_by_many_tasks(spark, hot_keys):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("greatest(id, 2500) AS key", "id")
+    indexed = with_row_index_by_key(rows, ["key"], ["id"], "index")
+    assert values(indexed, "index", "id") == [(index, index) for index in range(5000)]
+    sizes = values(indexed.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(sizes) < (2500,)
+
+
 def test_order_dependent_steps_need_an_order(spark):
     with pytest.raises(ValueError, match="order_by"):
         Groups.of(spark.range(3), ["id"]).with_previous("id")
