@@ -4,16 +4,17 @@ A route is a set of map cells. Drives over exactly the same cells become one rou
 drove it, it is its own match; otherwise it has a single ``owner`` and needs another route.
 
 MinHash bands put routes into buckets. Each bucket elects two spokesmen, and a route is checked
-against those that it meets most often, so the work is linear in the routes however crowded a town
-is. A few short bands settle the popular roads. The other routes then get many more bands, with
-longer ones among them, whose buckets stay small in a crowd. Every match is verified exactly.
+against all that it meets, so this work is linear in the routes however crowded a town is. A few
+short bands settle the popular roads. The other routes then get many more bands, with longer ones
+among them, whose buckets stay small in a crowd. Routes that are still unmatched are looked up by
+their rarest cells, which misses no match. Every match is verified exactly.
 """
 
 import math
 import random
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.geo import cell_code, tile_of, valid_position
@@ -21,32 +22,38 @@ from sensorlake.functions.readings import present
 from sensorlake.schema import DRIVE
 from sensorlake.session import checkpoint
 from sensorlake.skew.joins import lookup_join
-from sensorlake.skew.ordering import first_rows
+from sensorlake.skew.neighbours import meet_other_owners
 
 _HASHES = 96
 # For each search, how many bands it has of each length. At a similarity of 0.6, two routes share
 # a band of the second search's longest kind alone with a probability of 90 %.
 SEARCHES = ({3: 8}, {2: 4, 3: 16, 4: 32, 6: 48})
 _TUNED_FOR = 0.6
-# A route needs just one match, so each search tries only the spokesmen most like it.
-_FAVOURITES = 6
-# A candidate is verified unless its signature falls short by this many standard deviations.
+# A spokesman is verified unless its signature falls short by this many standard deviations.
 _DOUBT = 3.5
 # Cells are compared in lists, each of one square of the map with this many cells a side.
 _TILE_CELLS = 64
+# Each cell flips one bit in its route's outline, which has this many words of 64 bits.
+_OUTLINE_WORDS = 8
 
 
 def _cell_hash(seed: int) -> str:
     return f"xxhash64({seed}, cell)"
 
 
+def _outline_word(word: int) -> str:
+    bit = f"pmod({_cell_hash(-3)}, {64 * _OUTLINE_WORDS})"
+    return f"bit_xor(if({bit} div 64 = {word}, shiftleft(1L, int({bit} % 64)), 0L))"
+
+
 def _drive_digests(visits: DataFrame) -> DataFrame:
-    """Per drive: its number of ``cells``, a 128-bit ``digest`` and a MinHash ``signature``."""
+    """Per drive: its number of ``cells``, 128-bit ``digest``, ``signature`` and ``outline``."""
     minima = ", ".join(f"hash(min({_cell_hash(seed)}))" for seed in range(_HASHES))
     return visits.groupBy("drive").agg(
         F.count("*").alias("cells"),
         F.expr(f"array(bit_xor({_cell_hash(-1)}), bit_xor({_cell_hash(-2)}))").alias("digest"),
         F.expr(f"array({minima})").alias("signature"),
+        F.expr(f"array({', '.join(map(_outline_word, range(_OUTLINE_WORDS)))})").alias("outline"),
     )
 
 
@@ -54,7 +61,7 @@ def _distinct_routes(drives: DataFrame) -> DataFrame:
     """One row per set of cells, with its smallest and ``last`` drive and its ``owner``, if any."""
     vehicle = F.col("route.veh_id")
     return (
-        drives.groupBy("digest", "cells", "signature")
+        drives.groupBy("digest", "cells", "signature", "outline")
         .agg(F.min("drive").alias("route"), F.max("drive").alias("last"))
         .withColumn("owner", F.when(vehicle == F.col("last.veh_id"), vehicle))
     )
@@ -73,14 +80,31 @@ def _buckets(search: Mapping[int, int], least: float) -> Column:
     return F.expr(f"explode(array({', '.join(buckets)}))").alias("bucket")
 
 
+def _jaccard(shared: Column, both_cells: Column) -> Column:
+    return shared / (both_cells - shared)
+
+
+def _may_match(a: str, b: str, least: float) -> Column:
+    """False only if two routes have one owner, or surely differ in too many cells.
+
+    They differ in at least as many cells as their outlines do in bits.
+    """
+    words = (f"bit_count({a}.outline[{i}] ^ {b}.outline[{i}])" for i in range(_OUTLINE_WORDS))
+    both_cells = F.col(a)["cells"] + F.col(b)["cells"]
+    most_shared = (both_cells - F.expr(" + ".join(words))) / 2
+    one_owner = F.col(a)["owner"].eqNullSafe(F.col(b)["owner"])
+    return ~one_owner & (_jaccard(most_shared, both_cells) >= least)
+
+
 def spokesman_candidates(
     seekers: DataFrame, routes: DataFrame, search: Mapping[int, int], least: float
 ) -> DataFrame:
-    """For each seeker, the spokesmen of other vehicles that it meets in the most buckets.
+    """For each seeker, all the spokesmen that it meets in its buckets and that may match it.
 
     A bucket's spokesmen are drawn by lot, and have different owners if the bucket has several.
     """
-    member, bucket = F.struct("owner", "route").alias("member"), _buckets(search, least)
+    member = F.struct("owner", "route", "cells", "outline").alias("member")
+    bucket = _buckets(search, least)
     lot = F.struct(F.hash("bucket", "member.owner"), F.hash("bucket", "member"), "member")
     spokesmen = (
         routes.select(member, bucket)
@@ -88,14 +112,13 @@ def spokesman_candidates(
         .agg(F.min(lot)["member"].alias("first"), F.max(lot)["member"].alias("second"))
         .where(~F.col("first.owner").eqNullSafe(F.col("second.owner")))
     )
-    meetings = (
+    return (
         lookup_join(seekers.select(member, bucket), spokesmen, ["bucket"])
         .withColumn("spokesman", F.explode(F.array("first", "second")))
-        .where(~F.col("member.owner").eqNullSafe(F.col("spokesman.owner")))
-        .groupBy("member.route", F.col("spokesman.route").alias("match_route"))
-        .count()
+        .where(_may_match("member", "spokesman", least))
+        .select("member.route", F.col("spokesman.route").alias("match_route"))
+        .distinct()
     )
-    return first_rows(meetings, ["route"], [F.desc("count"), "match_route"], _FAVOURITES, "place")
 
 
 def _promising(candidates: DataFrame, routes: DataFrame, least: float) -> DataFrame:
@@ -111,6 +134,49 @@ def _promising(candidates: DataFrame, routes: DataFrame, least: float) -> DataFr
     )
 
 
+def _rarest_cells(routes: DataFrame, visits: DataFrame, least: float) -> DataFrame:
+    """The cells of each route that can be the rarest one that it shares with a match.
+
+    ``rest`` counts the cell and the route's more common ones: the most that it can then share.
+    """
+    cells = lookup_join(visits.toDF("route", "cell"), routes.select("route", "cells"), ["route"])
+    traffic = cells.groupBy("cell").count().where(F.col("count") > 1)
+    common_first = Window.partitionBy("route").orderBy(F.desc("count"), "cell")
+    return (
+        lookup_join(cells, traffic, ["cell"])
+        .withColumn("rest", F.row_number().over(common_first))
+        .where(F.col("rest") / F.col("cells") >= least)
+        .select("route", "cell", "rest")
+    )
+
+
+def rare_cell_candidates(
+    seekers: DataFrame, routes: DataFrame, visits: DataFrame, least: float
+) -> DataFrame:
+    """For each seeker, every route of another vehicle that no exact bound rules out as its match.
+
+    Two routes share at most the smaller ``rest`` of their rarest common cell.
+    """
+    described = routes.select("route", "owner", "cells", "outline").join(
+        seekers.select("route", F.lit(True).alias("seeking")), "route", "left"
+    )
+    # Routes whose rest is too short for a match of their own size form one party. A party's routes
+    # don't meet, so a trunk road that is all they have in common brings no pairs.
+    suffices = _jaccard(F.col("rest"), 2 * F.col("cells")) >= least
+    party = F.struct(suffices.alias("suffices"), F.when(suffices, F.col("owner")).alias("owner"))
+    rarest = checkpoint(
+        _rarest_cells(routes, visits, least).join(described, "route").withColumn("party", party)
+    )
+    both_cells = F.col("a.cells") + F.col("b.cells")
+    return (
+        meet_other_owners(rarest, "cell", "party", "seeking")
+        .where(_jaccard(F.least("a.rest", "b.rest"), both_cells) >= least)
+        .where(_may_match("a", "b", least))
+        .select("a.route", F.col("b.route").alias("match_route"), both_cells.alias("both_cells"))
+        .distinct()
+    )
+
+
 def _verified(candidates: DataFrame, tiles: DataFrame, least: float) -> DataFrame:
     """The candidates whose exact Jaccard ``similarity`` reaches ``least``, in both directions."""
     shared = F.sum(F.size(F.array_intersect("tile_cells", "other_cells")))
@@ -119,12 +185,21 @@ def _verified(candidates: DataFrame, tiles: DataFrame, least: float) -> DataFram
         candidates.join(tiles.toDF("match_route", "tile", "other_cells"), "match_route")
         .join(tiles, ["route", "tile"])
         .groupBy("route", "match_route", "both_cells")
-        .agg((shared / (F.col("both_cells") - shared)).alias("similarity"))
+        .agg(_jaccard(shared, F.col("both_cells")).alias("similarity"))
         .where(F.col("similarity") >= least)
         .select(both_ways, "similarity")
     )
 
 
+def _best_matches(matches: DataFrame, more: DataFrame) -> DataFrame:
+    return checkpoint(
+        matches.unionByName(more)
+        .groupBy("route")
+        .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
+        .select("route", "best.match_route", "best.similarity")
+    )
+
+
 def _route_matches(routes: DataFrame, visits: DataFrame, least: float) -> DataFrame:
     """The most similar ``match_route`` found for every route that has one."""
     tiles = checkpoint(
@@ -136,14 +211,11 @@ def _route_matches(routes: DataFrame, visits: DataFrame, least: float) -> DataFr
     )
     for search in SEARCHES:
         seekers = routes.join(matches, "route", "left_anti")
-        candidates = spokesman_candidates(seekers, routes, search, least)
-        matches = checkpoint(
-            matches.unionByName(_verified(_promising(candidates, routes, least), tiles, least))
-            .groupBy("route")
-            .agg(F.max(F.struct("similarity", "match_route")).alias("best"))
-            .select("route", "best.match_route", "best.similarity")
-        )
-    return matches
+        candidates = _promising(spokesman_candidates(seekers, routes, search, least), routes, least)
+        matches = _best_matches(matches, _verified(candidates, tiles, least))
+    seekers = routes.join(matches, "route", "left_anti")
+    candidates = rare_cell_candidates(seekers, routes, visits, least)
+    return _best_matches(matches, _verified(candidates, tiles, least))
 
 
 def similar_routes(
@@ -152,7 +224,7 @@ def similar_routes(
     """One row per drive over ``min_cells`` or more cells, with a match and their similarity.
 
     A match is a candidate for pooling the two drives, or for comparing their vehicles fairly. No
-    match is wrong, and all but a very few drives that have a match get one.
+    match is wrong, and every drive that has a match gets one.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")

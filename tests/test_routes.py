@@ -155,6 +155,47 @@ def test_candidates_grow_with_the_drives_of_a_town_and_marginal_twins_are_found(
     assert counts[1] < 2.5 * counts[0]
 
 
+def over_cells(veh_id, cells, trip=1):
+    latitudes = [10.001 + cell // 1000 / 500 for cell in cells]
+    longitudes = [20.001 + cell % 1000 / 500 for cell in cells]
+    return drive(veh_id, trip, latitude=latitudes, longitude=longitudes)
+
+
+def test_each_drive_on_a_crowded_trunk_road_finds_its_only_partner(spark, monkeypatch):
+    propose, counts, rows = similarity.rare_cell_candidates, [], []
+
+    def counted(*arguments):
+        candidates = checkpoint(propose(*arguments))
+        counts.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(similarity, "rare_cell_candidates", counted)
+    # Of their 50 cells, any two drives share 36 and partners share 38.
+    for veh_id in range(600):
+        lane, own = 1000 + veh_id // 2 * 2, 10_000 + 12 * veh_id
+        rows += over_cells(veh_id, [*range(36), lane, lane + 1, *range(own, own + 12)])
+    found = values(similar_routes(frame(spark, rows)), "veh_id", "match_veh_id", "similarity")
+    assert found == [(veh_id, veh_id ^ 1, 38 / 62) for veh_id in range(600)]
+    assert counts[0] <= 600
+
+
+@pytest.mark.parametrize("least", [0.35, 0.6])
+def test_rare_cells_alone_find_the_best_match_of_every_drive(spark, hot_keys, monkeypatch, least):
+    rng = random.Random(2)
+    routes = {
+        (rng.randrange(5), trip): {*range(rng.randrange(9)), *rng.sample(range(40), 5 + trip % 9)}
+        for trip in range(300)
+    }
+    rows = [row for (veh, trip), cells in routes.items() for row in over_cells(veh, cells, trip)]
+    monkeypatch.setattr(similarity, "SEARCHES", ())
+    found = values(similar_routes(frame(spark, rows), least), "veh_id", "trip", "similarity")
+    assert len(found) == len(routes) and any(score for *_, score in found)
+    for veh_id, trip, score in found:
+        own = routes[veh_id, trip]
+        best = max(len(own & r) / len(own | r) for key, r in routes.items() if key[0] != veh_id)
+        assert score == (best if best >= least else None)
+
+
 @pytest.mark.parametrize(
     ("here", "there", "apart_ms", "meet"),
     [
