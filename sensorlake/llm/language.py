@@ -27,6 +27,7 @@ from sensorlake.llm.text_arrays import (
     window_starts,
 )
 from sensorlake.session import checkpoint, ship_with_tasks
+from sensorlake.skew.ordering import first_rows_salted
 
 ship_with_tasks(__name__)
 
@@ -172,22 +173,22 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Each language's grams from the lowest power-of-two count that leaves ``max_grams`` at most.
+    """Each language's ``max_grams`` most frequent grams; among equals, shorter contexts come first.
 
     A gram is never more frequent than its suffix, so what is left is still a tree. The grams
     without context, 256 at most, always stay.
     """
     banded = counts.withColumn("band", F.floor(F.log2("count")))
     sizes = banded.groupBy("lang", "band").agg(F.count("*").alias("grams"))
-    kept_bands = (
-        sizes.withColumn("kept", F.expr("sum(grams) OVER (PARTITION BY lang ORDER BY band DESC)"))
-        .where(F.col("kept") <= max_grams)
-        .select("lang", "band", "kept")
-    )
-    # At most 63 bands per language.
-    return banded.join(F.broadcast(kept_bands), ["lang", "band"], "left").where(
-        F.col("kept").isNotNull() | (F.col("order") == 0)
-    )
+    above = F.expr("sum(grams) OVER (PARTITION BY lang ORDER BY band DESC) - grams")
+    # At most 63 power-of-two bands per language. Only the one that crosses the limit is sorted.
+    banded = banded.join(F.broadcast(sizes.withColumn("room", max_grams - above)), ["lang", "band"])
+    fits, has_context = F.col("grams") <= F.col("room"), F.col("order") > 0
+    crossing = banded.where(~fits & (F.col("room") > 0))
+    by_count = [F.desc("count"), "order", "gram"]
+    ranked = first_rows_salted(crossing, ["lang"], by_count, max_grams, "place")
+    filling = ranked.where(has_context & (F.col("place") <= F.col("room"))).drop("place")
+    return banded.where(fits | ~has_context).unionByName(filling)
 
 
 def train_language_model(

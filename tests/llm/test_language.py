@@ -100,6 +100,25 @@ def test_a_model_of_bounded_size_still_tells_languages_apart(training):
         train_language_model(training, max_languages=2)
 
 
+@pytest.mark.parametrize("max_grams", [10, 60, 300])
+def test_a_bounded_model_keeps_exactly_the_most_frequent_grams(training, max_grams):
+    trees = train_language_model(training, max_grams=max_grams).trees
+    for lang in ("aa", "bb", "cc"):
+        texts = [b"\n" * 3 + text.lower().encode() for own, text in TRAINING if own == lang]
+        counts = Counter(
+            text[i - n : i + 1] for text in texts for i in range(3, len(text)) for n in range(4)
+        )
+        ranked = sorted(counts, key=lambda gram: (-counts[gram], len(gram), gram))
+        expected = ranked[:max_grams] + [gram for gram in ranked if len(gram) == 1]
+        kept = {
+            int(gram).to_bytes(level.order + 1): count
+            for level in trees[lang]._levels
+            for gram, count in zip(level.grams, level.counts)
+        }
+        assert len(ranked) > max_grams
+        assert kept == {gram: counts[gram] for gram in expected}
+
+
 def test_the_filter_rejects_unknown_scripts_and_codes_each_text_once(spark, model):
     clean = [prose(random.Random(5), 2, lang) for lang in model.trees] + ["kalomi quay bygd"]
     docs = documents(spark, [*clean, None, "1 2 3", "これは日本語の文章です"])
