@@ -17,14 +17,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorlake.skew.ordering import first_rows
+from sensorlake.session import checkpoint_and_measure
 from sensorlake.sources.folders import Location
 
 _DRAFTS = "_drafts"
 _RETIRED = "_retired"
 _BATCHES = "_batches"
 _RENAMES = "_renames.json"
-_CHANGE = "change"
+_BUCKET = "bucket"
+_DELETED = "_deleted"
 
 
 class Batch(NamedTuple):
@@ -168,11 +169,10 @@ class PartedTable(PublishedTable):
 
 
 class KeyedTable(PublishedTable):
-    """A table with one row per key and one writer at a time.
+    """A table with one row per key and one writer at a time, which any Parquet reader can read.
 
-    An upsert writes only the changed rows, as the next partition ``change``, and readers take each
-    key's newest row. Every ``fan_in``-th change absorbs the smaller ones before it, like a carry in
-    counting, so the partitions and the rewrites of a row grow with the logarithm of the changes.
+    Rows are partitioned by ``bucket``, a hash of their key, and an upsert rewrites only the buckets
+    that it touches. Their names carry the number of ``buckets``, which only ``replace`` can change.
     """
 
     def __init__(
@@ -181,60 +181,69 @@ class KeyedTable(PublishedTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        fan_in: int = 8,
+        buckets: int = 16,
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.fan_in = fan_in
+        self.buckets = buckets
 
     def read(self) -> DataFrame:
-        return self.read_where(F.lit(True))
+        return self._scan(self._stored_buckets())
 
-    def read_where(self, condition: Column) -> DataFrame:
-        """Like ``read().where``, but the condition reaches the scan and can skip old files.
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, deleted: Column | None = None
+    ) -> None:
+        """Add or replace rows by key, unless they come from a batch that the table already has.
 
-        It must be one that no upsert turns from true to false.
+        A row for which ``deleted`` holds takes its key out of the table instead.
         """
-        changes = self._entries()
-        rows = self._changed_rows(changes).where(condition)
-        return self._newest(rows) if len(changes) > 1 else rows.drop(_CHANGE)
-
-    def upsert(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add or replace rows by key, unless they come from a batch that the table already has."""
         if self.includes(batch):
             return
-        changes = self._entries()
-        number, span = self._next_number(changes), 1
-        while number % (span * self.fan_in) == 0:
-            span *= self.fan_in
-        absorbed = [change for change in changes if _number_of(change) > number - span]
-        if absorbed:
-            newest = rows.to(self.schema).withColumn(_CHANGE, F.lit(number))
-            rows = self._newest(newest.unionByName(self._changed_rows(absorbed)))
-        self._add_change(rows, number, absorbed, batch)
+        stored_buckets = self._stored_buckets()
+        changes, touched = checkpoint_and_measure(
+            rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
+            .to(StructType(list(self.schema)).add(_DELETED, "boolean"))
+            .dropDuplicates(self.keys),
+            F.collect_set(self._bucket()),
+        )
+        folders = {f"{_BUCKET}={bucket}" for bucket in touched}.intersection(stored_buckets)
+        replaced = self._files(folders)
+        stored, changed = self._scan(folders), changes.select(*self.keys)
+        same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
+        kept = stored.join(changed, same_key, "left_anti")
+        self._rewrite(kept.union(changes.where(~F.col(_DELETED)).drop(_DELETED)), replaced, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        changes = self._entries()
-        self._add_change(rows, self._next_number(changes), changes)
+        entries = self._entries()
+        others = [entry for entry in entries if not self._is_bucket(entry)]
+        self._rewrite(rows.to(self.schema), self._files(filter(self._is_bucket, entries)) + others)
 
-    def _add_change(
-        self, rows: DataFrame, number: int, replaced: Sequence[str], batch: Batch | None = None
+    def _rewrite(
+        self, rows: DataFrame, replaced: Sequence[str], batch: Batch | None = None
     ) -> None:
-        change, draft = f"{_CHANGE}={number}", self._new_draft()
-        rows.to(self.schema).write.parquet((self.root / draft / change).path)
-        self._publish(draft, {change: change}, replaced, batch)
+        draft = self._new_draft()
+        bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet((self.root / draft).path)
+        written = self._files(f"{draft}/{name}" for name in (self.root / draft).visible_names())
+        added = [file.removeprefix(f"{draft}/") for file in written]
+        self._publish(draft, {file: file for file in added}, replaced, batch)
 
-    def _next_number(self, changes: Sequence[str]) -> int:
-        return max(map(_number_of, changes), default=0) + 1
+    def _scan(self, entries: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        return super()._scan(entries, schema).drop(_BUCKET)
 
-    def _changed_rows(self, changes: Sequence[str]) -> DataFrame:
-        return self._scan(changes, StructType(list(self.schema)).add(_CHANGE, "long"))
+    def _bucket(self) -> Column:
+        number = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets))
+        return F.concat(number.cast("string"), F.lit(f"-of-{self.buckets}"))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = first_rows(rows, self.keys, [F.desc(_CHANGE)], 1, "_age")
-        return newest.select(*self.schema.names)
+    def _is_bucket(self, entry: str) -> bool:
+        return entry.startswith(f"{_BUCKET}=") and entry.endswith(f"-of-{self.buckets}")
 
+    def _stored_buckets(self) -> list[str]:
+        entries = self._entries()
+        if not all(map(self._is_bucket, entries)):
+            raise ValueError(f"{self.root.path} is not a keyed table of {self.buckets} buckets")
+        return entries
 
-def _number_of(partition: str) -> int:
-    return int(partition.partition("=")[2])
+    def _files(self, folders: Iterable[str]) -> list[str]:
+        return [f"{path}/{name}" for path in folders for name in (self.root / path).visible_names()]

@@ -64,15 +64,14 @@ class DrivingSessions(LiveTable):
     Spark's ``session_window`` would take all of a vehicle's rows in one task and hold back the
     sessions that are still open. Here a batch is first reduced to one span per vehicle and slot of
     ``pause_ms``, which the calendar bounds, and the spans are merged with the stored sessions in
-    reach. A stored session that is absorbed by an earlier one is marked as no longer ``current``.
+    reach. A stored session that is absorbed by an earlier one is deleted.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_ms: int = 300_000):
         super().__init__(spark, folder)
         self.pause_ms = pause_ms
         schema = (
-            "veh_id bigint, start_ms bigint, end_ms bigint,"
-            " samples bigint, max_speed_kmh double, current boolean"
+            "veh_id bigint, start_ms bigint, end_ms bigint, samples bigint, max_speed_kmh double"
         )
         self.table = KeyedTable(spark, f"{folder}/sessions", schema, ["veh_id", "start_ms"])
 
@@ -93,14 +92,17 @@ class DrivingSessions(LiveTable):
             return
         reach = spans.groupBy("veh_id").agg((F.min("start_ms") - self.pause_ms).alias("reach_ms"))
         stored = (
-            self.table.read_where(F.col("end_ms") >= earliest_ms - self.pause_ms)
+            self.table.read()
+            .where(F.col("end_ms") >= earliest_ms - self.pause_ms)
             .join(reach, "veh_id")
-            .where(F.col("current") & (F.col("end_ms") >= F.col("reach_ms")))
+            .where(F.col("end_ms") >= F.col("reach_ms"))
+            .withColumn("stored", F.lit(True))
         )
-        self.table.upsert(self._merge(stored.unionByName(spans, allowMissingColumns=True)), batch)
+        merged = self._merge(stored.unionByName(spans, allowMissingColumns=True))
+        self.table.upsert(merged, batch, deleted=~F.col("opens"))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
-        was_stored = F.col("current").isNotNull()
+        was_stored = F.col("stored").isNotNull()
         in_order = Window.partitionBy("veh_id").orderBy("start_ms", was_stored.desc())
         last_end = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.coalesce(F.col("start_ms") - last_end > self.pause_ms, F.lit(True))
@@ -116,19 +118,14 @@ class DrivingSessions(LiveTable):
                 }
             )
             .where(F.col("opens") | was_stored)
-            .withColumn("current", F.col("opens"))
-            .select(*self.table.schema.names)
+            .select(*self.table.schema.names, "opens")
         )
 
     def read(self) -> DataFrame:
-        return (
-            self.table.read()
-            .where("current")
-            .select(
-                "veh_id",
-                to_timestamp(F.col("start_ms")).alias("session_start"),
-                to_timestamp(F.col("end_ms")).alias("session_end"),
-                "samples",
-                "max_speed_kmh",
-            )
+        return self.table.read().select(
+            "veh_id",
+            to_timestamp(F.col("start_ms")).alias("session_start"),
+            to_timestamp(F.col("end_ms")).alias("session_end"),
+            "samples",
+            "max_speed_kmh",
         )

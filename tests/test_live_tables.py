@@ -112,6 +112,7 @@ def test_late_rows_join_and_extend_sessions(spark, tmp_path):
     sessions = replay(frame(spark, rows, UPLOAD_SCHEMA), DrivingSessions(spark, str(tmp_path)), 4)
     spans = [(start.minute, end.minute, count) for _, start, end, count, _ in values(sessions)]
     assert spans == [(0, 20, 6), (34, 34, 1), (40, 40, 1)]
+    assert values(spark.read.parquet(str(tmp_path / "sessions")), "samples") == [(1,), (1,), (6,)]
 
 
 def test_the_first_line_of_a_key_passes_within_and_across_batches(spark, tmp_path):

@@ -59,13 +59,38 @@ def merge(store, rows, landed_day):
 
 
 def test_a_keyed_table_keeps_the_newest_rows_in_few_folders(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"], fan_in=2)
+    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"], buckets=2)
     for turn in range(4):
         table.upsert(spark.range(turn, turn + 2).selectExpr("id", f"{turn} AS turn"))
         assert len(table.root.visible_names()) <= 2
         assert values(table.read()) == [(key, min(key, turn)) for key in range(turn + 2)]
 
 
+def test_any_parquet_reader_sees_one_row_per_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"])
+    for rows in ([(None, 0), (1, 0), (2, 0)], [], [(None, 1), (2, 1), (3, 1), (3, 1)]):
+        table.upsert(spark.createDataFrame(rows, "id int, turn int"))
+    plain = values(spark.read.parquet(str(tmp_path)), "id", "turn")
+    assert plain == values(table.read()) == [(None, 1), (1, 0), (2, 1), (3, 1)]
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, turn int", ["id"])
+    table.replace(spark.range(200).selectExpr("id", "0 AS turn"))
+    before = set(tmp_path.glob("bucket=*/*.parquet"))
+    table.upsert(spark.sql("SELECT 7 AS id, 1 AS turn"))
+    table.upsert(spark.sql("SELECT 8 AS id, 1 AS turn").limit(0))
+    after = set(tmp_path.glob("bucket=*/*.parquet"))
+    assert (len(before), len(before - after), len(after - before)) == (16, 1, 1)
+    assert values(table.read()) == [(key, int(key == 7)) for key in range(200)]
+
+    wider = KeyedTable(spark, str(tmp_path), table.schema, ["id"], buckets=20)
+    with pytest.raises(ValueError, match="20 buckets"):
+        wider.upsert(table.read())
+    wider.replace(table.read())
+    assert values(wider.read()) == [(key, int(key == 7)) for key in range(200)]
+
+
 def test_any_parquet_reader_sees_the_current_rows(spark, store):
     rows = frame(spark, drive(day_num=[1.5, 2.5, None], speed_kmh=10))
     changes = [
