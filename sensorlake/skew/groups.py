@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sensorlake.functions.numeric import named
-from sensorlake.skew.hot_keys import hot_key_test
+from sensorlake.skew.hot_keys import estimate_key_sizes
 from sensorlake.skew.ordering import BLOCK, first_rows, first_rows_salted, range_blocks
+from sensorlake.skew.tasks import spread
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -19,7 +20,9 @@ Step = Callable[[DataFrame], DataFrame]
 class Groups:
     """Rows grouped by ``keys``, with the few hot groups held apart from the ordinary ones.
 
-    Ordinary groups are shuffled once and all later steps are plain windows on that partitioning.
+    Ordinary groups are shuffled once, into more tasks the more rows they have, and all later steps
+    are plain windows on that partitioning.
+
     Hot groups are cut into blocks along their order; each step runs inside the blocks and is then
     corrected from a summary with one row per block. Both ways give the same rows::
 
@@ -34,10 +37,11 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> Groups:
         """Group ``rows``. They are read more than once, so checkpoint them if they are costly."""
-        is_hot = hot_key_test(rows, keys)
+        is_hot, ordinary_rows = estimate_key_sizes(rows, keys)
         if is_hot is None:
-            return cls(tuple(keys), rows.repartition(*keys))
-        return cls(tuple(keys), rows.where(~is_hot).repartition(*keys), rows.where(is_hot))
+            return cls(tuple(keys), spread(rows, keys, ordinary_rows))
+        ordinary = spread(rows.where(~is_hot), keys, ordinary_rows)
+        return cls(tuple(keys), ordinary, rows.where(is_hot))
 
     def rows(self) -> DataFrame:
         """All rows as one frame again."""

@@ -1,11 +1,13 @@
 """Finding the keys that are too large for one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.session import shuffle_partitions
+from sensorlake.skew.tasks import task_rows
 
 HOT_KEY_ROWS_SETTING = "spark.sensorlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -19,27 +21,43 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate on ``keys`` that holds for the largest groups, or None if all are small.
+class KeySizes(NamedTuple):
+    """A predicate for the largest groups, None if all are small, and the rows of all others."""
+
+    is_hot: Column | None
+    ordinary_rows: int
+
+
+def estimate_key_sizes(rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+    """Find the hot values of ``keys``, and about how many rows remain without them.
 
     Group sizes are estimated by one narrow Spark job. The estimate only decides which of two
-    exact plans a group takes, never a result. At most one key per shuffle partition is named, so
-    the list is bounded and any other group is no larger than an average task's share.
+    exact plans a group takes and in how many tasks, never a result. At most one key per shuffle
+    partition is named, so the list is bounded and any other group is no larger than an average
+    shuffle partition.
     """
     spark = rows.sparkSession
     hot_rows = hot_key_rows(spark)
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / hot_rows)
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / min(hot_rows, task_rows(spark)))
     key_hash = F.xxhash64(*keys)
-    largest = (
+    # A hash is never null, so null marks the total, which sorts first.
+    probes = dict(
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
-        .groupBy("key_hash")
+        .rollup("key_hash")
         .count()
-        .where(F.col("count") > hot_rows * fraction)
+        .where(F.col("key_hash").isNull() | (F.col("count") > hot_rows * fraction))
         .orderBy(F.desc("count"), "key_hash")
-        .take(shuffle_partitions(spark))
+        .take(shuffle_partitions(spark) + 1)
     )
-    return key_hash.isin([group.key_hash for group in largest]) if largest else None
+    total = probes.pop(None, 0)
+    is_hot = key_hash.isin(list(probes)) if probes else None
+    return KeySizes(is_hot, round((total - sum(probes.values())) / fraction))
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A predicate on ``keys`` that holds for the largest groups, or None if all are small."""
+    return estimate_key_sizes(rows, keys).is_hot
 
 
 def salt_count(spark: SparkSession) -> int:
