@@ -6,11 +6,11 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import faults
+from sensorlake.operators import energy, faults
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING, estimate_key_sizes
 from sensorlake.skew.tasks import TASK_ROWS_SETTING
-from tests.support import drive, frame, settings, values
+from tests.support import assert_rows, drive, frame, settings, values
 
 VEHICLES = range(40)
 POINTS = 41
@@ -59,3 +59,10 @@ def test_stuck_speeds_are_found_in_small_tasks(spark):
     with a_task_per_drive(spark):
         runs = values(faults.stuck_speed_runs(fleet(spark, speed_kmh=[30] * POINTS)))
     assert runs == [(veh_id, 1, 0, 40_000, POINTS, 30) for veh_id in VEHICLES]
+
+
+def test_fuel_is_measured_in_small_tasks(spark):
+    samples = fleet(spark, maf_g_sec=[14.7] * POINTS, fuel_rate_l_hr=3.6)
+    with a_task_per_drive(spark):
+        fuel = values(energy.measured_fuel(samples))
+    assert_rows(fuel, [(veh_id, 40.0, 41 / 740, 40 / 740, 0.04) for veh_id in VEHICLES])
