@@ -17,6 +17,7 @@ from sensorlake.schema import (
     UPLOAD_SCHEMA,
 )
 from sensorlake.session import checkpoint, checkpoint_and_measure
+from sensorlake.skew.groups import Groups
 from sensorlake.skew.joins import lookup_join
 from sensorlake.sources.published import KeyedTable, PlainTable
 from sensorlake.sources.store import ORIGIN, SampleStore, day_label
@@ -75,8 +76,14 @@ def compact(store: SampleStore) -> None:
 
     Days without new appends are not read. Of equal rows, the one that arrived last stays.
     """
-    origin = F.max(F.struct(*ORIGIN)).alias("origin")
-    store.rewrite(lambda rows: rows.groupBy(*SAMPLE_COLUMNS).agg(origin).select("*", "origin.*"))
+    content = [name for name in SAMPLE_COLUMNS if name not in SAMPLE_KEY]
+
+    def without_copies(rows: DataFrame) -> DataFrame:
+        # A plain aggregate would first sort all the wide rows that one task unpacks from its files.
+        kept = Groups.of(rows, SAMPLE_KEY).collapse(*content, origin=F.max(F.struct(*ORIGIN)))
+        return kept.rows().select("*", "origin.*")
+
+    store.rewrite(without_copies)
 
 
 def merge_uploads(uploads: DataFrame, store: SampleStore, keyless: KeyedTable) -> None:

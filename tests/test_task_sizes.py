@@ -6,10 +6,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake import maintenance
 from sensorlake.operators import energy, faults
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING, estimate_key_sizes
 from sensorlake.skew.tasks import TASK_ROWS_SETTING
+from sensorlake.sources.store import SampleStore
 from tests.support import assert_rows, drive, frame, settings, values
 
 VEHICLES = range(40)
@@ -66,3 +68,24 @@ def test_fuel_is_measured_in_small_tasks(spark):
     with a_task_per_drive(spark):
         fuel = values(energy.measured_fuel(samples))
     assert_rows(fuel, [(veh_id, 40.0, 41 / 740, 40 / 740, 0.04) for veh_id in VEHICLES])
+
+
+def test_the_store_is_compacted_in_small_tasks(spark, tmp_path):
+    store = SampleStore(spark, str(tmp_path / "store"))
+    samples = fleet(spark, speed_kmh=[30] * POINTS, day_num=1.5)
+    for run_no in (1, 2):
+        store.append(samples.withColumn("run_no", F.lit(run_no)))
+    with a_task_per_drive(spark):
+        maintenance.compact(store)
+    assert values(store.samples()) == values(samples)
+    assert values(store.read().select("run_no").distinct()) == [(2,)]
+
+
+def test_compaction_keeps_different_rows_of_a_repeated_or_missing_key(spark, tmp_path, either_plan):
+    store = SampleStore(spark, str(tmp_path / "store"))
+    rows = [*drive(step_ms=0, speed_kmh=[10, 20]), {"speed_kmh": 10}, {"speed_kmh": 20}]
+    alone = drive(veh_id=2, speed_kmh=[10])
+    store.append(frame(spark, rows * 3 + alone + [alone[0] | {"timestamp_ms": -0.0}]))
+    with settings(spark, {TASK_ROWS_SETTING: "1"}):
+        maintenance.compact(store)
+    assert values(store.samples()) == values(frame(spark, rows + alone))
