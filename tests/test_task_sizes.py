@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlake import maintenance
+from sensorlake.models.map_matching import match_to_roads
 from sensorlake.operators import energy, faults
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING, estimate_key_sizes
@@ -89,3 +90,14 @@ def test_compaction_keeps_different_rows_of_a_repeated_or_missing_key(spark, tmp
     with settings(spark, {TASK_ROWS_SETTING: "1"}):
         maintenance.compact(store)
     assert values(store.samples()) == values(frame(spark, rows + alone))
+
+
+def test_fixes_are_put_on_roads_in_small_tasks(spark):
+    road = [42 + step / 10_000 for step in range(POINTS)]
+    with_gap = [*road[:20], None, *road[21:]]
+    samples = fleet(
+        spark, latitude=road, longitude=-83, matched_latitude=with_gap, matched_longitude=-83
+    ).withColumn("speed_kmh", F.lit(40.0))
+    with a_task_per_drive(spark):
+        placed = values(match_to_roads(samples), "veh_id", "timestamp_ms", "offset_m")
+    assert placed == [(veh_id, 20_000, pytest.approx(11.12, abs=0.01)) for veh_id in VEHICLES]
