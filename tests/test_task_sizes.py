@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake import maintenance
 from sensorlake.models.map_matching import match_to_roads
-from sensorlake.operators import energy, faults
+from sensorlake.operators import behaviour, energy, faults
 from sensorlake.skew.groups import Groups
 from sensorlake.skew.hot_keys import HOT_KEY_ROWS_SETTING, estimate_key_sizes
 from sensorlake.skew.tasks import TASK_ROWS_SETTING
@@ -101,3 +101,9 @@ def test_fixes_are_put_on_roads_in_small_tasks(spark):
     with a_task_per_drive(spark):
         placed = values(match_to_roads(samples), "veh_id", "timestamp_ms", "offset_m")
     assert placed == [(veh_id, 20_000, pytest.approx(11.12, abs=0.01)) for veh_id in VEHICLES]
+
+
+def test_harsh_events_are_found_in_small_tasks(spark):
+    with a_task_per_drive(spark):
+        events = values(behaviour.harsh_events(fleet(spark, speed_kmh=[50] * (POINTS - 1) + [30])))
+    assert events == [(veh_id, 1, 40_000, "braking", 50, 30, -20) for veh_id in VEHICLES]
