@@ -107,3 +107,11 @@ def test_harsh_events_are_found_in_small_tasks(spark):
     with a_task_per_drive(spark):
         events = values(behaviour.harsh_events(fleet(spark, speed_kmh=[50] * (POINTS - 1) + [30])))
     assert events == [(veh_id, 1, 40_000, "braking", 50, 30, -20) for veh_id in VEHICLES]
+
+
+def test_timelines_are_resampled_in_small_tasks(spark):
+    samples = fleet(spark, step_ms=2000, speed_kmh=list(range(0, 2 * POINTS, 2)))
+    with a_task_per_drive(spark):
+        grid = values(behaviour.timeline_resample(samples))
+    seconds = range(2 * POINTS - 1)
+    assert grid == [(veh_id, 1, s, s, s % 2 == 1) for veh_id in VEHICLES for s in seconds]
