@@ -115,3 +115,10 @@ def test_timelines_are_resampled_in_small_tasks(spark):
         grid = values(behaviour.timeline_resample(samples))
     seconds = range(2 * POINTS - 1)
     assert grid == [(veh_id, 1, s, s, s % 2 == 1) for veh_id in VEHICLES for s in seconds]
+
+
+def test_idling_is_found_in_small_tasks(spark):
+    samples = fleet(spark, speed_kmh=[0] * POINTS, engine_rpm=800, maf_g_sec=14.7)
+    with a_task_per_drive(spark):
+        episodes = values(behaviour.idling_episodes(samples))
+    assert_rows(episodes, [(veh_id, 1, 0.0, 40_000.0, POINTS, 40 / 740) for veh_id in VEHICLES])
