@@ -86,22 +86,23 @@ def compact(store: SampleStore) -> None:
     store.rewrite(without_copies)
 
 
-def merge_uploads(uploads: DataFrame, store: SampleStore, keyless: KeyedTable) -> None:
-    """Merge late and corrected uploads into the store; the newest upload of each sample wins.
-
-    A winner takes the place of all stored rows with its vehicle, trip and timestamp, on whatever
-    day they lie, and its ``action`` says whether it ``replaced`` any or was ``inserted``. Merged
-    rows remember their arrival, so the order of the merges doesn't matter. Only the days of the
-    uploaded drives are searched, and only those that gain or lose a row are rewritten.
-    """
-    uploads, arrival = with_finite_readings(uploads), F.struct(*ARRIVAL_ORDER)
-    keyless.upsert(uploads.where(~present(*SAMPLE_KEY)))
-    winners = checkpoint(
-        uploads.where(present(*SAMPLE_KEY))
-        .groupBy(*SAMPLE_KEY)
+def _winners(uploads: DataFrame, keyless: KeyedTable) -> DataFrame:
+    """The newest upload of each sample; lines without a full key are put into ``keyless``."""
+    has_key, arrival = present(*SAMPLE_KEY), F.struct(*ARRIVAL_ORDER)
+    # A line without a full key is a group of its own, so one pass over the uploads serves both.
+    newest = checkpoint(
+        with_finite_readings(uploads)
+        .groupBy(*SAMPLE_KEY, F.when(~has_key, arrival))
         .agg(F.max_by(F.struct(*UPLOAD_SCHEMA.names), arrival).alias("newest"))
         .select("newest.*")
     )
+    keyless.upsert(newest.where(~has_key))
+    return newest.where(has_key)
+
+
+def _arrivals(winners: DataFrame, store: SampleStore) -> DataFrame:
+    """The winners that no stored row outdates, with their ``action`` and their rivals' ``days``."""
+    arrival = F.struct(*ARRIVAL_ORDER)
     nearby = store.read_around(winners.select(*DRIVE).distinct()).where(present(*SAMPLE_KEY))
     stored_keys = nearby.select(*SAMPLE_KEY, *ARRIVAL_ORDER, "day")
     rivals = (
@@ -110,19 +111,31 @@ def merge_uploads(uploads: DataFrame, store: SampleStore, keyless: KeyedTable) -
         .agg(F.max(arrival).alias("newest"), F.collect_set(F.struct("day")).alias("days"))
     )
     is_new = F.col("newest").isNull()
-    arrivals = checkpoint(
+    return checkpoint(
         winners.join(rivals, list(SAMPLE_KEY), "left")
         .where(is_new | (arrival >= F.col("newest")))
         .withColumn("action", F.when(is_new, "inserted").otherwise("replaced"))
     )
 
+
+def merge_uploads(uploads: DataFrame, store: SampleStore, keyless: KeyedTable) -> None:
+    """Merge late and corrected uploads into the store; the newest upload of each sample wins.
+
+    A winner takes the place of all stored rows with its vehicle, trip and timestamp, on whatever
+    day they lie, and its ``action`` says whether it ``replaced`` any or was ``inserted``. Merged
+    rows remember their arrival, so the order of the merges doesn't matter. Only the days of the
+    uploaded drives are searched, and only those that gain or lose a row are rewritten.
+    """
+    arrivals = _arrivals(_winners(uploads, keyless), store)
+
     def merge(stored: DataFrame) -> DataFrame:
-        replaced = arrivals.where(~is_new).select(*SAMPLE_KEY)
+        replaced = arrivals.where(F.col("action") == "replaced").select(*SAMPLE_KEY)
         kept = lookup_join(stored, replaced, SAMPLE_KEY, "left_anti")
         return kept.unionByName(arrivals, allowMissingColumns=True)
 
-    touched = arrivals.select(day_label()).union(arrivals.select(F.inline("days")))
-    store.rewrite(merge, {day for (day,) in touched.distinct().collect()})
+    own_day = F.struct(day_label().alias("day"))
+    touched = arrivals.select(F.inline(F.array_append(F.coalesce("days", F.array()), own_day)))
+    store.rewrite(merge, {day for (day,) in touched.distinct().collect()}, incoming=arrivals)
 
 
 def build_trip_summaries(history: DataFrame, table: KeyedTable) -> None:

@@ -65,6 +65,10 @@ def _folder_of(day: Day) -> str:
     return f"day={_NULL_PARTITION if day is None else day}"
 
 
+def _unsorted(files: Iterable[str]) -> list[str]:
+    return [file for file in files if f"/{_SORTED}-" not in file]
+
+
 class SampleStore(PlainTable):
     """The store at ``path``; nothing is written until the first change."""
 
@@ -105,7 +109,8 @@ class SampleStore(PlainTable):
         self._adopt_foreign_files()
         draft = self._new_draft()
         added = self._write(rows, draft)
-        self._publish(draft, added | self._record(draft, _LOADED_LINES, "file_name", "line_no"))
+        lines = self._read_draft(draft).select("file_name", "line_no")
+        self._publish(draft, added | self._record(draft, _LOADED_LINES, lines))
 
     def loaded_lines(self) -> DataFrame:
         """The lines that ``append_lines`` has stored, whatever has become of their rows."""
@@ -120,8 +125,7 @@ class SampleStore(PlainTable):
         """The days that have been appended to since maintenance last wrote them."""
         folders = {
             file.partition("/")[0].removeprefix("day=")
-            for file in self._files_in(self._day_folders())
-            if f"/{_SORTED}-" not in file
+            for file in _unsorted(self._files_in(self._day_folders()))
         }
         return {None if folder == _NULL_PARTITION else int(folder) for folder in folders}
 
@@ -135,14 +139,21 @@ class SampleStore(PlainTable):
         return self._scan(folder for folder in self._day_folders() if folder in wanted)
 
     def rewrite(
-        self, change: Callable[[DataFrame], DataFrame], days: Collection[Day] | None = None
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        days: Collection[Day] | None = None,
+        incoming: DataFrame | None = None,
     ) -> None:
-        """Pass all rows of the given days, by default the unsorted ones, through ``change``."""
+        """Pass all rows of the given days, by default the unsorted ones, through ``change``.
+
+        If ``change`` only drops rows and adds others, name those as ``incoming``. The result is
+        then not read back to record its drives, since those of the sorted files are on record.
+        """
         self._adopt_foreign_files()
         if days := self.unsorted_days() if days is None else days:
             files = self._files_in(map(_folder_of, days))
             try:
-                self._write_sorted(change(self._scan(files)), files)
+                self._write_sorted(change(self._scan(files)), files, incoming)
             except Py4JJavaError:
                 self._check_current(files)
                 raise
@@ -188,12 +199,21 @@ class SampleStore(PlainTable):
     def _write(self, rows: DataFrame, draft: str, *apart: str) -> dict[str, str]:
         return self._write_days(self._fitted(rows, *apart), draft, "append", *apart)
 
-    def _write_sorted(self, rows: DataFrame, replaced: list[str]) -> None:
+    def _write_sorted(
+        self, rows: DataFrame, replaced: list[str], incoming: DataFrame | None = None
+    ) -> None:
         """A single file for a quiet day, and many tasks for a busy one."""
         draft = self._new_draft()
         by_day = self._fitted(rows).hint("rebalance", "day")
         added = self._write_days(by_day.sortWithinPartitions("day", *SAMPLE_KEY), draft, _SORTED)
-        self._publish(draft, added | self._record(draft, _DRIVE_DAYS, *DRIVE, "day"), replaced)
+        if incoming is None:
+            unrecorded = self._read_draft(draft)
+        else:
+            unrecorded = self._fitted(incoming)
+            if appended := _unsorted(replaced):
+                unrecorded = unrecorded.unionByName(self._scan(appended))
+        drive_days = unrecorded.select(*DRIVE, "day")
+        self._publish(draft, added | self._record(draft, _DRIVE_DAYS, drive_days), replaced)
 
     def _write_days(self, rows: DataFrame, draft: str, kind: str, *apart: str) -> dict[str, str]:
         files = [f"{draft}/rows"]
@@ -205,11 +225,13 @@ class SampleStore(PlainTable):
             for file in files
         }
 
-    def _record(self, draft: str, record: str, *columns: str) -> dict[str, str]:
-        """Add the different values that the draft's rows have in some columns to a record."""
-        rows, values = self.root / draft / "rows", self.root / draft / "record"
-        written = self.spark.read.schema(self.schema).parquet(rows.path)
-        written.select(*columns).distinct().write.parquet(values.path)
+    def _read_draft(self, draft: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet((self.root / draft / "rows").path)
+
+    def _record(self, draft: str, record: str, rows: DataFrame) -> dict[str, str]:
+        """Let the draft add the different ones of these rows to a record."""
+        values = self.root / draft / "record"
+        rows.distinct().write.parquet(values.path)
         return {f"{values.name}/{name}": f"{record}/{name}" for name in values.visible_names()}
 
     def _read_record(self, record: str, schema: StructType) -> DataFrame:

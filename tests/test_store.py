@@ -1,5 +1,6 @@
 """Published tables and the maintenance jobs: safe to stop, safe to repeat, no needless rewrites."""
 
+import math
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -254,6 +255,53 @@ def test_the_newest_upload_wins_whatever_the_order_of_the_merges(spark, tmp_path
     assert results == [[(1, 121.5, 30), (2, 5.5, None)]] * 2
 
 
+def test_a_merge_reads_the_uploads_once(spark, store, tmp_path):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    uploads = frame(spark, upload(drive(timestamp_ms=[0, 1, None], day_num=1.5), 2), UPLOAD_SCHEMA)
+    keyless = maintenance.keyless_uploads_table(spark, str(tmp_path / "keyless"))
+    maintenance.merge_uploads(uploads.mapInArrow(counted, UPLOAD_SCHEMA), store, keyless)
+    assert (lines_read.value, store.read().count(), keyless.read().count()) == (3, 2, 1)
+
+
+def test_a_merge_does_not_record_the_drives_of_sorted_files_again(spark, store):
+    store.replace(frame(spark, drive(1, day_num=[1.5]) + drive(2, day_num=[1.5])))
+    merge(store, drive(3, day_num=[1.5]), 2)
+    record = spark.read.parquet(f"{store.root.path}/_records/drive_days")
+    assert values(record) == [(1, 1, 1), (2, 1, 1), (3, 1, 1)]
+
+
+@pytest.mark.parametrize("day_num", [1.5, None])
+def test_a_later_merge_finds_every_drive_of_a_rewritten_day(spark, store, day_num):
+    store.replace(frame(spark, drive(1, day_num=[day_num])))
+    store.append(frame(spark, drive(2, day_num=[day_num])))
+    merge(store, drive(3, day_num=[day_num]), 2)
+    assert not store.unsorted_days()
+    drives = [frame(spark, drive(veh_id, day_num=[7.5])) for veh_id in (1, 2, 3, 4)]
+    assert [store.read_around(one).count() for one in drives] == [3, 3, 3, 0]
+
+
+def test_a_merge_keeps_repeats_and_sets_each_keyless_line_aside(spark, store, either_plan):
+    history = drive(timestamp_ms=[0, 0, 1, 1, None], day_num=[1.5, None, 1.5, 1.5, 1.5])
+    store.replace(frame(spark, history))
+    keyless = maintenance.keyless_uploads_table(spark, f"{store.root.path}-keyless")
+    rows = drive(timestamp_ms=[0, 0, None, None, math.nan], speed_kmh=[1, 2, 3, 4, 5], day_num=2.5)
+    lines = upload(rows + drive(None, step_ms=0, speed_kmh=[6, 6]), 3)
+    maintenance.merge_uploads(frame(spark, lines * 2, UPLOAD_SCHEMA), store, keyless)
+    assert values(store.read(), "timestamp_ms", "speed_kmh", "action") == [
+        (None, None, None),
+        (0, 2, "replaced"),
+        (1, None, None),
+        (1, None, None),
+    ]
+    assert values(keyless.read(), "speed_kmh") == [(3,), (4,), (5,), (6,), (6,)]
+
+
 def test_a_second_backfill_leaves_the_same_content(spark, store, tmp_path):
     history = frame(spark, drive(speed_kmh=[1, None, -1, 1], energy_consumption=[1, 1, 1, None]))
     dropped = maintenance.dropped_samples_table(spark, str(tmp_path / "dropped"))
