source_fallback: stop at the first row when probing a source

Symptom: Choosing and opening a source read far more than the first rows it needs: the whole CSV history for its headers, and every split of the store to see that it is not empty.
Evidence: On 0.11 GB the job read 10,012,980 rows in 21 stages and 824 tasks; 3,019,101 of those rows served only to find 12 headers.
Fix: Header tasks of files longer than one split stop after one line, and the store is asked for a single row, starting with one day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 815 -> 806 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.10 -> 7.17 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 302 -> 151 MB; at 6 GB of input CPU 3031 -> 3044 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 79.08 -> 43.16 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 824 -> 729 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 13.05 -> 7.16 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 285 -> 151 MB.

@@ -28,6 +28,28 @@ def stream_raw(spark: SparkSession, landing: str, files_per_batch: int | None =
     return with_sample_types(canonical_names(reader.csv(landing).select(file_name, "*")))
 
 
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """Spark plans ``limit`` as one limit per task under a global one; this keeps the former."""
+    spark = rows.sparkSession
+    local_limit = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
+def _leading_lines(lines: DataFrame) -> DataFrame:
+    """One or more lines from the start of every file, in their order.
+
+    A filter on the size keeps files out of a scan, but one on the block reads them to their end.
+    The first block of a long file fills a task of its own, so that task can stop after one line.
+    """
+    spark = lines.sparkSession
+    # With a cap on the number of tasks, even full blocks have to share them.
+    if spark.conf.get("spark.sql.files.maxPartitionNum", None) is None:
+        is_long = F.col("file_size") >= spark._jconf.filesMaxPartitionBytes()
+        lines = lines.where(~is_long).union(_first_row_of_each_task(lines.where(is_long)))
+    return lines.where(F.col("file_block_start") == 0)
+
+
 def _with_layout(lines: DataFrame) -> DataFrame:
     """Add the file's ``header`` line and the ``places`` of the sample columns, -1 if absent.
 
@@ -35,7 +57,7 @@ def _with_layout(lines: DataFrame) -> DataFrame:
     """
     places = F.transform(F.lit(list(RAW_HEADERS)), lambda raw: F.array_position("names", raw) - 1)
     unusual = (
-        lines.where(F.col("file_block_start") == 0)
+        _leading_lines(lines)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_path")
         .agg(F.min_by("line", "position").alias("header"))
@@ -56,13 +78,14 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 
     Fields bind by the names in each file's own header, so files may order their columns freely,
     lack some or add others. Spark's CSV reader would apply one header to all files; here the
-    headers are read from the first block of each file and joined to its lines.
+    headers are read from the start of each file and joined to its lines.
     """
     lines = (
         spark.read.text(path, recursiveFileLookup=True)
         .where(~is_blank(F.col("value")))
         .select(
             "_metadata.file_path",
+            "_metadata.file_size",
             "_metadata.file_block_start",
             without_byte_order_mark(F.col("value")).alias("line"),
         )

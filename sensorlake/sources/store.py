@@ -69,6 +69,11 @@ def _unsorted(files: Iterable[str]) -> list[str]:
     return [file for file in files if f"/{_SORTED}-" not in file]
 
 
+def _has_row(rows: DataFrame) -> bool:
+    """``take`` stops at the first task that finds a row, whereas ``isEmpty`` runs them all."""
+    return bool(rows.select().take(1))
+
+
 class SampleStore(PlainTable):
     """The store at ``path``; nothing is written until the first change."""
 
@@ -91,8 +96,8 @@ class SampleStore(PlainTable):
         return restrict(rows.select(*SAMPLE_COLUMNS), day_min=day_min, day_max=day_max)
 
     def is_empty(self) -> bool:
-        """Whether the store has no row."""
-        return self.read().isEmpty()
+        """Whether the store has no row. One day usually tells, without listing all the others."""
+        return not (_has_row(self._scan(self._day_folders()[:1])) or _has_row(self.read()))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> int:
         self._adopt_foreign_files()

@@ -3,6 +3,7 @@
 import io
 import math
 import threading
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from unittest import mock
@@ -143,6 +144,21 @@ def failing_midway(renames_done):
         yield
 
 
+def rows_read(spark, action):
+    """How many rows the Spark jobs of a call read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def physical_plan(rows, mode="formatted"):
     """The text that ``explain`` prints."""
     with _PRINTING, redirect_stdout(io.StringIO()) as output:

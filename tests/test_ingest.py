@@ -1,8 +1,10 @@
 """From CSV files to the store and on to reports. All lines are made up, the corrupted ones too."""
 
+import gzip
 import logging
 import os
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -23,6 +25,7 @@ from tests.support import (
     failing_once,
     file_lines,
     frame,
+    rows_read,
     settings,
     sound_line,
     values,
@@ -113,6 +116,35 @@ def test_raw_csv_round_trip_through_split_files(spark, tmp_path):
         assert (loaded.dtypes, values(loaded)) == (samples.dtypes, values(samples))
 
 
+def test_the_header_of_a_long_file_is_found_without_reading_its_lines(spark, tmp_path):
+    path = write_csv(tmp_path / "raw.csv", *(sound_line(trip=trip) for trip in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert rows_read(spark, lambda: read_raw(spark, path)) < 10
+        assert values(read_raw(spark, path), "trip") == [(trip,) for trip in range(2000)]
+
+
+@pytest.mark.parametrize("packing", [{"openCostInBytes": "0"}, {"maxPartitionNum": "2"}])
+def test_long_and_short_files_bind_by_their_own_headers(spark, tmp_path, packing):
+    repeated = b"7,1\n,1\n" * 400
+    files = {
+        "long.csv": b"Trip,VehId\n" + repeated,
+        "swapped.csv": b"VehId,Trip\n" + repeated,
+        "late_header.csv": b"\xef\xbb\xbf\r\n  \r\nTrip,VehId,\xff\r\n" + repeated,
+        "packed.csv.gz": gzip.compress(b"Trip,VehId\n" + repeated, compresslevel=0),
+        "one_block.csv": b"Trip,VehId\n8,2".ljust(1024, b"\n"),
+        "short.csv": b"Trip,VehId\n9,3\nTrip,VehId\n9,3",
+        "blank.csv": b"\n" * 2000,
+        "empty.csv": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    options = packing | {"maxPartitionBytes": "1k"}
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in options.items()}):
+        loaded = Counter(values(read_raw(spark, str(tmp_path)), "veh_id", "trip"))
+    of_long = {(1, 7): 1200, (1, None): 1200, (7, 1): 400, (None, 1): 400}
+    assert loaded == of_long | {(2, 8): 1, (3, 9): 2}
+
+
 def test_reports_move_from_nothing_to_the_raw_history_to_the_live_store(spark, tmp_path, folders):
     with SensorLake(spark, *folders, raw_history=str(tmp_path / "history.csv")) as lake:
         query = lake.start(interval="200 milliseconds")

@@ -22,6 +22,7 @@ from tests.support import (
     failing_once,
     file_lines,
     frame,
+    rows_read,
     sound_line,
     upload,
     values,
@@ -119,6 +120,20 @@ def test_a_folder_of_plain_parquet_files_is_a_store(spark, store):
     assert [row[:2] for row in read_plainly(store)] == [(0.5, 7), (1.5, 7), (2.5, 7), (9.5, 1)]
 
 
+def test_one_day_tells_that_the_store_is_filled(spark, store):
+    store.append(frame(spark, drive(day_num=list(range(12)))))
+    assert rows_read(spark, lambda: choose_source(spark, store.root.path)) == 1
+
+
+@pytest.mark.parametrize("day_num", [0.5, 5.5, None])
+def test_days_without_rows_neither_fill_a_store_nor_hide_its_rows(spark, store, day_num):
+    for day in range(6):
+        (store.root / f"day={day}").make_folder()
+    assert store.is_empty()
+    store.append(frame(spark, [{"day_num": day_num}]))
+    assert not store.is_empty()
+
+
 def test_the_folder_of_a_file_sink_is_a_store(spark, store, tmp_path):
     ids = spark.sql("SELECT explode(array(7D, 7.5D, double('NaN'))) AS VehId")
     ids.write.parquet(str(tmp_path / "source"))
