speeding_requests: shuffle ranked trips fewer times

Symptom: The job shuffled more than its input: ranked trips moved again for joins on the same key, were copied for nearly every call, and passed through day blocks even for rarely asked vehicles.
Evidence: On 0.09 GB it wrote and read 102 MB of shuffle, of which only 12 MB aggregated the samples; it took 285 CPU seconds per GB and 0.11 GB of disk.
Fix: Join keys need no cast or float normalisation, answers get one salt per 100 calls, and a vehicle with few questions is joined directly to trip totals that are computed once.
Effect: at 1 GB of input CPU 499 -> 356 s, shuffle 1.01 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.07 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 161 -> 110 MB; at 6 GB of input CPU 1588 -> 512 s, shuffle 7.50 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.41 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 508 -> 202 MB; with hot keys, at 1 GB of input CPU 683 -> 359 s, shuffle 1.41 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.09 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 212 -> 118 MB.

@@ -3,13 +3,15 @@
 The samples are never paired with calls, thresholds or day ranges. A group's totals change only at
 the thresholds that its own readings straddle, so they are computed once per *span* of thresholds.
 Spans and day ranges are cut into a few aligned blocks, each block keeps only its leaders, and every
-distinct question is answered from the leaders of its blocks.
+distinct question is answered from the leaders of its blocks. Blocks of days pay only if many
+questions share them, so a few questions about one vehicle are paired with its totals instead.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sensorlake.functions.engine import is_moving
 from sensorlake.functions.numeric import round_half_up
@@ -23,6 +25,9 @@ from sensorlake.skew.joins import fan_out, lookup_join
 from sensorlake.skew.ordering import first_rows
 from sensorlake.skew.ranges import Ladder, just_below
 
+# The most questions that the totals of one vehicle are paired with.
+FEW_QUESTIONS = 16
+
 
 def _exceedances(
     rows: DataFrame, group: Sequence[str], reading: str, thresholds: Ladder
@@ -47,21 +52,49 @@ def _exceedances(
     )
 
 
+def _key(**parts: Column) -> Column:
+    """Whole numbers as one join key; in a struct nulls match.
+
+    Spark shuffles rows again if it has to adjust their key for a join, which it does for a double
+    and for a struct whose fields are nullable on one side only.
+    """
+    fields = [StructField(name, LongType()) for name in parts]
+    return F.struct(*parts.values()).cast(StructType(fields))
+
+
 def _scope(vehicle: Column) -> Column:
-    """A vehicle, or null for the fleet, with a block of thresholds; in a struct nulls match."""
-    return F.struct(vehicle.cast("bigint").alias("veh_id"), "block")
+    """A vehicle, or null for the fleet, with a block of thresholds."""
+    return _key(veh_id=vehicle, block=F.col("block"))
+
+
+def _cell() -> Column:
+    """A scope with a block of days."""
+    return _key(veh_id=F.col("scope.veh_id"), block=F.col("scope.block"), days=F.col("days"))
+
+
+def _calls(
+    requests: DataFrame, report: str, threshold: float, *bounds: str
+) -> tuple[DataFrame, Ladder]:
+    """The valid calls, whose ``question`` names the threshold by its rung; the ladder of those."""
+    calls = valid_calls(requests, report, threshold=threshold, row_limit=EVENT_LIMIT)
+    thresholds = Ladder.of(calls.select("threshold"))
+    question = F.struct("veh_id", "rung", *bounds).alias("question")
+    ranked = thresholds.rank(calls, F.col("threshold"), "rung")
+    return checkpoint(ranked.select("request_id", "row_limit", question)), thresholds
 
 
-def _questions(calls: DataFrame, thresholds: Ladder) -> DataFrame:
-    """Each distinct ``question`` once for every ``scope`` that it draws on."""
-    questions = calls.groupBy("question").agg(
+def _questions(calls: DataFrame) -> DataFrame:
+    """Each distinct ``question``, with the longest list that a call asks for."""
+    return calls.groupBy("question").agg(
         F.min("request_id").alias("request_id"), F.max("row_limit").alias("row_limit")
     )
-    return (
-        thresholds.rank(questions, F.col("question.threshold"), "rung")
-        .withColumn("block", F.explode(thresholds.blocks_around("rung")))
-        .select(*questions.columns, _scope(F.col("question.veh_id")).alias("scope"))
-    )
+
+
+def _with_scopes(questions: DataFrame, thresholds: Ladder) -> DataFrame:
+    """Each question once for every ``scope`` that it draws on."""
+    blocks = questions.withColumn("block", F.explode(thresholds.blocks_around("question.rung")))
+    scope = _scope(F.col("question.veh_id")).alias("scope")
+    return checkpoint(blocks.select(*questions.columns, scope))
 
 
 def _in_scopes(totals: DataFrame, questions: DataFrame) -> DataFrame:
@@ -77,13 +110,45 @@ def _leaders(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> D
 
 
 def _answers(
-    questions: DataFrame, totals: DataFrame, key: str, order: Sequence[Column]
+    questions: DataFrame,
+    totals: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    paired: DataFrame | None = None,
 ) -> DataFrame:
-    """The ranked list of each ``question``: whatever is on it also leads under its own key."""
+    """The ranked list of each ``question``: whatever is on it also leads under its own key.
+
+    Totals that are already ``paired`` with their question are ranked along with the others.
+    """
     contenders = fan_out(questions, _leaders(totals, [key], order), key, "rank_no")
+    if paired is not None:
+        contenders = contenders.select(*paired.columns).union(paired)
     return _leaders(contenders, ["question"], order)
 
 
+def _rare_and_common(questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The questions about vehicles that get few; those about the others and about the fleet."""
+    questions = checkpoint(questions).withColumn("veh_id", F.col("question.veh_id"))
+    much_asked = questions.groupBy("veh_id").count().where(F.col("count") > FEW_QUESTIONS)
+    counted = lookup_join(questions, much_asked, ["veh_id"], "left")
+    is_rare = F.col("veh_id").isNotNull() & F.col("count").isNull()
+    return (
+        counted.where(is_rare).select("veh_id", "question"),
+        counted.where(~is_rare).drop("veh_id", "count"),
+    )
+
+
+def _paired(totals: DataFrame, questions: DataFrame, thresholds: Ladder) -> DataFrame:
+    """Each ``question`` with the totals of its vehicle at its threshold and within its days."""
+    day, first, last = F.col("day_num"), F.col("question.day_min"), F.col("question.day_max")
+    return (
+        lookup_join(totals, questions, ["veh_id"])
+        .where(F.array_contains(thresholds.blocks_around("question.rung"), F.col("block")))
+        .where((first.isNull() | (day >= first)) & (last.isNull() | (day <= last)))
+        .drop("block")
+    )
+
+
 def _with_day_blocks(questions: DataFrame) -> tuple[DataFrame, Ladder]:
     """Each question once per ``cell`` of a scope and a block of its days; the ladder of days."""
     first, last = just_below(F.col("question.day_min").cast("double")), F.col("question.day_max")
@@ -93,29 +158,37 @@ def _with_day_blocks(questions: DataFrame) -> tuple[DataFrame, Ladder]:
     from_rung = F.coalesce("from_rung", last.isNotNull().cast("bigint"))
     to_rung = F.coalesce(F.col("beyond_rung") - 1, F.lit(days.top))
     blocks = bounded.withColumn("days", F.explode(days.blocks_between(from_rung, to_rung)))
-    cell = F.struct("scope", "days").alias("cell")
+    cell = _cell().alias("cell")
     return checkpoint(blocks.select("question", "request_id", "row_limit", cell)), days
 
 
+def _in_cells(
+    trips: DataFrame, cells: DataFrame, days: Ladder, order: Sequence[Column]
+) -> DataFrame:
+    """Each trip once per ``cell`` in which it can get onto a list that is asked for."""
+    in_cells = (
+        _leaders(days.climb(trips, "day_num", "day_rung"), ["scope", "day_rung"], order)
+        .withColumn("days", F.explode(days.blocks_around("day_rung")))
+        .withColumn("cell", _cell())
+    )
+    # A trip ranks no better in a block of days than on its own rung.
+    wanted = cells.groupBy("cell").agg(F.max("row_limit").alias("longest"))
+    return lookup_join(in_cells, wanted, ["cell"]).where(F.col("rank_no") <= F.col("longest"))
+
+
 def speeding_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The ranked list of every valid ``speeding`` call, one row per call and vehicle trip."""
-    question = F.struct("veh_id", "threshold", "day_min", "day_max").alias("question")
-    calls = valid_calls(requests, "speeding", threshold=SPEEDING_KMH, row_limit=EVENT_LIMIT)
-    thresholds = Ladder.of(calls.select("threshold"))
-    calls = calls.select("request_id", "row_limit", question)
-    questions = checkpoint(_questions(calls, thresholds))
+    calls, thresholds = _calls(requests, "speeding", SPEEDING_KMH, "day_min", "day_max")
+    rare, common = _rare_and_common(_questions(calls))
+    questions = _with_scopes(common, thresholds)
     cells, days = _with_day_blocks(questions)
 
     order = most_first("samples", SPEEDING_GROUP)
     rows = samples.withColumn("day_num", finite("day_num"))
-    trips = _in_scopes(_exceedances(rows, SPEEDING_GROUP, "speed_kmh", thresholds), questions)
-    in_cells = (
-        _leaders(days.climb(trips, "day_num", "day_rung"), ["scope", "day_rung"], order)
-        .withColumn("days", F.explode(days.blocks_around("day_rung")))
-        .withColumn("cell", F.struct("scope", "days"))
-    )
-    wanted = lookup_join(in_cells, cells.select("cell").distinct(), ["cell"], "left_semi")
-    answers = _answers(cells, wanted, "cell", order).select(
+    trips = _exceedances(rows, SPEEDING_GROUP, "speed_kmh", thresholds)
+    trips = checkpoint(trips.drop("mean_reading"))
+    wanted = _in_cells(_in_scopes(trips, questions), cells, days, order)
+    answers = _answers(cells, wanted, "cell", order, _paired(trips, rare, thresholds)).select(
         "question",
         "rank_no",
         *SPEEDING_GROUP,
@@ -128,11 +201,8 @@ def speeding_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
 
 def high_rpm_requests(requests: DataFrame, samples: DataFrame) -> DataFrame:
     """The ranked list of every valid ``high_rpm`` call, one row per call and vehicle trip."""
-    question = F.struct("veh_id", "threshold").alias("question")
-    calls = valid_calls(requests, "high_rpm", threshold=HIGH_RPM, row_limit=EVENT_LIMIT)
-    thresholds = Ladder.of(calls.select("threshold"))
-    calls = calls.select("request_id", "row_limit", question)
-    questions = checkpoint(_questions(calls, thresholds))
+    calls, thresholds = _calls(requests, "high_rpm", HIGH_RPM)
+    questions = _with_scopes(_questions(calls), thresholds)
     drives = _exceedances(samples.where(is_moving()), DRIVE, "engine_rpm", thresholds)
     order = most_first("samples", DRIVE)
     answers = _answers(questions, _in_scopes(drives, questions), "scope", order).select(

@@ -17,6 +17,8 @@ BROADCAST_BYTES_SETTING = "spark.sensorlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
+# This many calls share one shuffled copy of their answer.
+_CALLS_PER_SALT = 100
 
 
 def _may_broadcast(spark: SparkSession, size_bytes: int) -> bool:
@@ -78,11 +80,14 @@ def salted_join(
 def fan_out(calls: DataFrame, answers: DataFrame, key: str, rank: str) -> DataFrame:
     """Give every call the answer rows of its key whose ``rank`` is within its ``row_limit``.
 
-    Calls are salted by ``request_id``, and an answer is repeated only for the salts that ask for
-    it, so the output of a popular question is produced by many tasks.
+    Calls are salted by ``request_id``, and a key gets more salts the more calls it has. So the
+    output of a popular question is produced by many tasks, and other answers are not repeated.
     """
     spark = calls.sparkSession
-    salted = calls.withColumn("_salt", F.pmod(F.xxhash64("request_id"), F.lit(salt_count(spark))))
+    salts = F.least(F.ceil(F.count("*") / _CALLS_PER_SALT), F.lit(salt_count(spark)))
+    popular = calls.groupBy(key).agg(salts.alias("_salts")).where(F.col("_salts") > 1)
+    salt = F.pmod(F.xxhash64("request_id"), F.coalesce("_salts", F.lit(1)))
+    salted = lookup_join(calls, popular, [key], "left").withColumn("_salt", salt).drop("_salts")
     demand = salted.groupBy(key, "_salt").agg(F.max("row_limit").alias("_longest"))
     return (
         answers.join(demand, key)

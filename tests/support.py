@@ -144,8 +144,7 @@ def failing_midway(renames_done):
         yield
 
 
-def rows_read(spark, action):
-    """How many rows the Spark jobs of a call read from files."""
+def _stage_metrics(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -156,7 +155,17 @@ def rows_read(spark, action):
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return map(metrics.lastStageAttempt, stages)
+
+
+def rows_read(spark, action):
+    """How many rows the Spark jobs of a call read from files."""
+    return sum(stage.inputRecords() for stage in _stage_metrics(spark, action))
+
+
+def rows_shuffled(spark, action):
+    """How many rows the Spark jobs of a call write into shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stage_metrics(spark, action))
 
 
 def physical_plan(rows, mode="formatted"):

@@ -2,13 +2,14 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from sensorlake.operators import events, requests, threshold_requests
 from sensorlake.schema import REQUEST_SCHEMA
-from tests.support import drive, frame, values
+from tests.support import drive, frame, physical_plan, rows_shuffled, settings, values
 
 RNG = random.Random(1)
 DAYS = [None, -1.5, 0.0, 0.25, 3.0, 5.0, 5.3, 9.9]
@@ -78,6 +79,62 @@ def test_a_thousand_thresholds_get_their_own_lists(spark, report, answer_all, an
         assert [row[1:] for row in answers if row[0] == number] == alone
 
 
+def test_a_list_is_the_same_however_often_its_vehicle_is_asked_about(spark, either_plan):
+    few = threshold_requests.FEW_QUESTIONS
+    vehicles = [1] * few + [2] * (few + 1) + [None, 9]
+    calls = [call | {"veh_id": veh_id} for call, veh_id in zip(CALLS[::25], vehicles)]
+    log = log_of(spark, calls, report="speeding")
+    answers = values(threshold_requests.speeding_requests(log, frame(spark, SAMPLES)))
+    assert [row[:6] for row in answers] == [
+        (number, rank + 1, *row)
+        for number, call in enumerate(calls)
+        for rank, row in enumerate(ranked(call, events.SPEEDING_GROUP, True)[: call["row_limit"]])
+    ]
+
+
+@pytest.mark.parametrize("veh_id", [1, None])
+def test_repeated_calls_and_samples_with_missing_values(spark, veh_id):
+    days, speeds = [5, 5.3, None, math.nan, 5, 5], [90, 95, 85, 87, math.inf, 80]
+    samples = frame(spark, drive(trip=None, day_num=days, speed_kmh=speeds) * 2)
+    calls = [
+        {"request_id": 1, "day_max": 5},
+        {"request_id": 1, "day_max": 5},
+        {"request_id": 1, "day_min": 5, "threshold": 90},
+        {"request_id": 2, "day_min": 6, "day_max": 5},
+        {"request_id": 3, "day_min": 5, "threshold": -0.0, "row_limit": 1},
+        {"request_id": None, "threshold": math.nan, "row_limit": 1},
+    ]
+    shared = {"report": "speeding", "veh_id": veh_id}
+    log = frame(spark, [call | shared for call in calls], REQUEST_SCHEMA)
+    assert values(threshold_requests.speeding_requests(log, samples)) == [
+        (None, 1, 1, None, None, 4, 87, 86),
+        (1, 1, 1, None, 5, 2, 90, 90),
+        (1, 1, 1, None, 5, 2, 90, 90),
+        (1, 1, 1, None, 5.3, 2, 95, 95),
+        (3, 1, 1, None, 5, 4, 90, 85),
+    ]
+
+
+def test_ranked_trips_are_not_shuffled_again_for_a_join_on_the_same_key(spark):
+    log = log_of(spark, CALLS[:20], report="speeding")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(threshold_requests.speeding_requests(log, frame(spark, SAMPLES)))
+    assert not re.search(r"hashpartitioning\((cast|knownfloatingpointnormalized)", plan)
+
+
+def test_the_trips_of_rarely_asked_vehicles_are_shuffled_four_times(spark):
+    samples = spark.range(10_000).selectExpr(
+        "id % 50 AS veh_id", "id AS trip", "double(id % 7) AS day_num", "90D AS speed_kmh"
+    )
+    calls = [{"veh_id": veh_id, "day_max": 7 + veh_id} for veh_id in range(50)]
+    log = log_of(spark, calls, report="speeding")
+
+    def answer():
+        assert len(values(threshold_requests.speeding_requests(log, samples))) == 10_000
+
+    assert rows_shuffled(spark, answer) < 4.5 * 10_000
+
+
 def test_the_top_vehicle_at_a_thousand_thresholds(spark):
     log = log_of(spark, CALLS, report="fleet_summary")
     expected = []

@@ -13,7 +13,7 @@ from sensorlake.skew.joins import BROADCAST_BYTES_SETTING, fan_out, lookup_join
 from sensorlake.skew.neighbours import meet_other_owners
 from sensorlake.skew.ordering import with_row_index, with_row_index_by_key
 from sensorlake.skew.quantiles import distribution, distribution_around, median, quantile
-from tests.support import assert_rows, physical_plan, settings, values
+from tests.support import assert_rows, physical_plan, rows_shuffled, settings, values
 
 ROWS = 300_000
 SHUFFLES_AS_PLANNED = {
@@ -96,6 +96,15 @@ def test_a_popular_answer_is_handed_out_by_many_tasks(spark):
         assert largest_task_share(handed_out) < 0.1
 
 
+def test_an_answer_is_not_shuffled_once_for_each_of_a_few_calls(spark):
+    calls = spark.range(20).selectExpr("0L AS key", "id AS request_id", "1000 AS row_limit")
+    answers = spark.range(1000).selectExpr("0L AS key", "id + 1 AS rank")
+    with settings(spark, SHUFFLES_AS_PLANNED):
+        handed_out = fan_out(calls.checkpoint(), answers.checkpoint(), "key", "rank")
+        assert rows_shuffled(spark, handed_out.count) < 3 * 1000
+        assert handed_out.count() == 20 * 1000
+
+
 def test_the_largest_owners_rows_are_not_compared_with_each_other(spark):
     # A plain join would have to test 90 billion pairs.
     rows = spark.range(0, ROWS, 1, 4).selectExpr("*", "0 AS key", "id > 0 AS owner", "true AS all")
